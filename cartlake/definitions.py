@@ -2,14 +2,16 @@
 
 Each package keeps ``sql/<name>.sql`` beside its code, in DuckDB's dialect. A definition says what
 a query returns in the most direct way, with no regard for speed. A line ``-- uses: a, b`` names
-the other definitions that it reads as if they were tables. With ``a AS t`` in that line,
-definition ``a`` takes the place of input table ``t`` in everything named after it.
+the other definitions that it reads as if they were tables. ``${a}`` stands for the whole statement
+of definition ``a``, which lets a definition compute another one over inputs of its own.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
+_INLINED = re.compile(r"\$\{(\w+)\}")
 
 
 @cache
@@ -23,14 +25,13 @@ def names() -> list[str]:
     return list(_texts())
 
 
-def _steps(use: str) -> dict[str, str]:
-    name, _, alias = use.strip().partition(" AS ")
+def _steps(name: str) -> dict[str, str]:
     steps = {}
     for line in _texts()[name].splitlines():
         if line.startswith(_USES):
             for used in line.removeprefix(_USES).split(","):
-                steps |= _steps(used)
-    return steps | {alias or name: _texts()[name]}
+                steps |= _steps(used.strip())
+    return steps | {name: _INLINED.sub(lambda found: standalone_sql(found[1]), _texts()[name])}
 
 
 def standalone_sql(name: str) -> str:

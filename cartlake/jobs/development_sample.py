@@ -6,6 +6,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.sampling import stratified_sample
 from cartlake.plans.bronze import with_related_rows
 from cartlake.session import side_by_side
+from cartlake.sources.storage import store
 
 
 def write_development_sample(
@@ -21,15 +22,12 @@ def write_development_sample(
     Every state is represented, all joins work, and the same seed draws the same orders. The
     orders carry their ``customer_state``. Returns the three tables as stored under ``path``.
     """
-    spark = orders.sparkSession
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{path}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-
     located = lookup(orders, customers.select("customer_id", "customer_state"), "customer_id")
     drawn = stratified_sample(located, "customer_state", "order_id", fraction, seed)
-    stored = store("orders", drawn.select(*orders.columns, "customer_state"))
+    stored = store(drawn.select(*orders.columns, "customer_state"), f"{path}/orders")
     related = with_related_rows(stored, customers, items)
-    others = ("customers", "order_items")
-    return {"orders": stored} | side_by_side(spark, lambda name: store(name, related[name]), others)
+    return {"orders": stored} | side_by_side(
+        orders.sparkSession,
+        lambda name: store(related[name], f"{path}/{name}"),
+        ("customers", "order_items"),
+    )

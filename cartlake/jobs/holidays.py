@@ -78,5 +78,4 @@ def backfill_holidays(answers: DataFrame, path: str, quarantine_path: str) -> Da
     storage.write_parquet(unusable_answers(answers), quarantine_path)
     elements = bronze.holiday_elements(answers).drop("url")
     holidays = HOLIDAYS.clean(keep_least(elements, HOLIDAYS.keys, ["request_year"]))
-    storage.write_parquet(holidays, path)
-    return answers.sparkSession.read.schema(holidays.schema).parquet(path)
+    return storage.store(holidays, path)

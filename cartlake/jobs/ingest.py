@@ -59,7 +59,7 @@ def _stage(records: DataFrame, table: str, staging: str) -> Staged:
     path = f"{staging}/tables/{table}"
     count = storage.write_parquet(rows, path)
     log.info("Staged %d rows of %s at %s", count, table, path)
-    return Staged(path, count, rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return Staged(path, count, storage.read_back(rows, path))
 
 
 def stage_csv(

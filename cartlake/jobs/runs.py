@@ -73,9 +73,7 @@ def enforce(
 
     The report has one row per check, numbered in its first column.
     """
-    path = lakehouse.path("_reports", step)
-    report.write.mode("overwrite").parquet(path)
-    stored = lakehouse.spark.read.schema(report.schema).parquet(path)
+    stored = storage.store(report, lakehouse.path("_reports", step))
     failed = sorted(stored.where("NOT passed").collect())
     if failed:
         raise QualityError(step, {check[name]: check[count] for check in failed})

@@ -1,4 +1,4 @@
--- uses: landed_orders AS raw_orders, landed_customers AS raw_customers
--- uses: landed_order_items AS raw_order_items, refresh_holidays AS raw_holidays
--- uses: fact_orders
-SELECT * FROM fact_orders
+-- uses: landed_orders, landed_customers, landed_order_items, refresh_holidays
+WITH raw_orders AS (FROM landed_orders), raw_customers AS (FROM landed_customers),
+    raw_order_items AS (FROM landed_order_items), raw_holidays AS (FROM refresh_holidays)
+SELECT * FROM (${fact_orders})

@@ -1,11 +1,12 @@
 """Choosing one row per key.
 
-Both operators thin each key down to one row per input partition before they shuffle, so a key
-with very many copies costs no more than any other. Nulls sort last, and a null key is a key.
+Each key is thinned down to one row per input partition before the shuffle, so a key with very many
+copies costs no more than any other. Nulls sort last, and a null key is a key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,3 +44,19 @@ def keep_least(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataF
     return least.selectExpr(
         *[f"`{name}`" if name in keys else f"_least.`{name}`" for name in rows.columns]
     )
+
+
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the exact repeats that lie close together, without a shuffle. Others may remain.
+
+    ``dropDuplicates`` on a stream sends every copy of a row to the same task. With this step in
+    front, a row that floods the stream arrives there once per ten thousand rows or so.
+    """
+
+    # Nested, so that it travels by value and executors need not have this package installed.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -16,7 +20,7 @@ def lookup(
     that has both its shuffles to itself, which a plain join loses as soon as a step before or
     after it groups by the same key. Adding the key's hash to the join key keeps them its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     key_hash = F.xxhash64(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
@@ -25,11 +29,15 @@ def lookup(
     )
 
 
+def _filter_by(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    return lookup(rows, other.select(*_as_list(on)).distinct(), on, how).select(*rows.columns)
+
+
 def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, each once. A null key never matches."""
-    return lookup(rows, other.select(on).distinct(), on, "left_semi").select(*rows.columns)
+    return _filter_by(rows, other, on, "left_semi")
 
 
 def not_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows that ``matching`` leaves out."""
-    return lookup(rows, other.select(on).distinct(), on, "left_anti").select(*rows.columns)
+    return _filter_by(rows, other, on, "left_anti")

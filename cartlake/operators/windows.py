@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import date_of, seconds_between
 from cartlake.functions.values import ColumnOrName, column
+from cartlake.operators.joins import lookup
 from cartlake.operators.shaping import union_all
 from cartlake.sources.storage import materialize
 
@@ -98,24 +99,25 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the other columns of its key's latest version that starts by the row's time.
 
-    ``key``, ``time`` and ``valid_from`` must not be null. The two tables are merged in time order,
-    a day per slice, so the work is linear however many rows and versions one key has.
+    Versions are gathered per key and day, and a window over days adds the one that each day opens
+    with. A row then looks up its own day only, so a key may have any number of rows and of days,
+    as long as its versions within one day are few. A null key or time matches no version.
     """
     carried = [name for name in versions.columns if name not in (key, valid_from)]
+    dated = rows.withColumn(_SLICE, date_of(time))
     changes = versions.select(
-        key, F.col(valid_from).alias(time), F.struct(*carried).alias("_version")
+        key, date_of(valid_from).alias(_SLICE), F.struct(valid_from, *carried).alias("_version")
     )
-    merged = union_all([rows, changes]).withColumn(_SLICE, date_of(time))
-    closing_version = F.max_by("_version", F.when(F.isnotnull("_version"), F.col(time)))
-    in_force = F.last("_version", ignorenulls=True)
-    seeds = (
-        merged.groupBy(key, _SLICE)
-        .agg(closing_version.alias("_version"))
-        .withColumn("_version", in_force.over(_earlier_slices([key])))
+    opening = F.last(F.array_max("_versions"), ignorenulls=True).over(_earlier_slices([key]))
+    days = (
+        union_all([changes, dated.select(key, _SLICE)])
+        .groupBy(key, _SLICE)
+        .agg(F.collect_list("_version").alias("_versions"))
+        .withColumn("_versions", F.array_append("_versions", opening))
     )
-    so_far = _slice_so_far([key], [time, F.isnull("_version")])
-    joined = _with_seeds(merged, seeds, {"_version": in_force.over(so_far)})
-    return joined.select(*rows.columns, "_version.*")
+    started = F.filter("_versions", lambda version: version[valid_from] <= F.col(time))
+    joined = lookup(dated, days, [key, _SLICE]).withColumn("_version", F.array_max(started))
+    return joined.select(*rows.columns, *[f"_version.{name}" for name in carried])
 
 
 def close_successors(

@@ -47,6 +47,7 @@ ORDER_FACT_COLUMNS = {
     "is_late": "boolean",
     "purchased_on_holiday": "boolean",
 }
+ORDER_FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_FACT_COLUMNS.items())
 ORDER_AMOUNTS = ("goods_value", "freight_value", "total_value")
 
 ITEM_FACT_COLUMNS = (

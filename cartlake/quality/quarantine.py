@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.casts import as_amount, as_int, as_time
 from cartlake.functions.values import names_where
+from cartlake.sources.storage import read_back
 
 
 def item_faults() -> dict[str, Column]:
@@ -28,7 +29,7 @@ def split_items(bronze_items: DataFrame, path: str) -> tuple[DataFrame, DataFram
         "reasons", F.array_join(names_where(**item_faults()), ",")
     ).withColumn("outcome", F.expr("IF(reasons = '', 'accepted', 'quarantined')"))
     judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = bronze_items.sparkSession.read.schema(judged.schema).parquet(path)
+    stored = read_back(judged, path)
     return (
         stored.where("outcome = 'accepted'").drop("outcome", "reasons"),
         stored.where("outcome = 'quarantined'").drop("outcome"),

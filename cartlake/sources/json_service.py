@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import flag
-from cartlake.sources.storage import new_folder
+from cartlake.sources.storage import new_folder, store
 
 ANSWER_SCHEMA = "url string, request_year bigint, http_status int, body string"
 _HEADERS = {"Accept": "application/json", "User-Agent": "cartlake"}
@@ -58,5 +58,4 @@ def fetch_years(
     tasks = max(1, min(parallel_requests, last_year - first_year + 1))
     years = spark.range(first_year, last_year + 1, numPartitions=tasks)
     path = staging_path or new_folder(spark, "answers")
-    years.mapInPandas(request_all, ANSWER_SCHEMA).write.mode("overwrite").parquet(path)
-    return spark.read.schema(ANSWER_SCHEMA).parquet(path)
+    return store(years.mapInPandas(request_all, ANSWER_SCHEMA), path)

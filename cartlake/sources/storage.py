@@ -96,21 +96,46 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
-    """Replace the Parquet data at ``path``. Returns the rows written, counted on their way out."""
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is, and drop it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet data at ``path``, or no rows if nothing has been written there yet."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return no_rows(spark, schema)
+
+
+def write_parquet(rows: DataFrame, path: str, counting: str = "true") -> int:
+    """Replace the Parquet data at ``path``, and count the rows on their way out.
+
+    Only rows that meet the SQL condition ``counting`` are counted; all are written.
+    """
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    observed = rows.observe(written, F.count_if(F.expr(counting)).alias("rows"))
+    observed.write.mode("overwrite").parquet(path)
     return written.get["rows"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """As ``materialize``, with the number of rows."""
-    spark = rows.sparkSession
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """What was written from ``rows`` to ``path``. Knowing the schema saves inferring it."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet data at ``path``, and return it as stored."""
+    rows.write.mode("overwrite").parquet(path)
+    return read_back(rows, path)
+
+
+def _step_folder(spark: SparkSession) -> str:
     path = new_folder(spark, "step")
-    count = write_parquet(rows, path)
     file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
     file_system.deleteOnExit(located)
-    return spark.read.schema(rows.schema).parquet(path), count
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -119,4 +144,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and tells the
     optimizer its true size. It is removed when the application ends.
     """
-    return materialize_counted(rows)[0]
+    return store(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_counted(rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows that meet the SQL condition ``counting``."""
+    path = _step_folder(rows.sparkSession)
+    count = write_parquet(rows, path, counting)
+    return read_back(rows, path), count
