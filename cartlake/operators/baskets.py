@@ -18,18 +18,20 @@ _CHUNK_SIZE = 256
 class Baskets:
     """The distinct items of each basket, from rows that name a ``basket`` and an ``item``.
 
-    Rows in which either is null are left out. Baskets and items are given numbers once, so that
-    the many shuffles that follow move integers instead of ids.
+    Rows in which either is null are left out. ``contents`` has each ``basket`` and ``item`` once,
+    and ``count`` is the number of baskets. Both are also numbered here, so that the many shuffles
+    that follow move integers instead of ids.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
-        named = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
+        named = rows.select(basket, item).toDF("basket", "item")
+        self.contents = materialize(named.dropna().distinct())
         sizes, self.count = materialize_counted(
-            named.groupBy("basket")
+            self.contents.groupBy("basket")
             .agg(F.count("*").alias("size"))
             .withColumn("basket_no", F.monotonically_increasing_id())
         )
-        sized = lookup(named, sizes, "basket", "inner")
+        sized = lookup(self.contents, sizes, "basket", "inner")
         self._items = materialize(
             sized.groupBy("item")
             .agg(

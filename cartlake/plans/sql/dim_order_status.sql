@@ -1,10 +1,4 @@
--- uses: silver_orders
+-- uses: silver_orders, status_labels
 SELECT DISTINCT order_status AS status_id, coalesce(label, 'Outro') AS status_label
-FROM silver_orders
-LEFT JOIN (
-    -- The display label of each order status.
-    VALUES ('delivered', 'Entregue'), ('shipped', 'Enviado'), ('canceled', 'Cancelado'),
-        ('invoiced', 'Faturado'), ('processing', 'Processando'), ('unavailable', 'Indisponível'),
-        ('approved', 'Aprovado'), ('created', 'Criado')
-) AS status_labels (order_status, label) USING (order_status)
+FROM silver_orders LEFT JOIN status_labels ON status = order_status
 WHERE order_status IS NOT NULL

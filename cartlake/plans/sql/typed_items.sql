@@ -5,7 +5,7 @@ SELECT *,
     try_cast(trim(shipping_limit_date) AS TIMESTAMP) AS ship_by,
     try_cast(price AS DOUBLE) AS price_amount,
     try_cast(freight_value AS DOUBLE) AS freight_amount,
-    row_number() OVER (
+    rank() OVER (
         ORDER BY shipping_limit_date DESC NULLS LAST, product_id, seller_id, price, freight_value,
             _ingestion_source_file, _ingestion_layer
     ) AS preference

@@ -6,7 +6,7 @@ SELECT *,
     try_cast(trim(order_delivered_carrier_date) AS TIMESTAMP) AS shipped_at,
     try_cast(trim(order_delivered_customer_date) AS TIMESTAMP) AS delivered_at,
     try_cast(trim(order_estimated_delivery_date) AS TIMESTAMP) AS estimated_at,
-    row_number() OVER (
+    rank() OVER (
         ORDER BY order_purchase_timestamp DESC NULLS LAST, customer_id, order_status,
             order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
             order_estimated_delivery_date, _ingestion_source_file, _ingestion_layer
