@@ -36,19 +36,20 @@ def monthly_kpis(orders: DataFrame) -> DataFrame:
             F.sum("freight_value").alias("freight_value"),
         )
     )
-    month_no = F.year("purchase_month") * 12 + F.month("purchase_month")
-
-    def ratio_to(months_back: int) -> Column:
-        then = Window.orderBy(month_no).rangeBetween(-months_back, -months_back)
-        return F.try_divide("revenue", F.sum("revenue").over(then))
-
-    return months.withColumns(
-        {
-            "average_order_value": F.expr("revenue / order_count"),
-            "ratio_to_previous_month": ratio_to(1),
-            "ratio_to_previous_year": ratio_to(12),
-        }
-    )
+    # Each month is also lent to the two later months that are compared with it.
+    lent = months.withColumn("lag", F.explode(F.lit([0, 1, 12])))
+    compared = Window.partitionBy(F.add_months("purchase_month", "lag"))
+
+    def ratio_to(lag: int) -> Column:
+        then = F.max(F.when(F.col("lag") == lag, F.col("revenue"))).over(compared)
+        return F.try_divide("revenue", then)
+
+    ratios = {
+        "average_order_value": F.expr("revenue / order_count"),
+        "ratio_to_previous_month": ratio_to(1),
+        "ratio_to_previous_year": ratio_to(12),
+    }
+    return lent.withColumns(ratios).where("lag = 0").drop("lag")
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:

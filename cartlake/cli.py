@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from cartlake.catalog import all_queries
 from cartlake.errors import BadInputError, MissingInputError, QualityError
 from cartlake.jobs import full_refresh, holidays, ingest, layers
+from cartlake.jobs.portuguese import create_portuguese_views
 from cartlake.session import build_session
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.schemas import CSV_DATASETS
@@ -36,10 +37,16 @@ def _holidays(spark: SparkSession, args: argparse.Namespace) -> None:
     checks.show(truncate=False)
 
 
-def _layer(spark: SparkSession, args: argparse.Namespace) -> None:
-    refresh = {"silver": layers.refresh_silver, "gold": layers.refresh_gold}[args.command]
+def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, args)
-    refresh(lakehouse, lakehouse).orderBy("check_no").show(truncate=False)
+    layers.refresh_silver(lakehouse, lakehouse).orderBy("check_no").show(truncate=False)
+
+
+def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    lakehouse = _lakehouse(spark, args)
+    layers.refresh_gold(lakehouse, lakehouse).orderBy("check_no").show(truncate=False)
+    if args.portuguese_views:
+        create_portuguese_views(lakehouse)
 
 
 def _all_layers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,8 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, action, parents, summary in (
         ("bronze", _bronze, [target, files], "load the CSV files into bronze"),
         ("holidays", _holidays, [target, service], "load the holidays into bronze"),
-        ("silver", _layer, [target], "rebuild silver from bronze"),
-        ("gold", _layer, [target], "rebuild gold from silver"),
+        ("silver", _silver, [target], "rebuild silver from bronze"),
+        ("gold", _gold, [target], "rebuild gold from silver"),
         ("all", _all_layers, [target, files, service], "run the four steps above in order"),
         ("register", _register, [target], "publish Parquet data as an all-text table"),
         ("query", _query, [], "run a query on a data folder"),
@@ -106,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     ):
         added[name] = commands.add_parser(name, parents=parents, help=summary)
         added[name].set_defaults(action=action)
+    added["gold"].add_argument(
+        "--portuguese-views", action="store_true", help="also show the tables under Portuguese names"
+    )
     added["all"].add_argument("--resume", action="store_true", help="go on with the latest run")
     added["all"].add_argument("--stop-after", choices=full_refresh.STEPS, default="gold")
     added["register"].add_argument("path")

@@ -72,8 +72,3 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def epoch_seconds(time: ColumnOrName) -> Column:
     """The exact seconds from the start of 1970 to a zoneless time."""
     return _exact_seconds(time_literal("1970-01-01"), time)
-
-
-def as_instant(time: ColumnOrName) -> Column:
-    """A zoneless time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(epoch_seconds(time))

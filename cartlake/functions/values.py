@@ -1,4 +1,4 @@
-"""Expressions that settle what a null means."""
+"""Naming columns, and expressions that settle what a null means."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(identifier: str) -> str:
+    """An identifier in a form that is safe in SQL, whatever characters it has."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def flag(condition: Column) -> Column:
     """True where ``condition`` holds; false, never null, where it fails or is unknown."""
     return F.coalesce(condition, F.lit(False))

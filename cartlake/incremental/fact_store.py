@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import UNDATED, month_label
 from cartlake.incremental.silver_store import SilverStore
-from cartlake.operators.joins import matching
-from cartlake.operators.shaping import union_all
+from cartlake.operators.joins import matching, matching_any
 from cartlake.plans import gold, silver
 from cartlake.session import side_by_side
 from cartlake.sources.partitioned import KeyedTable, PartitionedTable
@@ -24,6 +23,31 @@ def _by_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PURCHASE_MONTH, month_label("purchase_date_id"))
 
 
+def _differing(fresh: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    """The ``fresh`` rows that are not ``stored`` as they are, with their change and ``old_month``.
+
+    Amounts that move by less than half a cent are stored, but do not count as a change.
+    """
+    identical = " AND ".join(f"{name} <=> old.{name}" for name in gold.ORDER_FACT_COLUMNS)
+    alike = " AND ".join(
+        f"abs({name} - old.{name}) < {_HALF_A_CENT}"
+        if name in gold.ORDER_AMOUNTS
+        else f"{name} <=> old.{name}"
+        for name in gold.ORDER_FACT_COLUMNS
+    )
+    return (
+        fresh.join(stored.selectExpr("order_id", "struct(*) AS old"), "order_id", "left")
+        .where(f"NOT ({identical})")
+        .withColumn("alike", F.expr(alike))
+        .selectExpr(
+            *gold.ORDER_FACT_COLUMNS,
+            "IF(alike, old._change, IF(old IS NULL, 'inserted', 'updated')) AS _change",
+            f"IF(alike, old._changed_in, {int(batch_id)}) AS _changed_in",
+            f"old.{PURCHASE_MONTH} AS old_month",
+        )
+    )
+
+
 class MonthlyFact:
     """An order fact whose months can be rebuilt one at a time."""
 
@@ -65,36 +89,26 @@ class IncrementalFact:
         schema = f"{gold.ORDER_FACT_SCHEMA}, _change string, _changed_in bigint"
         self._fact = KeyedTable(spark, f"{root}/fact_orders", schema, PURCHASE_MONTH, ["order_id"])
 
-    def _touched_rows(self, batch: Mapping[str, DataFrame]) -> DataFrame:
-        """The current fact rows of all orders that a batch, already merged, may have changed."""
-        orders, customers, items = (self.silver[name].read() for name in CSV_DATASETS)
-        if self._fact.exists():
-            of_customers = matching(orders, batch["customers"], "customer_id")
-            named = (batch["orders"], batch["order_items"], of_customers)
-            touched = union_all(rows.select("order_id") for rows in named)
-            orders, items = (matching(rows, touched, "order_id") for rows in (orders, items))
+    def _build(self, orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
         return gold.fact_orders_unique(gold.order_details(orders, customers, items, self.holidays))
 
-    def _differing(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of ``fresh`` that are not stored as they are, each marked with its change."""
-        stored = matching(self._fact.read(), fresh, "order_id")
-        identical = " AND ".join(f"{name} <=> old.{name}" for name in gold.ORDER_FACT_COLUMNS)
-        alike = " AND ".join(
-            f"abs({name} - old.{name}) < {_HALF_A_CENT}"
-            if name in gold.ORDER_AMOUNTS
-            else f"{name} <=> old.{name}"
-            for name in gold.ORDER_FACT_COLUMNS
+    def _changes(self, batch: Mapping[str, DataFrame], batch_id: int) -> DataFrame:
+        """The fact rows that a batch, already merged, makes new or different.
+
+        The orders that it touches are stored first. Spark then knows how few they are, and picks
+        their rows out of the other tables without shuffling those.
+        """
+        orders, customers, items = (self.silver[name].read() for name in CSV_DATASETS)
+        named = batch["orders"].select("order_id").union(batch["order_items"].select("order_id"))
+        touched = materialize(
+            matching_any(orders, {"order_id": named, "customer_id": batch["customers"]})
         )
-        return (
-            fresh.join(stored.select("order_id", F.struct("*").alias("old")), "order_id", "left")
-            .where(f"NOT ({identical})")
-            .withColumn("alike", F.expr(alike))
-            .selectExpr(
-                *gold.ORDER_FACT_COLUMNS,
-                "IF(alike, old._change, IF(old IS NULL, 'inserted', 'updated')) AS _change",
-                f"IF(alike, old._changed_in, {int(batch_id)}) AS _changed_in",
-            )
+        fresh = self._build(
+            touched,
+            matching(customers, touched, "customer_id"),
+            matching(items, touched, "order_id"),
         )
+        return _differing(fresh, matching(self._fact.read(), touched, "order_id"), batch_id)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
         """Merge bronze ``orders``, ``customers`` and ``order_items``, and correct the fact.
@@ -103,12 +117,16 @@ class IncrementalFact:
         stored. If this fails half-way, apply the same batch again.
         """
         side_by_side(self.spark, lambda name: self.silver[name].merge(batch[name]), CSV_DATASETS)
-        fresh = self._touched_rows(batch)
-        if self._fact.exists():
-            changes = materialize(self._differing(materialize(fresh), batch_id))
-        else:
-            changes = self._differing(fresh, batch_id)
-        self._fact.upsert(_by_month(changes))
+        if not self._fact.exists():
+            fact = self._build(*[self.silver[name].read() for name in CSV_DATASETS])
+            marks = {"_change": F.lit("inserted"), "_changed_in": F.lit(batch_id).cast("long")}
+            self._fact.replace_partitions(_by_month(fact.withColumns(marks)))
+            return
+        changes = materialize(self._changes(batch, batch_id))
+        replaced = changes.where("old_month IS NOT NULL").selectExpr(
+            "order_id", f"old_month AS {PURCHASE_MONTH}"
+        )
+        self._fact.change(_by_month(changes.drop("old_month")), replaced)
 
     def read(self) -> DataFrame:
         """The rows that a full build from all applied batches would give."""

@@ -1,10 +1,13 @@
 """Joins whose hot keys are spread over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.dates import epoch_seconds, seconds_between
+from cartlake.functions.values import quoted
+
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -21,7 +24,7 @@ def lookup(
     after it groups by the same key. Adding the key's hash to the join key keeps them its own.
     """
     keys = _as_list(on)
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
@@ -30,7 +33,8 @@ def lookup(
 
 
 def _filter_by(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
-    return lookup(rows, other.select(*_as_list(on)).distinct(), on, how).select(*rows.columns)
+    keys = other.selectExpr(*map(quoted, _as_list(on))).distinct()
+    return lookup(rows, keys, on, how).selectExpr(*map(quoted, rows.columns))
 
 
 def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -41,3 +45,39 @@ def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> Data
 def not_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows that ``matching`` leaves out."""
     return _filter_by(rows, other, on, "left_anti")
+
+
+def matching_any(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that are ``matching`` on at least one of several keys, in one pass over them.
+
+    ``others`` gives, for the name of each key, the table in which to look for it.
+    """
+    marked = rows
+    marks = {key: f"_found_{number}" for number, key in enumerate(others)}
+    for key, other in others.items():
+        found = other.selectExpr(quoted(key), f"true AS {marks[key]}").distinct()
+        marked = lookup(marked, found, key)
+    return marked.where(" OR ".join(marks.values())).selectExpr(*map(quoted, rows.columns))
+
+
+def join_within(
+    rows: DataFrame, others: DataFrame, key: str, time: str, other_time: str, seconds: int
+) -> DataFrame:
+    """Left-join ``others`` on ``key`` where the two times are at most ``seconds`` apart.
+
+    Time is cut into slots, and each of ``others`` is copied to the two that it can reach. A key is
+    thus compared only with its neighbours in time, and a hot one is spread over its slots, which
+    adaptive execution cuts further. Apart from ``key``, the two sides share no column name.
+    """
+    if seconds <= 0:
+        raise ValueError("seconds must be positive")
+    first_slot = F.floor((epoch_seconds(other_time) - seconds) / (2 * seconds))
+    copies = others.withColumnRenamed(key, "_other_key").withColumn(
+        "_other_slot", F.explode(F.array(first_slot, first_slot + 1))
+    )
+    is_match = (
+        (F.col(key) == F.col("_other_key"))
+        & (F.floor(epoch_seconds(time) / (2 * seconds)) == F.col("_other_slot"))
+        & (F.abs(seconds_between(time, other_time)) <= seconds)
+    )
+    return rows.join(copies, is_match, "left").drop("_other_key", "_other_slot")

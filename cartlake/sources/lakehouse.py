@@ -1,18 +1,14 @@
 """Published tables: a folder and a catalog namespace for each layer."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.errors import MissingInputError
+from cartlake.functions.values import quoted
 from cartlake.sources import storage
 
 
-def quoted(identifier: str) -> str:
-    """An identifier in a form that is safe in SQL, whatever characters it has."""
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 class Lakehouse:
     """The tables under ``root``, stored at ``<root>/<layer>/<name>``.
 
@@ -62,6 +58,14 @@ class Lakehouse:
         )
         return self.table(layer, name)
 
+    def create_view(self, layer: str, view: str, table: str, columns: Mapping[str, str]) -> None:
+        """Show a published table under another name, with its ``columns`` renamed."""
+        renamed = ", ".join(f"{quoted(old)} AS {quoted(new)}" for old, new in columns.items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.catalog_name(layer, view)}"
+            f" AS SELECT {renamed} FROM {self.catalog_name(layer, table)}"
+        )
+
     def table(self, layer: str, name: str) -> DataFrame:
         """A table as the catalog shows it to SQL users."""
         return self.spark.table(self.catalog_name(layer, name))

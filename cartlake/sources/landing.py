@@ -10,6 +10,9 @@ from cartlake.sources.documents import write_documents
 from cartlake.sources.schemas import CSV_DATASETS
 from cartlake.sources.storage import has_files
 
+# What ``url_encode`` leaves to be done. It writes a space as a plus sign.
+_FURTHER_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"^_": "%5F", r"^\.|\.(?!csv$)": "%2E"}
+
 
 def landing_folders(root: str, datasets: Sequence[str] = CSV_DATASETS) -> dict[str, str]:
     """Where each dataset's files lie under a landing zone's ``root``."""
@@ -26,7 +29,7 @@ def require_inputs(spark: SparkSession, inputs: Mapping[str, str]) -> None:
 def _storable_name(name: str) -> Column:
     """Percent-encode whatever would make a file hidden, a pattern, a subfolder or compressed."""
     encoded = F.url_encode(name)
-    for pattern, escape in ((r"\*", "%2A"), (r"^_", "%5F"), (r"^\.|\.(?!csv$)", "%2E")):
+    for pattern, escape in _FURTHER_ESCAPES.items():
         encoded = F.regexp_replace(encoded, pattern, escape)
     return encoded
 

@@ -1,4 +1,4 @@
-"""Parquet tables that are changed by rewriting only the partitions concerned.
+"""Parquet tables that are changed by writing only the partitions concerned.
 
 Spark writes the new partitions aside and moves them in once all tasks have succeeded, so lost
 executors and failed jobs leave the table as it was. The moves themselves are one per partition and
@@ -54,31 +54,56 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """A partitioned table with one row per value of the non-null ``keys``.
 
-    A change scans the key columns to find the partitions that hold its keys, and rewrites those
+    A merge scans the key columns to find the partitions that hold its keys, and rewrites those
     and the ones that gain rows. Partition by time, so that old partitions come to rest.
     """
 
     keys: Sequence[str]
 
-    def _partitions_touched_by(self, rows: DataFrame) -> list[str]:
-        if not self.exists():
-            return []
-        touched = rows.select(self.partition)
-        if self.partition not in self.keys:
-            touched = matching(self.read(), rows, self.keys).select(self.partition).union(touched)
-        return [value for (value,) in touched.distinct().collect()]
-
-    def _rows_in(self, partitions: list[str]) -> DataFrame:
-        return self.read().where(F.col(self.partition).isin(partitions))
+    def _rows_in(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        return stored.where(F.col(self.partition).isin(list(partitions)))
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``batch``, and let ``resolve`` reduce stored and new rows to one per key."""
-        touched = self._partitions_touched_by(batch)
-        self.replace_partitions(resolve(self._rows_in(touched).unionByName(batch)), touched)
-
-    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of those with the same keys, and remove ``outdated`` rows."""
-        leaving = rows if outdated is None else rows.unionByName(outdated)
-        touched = self._partitions_touched_by(leaving)
-        kept = not_matching(self._rows_in(touched), leaving, self.keys)
-        self.replace_partitions(kept.unionByName(rows), touched)
+        if not self.exists():
+            self.replace_partitions(resolve(batch))
+            return
+        stored = self.read()
+        holding = matching(stored, batch, self.keys).select(self.partition)
+        gaining = batch.select(self.partition)
+        touched = [value for (value,) in holding.union(gaining).distinct().collect()]
+        rivals = self._rows_in(stored, touched).unionByName(batch)
+        self.replace_partitions(resolve(rivals), touched)
+
+    def change(self, added: DataFrame, removed: DataFrame) -> None:
+        """Take out the ``removed`` rows, which need only their keys and partition, and add others.
+
+        The caller knows where the rows lie, so no other partition is even scanned. Both inputs are
+        read twice and must not depend on the table: materialize them.
+        """
+        named = added.select(self.partition).union(removed.select(self.partition))
+        touched = [value for (value,) in named.distinct().collect()]
+        if touched:
+            kept = not_matching(self._rows_in(self.read(), touched), removed, self.keys)
+            self.replace_partitions(kept.unionByName(added), touched)
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A table of ``schema`` that grows by one folder per micro-batch and is never rewritten.
+
+    A batch that is repeated after a failure replaces its own folder, so no row is stored twice.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def write(self, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> None:
+        """Store the rows of one batch, divided further by columns of the schema if wanted."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/batch={batch}", partitionBy=list(partition_by))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches, each with its ``batch`` as text."""
+        return storage.read_or_empty(self.spark, self.path, f"{self.schema}, batch string")

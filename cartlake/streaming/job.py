@@ -54,3 +54,6 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever the streams have that is new, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
+
+    def finish(self) -> None:
+        """Declare that the feeds have ended for good. Only a job that waits for rows needs this."""

@@ -11,6 +11,7 @@ from cartlake.operators.shaping import union_all
 from cartlake.plans.bronze import with_file_lineage
 from cartlake.plans.silver import SilverTable
 from cartlake.sources import csv_files
+from cartlake.sources.partitioned import BatchLog
 from cartlake.sources.schemas import CSV_DATASETS, FILE_LINEAGE, SOURCE_COLUMNS, text_schema
 from cartlake.sources.storage import read_or_empty
 from cartlake.streaming.job import StreamJob
@@ -19,25 +20,24 @@ from cartlake.streaming.job import StreamJob
 class BronzeIngest(StreamJob):
     """Appends the records of one dataset's files to bronze, from a stream of landed files.
 
-    No file name is loaded twice. Each micro-batch has a folder of its own, which a repeat of that
-    batch replaces.
+    No file name is loaded twice, and a file with an unusable header is listed instead of loaded.
     """
 
     def __init__(self, spark: SparkSession, root: str, dataset: str):
         super().__init__(spark, root)
         self.dataset = dataset
         self.columns = (*SOURCE_COLUMNS[dataset], *FILE_LINEAGE)
+        self._rows = BatchLog(spark, f"{root}/rows", text_schema(self.columns))
+        self._rejected = BatchLog(
+            spark, f"{root}/rejected_files", "file_name string, names array<string>"
+        )
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         files.persist()
         try:
             records = csv_files.parse_files(files, SOURCE_COLUMNS[self.dataset])
-            outputs = {
-                "rows": with_file_lineage(records).select(*self.columns),
-                "rejected_files": csv_files.rejected(csv_files.with_header(files)),
-            }
-            for name, rows in outputs.items():
-                rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+            self._rows.write(with_file_lineage(records).select(*self.columns), batch_id)
+            self._rejected.write(csv_files.rejected(csv_files.with_header(files)), batch_id)
         finally:
             files.unpersist()
 
@@ -47,13 +47,11 @@ class BronzeIngest(StreamJob):
 
     def read(self) -> DataFrame:
         """The bronze table."""
-        stored = read_or_empty(self.spark, f"{self.root}/rows", text_schema(self.columns))
-        return stored.select(*self.columns)
+        return self._rows.read().drop("batch")
 
     def rejected_files(self) -> DataFrame:
         """The ``file_name`` and normalized ``names`` of the files rejected for their header."""
-        schema = "file_name string, names array<string>"
-        return read_or_empty(self.spark, f"{self.root}/rejected_files", schema).drop("batch")
+        return self._rejected.read().drop("batch")
 
 
 class DistinctRecords(StreamJob):

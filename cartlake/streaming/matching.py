@@ -1,73 +1,114 @@
 """Matching the stream of items with the stream of orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import as_instant, time_literal
-from cartlake.operators.dedup import thin_repeats
+from cartlake.functions.dates import month_label, time_literal
+from cartlake.operators.joins import join_within
+from cartlake.sources import storage
+from cartlake.sources.partitioned import BatchLog
 from cartlake.sources.schemas import LOAD_TIME
-from cartlake.sources.storage import read_or_empty
 from cartlake.streaming.job import StreamJob
 
-END_OF_FEED = "9999-12-01"
-_SCHEMA = (
-    "order_id string, order_item_id string, "
-    "item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz"
-)
+_IDS = "order_id string, order_item_id string"
+# The clock before the first order, and after the last.
+_DAWN = "0001-01-01"
+_END_OF_TIME = "9999-12-31 23:59:59.999999"
 
 
-def end_of_feed(bronze: DataFrame) -> DataFrame:
-    """The last row of a finite feed like ``bronze``. It moves the watermark past all real rows."""
-    blanks = [F.lit("").alias(name) for name in bronze.columns]
-    row = bronze.sparkSession.range(1, numPartitions=1).select(*blanks)
-    return row.withColumn(LOAD_TIME, time_literal(END_OF_FEED))
+def _earlier(time: str, hours: int) -> str:
+    moment = datetime.fromisoformat(time)
+    return str(moment - min(timedelta(hours=hours), moment - datetime.min))
 
 
 class OrderItemMatch(StreamJob):
     """Pairs each item arrival with the arrivals of its order within ``within_hours``, either way.
 
-    Takes the stream of orders and the stream of items, each in load order. An item without a match
-    is written with a null ``order_loaded_at`` once both streams have moved past its window, or
-    have sent ``end_of_feed``. State is kept for that window only.
+    Takes the stream of orders and the stream of items, each in load order. A pair is written by the
+    micro-batch that completes it. The latest order load is the clock: an item without a match is
+    written, with a null ``order_loaded_at``, once the clock has left its window or on ``finish``.
 
-    A streaming join cannot split a hot key by itself. So each order's items are dealt over
-    ``spread`` state keys, and its own arrivals, which are few, are copied to all of them.
+    Spark's own stream-to-stream join would keep all of a hot order in one task. So arrivals are
+    logged by load month instead, and each micro-batch joins the months that it can reach.
     """
 
-    def __init__(self, spark: SparkSession, root: str, within_hours: int = 720, spread: int = 4):
+    def __init__(self, spark: SparkSession, root: str, within_hours: int = 720):
         super().__init__(spark, root)
         self.within_hours = within_hours
-        self.spread = spread
-
-    @staticmethod
-    def _arrivals(bronze: DataFrame, ids: list[str], side: str) -> DataFrame:
-        arrivals = bronze.select(*ids, F.col(LOAD_TIME).alias(f"{side}_loaded_at")).dropna()
-        return (
-            thin_repeats(arrivals)
-            .withColumn(f"{side}_time", as_instant(f"{side}_loaded_at"))
-            .withWatermark(f"{side}_time", "1 hour")
-            .dropDuplicates([*ids, f"{side}_time"])
+        self._clock_path = f"{root}/clock.json"
+        self._arrivals = BatchLog(
+            spark, f"{root}/arrivals", f"{_IDS}, loaded_at timestamp_ntz, load_month string"
         )
+        times = "item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz"
+        self._matches = BatchLog(spark, f"{root}/matches", f"{_IDS}, {times}")
 
-    def _writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
-        dealt_to = F.pmod(F.hash("order_item_id", "item_loaded_at"), self.spread)
-        items = self._arrivals(items, ["order_id", "order_item_id"], "item")
-        orders = self._arrivals(orders, ["order_id"], "order").withColumnRenamed("order_id", "id")
-        copies = orders.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(self.spread - 1))))
-        window = f"INTERVAL {self.within_hours} HOURS"
-        is_match = F.expr(
-            f"order_id = id AND dealt_to = copy"
-            f" AND order_time >= item_time - {window} AND order_time <= item_time + {window}"
+    def _clock_before(self, batch: str) -> str:
+        record = storage.read_record(self.spark, self._clock_path)
+        if record is None:
+            return _DAWN
+        return record["before"] if record["batch"] == batch else record["after"]
+
+    def _pairs_since(self, time: str, batch: str) -> DataFrame:
+        """The items whose window reaches ``time`` with their orders, and whether each side is new."""
+        logged = self._arrivals.read()
+
+        def arrivals(side: str, is_side: Column, windows_back: int) -> DataFrame:
+            start = time_literal(_earlier(time, windows_back * self.within_hours))
+            return (
+                logged.where(is_side & (F.col("load_month") >= month_label(start)))
+                .where(F.col("loaded_at") >= start)
+                .groupBy("order_id", "order_item_id", F.col("loaded_at").alias(f"{side}_loaded_at"))
+                .agg(F.bool_and(F.col("batch") == batch).alias(f"is_new_{side}"))
+            )
+
+        items = arrivals("item", F.isnotnull("order_item_id"), 1)
+        orders = arrivals("order", F.isnull("order_item_id"), 2).drop("order_item_id")
+        seconds = self.within_hours * 3600
+        return join_within(items, orders, "order_id", "item_loaded_at", "order_loaded_at", seconds)
+
+    def _write_matches(self, batch: str, earliest: str, before: str, after: str) -> None:
+        """Write what is settled by a batch whose first load is ``earliest`` and moves the clock."""
+        closes_at = F.expr(f"item_loaded_at + INTERVAL {self.within_hours} HOURS")
+        was_waiting = F.col("is_new_item") | (closes_at >= time_literal(before))
+        is_given_up = was_waiting & (closes_at < time_literal(after))
+        is_due = F.when(F.isnull("order_loaded_at"), is_given_up).otherwise(
+            F.expr("is_new_item OR is_new_order")
         )
-        matches = (
-            items.withColumn("dealt_to", dealt_to)
-            .join(copies, is_match, "left")
-            .where(F.col("item_time") < as_instant(time_literal(END_OF_FEED)))
-            .select("order_id", "order_item_id", "item_loaded_at", "order_loaded_at")
+        due = self._pairs_since(min(earliest, before), batch).where(is_due)
+        self._matches.write(due.drop("is_new_item", "is_new_order"), batch)
+
+    def _process(self, arrivals: DataFrame, batch_id: int) -> None:
+        batch, span = str(batch_id), Observation()
+        observed = arrivals.observe(
+            span,
+            F.expr("string(min(loaded_at)) AS earliest"),
+            F.expr("string(max(IF(order_item_id IS NULL, loaded_at, NULL))) AS latest_order"),
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.root}/matches")
+        self._arrivals.write(observed, batch, partition_by=["load_month"])
+        before = self._clock_before(batch)
+        after = max(before, span.get["latest_order"] or _DAWN)
+        self._write_matches(batch, span.get["earliest"] or before, before, after)
+        record = {"batch": batch, "before": before, "after": after}
+        storage.write_record(self.spark, self._clock_path, record)
+
+    def _writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
+        of_orders = orders.select("order_id", LOAD_TIME).dropna()
+        of_items = items.select("order_id", "order_item_id", LOAD_TIME).dropna()
+        arrivals = (
+            of_items.unionByName(of_orders, allowMissingColumns=True)
+            .withColumnRenamed(LOAD_TIME, "loaded_at")
+            .withColumn("load_month", month_label("loaded_at"))
+        )
+        return arrivals.writeStream.foreachBatch(self._process)
+
+    def finish(self) -> None:
+        """Once the feeds have ended, write the items that were still waiting for their order."""
+        clock = self._clock_before("final")
+        self._write_matches("final", clock, clock, _END_OF_TIME)
 
     def read(self) -> DataFrame:
         """The matches, and the items that are known to have none."""
-        return read_or_empty(self.spark, f"{self.root}/matches", _SCHEMA)
+        return self._matches.read().drop("batch")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.dates import month_label, time_literal
 from cartlake.plans.silver import ORDERS
-from cartlake.sources.partitioned import KeyedTable, PartitionedTable
+from cartlake.sources.partitioned import BatchLog, KeyedTable
 from cartlake.sources.schemas import LOAD_TIME
 from cartlake.streaming.job import StreamJob
 
@@ -35,16 +35,13 @@ class OverdueAlerts(StreamJob):
             "closed_at timestamp_ntz"
         )
         self._watch = KeyedTable(spark, f"{root}/watch", watch_schema, "first_month", ["order_id"])
-        alert_schema = "order_id string, deadline timestamp_ntz"
-        self._alerts = PartitionedTable(spark, f"{root}/alerts", alert_schema, "batch")
+        self._alerts = BatchLog(spark, f"{root}/alerts", "order_id string, deadline timestamp_ntz")
 
     def _raise_alerts(self, is_due: Column, batch: str) -> None:
         missed = self._watch.read().where("closed_at IS NULL OR closed_at > promise.deadline")
         raised = self._alerts.read().where(F.col("batch") != batch)
         alerts = missed.where(is_due).join(raised, "order_id", "left_anti")
-        self._alerts.replace_partitions(
-            alerts.select("order_id", "promise.deadline", F.lit(batch).alias("batch"))
-        )
+        self._alerts.write(alerts.select("order_id", "promise.deadline"), batch)
 
     def _process(self, bronze: DataFrame, batch_id: int) -> None:
         (clock,) = bronze.agg(F.max(LOAD_TIME).cast("string")).first()

@@ -4,8 +4,6 @@ The job's output and progress go to ``output`` if given, else to a new folder un
 shared folder. Each replay stops and restarts the job along the way.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import silver
@@ -15,7 +13,7 @@ from cartlake.sources.schemas import CSV_DATASETS, LANDED_FILES_SCHEMA, loaded_r
 from cartlake.sources.storage import materialize, new_folder
 from cartlake.streaming.job import StreamJob
 from cartlake.streaming.layers import BronzeIngest, DistinctRecords, LiveOrderFact, LiveSilver
-from cartlake.streaming.matching import OrderItemMatch, end_of_feed
+from cartlake.streaming.matching import OrderItemMatch
 from cartlake.streaming.monitors import DailyOrders, ItemQualityMonitor
 from cartlake.streaming.overdue import OverdueAlerts
 from cartlake.streaming.replay import History, replay
@@ -84,9 +82,7 @@ def stream_order_item_match(
 ) -> DataFrame:
     """Match items with loads of their order within 30 days, and list the items that find none."""
     job = OrderItemMatch(spark, output or new_folder(spark, "order-item-match"))
-    feeds = [_bronze_history(spark, data_dir, dataset) for dataset in ("orders", "order_items")]
-    replay(job, [replace(feed, rows=feed.rows.union(end_of_feed(feed.rows))) for feed in feeds])
-    return job.read()
+    return _replayed(job, data_dir, "orders", "order_items")
 
 
 def stream_overdue_orders(
@@ -94,9 +90,7 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """Raise one alert for each order that is neither delivered nor canceled in time."""
     job = OverdueAlerts(spark, output or new_folder(spark, "overdue-orders"))
-    replay(job, [_bronze_history(spark, data_dir, "orders")])
-    job.finish()
-    return job.read()
+    return _replayed(job, data_dir, "orders")
 
 
 def stream_purchase_sessions(

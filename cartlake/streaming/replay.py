@@ -52,3 +52,4 @@ def replay(job: StreamJob, histories: Sequence[History], legs: int = 3) -> None:
                 for folder, history in feeds.items()
             ]
         )
+    job.finish()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import month_label, seconds_between
-from cartlake.operators.joins import lookup, matching
+from cartlake.functions.dates import month_label
+from cartlake.operators.joins import matching
 from cartlake.operators.sessions import sessionize
 from cartlake.plans.silver import ORDERS
-from cartlake.sources.partitioned import KeyedTable
+from cartlake.sources.partitioned import BatchLog, KeyedTable
 from cartlake.sources.storage import materialize
 from cartlake.streaming.job import StreamJob
 
@@ -17,19 +17,17 @@ class PurchaseSessions(StreamJob):
     """Keeps a table of sessions from a stream of bronze orders.
 
     A late purchase can join two old sessions, and none is too late. Spark's ``session_window``
-    could allow that only by writing out every session after every micro-batch. Here the distinct
-    purchases are stored, and a batch replaces only sessions of its own accounts that it can reach.
+    could allow that only by writing out every session after every micro-batch. Here purchases are
+    logged, and a batch works out the sessions of its own accounts and stores those that differ.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 30 * 60):
         super().__init__(spark, root)
         self.gap_seconds = gap_seconds
-        self._purchases = KeyedTable(
+        self._purchases = BatchLog(
             spark,
             f"{root}/purchases",
             "customer_id string, order_id string, purchased_at timestamp_ntz",
-            partition="month",
-            keys=["month", "customer_id", "order_id", "purchased_at"],
         )
         self._sessions = KeyedTable(
             spark,
@@ -37,32 +35,34 @@ class PurchaseSessions(StreamJob):
             "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "purchase_count bigint",
             partition="month",
-            keys=["month", "customer_id", "session_start"],
+            keys=["customer_id", "session_start"],
         )
 
-    def _process(self, purchases: DataFrame, _batch_id: int) -> None:
-        self._purchases.merge(purchases, lambda rows: rows.distinct())
-        accounts = purchases.groupBy("customer_id").agg(F.min("purchased_at").alias("earliest"))
-
-        def within_reach(sessions: DataFrame) -> DataFrame:
-            in_reach = seconds_between("session_end", "earliest") <= self.gap_seconds
-            return lookup(sessions, accounts, "customer_id", "inner").where(in_reach).drop("earliest")
-
-        known = matching(self._purchases.read(), accounts, "customer_id")
-        sessions = (
+    def _process(self, purchases: DataFrame, batch_id: int) -> None:
+        self._purchases.write(purchases, batch_id)
+        logged = self._purchases.read()
+        latest = logged.where(F.col("batch") == str(batch_id))
+        known = matching(logged.drop("batch"), latest, "customer_id").distinct()
+        fresh = (
             sessionize(known, "customer_id", "purchased_at", self.gap_seconds)
             .withColumnRenamed("event_count", "purchase_count")
             .withColumn("month", month_label("session_start"))
         )
-        self._sessions.upsert(
-            materialize(within_reach(sessions)), outdated=within_reach(self._sessions.read())
+        if not self._sessions.exists():
+            self._sessions.replace_partitions(fresh)
+            return
+        stored = matching(self._sessions.read(), latest, "customer_id")
+        # A session that is both fresh and stored cancels out.
+        signed = fresh.withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
+        changes = materialize(
+            signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
         )
+        self._sessions.change(changes.where("sign > 0").drop("sign"), changes.where("sign < 0"))
 
     def _writer(self, bronze: DataFrame) -> DataStreamWriter:
         bought = ORDERS.value("order_purchase_timestamp").alias("purchased_at")
         purchases = bronze.select("customer_id", "order_id", bought).dropna()
-        by_month = purchases.withColumn("month", month_label("purchased_at"))
-        return by_month.writeStream.foreachBatch(self._process)
+        return purchases.writeStream.foreachBatch(self._process)
 
     def read(self) -> DataFrame:
         """Every session, with its first and last purchase time and its number of purchases."""

@@ -1,23 +1,30 @@
 import os
+import uuid
 
 import pytest
 
 from cartlake.session import build_session
+from cartlake.sources.lakehouse import Lakehouse
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Every task gets a second try, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Tiny inputs never pay back the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone whose clocks jump at midnight exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -30,3 +37,13 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward.write_shop(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def lakehouse(spark, tmp_path):
+    return Lakehouse(spark, str(tmp_path / "lakehouse"), prefix=f"t{uuid.uuid4().hex}_")
