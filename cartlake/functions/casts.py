@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.values import ColumnOrName, column
+from cartlake.functions.values import literal, quoted
 
 # Years run from 1 to 9999, which bounds every table that has one row per day.
 _YEAR_MONTH_DAY = r"^\s*(?!0000)\d{4}-\d\d?-\d"
@@ -20,15 +20,20 @@ class Cast:
     sql_type: str
     shape: str | None = None
 
-    def __call__(self, text: ColumnOrName) -> Column:
-        """The typed value, or null."""
-        text = column(text)
-        value = text.try_cast(self.sql_type)
-        return F.when(text.rlike(self.shape), value) if self.shape else value
+    def sql(self, name: str) -> str:
+        """The SQL for the typed value of column ``name``."""
+        value = f"try_cast({quoted(name)} AS {self.sql_type})"
+        if self.shape is None:
+            return value
+        return f"IF({quoted(name)} RLIKE {literal(self.shape)}, {value}, NULL)"
 
-    def fails_on(self, text: ColumnOrName) -> Column:
-        """Whether there is text, but no value can be read from it."""
-        return column(text).isNotNull() & self(text).isNull()
+    def __call__(self, name: str) -> Column:
+        """The typed value of column ``name``, or null."""
+        return F.expr(self.sql(name))
+
+    def fails_on(self, name: str) -> Column:
+        """Whether column ``name`` has text, but no value can be read from it."""
+        return F.expr(f"{quoted(name)} IS NOT NULL AND {self.sql(name)} IS NULL")
 
 
 # Times are zoneless: an offset in the text is ignored, and so is the session's time zone.

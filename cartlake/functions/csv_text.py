@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import normalized_name
-from cartlake.functions.values import ColumnOrName, column
+from cartlake.functions.values import ColumnOrName, column, literal, quoted
 
 # The field values that stand for a missing value, quoted or not.
 NULL_MARKERS = (
@@ -71,6 +71,7 @@ def has_bad_name(names: ColumnOrName) -> Column:
     return F.size(F.array_distinct(F.array_remove(names, ""))) < F.size(names)
 
 
-def null_if_marker(name: str) -> Column:
-    """The value of column ``name``, or null if it is one of ``NULL_MARKERS``."""
-    return F.expr(f"IF(`{name}` IN {NULL_MARKERS!r}, NULL, `{name}`)")
+def null_if_marker(name: str) -> str:
+    """The SQL for the value of column ``name``, or null if it is one of ``NULL_MARKERS``."""
+    markers = ", ".join(map(literal, NULL_MARKERS))
+    return f"IF({quoted(name)} IN ({markers}), NULL, {quoted(name)})"

@@ -1,11 +1,12 @@
 """Cleaning and labelling text."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.values import ColumnOrName
+from cartlake.functions.values import ColumnOrName, literal, quoted
 
 # The characters that count as white space, by code point. No-break spaces are data and stay.
 WHITE_SPACE = (
@@ -14,19 +15,27 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: ColumnOrName) -> Column:
-    """The text without outer white space. Unlike ``trim``, this covers tabs and line breaks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+@dataclass(frozen=True)
+class Trim:
+    """Strips outer white space, which unlike Spark's ``trim`` covers tabs and line breaks.
 
+    ``then`` names a SQL function to apply to the result.
+    """
 
-def lower_trimmed(text: ColumnOrName) -> Column:
-    """The trimmed text in lower case."""
-    return F.lower(trimmed(text))
+    then: str = ""
 
+    def sql(self, name: str) -> str:
+        """The SQL for the cleaned value of column ``name``."""
+        return f"{self.then}(btrim({quoted(name)}, {literal(WHITE_SPACE)}))"
 
-def upper_trimmed(text: ColumnOrName) -> Column:
-    """The trimmed text in upper case."""
-    return F.upper(trimmed(text))
+    def __call__(self, name: str) -> Column:
+        """The cleaned value of column ``name``."""
+        return F.expr(self.sql(name))
+
+
+trimmed = Trim()
+lower_trimmed = Trim("lower")
+upper_trimmed = Trim("upper")
 
 
 def normalized_name(name: ColumnOrName) -> Column:

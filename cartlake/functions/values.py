@@ -16,6 +16,11 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a SQL literal, whatever characters it has."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def flag(condition: Column) -> Column:
     """True where ``condition`` holds; false, never null, where it fails or is unknown."""
     return F.coalesce(condition, F.lit(False))

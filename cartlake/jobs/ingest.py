@@ -10,13 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.jobs.runs import Run, enforce, recorded
-from cartlake.operators.sampling import first_rows
 from cartlake.operators.shaping import all_text
 from cartlake.plans.bronze import with_file_lineage, with_related_rows
 from cartlake.quality.rules import check_tables, require_rows
-from cartlake.session import side_by_side
+from cartlake.session import default_settings, side_by_side
 from cartlake.sources import storage
-from cartlake.sources.csv_files import FILE_NAME, RECORD_NO, CsvFiles
+from cartlake.sources.csv_files import RECORD_NO, SMALL_FILE_SETTINGS, CsvFiles
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.landing import require_inputs
 from cartlake.sources.schemas import CSV_DATASETS, SOURCE_COLUMNS
@@ -24,7 +23,6 @@ from cartlake.sources.schemas import CSV_DATASETS, SOURCE_COLUMNS
 log = logging.getLogger(__name__)
 
 SAMPLE_ORDERS = 2000
-FILE_ORDER = (FILE_NAME, RECORD_NO)
 
 
 @dataclass(frozen=True)
@@ -41,17 +39,21 @@ def rejected_path(staging: str, table: str) -> str:
     return f"{staging}/rejected_files/{table}"
 
 
-def read_dataset(spark: SparkSession, path: str, table: str, staging: str) -> DataFrame:
-    """All records of the CSV files at ``path``, with every column that an accepted file has.
+def read_dataset(
+    spark: SparkSession, path: str, table: str, staging: str, limit: int | None = None
+) -> DataFrame:
+    """The records of the CSV files at ``path``: all, or the first ``limit`` in file order.
 
-    The columns expected of a known ``table`` come first, and are there even if no file has them.
+    They have every column that an accepted file has. The columns expected of a known ``table``
+    come first, and are there even if no file has them.
     """
     files = CsvFiles(spark, path)
     report = rejected_path(staging, table)
     found, rejected = files.inspect_headers(report)
     if rejected:
         log.warning("Rejected %d %s files for their header; see %s", rejected, table, report)
-    return files.read(list(dict.fromkeys([*SOURCE_COLUMNS.get(table, ()), *found])))
+    columns = list(dict.fromkeys([*SOURCE_COLUMNS.get(table, ()), *found]))
+    return files.read(columns) if limit is None else files.read_first(columns, limit)
 
 
 def _stage(records: DataFrame, table: str, staging: str) -> Staged:
@@ -66,8 +68,25 @@ def stage_csv(
     spark: SparkSession, path: str, table: str, staging: str, limit: int | None = None
 ) -> Staged:
     """Stage the CSV files at ``path``: all records, or the first ``limit`` in file order."""
-    records = first_rows(read_dataset(spark, path, table, staging), FILE_ORDER, limit)
-    return _stage(records, table, staging)
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        return _stage(read_dataset(spark, path, table, staging, limit), table, staging)
+
+
+def _select_related(
+    spark: SparkSession, inputs: Mapping[str, str], staging: str, sample_limit: int | None
+) -> dict[str, DataFrame]:
+    def read(name: str) -> DataFrame:
+        limit = sample_limit if name == "orders" else None
+        return read_dataset(spark, inputs[name], name, staging, limit)
+
+    records = side_by_side(spark, read, CSV_DATASETS)
+    if sample_limit is None:
+        return records
+    # Finding even one related row may take a whole scan, so the few that there are get stored.
+    related = with_related_rows(**records)
+    return records | side_by_side(
+        spark, lambda name: storage.materialize(related[name]), ("customers", "order_items")
+    )
 
 
 def stage_related(
@@ -82,14 +101,10 @@ def stage_related(
     Nothing is staged unless all three have rows to stage.
     """
     require_inputs(spark, inputs)
-    selected = side_by_side(
-        spark, lambda name: read_dataset(spark, inputs[name], name, staging), CSV_DATASETS
-    )
-    if sample_limit is not None:
-        orders = storage.materialize(first_rows(selected["orders"], FILE_ORDER, sample_limit))
-        selected = with_related_rows(orders, selected["customers"], selected["order_items"])
-    side_by_side(spark, lambda name: require_rows(selected[name], f"the selected {name}"), selected)
-    return side_by_side(spark, lambda name: _stage(selected[name], name, staging), selected)
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        chosen = _select_related(spark, inputs, staging, sample_limit)
+        side_by_side(spark, lambda name: require_rows(chosen[name], f"the selected {name}"), chosen)
+        return side_by_side(spark, lambda name: _stage(chosen[name], name, staging), chosen)
 
 
 def register_staged(

@@ -7,13 +7,15 @@ copies costs no more than any other. Nulls sort last, and a null key is a key.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import quoted
+
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which none of ``keys`` is null. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
 def _other_columns(rows: DataFrame, *used: str) -> list[str]:
@@ -27,9 +29,13 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
     on the order or the partitioning of the input.
     """
     ties = _other_columns(rows, *keys, *by)
-    order = [*map(F.desc_nulls_last, by), *map(F.asc_nulls_last, ties)]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    order = [
+        *[f"{quoted(name)} DESC NULLS LAST" for name in by],
+        *[f"{quoted(name)} ASC NULLS LAST" for name in ties],
+    ]
+    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {', '.join(order)}"
+    placed = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place")
+    return placed.where("_place = 1").drop("_place")
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -39,10 +45,10 @@ def keep_least(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataF
     are unique, and drops a left join to the result when none of its columns is used.
     """
     order = [*by, *_other_columns(rows, *keys, *by)]
-    sortable = ", ".join(f"`{name}` IS NULL, `{name}`" for name in order)
+    sortable = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, order))
     least = rows.groupBy(*keys).agg(F.expr(f"min(struct({sortable})) AS _least"))
     return least.selectExpr(
-        *[f"`{name}`" if name in keys else f"_least.`{name}`" for name in rows.columns]
+        *[quoted(name) if name in keys else f"_least.{quoted(name)}" for name in rows.columns]
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_seconds, seconds_between
 from cartlake.functions.values import quoted
+from cartlake.operators.shaping import pick
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -33,8 +34,7 @@ def lookup(
 
 
 def _filter_by(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
-    keys = other.selectExpr(*map(quoted, _as_list(on))).distinct()
-    return lookup(rows, keys, on, how).selectExpr(*map(quoted, rows.columns))
+    return pick(lookup(rows, pick(other, _as_list(on)).distinct(), on, how), rows.columns)
 
 
 def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -57,7 +57,7 @@ def matching_any(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     for key, other in others.items():
         found = other.selectExpr(quoted(key), f"true AS {marks[key]}").distinct()
         marked = lookup(marked, found, key)
-    return marked.where(" OR ".join(marks.values())).selectExpr(*map(quoted, rows.columns))
+    return pick(marked.where(" OR ".join(marks.values())), rows.columns)
 
 
 def join_within(

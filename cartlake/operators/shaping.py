@@ -1,17 +1,31 @@
 """Small changes to the shape of a table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import quoted
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables. Columns match by name, and those that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns in the given order. Unlike in ``select``, a dot is part of a name."""
+    return rows.selectExpr(*map(quoted, names))
+
+
+def with_sql(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL expressions, each of which reaches the JVM in a single call."""
+    columns = {name: quoted(name) for name in rows.columns}
+    columns |= {name: f"{sql} AS {quoted(name)}" for name, sql in values.items()}
+    return rows.selectExpr(*columns.values())
+
+
 def all_text(rows: DataFrame) -> DataFrame:
     """The same table with every column as text, keeping names and positions."""
     plain_names = [f"c{position}" for position in range(len(rows.columns))]

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import calendar_fields, date_of, days_between, is_weekend, iso_weekday
+from cartlake.functions.dates import calendar_fields, date_of, is_weekend, iso_weekday
 from cartlake.functions.text import label_of
-from cartlake.functions.values import add_amounts, flag, or_zero
+from cartlake.functions.values import add_amounts, flag
 from cartlake.operators.dedup import drop_null_keys
 from cartlake.operators.joins import lookup
-from cartlake.operators.shaping import every_day
+from cartlake.operators.shaping import every_day, pick, with_sql
 from cartlake.operators.windows import running_totals
 
 TABLE_NAMES = ("dim_customer", "dim_date", "dim_order_status", "fact_orders")
@@ -137,12 +137,10 @@ def with_holiday_count(rows: DataFrame, date: str, holidays: DataFrame) -> DataF
 
     What is broadcast has at most one short row per calendar day, however large ``holidays`` is.
     """
-    per_day = holidays.groupBy(F.col("holiday_date").alias(date)).agg(
-        F.count("*").alias("holiday_count")
-    )
-    return rows.join(F.broadcast(per_day), date, "left").select(
-        *rows.columns, or_zero("holiday_count").alias("holiday_count")
-    )
+    dates = holidays.selectExpr(f"holiday_date AS {date}")
+    per_day = dates.groupBy(date).agg(F.expr("count(*) AS holiday_count"))
+    joined = pick(rows.join(F.broadcast(per_day), date, "left"), [*rows.columns, "holiday_count"])
+    return joined.fillna({"holiday_count": 0})
 
 
 def item_totals(items: DataFrame, decimals: int | None = None) -> DataFrame:
@@ -151,13 +149,13 @@ def item_totals(items: DataFrame, decimals: int | None = None) -> DataFrame:
     The last bits of a floating-point sum depend on the order of its terms. With ``decimals``,
     amounts are rounded to that many places and added exactly instead.
     """
-    price, freight = F.col("price"), F.col("freight_value")
-    if decimals is not None:
-        price, freight = (amount.cast(f"decimal(28,{decimals})") for amount in (price, freight))
-    terms = (or_zero(price), or_zero(freight), add_amounts(price, freight))
+    kind = "double" if decimals is None else f"decimal(28,{decimals})"
+    price, freight = (f"coalesce(CAST({name} AS {kind}), 0)" for name in ("price", "freight_value"))
     return items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        *[F.sum(term).cast("double").alias(name) for name, term in zip(ORDER_AMOUNTS, terms)],
+        F.expr("count(*) AS item_count"),
+        F.expr(f"double(sum({price})) AS goods_value"),
+        F.expr(f"double(sum({freight})) AS freight_value"),
+        F.expr(f"double(sum({price} + {freight})) AS total_value"),
     )
 
 
@@ -167,13 +165,13 @@ def with_item_totals(orders: DataFrame, items: DataFrame, decimals: int | None =
     Both sides have one row per order, so the join reuses their partitioning and has no hot key.
     """
     joined = orders.join(item_totals(items, decimals), "order_id", "left")
-    return joined.withColumns({name: or_zero(name) for name in ("item_count", *ORDER_AMOUNTS)})
+    return joined.fillna(0, ["item_count", *ORDER_AMOUNTS])
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the shopper, state and city of each order's account, null if it is unknown."""
     wanted = ("customer_id", "customer_unique_id", "customer_state", "customer_city")
-    return lookup(orders, customers.select(*wanted), "customer_id")
+    return lookup(orders, pick(customers, wanted), "customer_id")
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:
@@ -182,7 +180,7 @@ def order_timeline(orders: DataFrame) -> DataFrame:
     Lateness compares full times and ignores the status. Estimates fall on midnight, so an order
     that arrives during its estimated day is late.
     """
-    renamed = orders.selectExpr(
+    return orders.selectExpr(
         "order_id",
         "customer_id",
         "order_status AS status_id",
@@ -191,14 +189,10 @@ def order_timeline(orders: DataFrame) -> DataFrame:
         "order_delivered_carrier_date AS shipped_at",
         "order_delivered_customer_date AS delivered_at",
         "order_estimated_delivery_date AS estimated_delivery_at",
-    )
-    return renamed.withColumns(
-        {
-            "purchase_date_id": date_of("purchased_at"),
-            "days_to_delivery": days_between("purchased_at", "delivered_at"),
-            "is_delivered": flag(F.expr("status_id = 'delivered'")),
-            "is_late": flag(F.expr("delivered_at > estimated_delivery_at")),
-        }
+        "date(purchased_at) AS purchase_date_id",
+        "bigint(datediff(date(delivered_at), date(purchased_at))) AS days_to_delivery",
+        "(status_id = 'delivered') IS TRUE AS is_delivered",
+        "(delivered_at > estimated_delivery_at) IS TRUE AS is_late",
     )
 
 
@@ -217,7 +211,7 @@ def order_details(
 
 def fact_orders_unique(details: DataFrame) -> DataFrame:
     """The order fact with exactly one row per order, from ``order_details``."""
-    return details.select(*ORDER_FACT_COLUMNS)
+    return pick(details, ORDER_FACT_COLUMNS)
 
 
 def fact_orders(details: DataFrame) -> DataFrame:
@@ -227,7 +221,7 @@ def fact_orders(details: DataFrame) -> DataFrame:
     times. Use ``fact_orders_unique`` for revenue.
     """
     copies = F.expr("explode(sequence(1, greatest(holiday_count, 1)))")
-    return details.withColumn("_copy", copies).select(*ORDER_FACT_COLUMNS)
+    return pick(details.withColumn("_copy", copies), ORDER_FACT_COLUMNS)
 
 
 def item_details(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -246,7 +240,7 @@ def item_details(orders: DataFrame, customers: DataFrame, items: DataFrame) -> D
 
 def fact_order_items(details: DataFrame) -> DataFrame:
     """The item fact, from ``item_details``."""
-    return details.select(*ITEM_FACT_COLUMNS)
+    return pick(details, ITEM_FACT_COLUMNS)
 
 
 def star_schema(

@@ -5,15 +5,16 @@ clean and type the winner. Winners are chosen on the *raw text*. So item numbers
 are two keys, and an unreadable time can beat a readable one.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.casts import Cast, as_amount, as_date, as_int, as_time
-from cartlake.functions.text import lower_trimmed, trimmed, upper_trimmed
+from cartlake.functions.text import Trim, lower_trimmed, trimmed, upper_trimmed
 from cartlake.operators.dedup import drop_null_keys, keep_greatest, keep_least
+from cartlake.operators.shaping import pick, with_sql
 from cartlake.sources.schemas import FILE_LINEAGE, SERVICE_LINEAGE, SOURCE_COLUMNS
 
 
@@ -29,7 +30,7 @@ class SilverTable:
     winner_by: str
     greatest_wins: bool
     casts: Mapping[str, Cast]
-    cleaners: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    cleaners: Mapping[str, Trim] = field(default_factory=dict)
     nullable_keys: tuple[str, ...] = ()
     lineage: tuple[str, ...] = FILE_LINEAGE
 
@@ -59,7 +60,7 @@ class SilverTable:
         Ties go to the least raw values, source columns first.
         """
         others = [name for name in raw.columns if name not in self.source_columns]
-        keyed = drop_null_keys(raw.select(*self.source_columns, *others), self.required_keys)
+        keyed = drop_null_keys(pick(raw, [*self.source_columns, *others]), self.required_keys)
         keep = keep_greatest if self.greatest_wins else keep_least
         return keep(keyed, [*self.keys, *per], [self.winner_by])
 
@@ -70,13 +71,13 @@ class SilverTable:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The same rows, with those of the table's columns that they have cleaned and typed."""
-        changed = [name for name in raw.columns if name in self.casts or name in self.cleaners]
-        return raw.withColumns({name: self.value(name) for name in changed})
+        steps = {**self.casts, **self.cleaners}
+        return with_sql(raw, {name: steps[name].sql(name) for name in raw.columns if name in steps})
 
     def build(self, bronze: DataFrame, lineage: bool = True) -> DataFrame:
         """The silver table. Without ``lineage`` the rows are the same, and cheaper to shuffle."""
         wanted = self.columns if lineage else self.source_columns
-        return self.clean(self.winners(bronze.select(*wanted)))
+        return self.clean(self.winners(pick(bronze, wanted)))
 
 
 ORDERS = SilverTable(

@@ -6,10 +6,11 @@ However many rules a table has, it is scanned once, for only the columns that th
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.errors import BadInputError
+from cartlake.functions.values import literal
 from cartlake.operators.shaping import union_all
 
 
@@ -21,9 +22,10 @@ class Rule:
     table: str
     violated_when: str
 
-    def violations(self) -> Column:
-        """The aggregate that counts the violating rows."""
-        return F.count_if(F.expr(self.violated_when))
+    @property
+    def violations(self) -> str:
+        """The SQL aggregate that counts the violating rows."""
+        return f"count_if({self.violated_when})"
 
 
 ORDER_ID_PRESENT = Rule("order_id_present", "orders", "order_id IS NULL")
@@ -62,8 +64,9 @@ def _numbered_by_table(
     return numbered
 
 
-def _one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))
+def _report(rows: DataFrame, columns: str, lines: Sequence[str]) -> DataFrame:
+    """One row of ``columns`` for each of ``lines``, which list SQL aggregates over ``rows``."""
+    return rows.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS ({columns})")
 
 
 def check_tables(
@@ -73,42 +76,31 @@ def check_tables(
 
     Gives ``check_no``, ``check_name``, ``row_count`` (all rows, or violating rows) and ``passed``.
     """
-
-    def check(number: int, name: str, count: Column, passed: Column) -> Column:
-        return F.struct(
-            F.lit(number).alias("check_no"),
-            F.lit(name).alias("check_name"),
-            count.alias("row_count"),
-            passed.alias("passed"),
-        )
-
     rules_of = _numbered_by_table(tables, rules, first_no=len(tables) + 1)
     reports = []
     for table_no, (name, rows) in enumerate(tables.items(), 1):
-        checks = [check(table_no, f"{layer}.{name}", F.count("*"), F.count("*") > 0)]
-        for number, rule in rules_of[name]:
-            checks.append(check(number, rule.name, rule.violations(), rule.violations() == 0))
-        reports.append(_one_row_each(rows, checks))
+        has_rows = f"{table_no}, {literal(f'{layer}.{name}')}, count(*), count(*) > 0"
+        keeps_rules = [
+            f"{number}, {literal(rule.name)}, {rule.violations}, {rule.violations} = 0"
+            for number, rule in rules_of[name]
+        ]
+        columns = "check_no, check_name, row_count, passed"
+        reports.append(_report(rows, columns, [has_rows, *keeps_rules]))
     return union_all(reports)
 
 
 def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Per rule: ``rule_no``, ``rule_name``, ``rows_checked``, ``violations`` and ``passed``."""
-
-    def outcome(number: int, rule: Rule) -> Column:
-        return F.struct(
-            F.lit(number).alias("rule_no"),
-            F.lit(rule.name).alias("rule_name"),
-            F.count("*").alias("rows_checked"),
-            rule.violations().alias("violations"),
-        )
-
     reports = [
-        _one_row_each(tables[name], [outcome(*numbered) for numbered in its_rules])
+        _report(
+            tables[name],
+            "rule_no, rule_name, rows_checked, violations",
+            [f"{no}, {literal(rule.name)}, count(*), {rule.violations}" for no, rule in its_rules],
+        )
         for name, its_rules in _numbered_by_table(tables, rules, first_no=1).items()
         if its_rules
     ]
-    return union_all(reports).withColumn("passed", F.col("violations") == 0)
+    return union_all(reports).selectExpr("*", "violations = 0 AS passed")
 
 
 def gate_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:

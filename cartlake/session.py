@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +43,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """``session_settings`` for only those of ``settings`` that the session has not set itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]
 ) -> dict[str, Result]:

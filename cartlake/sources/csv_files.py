@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from cartlake.errors import MissingInputError
 from cartlake.functions import csv_text
 from cartlake.operators.joins import lookup
+from cartlake.operators.sampling import first_rows
+from cartlake.operators.shaping import with_sql
 from cartlake.sources import storage
 from cartlake.sources.large_csv import records_from_lines
 
 FILE_NAME = "_file_name"
 RECORD_NO = "_record_no"
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# Spark rates opening a file as high as scanning 4 MB, and so gives a task 32 files at most. Parsing
+# text is slower than scanning, which makes an open worth far fewer bytes.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128KB"}
+_FIRST_FILES = 64
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def _named_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"file_name AS {FILE_NAME}",
         f"CAST(record_no AS BIGINT) AS {RECORD_NO}",
     )
-    return picked.withColumns({name: csv_text.null_if_marker(name) for name in columns})
+    return with_sql(picked, {name: csv_text.null_if_marker(name) for name in columns})
 
 
 def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,3 +147,22 @@ class CsvFiles:
             "inner",
         )
         return rows.unionByName(_named_fields(records, columns))
+
+    def read_first(self, columns: Sequence[str], limit: int) -> DataFrame:
+        """The first ``limit`` records of ``read``, by file name and position, materialized.
+
+        Only the first few files are opened, and more of them only while records are lacking.
+        """
+        records = self.read(columns)
+        names = self.spark.read.load(self.path, "binaryFile").select(self._file_name)
+        wanted = _FIRST_FILES
+        while True:
+            leading = names.orderBy("file_name").limit(wanted)
+            listed, last_name = leading.selectExpr("count(*)", "max(file_name)").first()
+            within = records.where(F.col(FILE_NAME) <= last_name)
+            first, count = storage.materialize_counted(
+                first_rows(within, [FILE_NAME, RECORD_NO], limit)
+            )
+            if count == limit or listed < wanted:
+                return first
+            wanted *= 16

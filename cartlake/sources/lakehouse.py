@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.errors import MissingInputError
-from cartlake.functions.values import quoted
+from cartlake.functions.values import literal, quoted
 from cartlake.sources import storage
 
 
@@ -39,10 +39,8 @@ class Lakehouse:
 
     def create_namespace(self, layer: str) -> None:
         """Create a layer's namespace at the layer's folder, unless it exists."""
-        location = self.path(layer).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION '{location}'"
-        )
+        namespace, location = quoted(self.prefix + layer), literal(self.path(layer))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
 
     def replace(
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartlake.session import session_settings
+from cartlake.session import default_settings
 
 # State that grows with the data belongs on disk, not on the heap. A session's own choice wins.
 STATE_SETTINGS = {
@@ -43,12 +43,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start, or go on from saved progress. ``trigger`` is as in ``DataStreamWriter.trigger``."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.root}/_progress")
-        unset = {
-            name: value
-            for name, value in STATE_SETTINGS.items()
-            if self.spark.conf.get(name, None) is None
-        }
-        with session_settings(self.spark, unset):
+        with default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
