@@ -1,44 +1,48 @@
 """The history that successive bronze loads hold, and that silver discards.
 
-Rows are first thinned to one per key and load. A key's window then grows with the number of
-loads, not with the volume of data.
+Rows are first thinned to one per key and load. A key that still has very many is cut into slices.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import hours_between, time_literal
-from cartlake.operators.windows import as_of_join
+from cartlake.operators import windows
+from cartlake.operators.shaping import pick
 from cartlake.plans.silver import CUSTOMERS, ORDERS, SilverTable
 from cartlake.sources.schemas import LOAD_TIME
 
+_BY_LOAD = (LOAD_TIME,)
+
 
 def _changes(table: SilverTable, bronze: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """The cleaned rows that are their key's first, or differ from the load before in ``tracked``."""
-    per_load = table.winners(bronze.select(*table.source_columns, LOAD_TIME), per=[LOAD_TIME])
+    """The sliced loads that are their key's first, or differ from the one before in ``tracked``."""
+    per_load = table.winners(pick(bronze, [*table.source_columns, LOAD_TIME]), per=_BY_LOAD)
+    states = pick(table.clean(per_load), [*table.keys, LOAD_TIME, *tracked])
+    sliced = windows.in_slices(states, table.keys, _BY_LOAD)
     state = F.struct(*tracked)
-    before = F.lag(state).over(Window.partitionBy(*table.keys).orderBy(LOAD_TIME))
-    return table.clean(per_load).withColumn("is_new", ~state.eqNullSafe(before)).where("is_new")
+    compared = windows.with_previous(sliced, table.keys, _BY_LOAD, "before", state)
+    return compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
 
 
 def address_history(bronze_customers: DataFrame) -> DataFrame:
-    """Each address that an account has had, numbered, with the period in which it was the known one."""
-    address = {
-        "customer_zip_code_prefix": "zip_prefix",
-        "customer_city": "city",
-        "customer_state": "state",
-    }
-    by_load = Window.partitionBy("customer_id").orderBy(LOAD_TIME)
-    versions = _changes(CUSTOMERS, bronze_customers, list(address)).select(
+    """Each address of each account, numbered, with the period in which it was the known one."""
+    keys, address = CUSTOMERS.keys, ("customer_zip_code_prefix", "customer_city", "customer_state")
+    starts = _changes(CUSTOMERS, bronze_customers, address)
+    periods = windows.with_next(starts, keys, _BY_LOAD, "valid_to", LOAD_TIME)
+    numbered = windows.running_totals(periods, keys, _BY_LOAD, windows.SLICE, {"number": F.lit(1)})
+    return numbered.selectExpr(
         "customer_id",
-        F.row_number().over(by_load).alias("version_no"),
-        *address,
-        F.col(LOAD_TIME).alias("valid_from"),
-        F.lead(LOAD_TIME).over(by_load).alias("valid_to"),
+        "int(number) AS version_no",
+        "customer_zip_code_prefix AS zip_prefix",
+        "customer_city AS city",
+        "customer_state AS state",
+        f"{LOAD_TIME} AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
-    return versions.withColumnsRenamed(address).withColumn("is_current", F.isnull("valid_to"))
 
 
 def address_at_purchase(orders: DataFrame, history: DataFrame) -> DataFrame:
@@ -55,18 +59,18 @@ def address_at_purchase(orders: DataFrame, history: DataFrame) -> DataFrame:
         "state",
     )
     purchases = orders.select("order_id", "customer_id", "purchased_at")
-    return as_of_join(purchases, versions, "customer_id", "purchased_at", "valid_from")
+    return windows.as_of_join(purchases, versions, "customer_id", "purchased_at", "valid_from")
 
 
 def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     """How often loads show each change of status, in how many orders, and after how many hours."""
-    by_load = Window.partitionBy("order_id").orderBy(LOAD_TIME)
-    stated = bronze_orders.where("order_status IS NOT NULL")
-    transitions = _changes(ORDERS, stated, ["order_status"]).select(
+    runs = _changes(ORDERS, bronze_orders.where("order_status IS NOT NULL"), ["order_status"])
+    run = F.struct("order_status", LOAD_TIME)
+    transitions = windows.with_previous(runs, ORDERS.keys, _BY_LOAD, "before", run).select(
         "order_id",
-        F.lag("order_status").over(by_load).alias("from_status"),
+        F.col("before.order_status").alias("from_status"),
         F.col("order_status").alias("to_status"),
-        hours_between(F.lag(LOAD_TIME).over(by_load), LOAD_TIME).alias("hours"),
+        hours_between(f"before.{LOAD_TIME}", LOAD_TIME).alias("hours"),
     )
     return (
         transitions.where("from_status IS NOT NULL")

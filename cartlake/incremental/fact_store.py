@@ -13,7 +13,7 @@ from cartlake.plans import gold, silver
 from cartlake.session import side_by_side
 from cartlake.sources.partitioned import KeyedTable, PartitionedTable
 from cartlake.sources.schemas import CSV_DATASETS
-from cartlake.sources.storage import materialize
+from cartlake.sources.storage import materialize, scratch
 
 PURCHASE_MONTH = "purchase_month"
 _HALF_A_CENT = 0.005
@@ -122,11 +122,12 @@ class IncrementalFact:
             marks = {"_change": F.lit("inserted"), "_changed_in": F.lit(batch_id).cast("long")}
             self._fact.replace_partitions(_by_month(fact.withColumns(marks)))
             return
-        changes = materialize(self._changes(batch, batch_id))
-        replaced = changes.where("old_month IS NOT NULL").selectExpr(
-            "order_id", f"old_month AS {PURCHASE_MONTH}"
-        )
-        self._fact.change(_by_month(changes.drop("old_month")), replaced)
+        with scratch(self.spark):
+            changes = materialize(self._changes(batch, batch_id))
+            replaced = changes.where("old_month IS NOT NULL").selectExpr(
+                "order_id", f"old_month AS {PURCHASE_MONTH}"
+            )
+            self._fact.change(_by_month(changes.drop("old_month")), replaced)
 
     def read(self) -> DataFrame:
         """The rows that a full build from all applied batches would give."""

@@ -1,31 +1,44 @@
 """Grouping events into sessions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_seconds, seconds_between
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+def _merged() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"),
+    ]
+
+
+def sessionize(
+    events: DataFrame, key: str, time: str, gap_seconds: int, earlier: DataFrame | None = None
+) -> DataFrame:
     """Per key, the ``session_start``, ``session_end`` and ``event_count`` of each session.
 
-    A pause of more than ``gap_seconds`` ends a session. Events within one slot of that length
-    always share a session, so they are added up first. A key then brings at most one row per slot
-    to its window, however many events it has.
+    A pause of more than ``gap_seconds`` ends a session. ``earlier`` is a previous result, which
+    stands in for the events behind it and is extended by the new ones.
+
+    Whatever starts within one slot as long as the gap shares a session, and is added up first. A
+    key then brings at most one row per slot to its window, however many events it has.
     """
-    slots = events.groupBy(key, F.floor(epoch_seconds(time) / gap_seconds)).agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events")
+    spans = events.selectExpr(
+        key, f"{time} AS session_start", f"{time} AS session_end", "1 AS event_count"
     )
-    in_time = Window.partitionBy(key).orderBy("first")
-    pause = seconds_between(F.lag("last").over(in_time), "first")
+    if earlier is not None:
+        spans = spans.unionByName(earlier)
+    slot = F.floor(epoch_seconds("session_start") / gap_seconds)
+    in_time = Window.partitionBy(key).orderBy("session_start")
+    busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", pause > gap_seconds)
+        spans.groupBy(key, slot)
+        .agg(*_merged())
+        .withColumn("after_pause", seconds_between(busy_until, "session_start") > gap_seconds)
         .withColumn("session_no", F.count_if("after_pause").over(in_time))
         .groupBy(key, "session_no")
-        .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            F.sum("events").alias("event_count"),
-        )
+        .agg(*_merged())
         .drop("session_no")
     )

@@ -4,44 +4,65 @@ A plain window sends each group to a single task. Here a group is cut into *slic
 order. A first, small window runs over one summary row per slice and gives each slice a *seed* row
 that stands for everything before it. The real window then runs within each slice, seed first.
 
-``slice_by`` must be non-null and must never fall along the order. The input is read twice, so
-materialize one that is costly to compute. Null keys form groups of their own.
+Slices are natural ones, such as the weeks of a time, or come from ``in_slices``. They must never
+fall along the order; a group whose slice is null throughout is not cut. Null keys form groups of
+their own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import date_of, seconds_between
+from cartlake.functions.dates import seconds_between
 from cartlake.functions.values import ColumnOrName, column
-from cartlake.operators.joins import lookup
-from cartlake.operators.shaping import union_all
-from cartlake.sources.storage import materialize
+from cartlake.operators.dedup import drop_null_keys
+from cartlake.operators.joins import matching, not_matching
+from cartlake.operators.shaping import pick, union_all
+from cartlake.sources.storage import materialize, materialize_counted
 
-_SLICE = "_slice"
+SLICE = "_slice"
+WHOLE_GROUP_ROWS = 10_000
 _SEED = "_seed"
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Slices of even size. Spark picks them from a sample, so they are stored before use."""
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _slice_so_far(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return (
-        Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.asc_nulls_last(_SEED), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], whole_rows: int = WHOLE_GROUP_ROWS
+) -> DataFrame:
+    """Materialize ``rows`` with a ``SLICE`` that cuts each group of more than ``whole_rows``.
+
+    The cuts follow the data, so they are even however a group is spread along ``order``, which must
+    be unique within it. If no group is large, the operators below cost one plain window.
+    """
+    stored = materialize(rows)
+    grouped = stored.withColumn("_group", F.xxhash64(*keys))
+    sizes = grouped.groupBy("_group").count()
+    large, large_count = materialize_counted(sizes.where(F.col("count") > whole_rows))
+    if large_count == 0:
+        return stored.withColumn(SLICE, F.lit(None).cast("int"))
+    cut = _ranges(matching(grouped, large, "_group"), [*keys, *order])
+    return union_all([not_matching(grouped, large, "_group"), cut]).drop("_group")
+
+
+def _per_slice(sliced: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return sliced.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE)
+
+
+def _within_slice(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys, SLICE).orderBy(F.asc_nulls_last(_SEED), *order)
 
 
 def _with_seeds(sliced: DataFrame, seeds: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    return (
-        union_all([sliced, seeds.withColumn(_SEED, F.lit(True))])
-        .withColumns(dict(results))
-        .where(F.isnull(_SEED))
-        .drop(_SEED, _SLICE)
-    )
+    seeded = union_all([sliced, seeds.withColumn(_SEED, F.lit(True))])
+    return seeded.withColumns(dict(results)).where(F.isnull(_SEED)).drop(_SEED)
 
 
 def running_totals(
@@ -54,32 +75,62 @@ def running_totals(
     """Add running sums per group of ``keys``; without keys, over the whole table.
 
     For each ``name: value`` in ``totals``, column ``name`` sums the value through the row, and
-    column ``<name>_in_all`` sums it over the whole group.
+    column ``<name>_in_all`` sums it over the whole group. ``rows`` is read twice.
     """
     values = {name: column(value) for name, value in totals.items()}
-    sliced = rows.withColumns({_SLICE: column(slice_by), **values})
-    summaries = sliced.groupBy(*keys, _SLICE).agg(*[F.sum(name).alias(name) for name in totals])
-    earlier, so_far = _earlier_slices(keys), _slice_so_far(keys, order)
-    all_slices = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried, results = {}, {}
+    sliced = rows.withColumns({SLICE: column(slice_by), **values})
+    summaries = _per_slice(sliced, keys).agg(*[F.sum(name).alias(name) for name in totals])
+    across, within = Window.partitionBy(*keys).orderBy(SLICE), _within_slice(keys, order)
+    seeds, results = {}, {}
     for name in totals:
-        carried[name] = F.sum(name).over(earlier)
-        carried[f"{name}_in_all"] = F.sum(name).over(all_slices)
-        results[name] = F.sum(name).over(so_far)
-        results[f"{name}_in_all"] = F.first(f"{name}_in_all").over(so_far)
-    return _with_seeds(sliced, summaries.withColumns(carried), results)
+        total, in_all = F.sum(name), f"{name}_in_all"
+        seeds[name] = total.over(across.rowsBetween(*_BEFORE))
+        seeds[in_all] = total.over(across.rowsBetween(*_ALL))
+        results[name] = total.over(within.rowsBetween(*_SO_FAR))
+        whole_slice = within.rowsBetween(*_ALL)
+        results[in_all] = F.coalesce(F.first(in_all).over(whole_slice), total.over(whole_slice))
+    return _with_seeds(sliced, summaries.withColumns(seeds), results).drop(SLICE)
 
 
 def running_totals_by_range(
     rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, ColumnOrName]
 ) -> DataFrame:
-    """``running_totals`` over a whole table whose order has no natural slices.
+    """``running_totals`` over a whole table whose order has no natural slices."""
+    return running_totals(_ranges(rows, order), [], order, SLICE, totals)
 
-    Spark's range partitioning picks slices of even size. It does so from a sample, so they are
-    stored before use: a recomputation could pick others.
-    """
-    ranges = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    return running_totals(materialize(ranges), [], order, _SLICE, totals)
+
+def _with_nearest(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    direction: Callable[[str], Column],
+    outermost: Callable[[str, Column], Column],
+) -> DataFrame:
+    """Replace column ``name`` by its last non-null value in the rows passed in ``direction``."""
+    position = F.when(F.isnotnull(name), F.struct(*order))
+    summaries = _per_slice(sliced, keys).agg(outermost(name, position).alias(name))
+    across = Window.partitionBy(*keys).orderBy(direction(SLICE))
+    within = _within_slice(keys, list(map(direction, order)))
+    nearest = F.last(name, ignorenulls=True)
+    seeds = summaries.withColumn(name, nearest.over(across.rowsBetween(*_BEFORE)))
+    return _with_seeds(sliced, seeds, {name: nearest.over(within.rowsBetween(*_BEFORE))})
+
+
+def with_previous(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: ColumnOrName
+) -> DataFrame:
+    """Give rows from ``in_slices`` the nearest earlier non-null ``value``, as column ``name``."""
+    valued = sliced.withColumn(name, column(value))
+    return _with_nearest(valued, keys, order, name, F.asc, F.max_by)
+
+
+def with_next(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: ColumnOrName
+) -> DataFrame:
+    """Give rows from ``in_slices`` the nearest later non-null ``value``, as column ``name``."""
+    valued = sliced.withColumn(name, column(value))
+    return _with_nearest(valued, keys, order, name, F.desc, F.min_by)
 
 
 def top_per_group(
@@ -99,25 +150,19 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the other columns of its key's latest version that starts by the row's time.
 
-    Versions are gathered per key and day, and a window over days adds the one that each day opens
-    with. A row then looks up its own day only, so a key may have any number of rows and of days,
-    as long as its versions within one day are few. A null key or time matches no version.
+    Rows and versions are sorted together and each version is carried forward, so no row is ever
+    paired with the versions that it does not take. A null key or time matches no version.
     """
     carried = [name for name in versions.columns if name not in (key, valid_from)]
-    dated = rows.withColumn(_SLICE, date_of(time))
-    changes = versions.select(
-        key, date_of(valid_from).alias(_SLICE), F.struct(valid_from, *carried).alias("_version")
+    starts = drop_null_keys(versions, [key, valid_from]).select(
+        key, F.col(valid_from).alias(time), F.struct(*carried).alias("_version")
     )
-    opening = F.last(F.array_max("_versions"), ignorenulls=True).over(_earlier_slices([key]))
-    days = (
-        union_all([changes, dated.select(key, _SLICE)])
-        .groupBy(key, _SLICE)
-        .agg(F.collect_list("_version").alias("_versions"))
-        .withColumn("_versions", F.array_append("_versions", opening))
-    )
-    started = F.filter("_versions", lambda version: version[valid_from] <= F.col(time))
-    joined = lookup(dated, days, [key, _SLICE]).withColumn("_version", F.array_max(started))
-    return joined.select(*rows.columns, *[f"_version.{name}" for name in carried])
+    # A version has no row number, which puts it before the rows of its own moment.
+    events = union_all([rows.withColumn("_row_no", F.monotonically_increasing_id()), starts])
+    order = [time, "_row_no"]
+    joined = with_previous(in_slices(events, [key], order), [key], order, "_version", "_version")
+    found = joined.where("_row_no IS NOT NULL").select("*", "_version.*")
+    return pick(found, [*rows.columns, *carried])
 
 
 def close_successors(
@@ -126,17 +171,12 @@ def close_successors(
     """The rows that follow the previous row of their group by at most ``within_seconds``.
 
     Groups are ordered by ``time``, then ``row_id``. Adds ``previous_<row_id>`` and
-    ``seconds_apart``. Each day is a slice, and rows just before midnight are lent to the next.
+    ``seconds_apart``.
     """
-    if not 0 <= within_seconds <= 24 * 3600:
-        raise ValueError("within_seconds must lie between 0 and one day")
-    reach = F.col(time) + F.make_dt_interval(secs=F.lit(within_seconds))
-    days = F.array_distinct(F.array(date_of(time), date_of(reach)))
-    in_day = Window.partitionBy(*keys, _SLICE).orderBy(time, row_id)
-    return (
-        rows.withColumn(_SLICE, F.explode(days))
-        .withColumn(f"previous_{row_id}", F.lag(row_id).over(in_day))
-        .withColumn("seconds_apart", seconds_between(F.lag(time).over(in_day), time))
-        .where((F.col(_SLICE) == date_of(time)) & (F.col("seconds_apart") <= within_seconds))
-        .drop(_SLICE)
-    )
+    order = [time, row_id]
+    paired = with_previous(in_slices(rows, keys, order), keys, order, "_before", F.struct(*order))
+    return paired.select(
+        *rows.columns,
+        F.col("_before")[row_id].alias(f"previous_{row_id}"),
+        seconds_between(F.col("_before")[time], time).alias("seconds_apart"),
+    ).where(F.col("seconds_apart") <= within_seconds)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cartlake.sources.storage import qualified
 
 
-def _arrow_location(location: str) -> str:
+def arrow_location(location: str) -> str:
     """A Hadoop location as Arrow's file systems spell it."""
     return location.removeprefix("file:").replace("s3a://", "s3://", 1)
 
@@ -19,7 +19,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
     Executors do the writing. A repeated task writes the same bytes to the same names again.
     """
-    location = _arrow_location(qualified(documents.sparkSession, folder))
+    location = arrow_location(qualified(documents.sparkSession, folder))
 
     # Nested, so that it travels by value and executors need not have this package installed.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

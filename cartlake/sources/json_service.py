@@ -6,10 +6,12 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import flag
+from cartlake.sources.documents import arrow_location
 from cartlake.sources.storage import new_folder, store
 
 ANSWER_SCHEMA = "url string, request_year bigint, http_status int, body string"
@@ -32,17 +34,27 @@ def fetch_years(
 ) -> DataFrame:
     """Request ``url_template`` with ``{year}`` filled in, for each year of an inclusive range.
 
-    Executors make the requests, to ``http``, ``https`` or ``file`` addresses. A failed request has
-    a null ``body``, and a null ``http_status`` too if no answer came; other years are unaffected.
-    The answers are staged before they are returned, so reading them never asks the service again.
+    Executors make the requests, to ``http``, ``https`` or ``file`` addresses or to a mirror of the
+    service in shared storage. A failed request has a null ``body``, and a null ``http_status`` too
+    if no answer came; other years are unaffected. The answers are staged before they are returned,
+    so reading them never asks the service again.
     """
     if "{year}" not in url_template:
         raise ValueError("The address template must contain {year}")
+    is_mirror = not url_template.startswith(("http:", "https:", "file:"))
+    mirror_template = arrow_location(url_template)
 
     # Nested, so that they travel by value and executors need not have this package installed.
+    def read_mirror(year: int) -> str:
+        file_system, path = fs.FileSystem.from_uri(mirror_template.replace("{year}", str(year)))
+        with file_system.open_input_stream(path) as document:
+            return document.read().decode(errors="replace")
+
     def request(year: int) -> tuple[str, int, int | None, str | None]:
         url = url_template.replace("{year}", str(year))
         try:
+            if is_mirror:
+                return url, year, 200, read_mirror(year)
             with urlopen(Request(url, headers=_HEADERS), timeout=timeout_seconds) as answer:
                 return url, year, answer.status or 200, answer.read().decode(errors="replace")
         except HTTPError as error:

@@ -99,10 +99,25 @@ class BatchLog:
     path: str
     schema: str
 
+    def _folder(self, batch: int | str) -> str:
+        return f"{self.path}/batch={batch}"
+
     def write(self, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of one batch, divided further by columns of the schema if wanted."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/batch={batch}", partitionBy=list(partition_by))
+        writer = (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        )
+        writer.parquet(self._folder(batch), partitionBy=list(partition_by))
+
+    def has(self, batch: int | str) -> bool:
+        """Whether a batch has been stored completely."""
+        return storage.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+
+    def read_batch(self, batch: int | str) -> DataFrame:
+        """The rows of one batch."""
+        return storage.read_or_empty(self.spark, self._folder(batch), self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all batches, each with its ``batch`` as text."""

@@ -4,6 +4,9 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +14,9 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import MissingInputError
 
+# The folders that ``materialize`` has made inside the current ``scratch`` block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path``, and the path in its terms."""
@@ -135,14 +141,33 @@ def _step_folder(spark: SparkSession) -> str:
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
+    _scratch_folders.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the copies that ``materialize`` made inside it.
+
+    This keeps a job that never ends, such as a stream, from filling the shared folder.
+    """
+    made = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for path in made:
+            file_system, located = _locate(spark, path)
+            file_system.delete(located, True)
+            file_system.cancelDeleteOnExit(located)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a result that is read several times.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and tells the
-    optimizer its true size. It is removed when the application ends.
+    optimizer its true size. It is removed when the application or a ``scratch`` block ends.
     """
     return store(rows, _step_folder(rows.sparkSession))
 

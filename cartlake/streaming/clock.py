@@ -1,0 +1,38 @@
+"""A stream's own time, for jobs that wait for something."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from cartlake.sources import storage
+
+_DAWN = "0001-01-01"
+
+
+@dataclass(frozen=True)
+class Clock:
+    """The latest load time that a stream has seen, as text, kept in a small record at ``path``.
+
+    Unlike a watermark it has no time zone, keeps microseconds and never causes a row to be dropped.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def _record(self) -> dict:
+        unstarted = {"batch_id": -1, "before": _DAWN, "after": _DAWN}
+        return storage.read_record(self.spark, self.path) or unstarted
+
+    def read(self) -> tuple[int, str]:
+        """The id of the latest micro-batch, and the time after it."""
+        record = self._record()
+        return record["batch_id"], record["after"]
+
+    def advance(self, batch_id: int, latest_load: str | None) -> tuple[str, str]:
+        """Take in a micro-batch, and give the times before and after it, also if it is repeated."""
+        record = self._record()
+        before = record["before" if record["batch_id"] == batch_id else "after"]
+        after = max(before, latest_load or _DAWN)
+        moved = {"batch_id": batch_id, "before": before, "after": after}
+        storage.write_record(self.spark, self.path, moved)
+        return before, after

@@ -8,14 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.dates import month_label, time_literal
 from cartlake.operators.joins import join_within
-from cartlake.sources import storage
 from cartlake.sources.partitioned import BatchLog
 from cartlake.sources.schemas import LOAD_TIME
+from cartlake.streaming.clock import Clock
 from cartlake.streaming.job import StreamJob
 
 _IDS = "order_id string, order_item_id string"
-# The clock before the first order, and after the last.
-_DAWN = "0001-01-01"
 _END_OF_TIME = "9999-12-31 23:59:59.999999"
 
 
@@ -38,19 +36,13 @@ class OrderItemMatch(StreamJob):
     def __init__(self, spark: SparkSession, root: str, within_hours: int = 720):
         super().__init__(spark, root)
         self.within_hours = within_hours
-        self._clock_path = f"{root}/clock.json"
+        self._clock = Clock(spark, f"{root}/clock.json")
         self._arrivals = BatchLog(
             spark, f"{root}/arrivals", f"{_IDS}, loaded_at timestamp_ntz, load_month string"
         )
         times = "item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz"
         self._matches = BatchLog(spark, f"{root}/matches", f"{_IDS}, {times}")
 
-    def _clock_before(self, batch: str) -> str:
-        record = storage.read_record(self.spark, self._clock_path)
-        if record is None:
-            return _DAWN
-        return record["before"] if record["batch"] == batch else record["after"]
-
     def _pairs_since(self, time: str, batch: str) -> DataFrame:
         """The items whose window reaches ``time`` with their orders, and whether each side is new."""
         logged = self._arrivals.read()
@@ -88,11 +80,8 @@ class OrderItemMatch(StreamJob):
             F.expr("string(max(IF(order_item_id IS NULL, loaded_at, NULL))) AS latest_order"),
         )
         self._arrivals.write(observed, batch, partition_by=["load_month"])
-        before = self._clock_before(batch)
-        after = max(before, span.get["latest_order"] or _DAWN)
+        before, after = self._clock.advance(batch_id, span.get["latest_order"])
         self._write_matches(batch, span.get["earliest"] or before, before, after)
-        record = {"batch": batch, "before": before, "after": after}
-        storage.write_record(self.spark, self._clock_path, record)
 
     def _writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
         of_orders = orders.select("order_id", LOAD_TIME).dropna()
@@ -106,8 +95,8 @@ class OrderItemMatch(StreamJob):
 
     def finish(self) -> None:
         """Once the feeds have ended, write the items that were still waiting for their order."""
-        clock = self._clock_before("final")
-        self._write_matches("final", clock, clock, _END_OF_TIME)
+        _, now = self._clock.read()
+        self._write_matches("final", now, now, _END_OF_TIME)
 
     def read(self) -> DataFrame:
         """The matches, and the items that are known to have none."""

@@ -4,71 +4,93 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import month_label, time_literal
+from cartlake.functions.dates import time_literal
+from cartlake.operators.joins import not_matching
 from cartlake.plans.silver import ORDERS
-from cartlake.sources.partitioned import BatchLog, KeyedTable
+from cartlake.sources import storage
+from cartlake.sources.partitioned import BatchLog
 from cartlake.sources.schemas import LOAD_TIME
+from cartlake.streaming.clock import Clock
 from cartlake.streaming.job import StreamJob
 
 # The statuses after which nobody is waiting for an order any more.
 CLOSING_STATUSES = ("delivered", "canceled", "unavailable")
 
+_ALERT_SCHEMA = "order_id string, deadline timestamp_ntz"
 
-def _earliest_news(news: DataFrame) -> DataFrame:
-    earliest = [F.min(name).alias(name) for name in ("promise", "closed_at", "first_month")]
-    return news.groupBy("order_id").agg(*earliest)
+
+def _is_due(clock: str) -> Column:
+    # The latest load may go on in the next micro-batch and bring an earlier estimate, so a promise
+    # from that load is not final until the clock has moved on.
+    return F.greatest("deadline", "promised_at") < time_literal(clock)
 
 
 class OverdueAlerts(StreamJob):
     """Raises one alert per overdue order, from a stream of bronze orders in load order.
 
     Load time is the clock. An order's deadline is 24 hours after the first estimate loaded for it,
-    and it is overdue once the clock has passed that without a closing row loaded by then. What is
-    known of an order is two minima, which merge in any order and shrink a hot order before it is
-    shuffled. An alert is never withdrawn.
+    and it is overdue once the clock has passed that without a closing row loaded by then. An alert
+    is never withdrawn.
+
+    Spark's state holds two minima per order, which shrink a hot order before it is shuffled. The
+    orders that are still awaited are also kept on a watch list, so a micro-batch looks only at its
+    own orders and at that list, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        watch_schema = (
-            "order_id string, promise struct<loaded_at: timestamp_ntz, deadline: timestamp_ntz>, "
-            "closed_at timestamp_ntz"
-        )
-        self._watch = KeyedTable(spark, f"{root}/watch", watch_schema, "first_month", ["order_id"])
-        self._alerts = BatchLog(spark, f"{root}/alerts", "order_id string, deadline timestamp_ntz")
+        self._clock = Clock(spark, f"{root}/clock.json")
+        self._alerts = BatchLog(spark, f"{root}/alerts", _ALERT_SCHEMA)
+
+    def _watch_path(self, batch_id: int) -> str:
+        # Two lists take turns, so that a repeated batch still finds the one it started from.
+        return f"{self.root}/watch/{batch_id % 2}"
+
+    def _watched_after(self, batch_id: int) -> DataFrame:
+        schema = f"{_ALERT_SCHEMA}, promised_at timestamp_ntz"
+        return storage.read_or_empty(self.spark, self._watch_path(batch_id), schema)
 
-    def _raise_alerts(self, is_due: Column, batch: str) -> None:
-        missed = self._watch.read().where("closed_at IS NULL OR closed_at > promise.deadline")
+    def _raise_alerts(self, overdue: DataFrame, batch: str) -> None:
         raised = self._alerts.read().where(F.col("batch") != batch)
-        alerts = missed.where(is_due).join(raised, "order_id", "left_anti")
-        self._alerts.write(alerts.select("order_id", "promise.deadline"), batch)
+        self._alerts.write(not_matching(overdue.drop("promised_at"), raised, "order_id"), batch)
 
-    def _process(self, bronze: DataFrame, batch_id: int) -> None:
-        (clock,) = bronze.agg(F.max(LOAD_TIME).cast("string")).first()
-        if clock is None:
-            return
+    def _process(self, updated_orders: DataFrame, batch_id: int) -> None:
+        with storage.scratch(updated_orders.sparkSession):
+            news = storage.materialize(updated_orders)
+            (latest_load,) = news.selectExpr("string(max(last_loaded_at))").first()
+            before, now = self._clock.advance(batch_id, latest_load)
+            silent = not_matching(self._watched_after(batch_id - 1), news, "order_id")
+            unfulfilled = (
+                news.where("order_id IS NOT NULL AND promise IS NOT NULL")
+                .where("closed_at IS NULL OR closed_at > promise.deadline")
+                .select("order_id", "promise.deadline", "promise.promised_at")
+            )
+            awaited = silent.where(~_is_due(before)).union(unfulfilled)
+            watched = storage.store(awaited.hint("rebalance"), self._watch_path(batch_id))
+        self._raise_alerts(watched.where(_is_due(now)), str(batch_id))
+
+    def _writer(self, bronze: DataFrame) -> DataStreamWriter:
         deadline = F.expr("order_estimated_delivery_date + INTERVAL 24 HOURS")
-        promise = F.struct(F.col(LOAD_TIME).alias("loaded_at"), deadline.alias("deadline"))
+        promise = F.struct(F.col(LOAD_TIME).alias("promised_at"), deadline.alias("deadline"))
         has_arrived = F.isnotnull("order_delivered_customer_date")
         closes = has_arrived | F.col("order_status").isin(*CLOSING_STATUSES)
-        news = ORDERS.clean(bronze.where("order_id IS NOT NULL")).select(
-            "order_id",
-            F.when(deadline.isNotNull(), promise).alias("promise"),
-            F.when(closes, F.col(LOAD_TIME)).alias("closed_at"),
-            month_label(LOAD_TIME).alias("first_month"),
+        # Rows without an id stay, as a group of their own, because they too move the clock.
+        orders = (
+            ORDERS.clean(bronze)
+            .groupBy("order_id")
+            .agg(
+                F.min(F.when(deadline.isNotNull(), promise)).alias("promise"),
+                F.min(F.when(closes, F.col(LOAD_TIME))).alias("closed_at"),
+                F.max(LOAD_TIME).alias("last_loaded_at"),
+            )
         )
-        self._watch.merge(news, _earliest_news)
-        # The latest load may go on in the next micro-batch and bring an earlier estimate, so a
-        # promise from that load is not final until the clock has moved on.
-        settled_at = F.greatest("promise.deadline", "promise.loaded_at")
-        self._raise_alerts(settled_at < time_literal(clock), str(batch_id))
-
-    def _writer(self, bronze: DataFrame) -> DataStreamWriter:
-        return bronze.writeStream.foreachBatch(self._process)
+        return orders.writeStream.outputMode("update").foreachBatch(self._process)
 
     def finish(self) -> None:
         """Once the feed has ended, alert the orders that its last load brought already overdue."""
-        self._raise_alerts(F.expr("promise.deadline < promise.loaded_at"), "final")
+        last_batch_id, now = self._clock.read()
+        watched = self._watched_after(last_batch_id)
+        self._raise_alerts(watched.where(F.col("deadline") < time_literal(now)), "final")
 
     def read(self) -> DataFrame:
         """The ``order_id`` and ``deadline`` of every alert."""

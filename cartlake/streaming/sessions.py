@@ -5,65 +5,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.dates import month_label
+from cartlake.operators.dedup import thin_repeats
 from cartlake.operators.joins import matching
 from cartlake.operators.sessions import sessionize
 from cartlake.plans.silver import ORDERS
 from cartlake.sources.partitioned import BatchLog, KeyedTable
-from cartlake.sources.storage import materialize
+from cartlake.sources.storage import materialize, scratch
 from cartlake.streaming.job import StreamJob
 
+_SCHEMA = (
+    "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "purchase_count bigint"
+)
+
 
 class PurchaseSessions(StreamJob):
     """Keeps a table of sessions from a stream of bronze orders.
 
     A late purchase can join two old sessions, and none is too late. Spark's ``session_window``
-    could allow that only by writing out every session after every micro-batch. Here purchases are
-    logged, and a batch works out the sessions of its own accounts and stores those that differ.
+    could allow that only by writing out every session after every micro-batch. Here Spark's state
+    only drops repeated purchases. The new ones extend the stored sessions of their own accounts,
+    and months that ended before the batch's first purchase are not even read.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 30 * 60):
         super().__init__(spark, root)
         self.gap_seconds = gap_seconds
-        self._purchases = BatchLog(
-            spark,
-            f"{root}/purchases",
-            "customer_id string, order_id string, purchased_at timestamp_ntz",
-        )
+        self._changes = BatchLog(spark, f"{root}/changes", f"{_SCHEMA}, sign bigint")
         self._sessions = KeyedTable(
-            spark,
-            f"{root}/sessions",
-            "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "purchase_count bigint",
-            partition="month",
-            keys=["customer_id", "session_start"],
+            spark, f"{root}/sessions", _SCHEMA, "end_month", ["customer_id", "session_start"]
         )
 
-    def _process(self, purchases: DataFrame, batch_id: int) -> None:
-        self._purchases.write(purchases, batch_id)
-        logged = self._purchases.read()
-        latest = logged.where(F.col("batch") == str(batch_id))
-        known = matching(logged.drop("batch"), latest, "customer_id").distinct()
-        fresh = (
-            sessionize(known, "customer_id", "purchased_at", self.gap_seconds)
-            .withColumnRenamed("event_count", "purchase_count")
-            .withColumn("month", month_label("session_start"))
+    def _differences(self, purchases: DataFrame) -> DataFrame:
+        """The sessions that ``purchases`` create, with ``sign`` 1, and those they outdate, with -1."""
+        reach = F.expr(f"min(purchased_at) - INTERVAL {self.gap_seconds} SECONDS")
+        (first_month,) = purchases.agg(month_label(reach)).first()
+        reachable = self._sessions.read().where(F.col("end_month") >= first_month).drop("end_month")
+        old = matching(reachable, purchases, "customer_id").withColumnRenamed(
+            "purchase_count", "event_count"
         )
-        if not self._sessions.exists():
-            self._sessions.replace_partitions(fresh)
-            return
-        stored = matching(self._sessions.read(), latest, "customer_id")
-        # A session that is both fresh and stored cancels out.
-        signed = fresh.withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
-        changes = materialize(
-            signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        new = sessionize(purchases, "customer_id", "purchased_at", self.gap_seconds, old)
+        return (
+            new.withColumn("sign", F.lit(1))
+            .union(old.withColumn("sign", F.lit(-1)))
+            .groupBy(*new.columns)
+            .agg(F.sum("sign").alias("sign"))
+            .where("sign != 0")
+            .withColumnRenamed("event_count", "purchase_count")
         )
-        self._sessions.change(changes.where("sign > 0").drop("sign"), changes.where("sign < 0"))
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # Changes are logged before they are made. A batch that is repeated after a failure makes
+        # the same changes again, instead of adding its purchases a second time.
+        with scratch(batch.sparkSession):
+            purchases = materialize(batch)
+            if not self._changes.has(batch_id):
+                self._changes.write(self._differences(purchases), batch_id)
+        changes = self._changes.read_batch(batch_id)
+        changes = changes.withColumn("end_month", month_label("session_end"))
+        self._sessions.change(changes.where("sign > 0").drop("sign"), removed=changes)
 
     def _writer(self, bronze: DataFrame) -> DataStreamWriter:
         bought = ORDERS.value("order_purchase_timestamp").alias("purchased_at")
         purchases = bronze.select("customer_id", "order_id", bought).dropna()
-        return purchases.writeStream.foreachBatch(self._process)
+        return thin_repeats(purchases).dropDuplicates().writeStream.foreachBatch(self._process)
 
     def read(self) -> DataFrame:
         """Every session, with its first and last purchase time and its number of purchases."""
-        return self._sessions.read().drop("month")
+        return self._sessions.read().drop("end_month")

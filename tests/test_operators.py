@@ -16,6 +16,7 @@ from cartlake.operators.sampling import first_rows, stratified_sample
 from cartlake.operators.sessions import sessionize
 from cartlake.operators.shaping import all_text, every_day
 from cartlake.operators.spelling import best_close_spelling
+from cartlake.session import session_settings
 from tests.compare import assert_same_rows
 from tests.rows import at, frame
 
@@ -114,6 +115,28 @@ def test_running_totals_over_ranges(spark):
     assert_same_rows(ranked.collect(), [(n, 300 - n, 300) for n in range(300)])
 
 
+@pytest.mark.parametrize("whole_rows", [0, 25, 1000], ids=["all cut", "some cut", "none cut"])
+def test_neighbours_and_totals_are_found_across_slices(spark, dice, whole_rows):
+    values = (None,) * 20 + (1, 2, 3, 4)
+    rows = [(dice.choice(KEYS), place, dice.choice(values)) for place in range(200)]
+    expected = []
+    for key, group in grouped(rows).items():
+        for number, (place, value) in enumerate(group, 1):
+            before = [v for p, v in group if p < place and v is not None] or [None]
+            after = [v for p, v in group if p > place and v is not None] or [None]
+            expected.append((key, place, value, before[-1], after[0], number, len(group)))
+    by = ["key"], ["place"]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = frame(spark, rows, "key string, place int, value int")
+        table = windows.in_slices(table, *by, whole_rows)
+    hot_slices = table.where("key = 'hot'").select(windows.SLICE).distinct().count()
+    assert (hot_slices > 1) == (whole_rows < 1000)
+    table = windows.with_previous(table, *by, "before", "value")
+    table = windows.with_next(table, *by, "after", "value")
+    table = windows.running_totals(table, *by, windows.SLICE, {"number": F.lit(1)})
+    assert_same_rows(table.collect(), expected)
+
+
 def test_top_per_group(spark, dice):
     rows = [(dice.choice(KEYS), number) for number in range(40)]
     expected = [
@@ -165,6 +188,9 @@ def test_sessions_end_only_after_a_longer_pause(spark, dice):
             sessions[-1].append(time)
         expected += [(key, times[0], times[-1], len(times)) for times in sessions]
     assert_same_rows(sessionize(frame(spark, rows, EVENTS), "key", "time", 600).collect(), expected)
+    earlier = sessionize(frame(spark, rows[:100], EVENTS), "key", "time", 600)
+    extended = sessionize(frame(spark, rows[100:], EVENTS), "key", "time", 600, earlier)
+    assert_same_rows(extended.collect(), expected)
 
 
 def test_exact_median(spark, dice):

@@ -71,6 +71,21 @@ def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
         CsvFiles(spark, folder, whole_file_bytes=0).read(["a"]).collect()
 
 
+def test_the_first_records_are_found_behind_any_number_of_files_without_any(spark, tmp_path):
+    contents = {f"a{number}.csv": ("", "id\n", "id,id\n0,0")[number % 3] for number in range(70)}
+    contents |= {"b.csv": "id\n1\n2", "c.csv": "id\n3\n4"}
+    files = CsvFiles(spark, write_files(tmp_path / "in", contents))
+    for limit, expected in ((0, ""), (3, "123"), (9, "1234")):
+        assert sorted(row.id for row in files.read_first(["id"], limit).collect()) == list(expected)
+
+
+def test_files_beyond_the_first_records_are_not_opened(spark, tmp_path):
+    contents = {f"{number:03}.csv": f"id\n{number}" for number in range(100)}
+    # Deliberately corrupted: opening this file would fail.
+    files = CsvFiles(spark, write_files(tmp_path / "in", contents | {"last.csv.gz": "not packed"}))
+    assert sorted(row.id for row in files.read_first(["id"], 2).collect()) == ["0", "1"]
+
+
 def test_landing_keeps_any_file_name(spark, tmp_path):
     names = ("a b+c%20.csv", "_x.csv", ".y.csv", "../up.csv", "z.gz", "*{é}:.csv")
     deliveries = [(name, "orders", "id\n1") for name in names] + [("stray", "notes", "id\n2")]
@@ -91,10 +106,11 @@ def test_all_absent_inputs_are_named_at_once(spark, tmp_path):
         require_inputs(spark, inputs)
 
 
-def test_service_answers_are_kept_exactly_and_fetched_once(spark, tmp_path):
+@pytest.mark.parametrize("scheme", ["file://", ""], ids=["address", "mirror"])
+def test_service_answers_are_kept_exactly_and_fetched_once(spark, tmp_path, scheme):
     bodies = {2001: '[{"name": "Água \\u00e9"}]\r\n', 2002: "", 2004: "<html>"}
     folder = write_files(tmp_path / "service", {f"{year}.json": text for year, text in bodies.items()})
-    answers = fetch_years(spark, f"file://{folder}/{{year}}.json", 2001, 2004)
+    answers = fetch_years(spark, f"{scheme}{folder}/{{year}}.json", 2001, 2004)
     (tmp_path / "service" / "2001.json").write_text("changed")
     expected = [(year, 200, body) for year, body in bodies.items()] + [(2003, None, None)]
     assert_same_rows(answers.drop("url").collect(), expected)
@@ -127,6 +143,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_block_removes_its_own_copies_and_no_others(spark):
+    kept = storage.materialize(spark.range(3))
+    with storage.scratch(spark):
+        files = storage.materialize(kept).inputFiles()
+        assert files and all(storage.exists(spark, file) for file in files)
+    assert not any(storage.exists(spark, file) for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -168,6 +193,7 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path):
     for batch, rows in ((0, 1), (1, 3), (1, 2)):
         log.write(spark.range(rows), batch)
     assert_same_rows(log.read().collect(), [(0, "0"), (0, "1"), (1, "1")])
+    assert log.has(1) and not log.has(2) and log.read_batch(0).collect() == [(0,)]
 
 
 def test_work_side_by_side_all_ends_before_a_failure_is_raised(spark):
