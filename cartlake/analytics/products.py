@@ -32,7 +32,9 @@ def monthly_best_sellers(items: DataFrame, count: int = 10) -> DataFrame:
     leaders = top_per_group(sales, ["purchase_month"], best_first, count, "product_rank")
     month_before = sales.withColumn("purchase_month", F.add_months("purchase_month", 1))
     leaders_before = month_before.join(leaders, product_month, "left_semi")
-    rivals = month_before.selectExpr("purchase_month", "product_id AS rival", "units AS rival_units")
+    rivals = month_before.selectExpr(
+        "purchase_month", "product_id AS rival", "units AS rival_units"
+    )
     ranks_before = (
         lookup(rivals, leaders_before, "purchase_month", "inner")
         .where("rival_units > units OR (rival_units = units AND rival <= product_id)")
@@ -127,7 +129,7 @@ def bought_together(baskets: Baskets, min_orders: int = 2) -> DataFrame:
 
 
 def bundles(baskets: Baskets, one_order_in: int = 10_000, min_orders: int = 5) -> DataFrame:
-    """The sets of products found in one order in ``one_order_in``, and in ``min_orders`` at least."""
+    """The product sets found in one order in ``one_order_in``, and in ``min_orders`` at least."""
     threshold = max(min_orders, -(-baskets.count // one_order_in))
     return baskets.frequent_sets(threshold).select(
         F.array_join("items", ",").alias("product_ids"),

@@ -121,7 +121,7 @@ def customer_address_history(
 ) -> DataFrame:
     """Store every address that an account has had, with the period in which it was known."""
     versions = history.address_history(read_bronze(spark, data_dir, "customers"))
-    return store(versions, output or new_folder(spark, "address-history"))
+    return store(versions, (output or new_folder(spark, "history")) + "/addresses")
 
 
 def orders_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,8 @@ def approx_distinct_shoppers(
 ) -> DataFrame:
     """Store a sketch of the shoppers per month and state, and estimate all totals from them."""
     summaries = sketches.shopper_summaries(Shop(spark, data_dir).order_details)
-    return sketches.distinct_shoppers(store(summaries, output or new_folder(spark, "sketches")))
+    stored = store(summaries, (output or new_folder(spark, "sketches")) + "/shoppers")
+    return sketches.distinct_shoppers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,11 @@ def cube(orders: DataFrame) -> DataFrame:
     """
     dimensions = ("purchase_month", "customer_state", "status_id")
     measures = ("order_count", "late_count", "item_count", "revenue")
+    late_count = F.count_if("is_late").alias("late_count")
     cells = (
         orders.withColumn("purchase_month", month_of("purchase_date_id"))
         .groupBy(*dimensions)
-        .agg(*_orders_and_revenue(), *_sums("item_count"), F.count_if("is_late").alias("late_count"))
+        .agg(*_orders_and_revenue(), *_sums("item_count"), late_count)
     )
     level = F.grouping_id().cast("int").alias("grouping_level")
     totals = cells.cube(*dimensions).agg(level, *_sums(*measures))

@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         added[name] = commands.add_parser(name, parents=parents, help=summary)
         added[name].set_defaults(action=action)
     added["gold"].add_argument(
-        "--portuguese-views", action="store_true", help="also show the tables under Portuguese names"
+        "--portuguese-views", action="store_true", help="add views with Portuguese names"
     )
     added["all"].add_argument("--resume", action="store_true", help="go on with the latest run")
     added["all"].add_argument("--stop-after", choices=full_refresh.STEPS, default="gold")

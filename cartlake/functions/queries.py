@@ -82,7 +82,8 @@ def calendar_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_safe_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item row's price, freight and their total, in which an unknown amount counts as 0."""
     total = add_amounts("price", "freight_value").alias("total_value")
-    return _typed(spark, data_dir, "order_items").select("order_id", "price", "freight_value", total)
+    items = _typed(spark, data_dir, "order_items")
+    return items.select("order_id", "price", "freight_value", total)
 
 
 def map_labels(spark: SparkSession, data_dir: str) -> DataFrame:

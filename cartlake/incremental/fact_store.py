@@ -10,6 +10,8 @@ from cartlake.functions.dates import UNDATED, month_label
 from cartlake.incremental.silver_store import SilverStore
 from cartlake.operators.joins import matching, matching_any
 from cartlake.plans import gold, silver
+from cartlake.plans.bronze import with_related_rows
+from cartlake.plans.shop import Shop
 from cartlake.session import side_by_side
 from cartlake.sources.partitioned import KeyedTable, PartitionedTable
 from cartlake.sources.schemas import CSV_DATASETS
@@ -48,6 +50,18 @@ def _differing(fresh: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def fact_of_month(shop: Shop, month: str) -> DataFrame:
+    """The one-row-per-order fact for a single purchase month.
+
+    The month's orders are found first, so only their own items and accounts are deduplicated.
+    """
+    orders = materialize(shop.orders.where(month_label("order_purchase_timestamp") == month))
+    related = with_related_rows(orders, shop.bronze("customers"), shop.bronze("order_items"))
+    customers = silver.CUSTOMERS.build(related["customers"], lineage=False)
+    items = silver.ORDER_ITEMS.build(related["order_items"], lineage=False)
+    return gold.fact_orders_unique(gold.order_details(orders, customers, items, shop.holidays))
+
+
 class MonthlyFact:
     """An order fact whose months can be rebuilt one at a time."""
 

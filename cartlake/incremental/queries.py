@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import or_zero
-from cartlake.incremental import compaction
-from cartlake.incremental.fact_store import PURCHASE_MONTH, IncrementalFact, MonthlyFact
+from cartlake.incremental import compaction, fact_store
 from cartlake.incremental.publishing import AuditedTable
 from cartlake.incremental.silver_store import CurrentOrders, SilverStore
 from cartlake.operators.shaping import union_all
@@ -64,7 +63,7 @@ def incremental_fact_refresh(
     """Store the order fact as of ``cutoff``, apply all later loads, and mark what they changed."""
     root = output or new_folder(spark, "incremental-fact")
     shop = Shop(spark, data_dir)
-    fact = IncrementalFact(spark, root, store(shop.holidays, f"{root}/silver/holidays"))
+    fact = fact_store.IncrementalFact(spark, root, store(shop.holidays, f"{root}/silver/holidays"))
     bronze = {name: shop.bronze(name) for name in CSV_DATASETS}
     for batch_id, period in enumerate([(None, cutoff), (cutoff, None)]):
         fact.apply({name: loaded_between(rows, *period) for name, rows in bronze.items()}, batch_id)
@@ -78,13 +77,13 @@ def backfill_fact_month(
     month: str = "2018-06",
     cutoff: str = CUTOFF,
 ) -> DataFrame:
-    """Store the order fact as of ``cutoff``, rebuild one month from all loads, and sum each month."""
-    table = MonthlyFact(spark, output or new_folder(spark, "monthly-fact"))
+    """Store the fact as of ``cutoff``, rebuild one month from all loads, and sum each month."""
+    table = fact_store.MonthlyFact(spark, output or new_folder(spark, "monthly-fact"))
     table.write(gold.fact_orders_unique(Shop(spark, data_dir, cutoff).order_details))
-    table.backfill(gold.fact_orders_unique(Shop(spark, data_dir).order_details), month)
+    table.backfill(fact_store.fact_of_month(Shop(spark, data_dir), month), month)
     return (
         table.read()
-        .groupBy(PURCHASE_MONTH)
+        .groupBy(fact_store.PURCHASE_MONTH)
         .agg(
             F.count("*").alias("order_count"),
             F.count_if("is_delivered").alias("delivered_count"),
@@ -127,5 +126,5 @@ def compact_bronze_table(
 ) -> DataFrame:
     """Rewrite the bronze items into few files per load month, and describe each month."""
     source = table_path(data_dir, "raw_order_items")
-    target = output or new_folder(spark, "compacted-items")
+    target = (output or new_folder(spark, "compacted")) + "/order_items"
     return compaction.layout(compaction.compact(spark, source, target, target_file_bytes))

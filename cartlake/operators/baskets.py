@@ -109,7 +109,7 @@ class Baskets:
         )
 
     def frequent_sets(self, min_count: int) -> DataFrame:
-        """Every sorted set of two or more ``items`` with a ``basket_count`` of ``min_count`` or more.
+        """Every sorted set of two or more ``items`` whose ``basket_count`` reaches ``min_count``.
 
         A set is grown from its rarest item, one item per pass. The items that may join it are
         those in the same basket that form a frequent pair with that first item, so their number is

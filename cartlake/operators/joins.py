@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import epoch_seconds, seconds_between
 from cartlake.functions.values import quoted
 from cartlake.operators.shaping import pick
+from cartlake.sources.storage import materialize_counted
+
+BROADCAST_ROWS = 1_000_000
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -33,6 +36,15 @@ def lookup(
     )
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialize a table of short rows, and mark it for broadcast if it has at most ``max_rows``.
+
+    For a side that may outgrow Spark's own threshold while the other is far too large to shuffle.
+    """
+    stored, count = materialize_counted(table)
+    return F.broadcast(stored) if count <= max_rows else stored
+
+
 def _filter_by(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     return pick(lookup(rows, pick(other, _as_list(on)).distinct(), on, how), rows.columns)
 

@@ -1,6 +1,6 @@
 """Small changes to the shape of a table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,11 @@ def with_sql(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*columns.values())
 
 
+def summary_lines(rows: DataFrame, columns: str, lines: Sequence[str]) -> DataFrame:
+    """One row of ``columns`` for each of ``lines``, which list SQL aggregates. Takes one scan."""
+    return rows.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS ({columns})")
+
+
 def all_text(rows: DataFrame) -> DataFrame:
     """The same table with every column as text, keeping names and positions."""
     plain_names = [f"c{position}" for position in range(len(rows.columns))]

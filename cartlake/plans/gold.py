@@ -12,6 +12,12 @@ from cartlake.operators.shaping import every_day, pick, with_sql
 from cartlake.operators.windows import running_totals
 
 TABLE_NAMES = ("dim_customer", "dim_date", "dim_order_status", "fact_orders")
+# For each column by which the fact refers to a dimension, that dimension and its key.
+FOREIGN_KEYS = {
+    "customer_id": ("dim_customer", "customer_id"),
+    "purchase_date_id": ("dim_date", "date_id"),
+    "status_id": ("dim_order_status", "status_id"),
+}
 
 # The display label of each order status, and the label of any other status.
 STATUS_LABELS = {

@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
+from cartlake.functions.dates import hours_between
 from cartlake.functions.json_text import array_elements, object_fields
+from cartlake.operators.dedup import keep_least
+from cartlake.operators.joins import lookup
 from cartlake.plans.bronze import HOLIDAY_FIELDS
 from cartlake.sources.csv_files import with_header
 from cartlake.sources.json_service import succeeded
 from cartlake.sources.schemas import CSV_DATASETS, SOURCE_COLUMNS
+from cartlake.sources.storage import materialize
 
 
 def header_mapping(files: DataFrame) -> DataFrame:
@@ -73,6 +77,42 @@ def file_readiness(files: DataFrame) -> DataFrame:
     )
 
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Each set of normalized ``column_names`` in a dataset's files, with its number and period.
+
+    A layout whose first arrival is recent means that the sender has changed its export.
+    """
+    return (
+        with_header(files)
+        .where("size(names) > 0")
+        .groupBy("dataset", _listed(F.col("names")).alias("column_names"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+    )
+
+
+def redeliveries(files: DataFrame) -> DataFrame:
+    """The files with records whose exact content had landed before, with that ``original_file``.
+
+    Bronze loads each of them again. Only a SHA-256 of each content is shuffled.
+    """
+    prints = materialize(
+        files.where(F.size(csv_text.records("content")) > 1).selectExpr(
+            "dataset", "sha2(content, 256) AS fingerprint", "arrived_at", "file_name"
+        )
+    )
+    content = ["dataset", "fingerprint"]
+    originals = keep_least(prints, content, ["arrived_at"]).withColumnsRenamed(
+        {"arrived_at": "first_arrived_at", "file_name": "original_file"}
+    )
+    delay = hours_between("first_arrived_at", "arrived_at").alias("hours_later")
+    copies = lookup(prints, originals, content).where("file_name != original_file")
+    return copies.select("file_name", "dataset", "original_file", delay)
+
+
 def payload_shapes(answers: DataFrame) -> DataFrame:
     """Per answer of the holiday service: a verdict, its elements and how many are incomplete."""
     objects = F.transform("elements", lambda element: object_fields(element, HOLIDAY_FIELDS))

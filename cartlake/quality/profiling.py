@@ -1,14 +1,17 @@
-"""Profiles of bronze tables: what their columns hold, what casts lose and how fresh loads are."""
+"""Profiles of bronze tables: what their columns hold, what casts lose and how loads arrive."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.casts import Cast
 from cartlake.functions.dates import date_of, hours_between
+from cartlake.functions.values import literal, quoted
+from cartlake.operators.shaping import every_day, summary_lines
 from cartlake.plans.silver import ORDERS
 from cartlake.sources.schemas import LOAD_TIME
+from cartlake.sources.storage import materialize
 
 # The events in an order's life, in their proper sequence, and the columns that time them.
 MILESTONES = {
@@ -82,15 +85,13 @@ def cast_failures(rows: DataFrame, casts: Mapping[str, Cast]) -> DataFrame:
 
 def column_presence(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per required column, whether the table has it and how many rows fill it."""
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(name in rows.columns).alias("is_present"),
-            F.count(name if name in rows.columns else F.lit(None)).alias("filled_count"),
-        )
+    lines = [
+        f"{literal(name)}, true, count({quoted(name)})"
+        if name in rows.columns
+        else f"{literal(name)}, false, count(NULL)"
         for name in required
     ]
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return summary_lines(rows, "column_name, is_present, filled_count", lines)
 
 
 def load_freshness(bronze_orders: DataFrame, late_after_hours: float = 24) -> DataFrame:
@@ -107,3 +108,27 @@ def load_freshness(bronze_orders: DataFrame, late_after_hours: float = 24) -> Da
             F.max("lag_hours").alias("max_lag_hours"),
         )
     )
+
+
+def load_volumes(bronze: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame:
+    """Each day's loaded rows, the median of its weekday in the ``weeks`` before, and a verdict.
+
+    A day is ``low`` or ``high`` if it is off by more than ``factor``, and also by more than three
+    times the square root of the median, which is what chance does to a count. Days without any
+    load are listed too. The first weeks have nothing to be compared with, and are ``unknown``.
+    """
+    counts = materialize(
+        bronze.groupBy(date_of(LOAD_TIME).alias("load_date")).agg(F.count("*").alias("row_count"))
+    )
+    days = every_day(counts, "load_date").join(counts, "load_date", "left").fillna(0)
+    before = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    median = F.when(F.count("*").over(before) == weeks, F.percentile("row_count", 0.5).over(before))
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(usual.isNull(), "unknown")
+        .when((rows - usual) * (rows - usual) <= 9 * F.greatest(usual, F.lit(1)), "ok")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("ok")
+    )
+    return days.withColumn("usual_rows", median).withColumn("verdict", verdict)

@@ -28,7 +28,8 @@ def split_items(bronze_items: DataFrame, path: str) -> tuple[DataFrame, DataFram
     judged = bronze_items.withColumn(
         "reasons", F.array_join(names_where(**item_faults()), ",")
     ).withColumn("outcome", F.expr("IF(reasons = '', 'accepted', 'quarantined')"))
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("outcome").parquet(path)
     stored = read_back(judged, path)
     return (
         stored.where("outcome = 'accepted'").drop("outcome", "reasons"),

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import QualityError
 from cartlake.jobs import layers, runs
-from cartlake.operators.shaping import union_all
+from cartlake.operators.shaping import pick, union_all
 from cartlake.plans import gold, silver
 from cartlake.plans.shop import Shop
 from cartlake.quality import landing, profiling, quarantine, reconciliation, rules, suspects
 from cartlake.sources.inputs import raw_name, read_bronze, read_bronze_layer, read_table
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.schemas import CSV_DATASETS
-from cartlake.sources.storage import new_folder
+from cartlake.sources.storage import materialize, new_folder
 
 
 def _per_bronze_table(
@@ -48,6 +48,16 @@ def check_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_readiness(read_table(spark, data_dir, "landing_files"))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed files that repeat an earlier one under a new name."""
+    return landing.redeliveries(read_table(spark, data_dir, "landing_files"))
+
+
+def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each set of columns that a dataset has been delivered with, how often and when."""
+    return landing.header_layouts(read_table(spark, data_dir, "landing_files"))
+
+
 def check_payload_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each answer of the holiday service is a successful, non-empty JSON array."""
     return landing.payload_shapes(read_table(spark, data_dir, "holiday_responses"))
@@ -138,7 +148,8 @@ def quarantine_order_items(
 ) -> DataFrame:
     """Split the bronze items into accepted and quarantined rows, and return the quarantine."""
     items = read_bronze(spark, data_dir, "order_items")
-    _, quarantined = quarantine.split_items(items, output or new_folder(spark, "judged-items"))
+    path = (output or new_folder(spark, "judged")) + "/order_items"
+    _, quarantined = quarantine.split_items(items, path)
     return quarantined.select(
         *silver.ORDER_ITEMS.source_columns, "_ingestion_source_file", "reasons"
     )
@@ -163,6 +174,13 @@ def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.load_freshness(read_bronze(spark, data_dir, "orders"))
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's bronze rows with the weeks before, to find lost and doubled loads."""
+    return _per_bronze_table(
+        spark, data_dir, lambda _, rows: profiling.load_volumes(rows), CSV_DATASETS
+    )
+
+
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated bronze keys, and tell plain repeats from real conflicts."""
 
@@ -190,6 +208,36 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.broken_links(shop.orders, shop.customers, shop.items)
 
 
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the known id for each unknown one that differs from it only in case or padding."""
+    shop = Shop(spark, data_dir)
+    of_items = suspects.id_repairs(shop.items, shop.orders, "order_id")
+    return of_items.union(suspects.id_repairs(shop.orders, shop.customers, "customer_id"))
+
+
+def star_schema_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fact rows that a join to each dimension would lose or multiply."""
+    star = gold.star_schema(**Shop(spark, data_dir).silver_layer())
+    fact = materialize(pick(star["fact_orders"], gold.FOREIGN_KEYS))
+    return union_all(
+        reconciliation.join_coverage(fact, column, star[dimension], key).select(
+            F.lit(dimension).alias("dimension"), "*"
+        )
+        for column, (dimension, key) in gold.FOREIGN_KEYS.items()
+    )
+
+
+def fact_restatement_report(
+    spark: SparkSession, data_dir: str, cutoff: str = "2018-07-01"
+) -> DataFrame:
+    """Count, per column of the order fact, the values that loads since ``cutoff`` have revised."""
+    then, now = (
+        gold.fact_orders_unique(Shop(spark, data_dir, loaded_before).order_details)
+        for loaded_before in (cutoff, None)
+    )
+    return reconciliation.column_changes(then, now, "order_id")
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare item amounts in silver and in the order fact, month by month."""
     shop = Shop(spark, data_dir)

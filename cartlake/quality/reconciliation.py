@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_label
-from cartlake.functions.values import names_where
+from cartlake.functions.values import literal, names_where, quoted
 from cartlake.operators.dedup import drop_null_keys
 from cartlake.operators.joins import lookup, not_matching
+from cartlake.operators.shaping import summary_lines
 from cartlake.plans.gold import item_totals
 from cartlake.plans.silver import SilverTable
 
@@ -77,6 +78,50 @@ def broken_links(orders: DataFrame, customers: DataFrame, items: DataFrame) -> D
     return by_order.unionByName(by_account)
 
 
+def join_coverage(fact: DataFrame, foreign_key: str, dimension: DataFrame, key: str) -> DataFrame:
+    """One row that tells what a join to ``dimension`` would do to ``fact``, without joining.
+
+    An inner join loses the rows with a null or unmatched key, and any join multiplies those whose
+    key the dimension has more than once.
+    """
+    uses = fact.selectExpr(f"{quoted(foreign_key)} AS key", "1 AS uses", "0 AS copies")
+    per_key = (
+        uses.union(drop_null_keys(dimension, [key]).selectExpr(quoted(key), "0", "1"))
+        .groupBy("key")
+        .agg(F.sum("uses").alias("uses"), F.sum("copies").alias("copies"))
+    )
+    return per_key.selectExpr(
+        "sum(uses) AS fact_rows",
+        "sum(IF(key IS NULL, uses, 0)) AS null_key_rows",
+        "sum(IF(key IS NOT NULL AND copies = 0, uses, 0)) AS unmatched_rows",
+        "sum(IF(copies > 1, uses, 0)) AS multiplied_rows",
+        "count_if(uses = 0) AS unused_keys",
+    ).fillna(0)
+
+
+def column_changes(old: DataFrame, new: DataFrame, key: str, tolerance: float = 0.005) -> DataFrame:
+    """Per column, how many values were filled, emptied or changed between two versions of a table.
+
+    Only rows whose unique ``key`` is in both versions are compared. Floating-point numbers less
+    than ``tolerance`` apart count as equal.
+    """
+
+    def line(name: str, kind: str) -> str:
+        was, now = f"old.{quoted(name)}", f"new.{quoted(name)}"
+        differs = f"abs({now} - {was}) >= {tolerance}" if kind == "double" else f"{now} != {was}"
+        return (
+            f"{literal(name)}, count(*), count_if({was} IS NULL AND {now} IS NOT NULL),"
+            f" count_if({was} IS NOT NULL AND {now} IS NULL), count_if({differs})"
+        )
+
+    before = old.selectExpr(quoted(key), "struct(*) AS old")
+    return summary_lines(
+        before.join(new.selectExpr(quoted(key), "struct(*) AS new"), key),
+        "column_name, compared_rows, filled_count, emptied_count, changed_count",
+        [line(name, kind) for name, kind in new.dtypes if name != key],
+    )
+
+
 def revenue_by_layer(orders: DataFrame, items: DataFrame, fact: DataFrame) -> DataFrame:
     """Per purchase month, the items and their value in silver and in the order fact.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import BadInputError
 from cartlake.functions.values import literal
-from cartlake.operators.shaping import union_all
+from cartlake.operators.shaping import summary_lines, union_all
 
 
 @dataclass(frozen=True)
@@ -64,11 +64,6 @@ def _numbered_by_table(
     return numbered
 
 
-def _report(rows: DataFrame, columns: str, lines: Sequence[str]) -> DataFrame:
-    """One row of ``columns`` for each of ``lines``, which list SQL aggregates over ``rows``."""
-    return rows.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS ({columns})")
-
-
 def check_tables(
     layer: str, tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ()
 ) -> DataFrame:
@@ -85,14 +80,14 @@ def check_tables(
             for number, rule in rules_of[name]
         ]
         columns = "check_no, check_name, row_count, passed"
-        reports.append(_report(rows, columns, [has_rows, *keeps_rules]))
+        reports.append(summary_lines(rows, columns, [has_rows, *keeps_rules]))
     return union_all(reports)
 
 
 def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Per rule: ``rule_no``, ``rule_name``, ``rows_checked``, ``violations`` and ``passed``."""
     reports = [
-        _report(
+        summary_lines(
             tables[name],
             "rule_no, rule_name, rows_checked, violations",
             [f"{no}, {literal(rule.name)}, count(*), {rule.violations}" for no, rule in its_rules],

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import hours_between
-from cartlake.operators.joins import lookup
+from cartlake.functions.text import lower_trimmed
+from cartlake.operators.joins import lookup, not_matching
 from cartlake.operators.quantiles import exact_median
 from cartlake.operators.spelling import best_close_spelling
 from cartlake.operators.windows import close_successors, running_totals_by_range
@@ -52,11 +53,11 @@ def resubmitted_orders(orders: DataFrame, items: DataFrame, within_seconds: int
     Baskets are compared by a 128-bit fingerprint: two sums of hashes of their units' products.
     Sums need no order and combine before the shuffle, so no basket is ever gathered.
     """
-    hash_sums = [F.sum(F.xxhash64(F.lit(seed), "product_id").cast("decimal(19)")) for seed in (1, 2)]
+    hashes = [F.xxhash64(F.lit(seed), "product_id").cast("decimal(19)") for seed in (1, 2)]
     baskets = (
         items.where("product_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(F.struct(*hash_sums).alias("basket"))
+        .agg(F.struct(*map(F.sum, hashes)).alias("basket"))
     )
     purchases = orders.select("order_id", "customer_id", "order_purchase_timestamp").dropna()
     return close_successors(
@@ -68,6 +69,26 @@ def resubmitted_orders(orders: DataFrame, items: DataFrame, within_seconds: int
     ).select("order_id", "previous_order_id", "customer_id", "seconds_apart")
 
 
+def id_repairs(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` in ``rows`` that ``known`` has only in another case or padding.
+
+    A value that several known ids resemble gets no suggestion.
+    """
+    folded = lower_trimmed(key).alias("folded")
+    spellings = (
+        known.groupBy(folded)
+        .agg(F.min(key).alias("suggested_id"), F.max(key).alias("last_id"))
+        .where("suggested_id = last_id")
+    )
+    orphans = not_matching(rows.groupBy(key).count(), known, key).select("*", folded)
+    return lookup(orphans, spellings, "folded", "inner").select(
+        F.lit(key).alias("column_name"),
+        F.col(key).alias("orphan_id"),
+        "suggested_id",
+        F.col("count").alias("row_count"),
+    )
+
+
 def city_spelling_variants(customers: DataFrame) -> DataFrame:
     """The city spellings that have a more common one, an accent or a typo away, in their state."""
     counted = (

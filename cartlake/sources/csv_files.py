@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import MissingInputError
 from cartlake.functions import csv_text
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import broadcast_if_few, lookup
 from cartlake.operators.sampling import first_rows
 from cartlake.operators.shaping import with_sql
 from cartlake.sources import storage
-from cartlake.sources.large_csv import records_from_lines
+from cartlake.sources.large_csv import LargeFiles
 
 FILE_NAME = "_file_name"
 RECORD_NO = "_record_no"
@@ -25,6 +25,8 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # text is slower than scanning, which makes an open worth far fewer bytes.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128KB"}
 _FIRST_FILES = 64
+# Spark unpacks files with these endings. Their text is taken to be ten times their size.
+_TEXT_BYTES = "_metadata.file_size * IF(_metadata.file_name RLIKE '[.](gz|bz2|lz4|zstd?)$', 10, 1)"
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ class CsvFiles:
             raise MissingInputError(f"No CSV file at {path}")
         self.spark = spark
         self.path = path
-        self._is_small = F.col("_metadata.file_size") <= whole_file_bytes
+        self._is_small = F.expr(_TEXT_BYTES) <= whole_file_bytes
         stored_name = _percent_decoded(F.col("_metadata.file_name"))
         self._file_name = _percent_decoded(stored_name).alias("file_name")
 
@@ -95,29 +97,24 @@ class CsvFiles:
         return files.select(self._file_name, F.col("value").alias("content"))
 
     @cached_property
-    def _large_file_records(self) -> DataFrame | None:
+    def _large_files(self) -> LargeFiles | None:
         lines = self.spark.read.text(self.path, lineSep="\n").where(~self._is_small)
         if lines.isEmpty():
             return None
-        return records_from_lines(
-            lines.select(
-                self._file_name,
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line"),
-            )
-        )
+        scanned = lines.select(self._file_name, "_metadata.file_block_start", "value")
+        return LargeFiles(scanned.toDF("file_name", "block", "line"))
 
+    @cached_property
     def _large_file_headers(self) -> DataFrame:
-        first_records = self._large_file_records.where("record_no = 0")
-        return first_records.select("file_name", csv_text.column_names("record").alias("names"))
+        names = csv_text.column_names("record").alias("names")
+        return storage.materialize(self._large_files.headers().select("file_name", names))
 
     def headers(self) -> DataFrame:
         """The ``file_name`` and normalized ``names`` of each file that is not empty."""
         headers = with_header(self._small_files).select("file_name", "names")
-        if self._large_file_records is None:
+        if self._large_files is None:
             return headers
-        return headers.unionByName(self._large_file_headers())
+        return headers.unionByName(self._large_file_headers)
 
     def inspect_headers(self, rejected_path: str) -> tuple[list[str], int]:
         """In one pass, write the rejected files to ``rejected_path`` and learn the others' columns.
@@ -137,15 +134,11 @@ class CsvFiles:
     def read(self, columns: Sequence[str]) -> DataFrame:
         """The named columns of every data record; a column that a file lacks is null."""
         rows = parse_files(self._small_files, columns)
-        if self._large_file_records is None:
+        if self._large_files is None:
             return rows
-        layouts = self._large_file_headers().select("file_name", _positions(columns)).dropna()
-        records = lookup(
-            self._large_file_records.where("record_no > 0"),
-            storage.materialize(layouts),
-            "file_name",
-            "inner",
-        )
+        layouts = self._large_file_headers.select("file_name", _positions(columns)).dropna()
+        records = self._large_files.data_records()
+        records = lookup(records, broadcast_if_few(layouts), "file_name", "inner")
         return rows.unionByName(_named_fields(records, columns))
 
     def read_first(self, columns: Sequence[str], limit: int) -> DataFrame:

@@ -8,55 +8,61 @@ Analytics", SIGMOD 2019.
 Columns that end in ``_0`` assume a start outside quotes, and those in ``_1`` a start inside.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.csv_text import ends_in_quotes
+from cartlake.operators.joins import broadcast_if_few
 from cartlake.sources.storage import materialize
 
 _STARTS = (0, 1)
+_BLOCK = ["file_name", "block"]
 
 
-def _so_far(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn ``open_<start>`` after a single step into the same after all steps so far.
+def _speculate(lines: DataFrame) -> DataFrame:
+    """Follow the quotes through each block from both starts, in the task that reads the block.
 
-    A step keeps the quote state, flips it, or settles it whatever it was. So the state is that of
-    the last settling step, flipped once for each flipping step since.
+    Gives whether a line ``continues`` a record, whether it leaves a quote ``open``, and how many
+    records have ``begun`` in the block so far.
     """
-    flipped = F.count_if(F.expr("open_0 AND NOT open_1")).over(_so_far(order)) % 2 == 1
-    settled = F.last(F.expr("IF(open_0 = open_1, open_0 != flipped, NULL)"), ignorenulls=True)
-    states = {
-        f"open_{start}": F.coalesce("settled", F.lit(bool(start))) != F.col("flipped")
-        for start in _STARTS
-    }
-    return (
-        steps.withColumn("flipped", flipped)
-        .withColumn("settled", settled.over(_so_far(order)))
-        .withColumns(states)
-        .drop("flipped", "settled")
-    )
-
-
-def _is_blank() -> Column:
-    return F.col("line").isin("", "\r")
 
-
-def _speculate(lines: DataFrame) -> DataFrame:
-    """For both starts of a block: the state around each line, and the records begun so far."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    steps = {f"open_{start}": ends_in_quotes("line", bool(start)) for start in _STARTS}
-    lines = _chain(lines.withColumns(steps), in_block)
-    for start in _STARTS:
-        continues = F.lag(f"open_{start}", default=bool(start)).over(in_block)
-        begins = ~F.col(f"continues_{start}") & ~_is_blank()
-        lines = lines.withColumn(f"continues_{start}", continues).withColumn(
-            f"begun_{start}", F.count_if(begins).over(_so_far(in_block))
-        )
-    return lines
+    # Nested, so that they travel by value and executors need not have this package installed.
+    def by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_cut = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK])
+        cuts = [0, *(pc.indices_nonzero(is_cut).to_numpy() + 1).tolist(), len(batch)]
+        return (batch[first:end] for first, end in pairwise(cuts))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = {}
+        for piece in (piece for batch in batches for piece in by_block(batch)):
+            steps = list(zip(*[np.asarray(piece[f"step_{start}"]).tolist() for start in _STARTS]))
+            for start in _STARTS:
+                case = (start, *[piece[name][0].as_py() for name in _BLOCK])
+                was_open, begun_before = reached.get(case, (bool(start), 0))
+                walk = accumulate(steps, lambda is_open, step: step[is_open], initial=was_open)
+                states = np.fromiter(walk, bool)
+                begun = begun_before + np.cumsum(~states[:-1] & ~np.asarray(piece["is_blank"]))
+                reached[case] = bool(states[-1]), begun[-1]
+                found = {"continues": states[:-1], "open": states[1:], "begun": begun}
+                for name, values in found.items():
+                    piece = piece.append_column(f"{name}_{start}", pa.array(values))
+            yield piece
+
+    marked = lines.select(
+        "*",
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("line").isin("", "\r").alias("is_blank"),
+        *[ends_in_quotes("line", bool(start)).alias(f"step_{start}") for start in _STARTS],
+    )
+    added = [f"continues_{n} boolean, open_{n} boolean, begun_{n} bigint" for n in _STARTS]
+    schema = ", ".join([*map(" ".join, marked.dtypes), *added])
+    return marked.mapInArrow(follow, schema).drop("step_0", "step_1")
 
 
 def _that_holds(name: str) -> Column:
@@ -64,47 +70,66 @@ def _that_holds(name: str) -> Column:
 
 
 def _block_starts(speculated: DataFrame) -> DataFrame:
-    """Per block, whether it ``starts_open`` and how many ``records_before`` it have begun."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    summaries = speculated.groupBy("file_name", "block").agg(
+    """Per block, whether it ``starts_open`` and how many ``records_before`` it have begun.
+
+    A block keeps the quote state, flips it, or settles it whatever it was. So the state after a
+    block is that of the last settling block, flipped once for each flipping block since.
+    """
+    summaries = speculated.groupBy(*_BLOCK).agg(
         *[F.max_by(f"open_{start}", "line_no").alias(f"open_{start}") for start in _STARTS],
         *[F.max(f"begun_{start}").alias(f"begun_{start}") for start in _STARTS],
     )
-    never_closed = F.col("open_0") & F.lead("block").over(in_file).isNull()
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    flipped = F.count_if(F.expr("open_0 AND NOT open_1")).over(so_far) % 2 == 1
+    settled = F.last(F.expr("IF(open_0 = open_1, open_0 != flipped, NULL)"), ignorenulls=True)
+    never_closed = F.col("ends_open") & F.lead("block").over(so_far).isNull()
     complaint = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
     begun = _that_holds("begun")
-    before = F.when(never_closed, complaint).otherwise(F.sum(begun).over(_so_far(in_file)) - begun)
+    before = F.when(never_closed, complaint).otherwise(F.sum(begun).over(so_far) - begun)
     return (
-        _chain(summaries, in_file)
-        .withColumn("starts_open", F.lag("open_0", default=False).over(in_file))
-        .select("file_name", "block", "starts_open", before.alias("records_before"))
+        summaries.withColumn("flipped", flipped)
+        .withColumn("ends_open", F.coalesce(settled.over(so_far), F.lit(False)) != F.col("flipped"))
+        .withColumn("starts_open", F.lag("ends_open", default=False).over(so_far))
+        .select(*_BLOCK, "starts_open", before.alias("records_before"))
     )
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Put lines together as ``file_name``, ``record_no`` (0 for the header) and ``record``.
+class LargeFiles:
+    """The records of files that are scanned as ``file_name``, ``block`` and ``line``.
 
-    Takes ``file_name``, ``line`` (split at LF only), ``block`` (ordered within the file) and
-    ``line_no`` (ordered within the block). Only records of several lines are shuffled twice.
+    ``lines`` must come straight from the scan, split at LF only, and ``block`` must rise along a
+    file. The files are read once, and only records of several lines are ever shuffled. Results have
+    ``file_name``, ``record_no`` and the text of the ``record``.
     """
-    speculated = _speculate(lines)
-    continues = _that_holds("continues")
-    numbered = materialize(
-        speculated.join(_block_starts(speculated), ["file_name", "block"])
-        .where(continues | ~_is_blank())
-        .select(
-            "file_name",
-            (F.col("records_before") + _that_holds("begun") - 1).alias("record_no"),
-            (continues | _that_holds("open")).alias("is_part"),
-            F.struct("block", "line_no", "line").alias("part"),
+
+    def __init__(self, lines: DataFrame):
+        self._lines = materialize(_speculate(lines))
+        self._starts = broadcast_if_few(_block_starts(self._lines))
+
+    def _records_where(self, wanted: str) -> DataFrame:
+        continues = _that_holds("continues")
+        numbered = (
+            self._lines.join(self._starts, _BLOCK)
+            .where(continues | ~F.col("is_blank"))
+            .withColumn("record_no", F.col("records_before") + _that_holds("begun") - 1)
+            .withColumn("is_part", continues | _that_holds("open"))
+            .where(wanted)
         )
-    )
-    single_lines = numbered.where("NOT is_part").select("file_name", "record_no", "part.line")
-    joined_lines = (
-        numbered.where("is_part")
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list("part"))["line"], "\n").alias("line"))
-    )
-    return single_lines.unionByName(joined_lines).select(
-        "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
-    )
+        parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
+        joined_lines = (
+            numbered.where("is_part")
+            .groupBy("file_name", "record_no")
+            .agg(F.array_join(parts["line"], "\n").alias("line"))
+        )
+        single_lines = numbered.where("NOT is_part").select(*joined_lines.columns)
+        return single_lines.union(joined_lines).select(
+            "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
+        )
+
+    def headers(self) -> DataFrame:
+        """Each file's first record, which has number 0."""
+        return self._records_where("record_no = 0")
+
+    def data_records(self) -> DataFrame:
+        """All other records, numbered from 1 in each file."""
+        return self._records_where("record_no > 0")

@@ -35,7 +35,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the bronze items as Parquet in place of any older output, and read them back."""
     items = read_bronze(spark, data_dir, "order_items")
-    return store(items, output or new_folder(spark, "staged-items"))
+    return store(items, (output or new_folder(spark, "staging")) + "/order_items")
 
 
 def table_scan(spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ class StreamJob(ABC):
         """The output stored so far."""
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start, or go on from saved progress. ``trigger`` is as in ``DataStreamWriter.trigger``."""
+        """Start, or go on from saved progress. Takes the options of Spark's ``trigger``."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.root}/_progress")
         with default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()

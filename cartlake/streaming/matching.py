@@ -44,7 +44,7 @@ class OrderItemMatch(StreamJob):
         self._matches = BatchLog(spark, f"{root}/matches", f"{_IDS}, {times}")
 
     def _pairs_since(self, time: str, batch: str) -> DataFrame:
-        """The items whose window reaches ``time`` with their orders, and whether each side is new."""
+        """The items whose window reaches ``time``, their orders, and which of them are new."""
         logged = self._arrivals.read()
 
         def arrivals(side: str, is_side: Column, windows_back: int) -> DataFrame:

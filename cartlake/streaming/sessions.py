@@ -37,7 +37,7 @@ class PurchaseSessions(StreamJob):
         )
 
     def _differences(self, purchases: DataFrame) -> DataFrame:
-        """The sessions that ``purchases`` create, with ``sign`` 1, and those they outdate, with -1."""
+        """The sessions that ``purchases`` create (``sign`` 1) and those they outdate (-1)."""
         reach = F.expr(f"min(purchased_at) - INTERVAL {self.gap_seconds} SECONDS")
         (first_month,) = purchases.agg(month_label(reach)).first()
         reachable = self._sessions.read().where(F.col("end_month") >= first_month).drop("end_month")

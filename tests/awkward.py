@@ -32,7 +32,7 @@ BROKEN_TIMES = (None, "", "sem data", "0000-00-00 00:00:00", "09/03/2017 14:05",
 
 class _Dice(random.Random):
     def key(self, prefix, count):
-        """The hot key a third of the time, now and then an odd or null one, else an ordinary one."""
+        """The hot key a third of the time, now and then an odd or null one, else any other."""
         roll = self.random()
         if roll < 1 / 3:
             return f"{prefix}0"
@@ -65,7 +65,7 @@ def _orders(dice, bought):
         shipped = dice.after(approved, -5, 0, 48)
         delivered = dice.after(shipped, -100, 0, 72, 240, 900)
         estimated = dice.after(purchased.replace(hour=0, minute=0), -24, 120, 696)
-        times = [dice.spelled(time) for time in (purchased, approved, shipped, delivered, estimated)]
+        times = list(map(dice.spelled, (purchased, approved, shipped, delivered, estimated)))
         if dice.random() < 0.4:
             times[3] = None
         status, loaded = dice.choice(STATUSES), dice.loaded(purchased)
@@ -106,7 +106,7 @@ def _items(dice, bought, amounts):
 
 
 def _resubmissions():
-    """One basket, ordered again after exactly ten minutes, across midnight, and a second too late."""
+    """One basket, repeated after exactly ten minutes, across midnight, and a second too late."""
     times = ("2018-02-17 23:55:00", "2018-02-18 00:05:00", "2018-02-18 00:15:01")
     orders = [order(f"again{n}", "c7", purchased=time) for n, time in enumerate(times)]
     items = [item(row[0], str(n), f"p{n}") for row in orders for n in (1, 2)]
@@ -135,10 +135,11 @@ def _files(dice, dataset, rows):
     records = [row[: len(columns)] for row in rows]
     third = len(records) // 3
     shouted = [f" {name.upper().replace('_', ' - ')}" for name in columns]
+    backwards = [("n/a", *record[::-1]) for record in records[-20:]]
     contents = {
         "plain.csv": csv_text([columns, *records[:third]]),
         "_a b%20+*[1].csv": "﻿\r\n" + csv_text([shouted, *records[third:-20]], "\r\n\r\n"),
-        ".sub/dir.gz": csv_text([("Note",) + columns[::-1]] + [("n/a",) + r[::-1] for r in records[-20:]]),
+        ".sub/dir.gz": csv_text([("Note", *columns[::-1]), *backwards]),
         "short.csv": csv_text([columns, *[record[:-1] for record in records[:5]]]).rstrip("\n"),
         "narrow.csv": csv_text([columns[:1], ("NULL",), (" NULL",), ("back\\",)]),
         "twice.csv": csv_text([(*columns, columns[0].upper()), *records[:5]]),
@@ -148,7 +149,10 @@ def _files(dice, dataset, rows):
         "blank.csv": "\n\r\n",
     }
     contents["again.csv"] = contents["plain.csv"]
-    return [(f"{name[:1]}{dataset}{name[1:]}", dataset, dice.moment(), text) for name, text in contents.items()]
+    return [
+        (f"{name[:1]}{dataset}{name[1:]}", dataset, dice.moment(), text)
+        for name, text in contents.items()
+    ]
 
 
 def _answers():

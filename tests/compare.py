@@ -29,7 +29,7 @@ def _same(left, right):
 
 
 def assert_same_rows(actual, expected):
-    """Both hold the same rows, as often each, in any order; floats may differ in their last bits."""
+    """Both hold the same rows, as often each, in any order, up to the last bits of floats."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"

@@ -156,4 +156,5 @@ def write_landing_zone(root, **datasets):
 def files_under(folder):
     """The Parquet files under a folder, with the time at which each was last written."""
     root = Path(str(folder).removeprefix("file:"))
-    return {str(file.relative_to(root)): file.stat().st_mtime_ns for file in root.rglob("*.parquet")}
+    files = root.rglob("*.parquet")
+    return {str(file.relative_to(root)): file.stat().st_mtime_ns for file in files}

@@ -39,9 +39,10 @@ def compare(spark, name, shop, folder):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, awkward_dir):
-    """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
+    """The selected comparisons, a few at a time, since one small query leaves most cores idle."""
     folders = {"typical": data_dir, "awkward": awkward_dir}
-    selected = [test.callspec for test in request.session.items if "comparisons" in test.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec for test in tests if "comparisons" in test.fixturenames]
     cases = [(case.params["name"], case.params["shop"]) for case in selected]
     with ThreadPoolExecutor(5) as pool:
         yield {case: pool.submit(compare, spark, *case, folders[case[1]]) for case in cases}

@@ -32,13 +32,14 @@ def test_times_are_zoneless_and_keep_fractions(spark):
         "2017-03-09": at("2017-03-09"),
         "2017-10-15 00:30:00": at("2017-10-15 00:30"),
     }
-    unreadable = ("2017-02-30", "09/03/2017 14:05", "0000-00-00 00:00:00", "10:00:00", "2017", "now")
-    assert_gives(spark, as_time("x"), expected | dict.fromkeys((*unreadable, "", None)))
+    unreadable = ("2017-02-30", "09/03/2017 14:05", "0000-00-00 00:00:00", "10:00:00", "2017")
+    assert_gives(spark, as_time("x"), expected | dict.fromkeys((*unreadable, "now", "", None)))
 
 
 def test_dates(spark):
     expected = {"2018-1-5": date(2018, 1, 5), "2018-01-01 10:00:00": date(2018, 1, 1)}
-    assert_gives(spark, as_date("x"), expected | dict.fromkeys(("2018-02-30", "None", "2018", None)))
+    unreadable = ("2018-02-30", "None", "2018", None)
+    assert_gives(spark, as_date("x"), expected | dict.fromkeys(unreadable))
 
 
 def test_integers(spark):
@@ -104,7 +105,8 @@ def split_csv():
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n\n"])
 def test_csv_round_trip(spark, line_end):
     dice = random.Random(line_end)
-    letters = ("a", "é", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "$1", "\u2028", "\U0001f600")
+    letters = ("a", "é", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "$1")
+    letters += ("\u2028", "\U0001f600")
 
     def field():
         return "".join(dice.choices(letters, k=dice.randrange(4)))

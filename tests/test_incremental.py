@@ -141,7 +141,10 @@ def test_a_development_sample_is_stratified_and_closed_under_its_keys(spark, awk
     sizes = Counter(row.customer_state for row in orders)
     quotas = {state: -(-size // 10) for state, size in sizes.items()}
     assert Counter(row.customer_state for row in drawn) == quotas
-    related = (("customers", shop.customers, "customer_id"), ("order_items", shop.items, "order_id"))
+    related = (
+        ("customers", shop.customers, "customer_id"),
+        ("order_items", shop.items, "order_id"),
+    )
     for name, whole, key in related:
         wanted = {row[key] for row in drawn}
         expected = [row for row in whole.collect() if row[key] in wanted]

@@ -128,7 +128,7 @@ def test_failed_checks_are_named_and_the_tables_stay_published(spark, lakehouse,
     assert late.collect() == [("o1", 16.75, "New Year")]
 
 
-@pytest.mark.parametrize("rule", [*rules.SILVER_RULES, *rules.GOLD_RULES], ids=lambda rule: rule.name)
+@pytest.mark.parametrize("rule", rules.SILVER_RULES + rules.GOLD_RULES, ids=lambda rule: rule.name)
 def test_every_rule_can_fail(spark, rule):
     schema = (
         "order_id string, customer_id string, holiday_date string, date_id string,"

@@ -10,7 +10,13 @@ from tests.compare import assert_same_rows
 from tests.rows import at, bronze, customer, holiday, item, order, write_data_folder
 
 ORDERS = [
-    order("o1", "c1", " DELIVERED ", "2018-01-01 23:50:00", None, None, "2018-01-02 00:10:00", "2018-01-02"),
+    order(
+        "o1",
+        status=" DELIVERED ",
+        purchased="2018-01-01 23:50:00",
+        delivered="2018-01-02 00:10:00",
+        estimated="2018-01-02",
+    ),
     order("o1", "c1", "created", "2017-12-31 08:00:00"),
     order("o2", "c2", "shipped", "2018-01-06 10:00:00", estimated="2018-01-20"),
     order("o3", "c9", "returned", "not-a-date", delivered="2018-01-10", estimated="2018-01-10"),
@@ -79,7 +85,13 @@ def test_a_null_shopper_id_never_wins(shop):
 
 def test_item_numbers_are_typed_only_after_deduplication(shop):
     found = shop.items.select("order_id", "order_item_id", "price").collect()
-    expected = [("o1", 1, 10.5), ("o1", 1, 4.0), ("o3", None, None), ("o4", 1, -8.0), ("o9", 1, 10.0)]
+    expected = [
+        ("o1", 1, 10.5),
+        ("o1", 1, 4.0),
+        ("o3", None, None),
+        ("o4", 1, -8.0),
+        ("o9", 1, 10.0),
+    ]
     assert_same_rows(found, expected)
 
 
@@ -123,7 +135,8 @@ def test_order_fact_repeats_an_order_for_each_holiday_and_the_unique_fact_does_n
     fact = gold.fact_orders(shop.order_details)
     assert dict(fact.dtypes) == gold.ORDER_FACT_COLUMNS
     assert_same_rows(fact.select(columns).collect(), [*expected, expected[-1]])
-    assert_same_rows(gold.fact_orders_unique(shop.order_details).select(columns).collect(), expected)
+    unique = gold.fact_orders_unique(shop.order_details)
+    assert_same_rows(unique.select(columns).collect(), expected)
 
 
 def test_decimal_totals_are_exact(spark):

@@ -1,4 +1,4 @@
-"""Models beat a simple baseline on held-out orders, never see the future, and cope with odd rows."""
+"""Models beat a baseline on held-out orders, never see the future, and cope with odd rows."""
 
 import math
 from collections import Counter, defaultdict
@@ -38,7 +38,8 @@ def test_risk_tells_late_orders_from_punctual_ones(shop):
 
 def test_estimated_days_beat_the_median(shop):
     scored = delivery.estimate_days(shop.order_details, shop.items, queries.CUTOFF).toPandas()
-    training, _ = delivery.split_at(shop.order_details.where("days_to_delivery >= 0"), queries.CUTOFF)
+    timed = shop.order_details.where("days_to_delivery >= 0")
+    training, _ = delivery.split_at(timed, queries.CUTOFF)
     (median,) = training.agg(F.median("days_to_delivery")).first()
     known = scored[scored.days_to_delivery >= 0]
     error = (known.predicted_days - known.days_to_delivery).abs().mean()
@@ -129,7 +130,8 @@ def test_recommendations_beat_the_best_sellers(shop):
 
 def test_a_shopper_who_owns_nearly_everything_gets_what_is_left(spark, awkward_dir):
     history, _ = purchases_of(Shop(spark, awkward_dir).item_details)
-    recommended = recommended_by(queries.product_recommendations(spark, awkward_dir).collect(), history)
+    found = queries.product_recommendations(spark, awkward_dir)
+    recommended = recommended_by(found.collect(), history)
     assert min(map(len, recommended.values())) < 10
 
 
@@ -153,7 +155,9 @@ def test_the_forecast_beats_repeating_the_last_week_and_ignores_the_future(shop)
 
 def test_planted_faults_score_highest_and_are_explained(shop):
     model = anomalies.fit(shop.order_details)
-    ordinary = shop.order_details.where("is_delivered AND item_count > 0 AND shipped_at IS NOT NULL")
+    ordinary = shop.order_details.where(
+        "is_delivered AND item_count > 0 AND shipped_at IS NOT NULL"
+    )
     (usual,) = anomalies.score(ordinary, model).agg(F.percentile("anomaly_score", 0.95)).first()
     faults = {
         "unit_price": ("goods_value", "goods_value * 1000"),
@@ -168,7 +172,8 @@ def test_planted_faults_score_highest_and_are_explained(shop):
 def test_forecasts_and_anomaly_scores_of_the_awkward_shop_are_finite(spark, awkward_dir):
     forecasts = queries.daily_demand_forecast(spark, awkward_dir).select("forecast_orders")
     scores = queries.order_anomaly_scores(spark, awkward_dir).select("anomaly_score")
-    assert all(math.isfinite(value) and value >= 0 for (value,) in forecasts.union(scores).collect())
+    values = forecasts.union(scores).collect()
+    assert all(math.isfinite(value) and value >= 0 for (value,) in values)
 
 
 @pytest.mark.parametrize(

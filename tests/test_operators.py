@@ -75,7 +75,8 @@ def test_filtering_joins_never_repeat_a_row_or_match_null(spark):
     rows = frame(spark, [("a", 1), ("a", 1), ("b", 2), ("A", 3), (None, 4)], "key string, id int")
     other = frame(spark, [("a", 2), ("a", 2), (None, None)], "key string, id int")
     assert_same_rows(joins.matching(rows, other, "key").collect(), [("a", 1)] * 2)
-    assert_same_rows(joins.not_matching(rows, other, "key").collect(), [("b", 2), ("A", 3), (None, 4)])
+    left_out = joins.not_matching(rows, other, "key")
+    assert_same_rows(left_out.collect(), [("b", 2), ("A", 3), (None, 4)])
     either = joins.matching_any(rows, {"key": other, "id": other})
     assert_same_rows(either.collect(), [("a", 1), ("a", 1), ("b", 2)])
 
@@ -105,7 +106,8 @@ def test_running_totals_cross_slices(spark, dice):
         for place, value in group
     ]
     table = frame(spark, rows, "key string, place int, value int")
-    totals = windows.running_totals(table, ["key"], ["place"], F.expr("place DIV 7"), {"sum": "value"})
+    week = F.expr("place DIV 7")
+    totals = windows.running_totals(table, ["key"], ["place"], week, {"sum": "value"})
     assert_same_rows(totals.collect(), expected)
 
 
@@ -144,7 +146,8 @@ def test_top_per_group(spark, dice):
         for key, group in grouped(rows).items()
         for place, (number,) in enumerate(sorted(group, reverse=True)[:3], 1)
     ]
-    top = windows.top_per_group(frame(spark, rows, "key string, n int"), ["key"], [F.desc("n")], 3, "no")
+    table = frame(spark, rows, "key string, n int")
+    top = windows.top_per_group(table, ["key"], [F.desc("n")], 3, "no")
     assert_same_rows(top.collect(), expected)
 
 
@@ -245,7 +248,8 @@ def test_close_spellings(spark, dice):
     words = dice.sample(sorted(words | {"e\u0301", "x" * 3000, "x" * 2999 + "y"}), len(words) + 3)
 
     def folded(word):
-        return "".join(c for c in unicodedata.normalize("NFD", word) if not unicodedata.combining(c))
+        letters = unicodedata.normalize("NFD", word)
+        return "".join(letter for letter in letters if not unicodedata.combining(letter))
 
     def is_close(first, second):
         short, long = sorted((folded(first), folded(second)), key=len)

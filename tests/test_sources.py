@@ -1,5 +1,6 @@
 """Reading and writing files, services and tables. All file contents are made up."""
 
+import gzip
 import random
 from types import SimpleNamespace
 
@@ -57,14 +58,26 @@ def test_null_markers_match_exactly_whether_quoted_or_not(spark, tmp_path):
 def test_a_large_file_is_read_by_many_tasks_although_fields_span_lines(spark, tmp_path):
     dice = random.Random(3)
     parts = ("x", ",", '"', "\n", "\r\n", "\n\n", '",\n"', "line\n" * 100)
-    records = [(str(n), "y" + "".join(dice.choices(parts, k=dice.randrange(4)))) for n in range(300)]
+    notes = ["y" + "".join(dice.choices(parts, k=dice.randrange(4))) for _ in range(300)]
+    records = [(str(number), note) for number, note in enumerate(notes)]
     content = csv_text([("id", "note"), *records], "\r\n")
     folder = write_files(tmp_path / "in", {"large.csv": content})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(content) // 40)}):
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": str(len(content) // 40),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, small_pieces):
         found = CsvFiles(spark, folder, whole_file_bytes=100).read(["id", "note"]).collect()
     assert_same_rows(found, [(*record, "large.csv", no) for no, record in enumerate(records, 1)])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [100, 2**20], ids=["by line", "whole"])
+def test_a_compressed_file_is_unpacked(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'id\n"1\n2"\n'))
+    found = CsvFiles(spark, str(tmp_path), whole_file_bytes).read(["id"])
+    assert found.collect() == [("1\n2", "a.csv.gz", 1)]
+
+
 def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"cut.csv": 'a,b\n1,"never closed\n2,x\n'})
     with pytest.raises(Exception, match="never closed in cut.csv"):
@@ -109,7 +122,8 @@ def test_all_absent_inputs_are_named_at_once(spark, tmp_path):
 @pytest.mark.parametrize("scheme", ["file://", ""], ids=["address", "mirror"])
 def test_service_answers_are_kept_exactly_and_fetched_once(spark, tmp_path, scheme):
     bodies = {2001: '[{"name": "Água \\u00e9"}]\r\n', 2002: "", 2004: "<html>"}
-    folder = write_files(tmp_path / "service", {f"{year}.json": text for year, text in bodies.items()})
+    documents = {f"{year}.json": text for year, text in bodies.items()}
+    folder = write_files(tmp_path / "service", documents)
     answers = fetch_years(spark, f"{scheme}{folder}/{{year}}.json", 2001, 2004)
     (tmp_path / "service" / "2001.json").write_text("changed")
     expected = [(year, 200, body) for year, body in bodies.items()] + [(2003, None, None)]

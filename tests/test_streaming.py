@@ -29,7 +29,8 @@ class Feeder:
 
     def _run(self):
         spark = self.job.spark
-        self.job.catch_up(*[read_feed(spark, str(path), kind) for path, kind in self.folders.items()])
+        streams = [read_feed(spark, str(path), schema) for path, schema in self.folders.items()]
+        self.job.catch_up(*streams)
         return self.job.read().collect()
 
     def deliver(self, *batches):
@@ -91,7 +92,8 @@ def test_an_order_stops_being_late_when_an_earlier_load_turns_up(spark, root):
 def test_quality_counts_survive_a_repeated_batch(spark, root):
     feeder = Feeder(ItemQualityMonitor(spark, root), ITEMS)
     assert [day[1:] for day in feeder.deliver([item("o", price=None)])] == [(1, 0, 0, 0, True)]
-    feeder.deliver([item(None, None, price="-1", freight="n/d"), item("o", price="-1", freight="-1")])
+    keyless = item(None, None, price="-1", freight="n/d")
+    feeder.deliver([keyless, item("o", price="-1", freight="-1")])
     assert [day[1:] for day in feeder.repeat_last_batch()] == [(3, 1, 1, 2, False)]
 
 
@@ -104,7 +106,7 @@ def test_pairs_come_at_once_and_unmatched_items_when_their_window_has_closed(spa
     waiting = [item(name, loaded=start) for name in ("now", "now", "edge", "too late")]
     assert pairs(feeder.deliver([order("now", loaded=start)], waiting)) == [("now", True)]
     assert pairs(feeder.deliver([order("other", loaded=edge)], [])) == [("now", True)]
-    orders = [order("edge", loaded=edge), order("edge", loaded=edge), order("too late", loaded=after)]
+    orders = [order("edge", loaded=edge)] * 2 + [order("too late", loaded=after)]
     feeder.deliver(orders, [item("last", loaded=after), item("now", loaded=start)])
     settled = [("edge", True), ("now", True), ("too late", False)]
     assert pairs(feeder.repeat_last_batch()) == settled
@@ -118,11 +120,13 @@ def test_an_alert_needs_no_further_row_of_its_order_and_is_never_withdrawn(spark
 
     feeder = Feeder(OverdueAlerts(spark, root), ORDERS)
     deadline = "2018-03-11"
-    assert not feeder.deliver([promised("silent"), promised("just"), promised("x", loaded=deadline)])
+    awaited = [promised("silent"), promised("just"), promised("x", loaded=deadline)]
+    assert not feeder.deliver(awaited)
     news = [promised(name, " Canceled", deadline) for name in ("just", "x")]
     feeder.deliver([*news, promised("y", loaded="2018-03-12", estimated=None)])
     assert feeder.repeat_last_batch() == [("silent", at(deadline))]
-    feeder.deliver([promised("silent", "delivered", "2018-04-01"), promised("z", loaded="2018-04-01")])
+    last_load = "2018-04-01"
+    feeder.deliver([promised("silent", "delivered", last_load), promised("z", loaded=last_load)])
     feeder.job.finish()
     assert_same_rows(feeder.job.read().collect(), [("silent", at(deadline)), ("z", at(deadline))])
 
