@@ -122,9 +122,8 @@ class LargeFiles:
             .agg(F.array_join(parts["line"], "\n").alias("line"))
         )
         single_lines = numbered.where("NOT is_part").select(*joined_lines.columns)
-        return single_lines.union(joined_lines).select(
-            "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
-        )
+        record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+        return single_lines.union(joined_lines).selectExpr("file_name", "record_no", record)
 
     def headers(self) -> DataFrame:
         """Each file's first record, which has number 0."""

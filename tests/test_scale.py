@@ -6,8 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from cartlake.analytics import history
 from cartlake.analytics import queries as analytics
 from cartlake.jobs.development_sample import write_development_sample
+from cartlake.models.recommendations import recommend
 from cartlake.operators import dedup, joins, windows
 from cartlake.plans import queries as tables
 from cartlake.plans.shop import Shop
@@ -67,6 +69,62 @@ def test_running_totals_spread_a_hot_key(large, skewed):
     assert largest_task(totals) < ROWS / 10
 
 
+def test_neighbours_in_a_hot_key_are_found_by_many_tasks(large, skewed):
+    by = ["key"], ["id"]
+    paired = windows.with_previous(windows.in_slices(skewed, *by), *by, "before", "id")
+    assert largest_task(paired) < ROWS / 8
+    assert paired.where("before = id - 3").count() == ROWS / 3 - 1
+
+
+def test_an_as_of_join_spreads_a_key_whose_rows_all_have_one_time(large, skewed):
+    versions = skewed.selectExpr("key", "id AS start", "id AS version")
+    rows = skewed.withColumn("time", F.lit(7))
+    joined = windows.as_of_join(rows, versions, "key", "time", "start")
+    assert largest_task(joined) < ROWS / 8
+    assert joined.where("version = 6").count() == ROWS / 3
+
+
+def test_the_history_of_a_hot_account_is_numbered_by_many_tasks(large, skewed):
+    loads = skewed.selectExpr(
+        "string(key) AS customer_id",
+        "'u' AS customer_unique_id",
+        "string(id DIV 6) AS customer_zip_code_prefix",
+        "sha2(string(id DIV 6), 256) AS customer_city",
+        "'AA' AS customer_state",
+        "timestamp_ntz'2018-01-01' + make_dt_interval(0, 0, 0, id / 1000) AS _ingestion_time",
+    )
+    versions = history.address_history(loads)
+    assert largest_task(versions) < ROWS / 12
+    hot = versions.where("customer_id = '0'").orderBy("version_no").collect()
+    assert [(row.version_no, row.zip_prefix) for row in hot] == list(enumerate(range(ROWS // 6), 1))
+    assert [row.valid_to for row in hot] == [*[row.valid_from for row in hot[1:]], None]
+
+
+def test_without_a_hot_key_chained_windows_share_one_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(history.address_history(Shop(spark, data_dir).bronze("customers")))
+    assert plan.count("Exchange") == 1
+
+
+def test_shoppers_who_own_a_large_catalog_are_served_without_pairing_it(spark):
+    purchases = spark.range(ROWS).selectExpr(
+        "string(id % 3) AS customer_unique_id",
+        "string(id DIV 3 + id % 3) AS product_id",
+        "date'2018-01-01' AS purchase_date_id",
+        "'o' AS order_id",
+        "id AS order_item_id",
+    )
+    last = ROWS // 3
+    lacking = [(0, last), (0, last + 1), (1, 0), (1, last + 1), (2, 0), (2, 1)]
+    found = recommend(purchases).selectExpr("int(customer_unique_id)", "int(product_id)")
+    assert_same_rows(found.collect(), lacking)
+
+
+def test_a_table_is_broadcast_only_up_to_its_limit(spark, large, skewed, plan_of):
+    for limit, is_broadcast in ((10, True), (9, False)):
+        joined = skewed.join(joins.broadcast_if_few(spark.range(10), limit), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_copies_of_a_key_are_thinned_before_the_shuffle(skewed, plan_of):
     for keep, thinning in ((dedup.keep_greatest, "Partial"), (dedup.keep_least, "partial_min")):
         _, before_shuffle = plan_of(keep(skewed, ["key"], ["id"])).split("Exchange")
