@@ -1,4 +1,4 @@
-"""The command line: one command per refresh job, and one to run any query.
+"""The command line: one command per refresh job, one for the streams and one to run any query.
 
 A job that refuses its input or fails a check ends with exit status 1, so a scheduler can stop.
 """
@@ -11,13 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from cartlake.catalog import all_queries
+from cartlake.catalog import Query, all_queries
 from cartlake.errors import BadInputError, MissingInputError, QualityError
 from cartlake.jobs import full_refresh, holidays, ingest, layers
 from cartlake.jobs.portuguese import create_portuguese_views
 from cartlake.session import build_session
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.schemas import CSV_DATASETS
+from cartlake.streaming import wiring
 
 
 def _inputs(args: argparse.Namespace) -> dict[str, str]:
@@ -37,6 +38,11 @@ def _holidays(spark: SparkSession, args: argparse.Namespace) -> None:
     checks.show(truncate=False)
 
 
+def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    lakehouse = _lakehouse(spark, args)
+    layers.gate_bronze(lakehouse, lakehouse).orderBy("rule_no").show(truncate=False)
+
+
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     lakehouse = _lakehouse(spark, args)
     layers.refresh_silver(lakehouse, lakehouse).orderBy("check_no").show(truncate=False)
@@ -63,18 +69,34 @@ def _all_layers(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Rebuilt: {', '.join(steps) or 'nothing'}")
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    staging = _lakehouse(spark, args).path("_staging")
+    staged = ingest.stage_csv(spark, args.path, args.table, staging, args.limit)
+    print(f"Staged {staged.row_count} rows at {staged.path}")
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.register_staged(_lakehouse(spark, args), args.path, args.table, args.namespace)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    wiring.follow(args.name, spark, args.data_dir, args.root, **trigger).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
+    result = all_queries()[args.name](spark, args.data_dir, **dict(args.options))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _text_parameters(query: Query) -> list[str]:
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return [each.name for each in parameters if each.annotation in (str, str | None)]
+
+
 def _list_queries() -> None:
     for name, query in all_queries().items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
@@ -107,7 +129,10 @@ def _parser() -> argparse.ArgumentParser:
         ("silver", _silver, [target], "rebuild silver from bronze"),
         ("gold", _gold, [target], "rebuild gold from silver"),
         ("all", _all_layers, [target, files, service], "run the four steps above in order"),
+        ("gate", _gate, [target], "apply the silver rules to every bronze row"),
+        ("stage", _stage, [target], "stage any CSV files as all-text Parquet"),
         ("register", _register, [target], "publish Parquet data as an all-text table"),
+        ("stream", _stream, [], "run a streaming job on a data folder that receives files"),
         ("query", _query, [], "run a query on a data folder"),
         ("list", None, [], "list the queries"),
     ):
@@ -118,18 +143,38 @@ def _parser() -> argparse.ArgumentParser:
     )
     added["all"].add_argument("--resume", action="store_true", help="go on with the latest run")
     added["all"].add_argument("--stop-after", choices=full_refresh.STEPS, default="gold")
-    added["register"].add_argument("path")
-    added["register"].add_argument("table")
+    for name in ("stage", "register"):
+        added[name].add_argument("path")
+        added[name].add_argument("table")
+    added["stage"].add_argument("--limit", type=int, help="stage only the first records")
     added["register"].add_argument("--namespace", default="bronze")
+    added["stream"].add_argument("name", choices=wiring.JOBS)
+    added["stream"].add_argument("data_dir")
+    added["stream"].add_argument("root", help="folder of the job's output and progress")
+    added["stream"].add_argument("--every", help="keep running, such as every '1 minute'")
     added["query"].add_argument("name", choices=all_queries(), metavar="name")
     added["query"].add_argument("data_dir")
     added["query"].add_argument("--output", help="write the result to this new Parquet folder")
+    added["query"].add_argument(
+        "--set",
+        dest="options",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="set a text parameter of the query, such as its month or cutoff",
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.command == "query":
+        settable = _text_parameters(all_queries()[args.name])
+        if any(name not in settable for name, _ in args.options):
+            parser.error(f"{args.name} lets you set: {', '.join(settable) or 'nothing'}")
     if args.command == "list":
         _list_queries()
         return 0

@@ -34,13 +34,8 @@ def compact(
     by_month = bronze.withColumn(LOAD_MONTH, month_label(LOAD_TIME))
     task_bytes = str(target_file_bytes * _SHUFFLE_TO_PARQUET)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
-        (
-            by_month.hint("rebalance", F.col(LOAD_MONTH))
-            .write.mode("overwrite")
-            .options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
-            .partitionBy(LOAD_MONTH)
-            .parquet(target)
-        )
+        writer = storage.replacing(by_month.hint("rebalance", F.col(LOAD_MONTH)))
+        writer.option("maxRecordsPerFile", rows_per_file).partitionBy(LOAD_MONTH).parquet(target)
     compacted = storage.read_back(by_month, target)
     lost = row_count - compacted.count()
     if lost:

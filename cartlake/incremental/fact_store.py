@@ -68,6 +68,10 @@ class MonthlyFact:
     def __init__(self, spark: SparkSession, path: str):
         self._stored = PartitionedTable(spark, path, gold.ORDER_FACT_SCHEMA, PURCHASE_MONTH)
 
+    def exists(self) -> bool:
+        """Whether the fact has ever been written."""
+        return self._stored.exists()
+
     def write(self, fact: DataFrame) -> None:
         """Store every month that ``fact`` has."""
         self._stored.replace_partitions(_by_month(fact))

@@ -77,9 +77,13 @@ def backfill_fact_month(
     month: str = "2018-06",
     cutoff: str = CUTOFF,
 ) -> DataFrame:
-    """Store the fact as of ``cutoff``, rebuild one month from all loads, and sum each month."""
+    """Rebuild one month of the stored order fact from all loads, and sum each month.
+
+    If ``output`` holds no fact yet, it is first built from the loads before ``cutoff``.
+    """
     table = fact_store.MonthlyFact(spark, output or new_folder(spark, "monthly-fact"))
-    table.write(gold.fact_orders_unique(Shop(spark, data_dir, cutoff).order_details))
+    if not table.exists():
+        table.write(gold.fact_orders_unique(Shop(spark, data_dir, cutoff).order_details))
     table.backfill(fact_store.fact_of_month(Shop(spark, data_dir), month), month)
     return (
         table.read()

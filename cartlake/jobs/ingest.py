@@ -36,7 +36,7 @@ class Staged:
 
 def rejected_path(staging: str, table: str) -> str:
     """Where the files of a table that were rejected for their header are listed."""
-    return f"{staging}/rejected_files/{table}"
+    return storage.subfolder(staging, "rejected_files", table)
 
 
 def read_dataset(
@@ -58,7 +58,7 @@ def read_dataset(
 
 def _stage(records: DataFrame, table: str, staging: str) -> Staged:
     rows = with_file_lineage(records)
-    path = f"{staging}/tables/{table}"
+    path = storage.subfolder(staging, "tables", table)
     count = storage.write_parquet(rows, path)
     log.info("Staged %d rows of %s at %s", count, table, path)
     return Staged(path, count, storage.read_back(rows, path))

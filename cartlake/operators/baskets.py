@@ -18,20 +18,19 @@ _CHUNK_SIZE = 256
 class Baskets:
     """The distinct items of each basket, from rows that name a ``basket`` and an ``item``.
 
-    Rows in which either is null are left out. ``contents`` has each ``basket`` and ``item`` once,
-    and ``count`` is the number of baskets. Both are also numbered here, so that the many shuffles
-    that follow move integers instead of ids.
+    Rows in which either is null are left out, and ``count`` is the number of baskets. Baskets and
+    items are numbered here, so that the many shuffles that follow move integers instead of ids.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
         named = rows.select(basket, item).toDF("basket", "item")
-        self.contents = materialize(named.dropna().distinct())
+        contents = materialize(named.dropna().distinct())
         sizes, self.count = materialize_counted(
-            self.contents.groupBy("basket")
+            contents.groupBy("basket")
             .agg(F.count("*").alias("size"))
             .withColumn("basket_no", F.monotonically_increasing_id())
         )
-        sized = lookup(self.contents, sizes, "basket", "inner")
+        sized = lookup(contents, sizes, "basket", "inner")
         self._items = materialize(
             sized.groupBy("item")
             .agg(
@@ -48,10 +47,6 @@ class Baskets:
             )
         )
 
-    def supports(self) -> DataFrame:
-        """Each ``item`` with its ``support``, the number of baskets that hold it."""
-        return self._items.select("item", "support")
-
     def _meetings(self, min_support: int, wanted: Column) -> DataFrame:
         """How often item ``a`` meets item ``b`` outside ``basket_no``, the largest basket of a.
 

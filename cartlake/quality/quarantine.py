@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.casts import as_amount, as_int, as_time
 from cartlake.functions.values import names_where
-from cartlake.sources.storage import read_back
+from cartlake.sources.storage import read_back, replacing
 
 
 def item_faults() -> dict[str, Column]:
@@ -28,8 +28,7 @@ def split_items(bronze_items: DataFrame, path: str) -> tuple[DataFrame, DataFram
     judged = bronze_items.withColumn(
         "reasons", F.array_join(names_where(**item_faults()), ",")
     ).withColumn("outcome", F.expr("IF(reasons = '', 'accepted', 'quarantined')"))
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(path)
+    replacing(judged).partitionBy("outcome").parquet(path)
     stored = read_back(judged, path)
     return (
         stored.where("outcome = 'accepted'").drop("outcome", "reasons"),

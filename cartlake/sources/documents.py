@@ -1,5 +1,6 @@
 """Writing each row of a table as a text file of its own."""
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ def arrow_location(location: str) -> str:
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write each ``text``, exactly and as UTF-8, to its unique relative ``path`` under ``folder``.
 
-    Executors do the writing. A repeated task writes the same bytes to the same names again.
+    Executors do the writing. A file gets its name only once it is whole, so a task that is lost or
+    that runs twice at the same time never leaves half of one.
     """
     location = arrow_location(qualified(documents.sparkSession, folder))
 
@@ -29,8 +31,10 @@ def write_documents(documents: DataFrame, folder: str) -> None:
             for parent in {target.rpartition("/")[0] for target in targets}:
                 file_system.create_dir(parent)
             for target, text in zip(targets, batch["text"]):
-                with file_system.open_output_stream(target, compression=None) as stream:
+                draft = f"{root}/.{uuid.uuid4().hex}.draft"
+                with file_system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())
+                file_system.move(draft, target)
             yield batch.select(["path"])
 
     written = documents.select("path", "text").mapInArrow(write, "path string")

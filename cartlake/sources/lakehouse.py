@@ -31,7 +31,7 @@ class Lakehouse:
 
     def path(self, *parts: str) -> str:
         """A location under the root."""
-        return "/".join((self.root, *parts))
+        return storage.subfolder(self.root, *parts)
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name by which SQL refers to a table."""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import matching, not_matching
 from cartlake.sources import storage
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -104,11 +106,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of one batch, divided further by columns of the schema if wanted."""
-        writer = (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        )
+        writer = storage.replacing(rows).option(_MARK_SUCCESS, True)
         writer.parquet(self._folder(batch), partitionBy=list(partition_by))
 
     def has(self, batch: int | str) -> bool:

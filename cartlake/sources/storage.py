@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.errors import MissingInputError
@@ -95,6 +95,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/cartlake/{label}-{uuid.uuid4().hex}"
 
 
+def subfolder(root: str, *names: str) -> str:
+    """A location under ``root``. A name that is empty or would lead elsewhere is refused."""
+    for name in names:
+        if "/" in name or not name.strip("."):
+            raise ValueError(f"Not a plain name: {name!r}")
+    return "/".join((root, *names))
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet data at ``path``, which must exist."""
     if not exists(spark, path):
@@ -114,6 +122,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return no_rows(spark, schema)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table, even in a session set to replace partitions only."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_parquet(rows: DataFrame, path: str, counting: str = "true") -> int:
     """Replace the Parquet data at ``path``, and count the rows on their way out.
 

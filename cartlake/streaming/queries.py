@@ -6,96 +6,63 @@ shared folder. Each replay stops and restarts the job along the way.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.plans import silver
-from cartlake.plans.shop import Shop
-from cartlake.sources.inputs import read_bronze, read_table
-from cartlake.sources.schemas import CSV_DATASETS, LANDED_FILES_SCHEMA, loaded_rows_schema
-from cartlake.sources.storage import materialize, new_folder
-from cartlake.streaming.job import StreamJob
-from cartlake.streaming.layers import BronzeIngest, DistinctRecords, LiveOrderFact, LiveSilver
-from cartlake.streaming.matching import OrderItemMatch
-from cartlake.streaming.monitors import DailyOrders, ItemQualityMonitor
-from cartlake.streaming.overdue import OverdueAlerts
-from cartlake.streaming.replay import History, replay
-from cartlake.streaming.sessions import PurchaseSessions
-
-
-def _bronze_history(spark: SparkSession, data_dir: str, dataset: str) -> History:
-    return History(read_bronze(spark, data_dir, dataset), loaded_rows_schema(dataset))
-
-
-def _replayed(job: StreamJob, data_dir: str, *datasets: str) -> DataFrame:
-    replay(job, [_bronze_history(job.spark, data_dir, dataset) for dataset in datasets])
-    return job.read()
+from cartlake.streaming.wiring import replayed
 
 
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append the landed item files to bronze as they arrive, each exactly once."""
-    job = BronzeIngest(spark, output or new_folder(spark, "live-bronze"), "order_items")
-    files = read_table(spark, data_dir, "landing_files")
-    replay(job, [History(files, LANDED_FILES_SCHEMA, "arrived_at")])
-    return job.read()
+    return replayed("bronze_items", spark, data_dir, output)
 
 
 def stream_silver_order_items(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the silver items current, applying revisions as they come."""
-    job = LiveSilver(spark, output or new_folder(spark, "live-silver"), silver.ORDER_ITEMS)
-    return _replayed(job, data_dir, "order_items")
+    return replayed("silver_items", spark, data_dir, output)
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the order fact current from orders, customers and items, whichever arrives first."""
-    holidays = materialize(Shop(spark, data_dir).holidays)
-    job = LiveOrderFact(spark, output or new_folder(spark, "live-fact"), holidays)
-    return _replayed(job, data_dir, *CSV_DATASETS)
+    return replayed("order_fact", spark, data_dir, output)
 
 
 def stream_drop_resent_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Pass each distinct customer record on exactly once."""
-    job = DistinctRecords(spark, output or new_folder(spark, "distinct-records"), silver.CUSTOMERS)
-    return _replayed(job, data_dir, "customers")
+    return replayed("distinct_customers", spark, data_dir, output)
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a count of orders per purchase day, with holidays and very late arrivals marked."""
-    holidays = materialize(Shop(spark, data_dir).holidays)
-    job = DailyOrders(spark, output or new_folder(spark, "daily-orders"), holidays)
-    return _replayed(job, data_dir, "orders")
+    return replayed("daily_orders", spark, data_dir, output)
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a count of the faulty item rows of each load day."""
-    job = ItemQualityMonitor(spark, output or new_folder(spark, "item-quality"))
-    return _replayed(job, data_dir, "order_items")
+    return replayed("item_quality", spark, data_dir, output)
 
 
 def stream_order_item_match(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match items with loads of their order within 30 days, and list the items that find none."""
-    job = OrderItemMatch(spark, output or new_folder(spark, "order-item-match"))
-    return _replayed(job, data_dir, "orders", "order_items")
+    return replayed("item_matches", spark, data_dir, output)
 
 
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise one alert for each order that is neither delivered nor canceled in time."""
-    job = OverdueAlerts(spark, output or new_folder(spark, "overdue-orders"))
-    return _replayed(job, data_dir, "orders")
+    return replayed("overdue_orders", spark, data_dir, output)
 
 
 def stream_purchase_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Group each account's purchases into sessions with pauses of at most 30 minutes."""
-    job = PurchaseSessions(spark, output or new_folder(spark, "purchase-sessions"))
-    return _replayed(job, data_dir, "orders")
+    return replayed("purchase_sessions", spark, data_dir, output)

@@ -1,55 +1,65 @@
 """Running stored history through a streaming job, to backfill or to reprocess it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_seconds
 from cartlake.operators.shaping import union_all
 from cartlake.session import side_by_side
+from cartlake.sources import storage
+from cartlake.sources.inputs import read_table
 from cartlake.sources.schemas import LOAD_TIME
-from cartlake.sources.storage import new_folder
 from cartlake.streaming.job import StreamJob, read_feed
 
 
 @dataclass(frozen=True)
-class History:
-    """Stored ``rows``, the ``schema`` to stream them with, and the column that times arrivals."""
+class Feed:
+    """An input ``table``, the ``schema`` to stream it with, and the column that times arrivals."""
 
-    rows: DataFrame
+    table: str
     schema: str
     arrival: str = LOAD_TIME
 
-    def timed(self) -> DataFrame:
-        """The rows with their arrival as a number, ``_arrival``."""
-        return self.rows.withColumn("_arrival", epoch_seconds(self.arrival).cast("double"))
 
-
-def replay(job: StreamJob, histories: Sequence[History], legs: int = 3) -> None:
-    """Stream the histories through ``job`` in order of arrival, in ``legs`` of about equal size.
-
-    All input is laid out first. The job then stops after each leg, with the later ones unread, and
-    restarts from its saved progress. Choose enough legs for one to fit into a micro-batch.
-    """
-    spark = job.spark
-    arrivals = union_all(history.timed().select("_arrival") for history in histories)
+def _lay_out(spark: SparkSession, data_dir: str, feeds: Mapping[str, Feed], legs: int) -> None:
+    """Copy each feed's table to its folder, divided at the same arrival times into ``legs``."""
+    timed = {
+        folder: read_table(spark, data_dir, feed.table).withColumn(
+            "_arrival", epoch_seconds(feed.arrival).cast("double")
+        )
+        for folder, feed in feeds.items()
+    }
+    arrivals = union_all(rows.select("_arrival") for rows in timed.values())
     cuts = arrivals.approxQuantile("_arrival", [leg / legs for leg in range(1, legs)], 0.1 / legs)
     cuts_passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("_arrival"))
-    feeds = {new_folder(spark, "feed"): history for history in histories}
 
-    def lay_out(folder: str) -> None:
-        rows = feeds[folder].timed().withColumn("leg", F.size(cuts_passed)).drop("_arrival")
-        rows.write.partitionBy("leg").parquet(folder)
+    def write(folder: str) -> None:
+        rows = timed[folder].withColumn("leg", F.size(cuts_passed)).drop("_arrival")
+        storage.replacing(rows).partitionBy("leg").parquet(folder)
 
-    side_by_side(spark, lay_out, feeds)
-    for reached in range(legs):
-        so_far = ",".join(str(leg) for leg in range(reached + 1))
+    side_by_side(spark, write, feeds)
+
+
+def replay(job: StreamJob, data_dir: str, feeds: Sequence[Feed], legs: int = 3) -> None:
+    """Stream stored tables through ``job`` in order of arrival, in ``legs`` of about equal size.
+
+    All input is laid out under the job's root first. The job then stops after each leg, with the
+    later ones unread, and restarts from its saved progress. So does a replay that is run again
+    after an interruption. Choose enough legs for one to fit into a micro-batch.
+    """
+    spark, plan_path = job.spark, f"{job.root}/replay/plan.json"
+    folders = {f"{job.root}/replay/{feed.table}": feed for feed in feeds}
+    plan = storage.read_record(spark, plan_path)
+    if plan is None:
+        _lay_out(spark, data_dir, folders, legs)
+        plan = {"legs": legs}
+        storage.write_record(spark, plan_path, plan)
+    for reached in range(plan["legs"]):
+        so_far = "leg={" + ",".join(map(str, range(reached + 1))) + "}"
         job.catch_up(
-            *[
-                read_feed(spark, f"{folder}/leg={{{so_far}}}", history.schema)
-                for folder, history in feeds.items()
-            ]
+            *[read_feed(spark, f"{path}/{so_far}", feed.schema) for path, feed in folders.items()]
         )
     job.finish()

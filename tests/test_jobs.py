@@ -207,3 +207,26 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     output = str(tmp_path / "out")
     assert cli.main(["query", "count_rows", write_small_shop(tmp_path), "--output", output]) == 0
     assert spark.read.parquet(output).collect() == [(7,)]
+
+
+def test_the_command_line_stages_and_registers_any_file(spark, lakehouse, inputs, capsys):
+    target = ["--lakehouse", lakehouse.root, "--prefix", lakehouse.prefix]
+    file = f"{inputs['orders']}/orders.csv"
+    assert cli.main(["stage", file, "few", "--limit", "1", *target]) == 0
+    staged = capsys.readouterr().out.split()[-1]
+    assert cli.main(["register", staged, "few", *target]) == 0
+    assert [row.order_id for row in lakehouse.table("bronze", "few").collect()] == ["o2"]
+
+
+def test_the_command_line_backfills_the_month_that_it_is_given(spark, tmp_path, capsys):
+    fact = tmp_path / "fact"
+    command = ["query", "backfill_fact_month", write_small_shop(tmp_path / "data")]
+    command += ["--set", "output", str(fact), "--set", "month"]
+    assert cli.main([*command, "2018-01"]) == 0
+    before = files_under(fact)
+    assert cli.main([*command, "undated"]) == 0
+    rewritten = {name.split("/")[0] for name in files_under(fact).keys() - before.keys()}
+    assert rewritten == {"purchase_month=undated"}
+    with pytest.raises(SystemExit):
+        cli.main([*command, "undated", "--set", "year", "2018"])
+    assert "output, month, cutoff" in capsys.readouterr().err

@@ -146,6 +146,12 @@ def test_a_table_is_replaced_whatever_its_schema_was(spark, lakehouse):
         lakehouse.read("silver", "things")
 
 
+@pytest.mark.parametrize("name", ["", "..", "../silver"])
+def test_a_table_name_cannot_lead_out_of_its_layer(spark, lakehouse, name):
+    with pytest.raises(ValueError, match="plain name"):
+        lakehouse.replace("bronze", name, spark.range(1))
+
+
 def test_tables_can_have_another_format(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path), "orc_", "orc")
     assert lakehouse.replace("gold", "numbers", spark.range(2, numPartitions=1)).count() == 2

@@ -4,16 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from cartlake import cli
 from cartlake.plans import silver
+from cartlake.sources.partitioned import KeyedTable
 from cartlake.sources.schemas import LANDED_FILES_SCHEMA, loaded_rows_schema
 from cartlake.streaming.job import read_feed
 from cartlake.streaming.layers import BronzeIngest, DistinctRecords, LiveSilver
 from cartlake.streaming.matching import OrderItemMatch
 from cartlake.streaming.monitors import DailyOrders, ItemQualityMonitor
 from cartlake.streaming.overdue import OverdueAlerts
+from cartlake.streaming.queries import stream_quality_monitor
 from cartlake.streaming.sessions import PurchaseSessions
 from tests.compare import assert_same_rows
-from tests.rows import at, bronze, customer, holiday, item, order, write_rows
+from tests.rows import at, bronze, customer, holiday, item, order, write_data_folder, write_rows
 
 ORDERS, CUSTOMERS, ITEMS = map(loaded_rows_schema, ("orders", "customers", "order_items"))
 
@@ -137,3 +140,31 @@ def test_a_late_purchase_joins_two_sessions(spark, root):
     assert len(feeder.deliver([order("a", purchased=first), order("b", purchased=last)])) == 2
     feeder.deliver([order("c", purchased=middle), order("a", purchased=f" {first}:00 ")])
     assert feeder.repeat_last_batch() == [("c1", at(first), at(last), 3)]
+
+
+def test_sessions_recover_from_a_crash_between_logging_and_applying(spark, root, monkeypatch):
+    def crash(*_, **__):
+        raise OSError("made-up crash")
+
+    feeder = Feeder(PurchaseSessions(spark, root), ORDERS)
+    feeder.deliver([order("a")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(KeyedTable, "change", crash)
+        feeder.deliver([order("a"), order("b")])
+    assert [session.purchase_count for session in feeder.deliver([order("b")])] == [2]
+
+
+def test_a_replay_that_is_run_again_counts_nothing_twice(spark, tmp_path):
+    items = [item("o", loaded=f"2018-03-01 {hour:02}:00") for hour in range(9)]
+    data_dir = write_data_folder(tmp_path / "data", raw_order_items=items)
+    for _ in range(2):
+        report = stream_quality_monitor(spark, data_dir, str(tmp_path / "job"))
+        assert [day.row_count for day in report.collect()] == [9]
+
+
+def test_the_command_line_catches_up_with_a_growing_table(spark, tmp_path):
+    root = str(tmp_path / "job")
+    for delivered in (1, 2):
+        write_rows(tmp_path / f"raw_order_items.parquet/{delivered}.parquet", [item("o")], ITEMS)
+        assert cli.main(["stream", "item_quality", str(tmp_path), root]) == 0
+        assert ItemQualityMonitor(spark, root).read().first().row_count == delivered
