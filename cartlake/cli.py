@@ -26,7 +26,7 @@ def _inputs(args: argparse.Namespace) -> dict[str, str]:
 
 
 def _lakehouse(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.lakehouse, args.prefix, args.format)
+    return Lakehouse(spark, args.lakehouse, args.prefix, args.format, args.bucketed)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--lakehouse", required=True, help="root folder of the lakehouse")
     target.add_argument("--prefix", default="", help="prefix of the catalog namespaces")
     target.add_argument("--format", default="parquet", help="file format of the tables")
+    target.add_argument("--bucketed", action="store_true", help="bucket the silver orders by id")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", required=True, help="root folder of the CSV files")

@@ -15,6 +15,9 @@ from cartlake.session import side_by_side
 from cartlake.sources.lakehouse import Lakehouse
 
 BRONZE_GATE = "bronze_gate"
+# The tables to bucket. Items and customers are not, because their joins can have hot keys, and a
+# bucket cannot be split.
+_JOIN_KEYS = {"orders": "order_id"}
 
 # The lakehouse in which a layer is published, or the layer's tables by name.
 Layer = Lakehouse | Mapping[str, DataFrame]
@@ -29,9 +32,10 @@ def _tables_of(source: Layer, layer: str) -> Mapping[str, DataFrame]:
 def _publish(
     lakehouse: Lakehouse, layer: str, tables: Mapping[str, DataFrame], rules: Sequence[Rule]
 ) -> DataFrame:
-    published = side_by_side(
-        lakehouse.spark, lambda name: lakehouse.replace(layer, name, tables[name]), tables
-    )
+    def replace(name: str) -> DataFrame:
+        return lakehouse.replace(layer, name, tables[name], _JOIN_KEYS.get(name))
+
+    published = side_by_side(lakehouse.spark, replace, tables)
     return enforce(lakehouse, layer, check_tables(layer, published, rules))
 
 

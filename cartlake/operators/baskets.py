@@ -30,7 +30,7 @@ class Baskets:
             .agg(F.count("*").alias("size"))
             .withColumn("basket_no", F.monotonically_increasing_id())
         )
-        sized = lookup(contents, sizes, "basket", "inner")
+        sized = materialize(lookup(contents, sizes, "basket", "inner").drop("basket"))
         self._items = materialize(
             sized.groupBy("item")
             .agg(

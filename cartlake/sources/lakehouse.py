@@ -1,6 +1,6 @@
 """Published tables: a folder and a catalog namespace for each layer."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +14,25 @@ class Lakehouse:
 
     Each is registered in the session's catalog as ``<prefix><layer>.<name>`` for SQL users. Give
     lakehouses that share a catalog different prefixes, or a name goes to the latest writer.
+
+    If ``bucketed``, a table that names a key gets one bucket per shuffle partition, and sessions
+    with as many partitions join it without a shuffle. Only the catalog knows about buckets, so it
+    has to be a lasting one.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", table_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        table_format: str = "parquet",
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.root = storage.qualified(spark, root)
         self.prefix = prefix
         self.table_format = table_format
+        self.bucketed = bucketed
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lakehouse":
@@ -42,16 +52,20 @@ class Lakehouse:
         namespace, location = quoted(self.prefix + layer), literal(self.path(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
 
-    def replace(
-        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace a table in full, whatever its schema was, and return it as stored."""
+    def replace(self, layer: str, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Replace a table in full, whatever its schema was, and return it as stored.
+
+        ``key`` is a unique column by which the table will be joined.
+        """
         self.create_namespace(layer)
-        rows.write.saveAsTable(
+        writer = rows.write
+        if key and self.bucketed:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(
             self.catalog_name(layer, name),
             format=self.table_format,
             mode="overwrite",
-            partitionBy=list(partition_by),
             path=self.path(layer, name),
         )
         return self.table(layer, name)
@@ -69,8 +83,10 @@ class Lakehouse:
         return self.spark.table(self.catalog_name(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A table from this lakehouse's storage, also in a session whose catalog lacks it."""
+        """A table of this lakehouse. Without buckets, the session's catalog need not know it."""
         location = self.path(layer, name)
         if not storage.exists(self.spark, location):
             raise MissingInputError(f"Table {layer}.{name} has not been published at {location}")
+        if self.bucketed:
+            return self.table(layer, name)
         return self.spark.read.load(location, format=self.table_format)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from cartlake.analytics import history
 from cartlake.analytics import queries as analytics
 from cartlake.jobs.development_sample import write_development_sample
+from cartlake.jobs.queries import refresh_silver
 from cartlake.models.recommendations import recommend
 from cartlake.operators import dedup, joins, windows
+from cartlake.plans import gold
 from cartlake.plans import queries as tables
 from cartlake.plans.shop import Shop
 from cartlake.quality import queries as quality
 from cartlake.session import session_settings
+from cartlake.sources.lakehouse import Lakehouse
 from tests.compare import assert_same_rows
 
 ROWS = 60_000
@@ -138,6 +141,22 @@ def test_only_the_calendar_is_broadcast_by_hint(spark, data_dir, large, plan_of)
     assert "_ingestion" not in plan and "Python" not in plan
 
 
+def test_bucketed_orders_meet_their_item_totals_without_a_shuffle(
+    spark, lakehouse, awkward_dir, large, plan_of
+):
+    bucketed = Lakehouse(spark, lakehouse.root, lakehouse.prefix, bucketed=True)
+    refresh_silver(spark, awkward_dir, bucketed)
+    shuffles, results = [], []
+    for reader in (bucketed, lakehouse):
+        orders, items = reader.read("silver", "orders"), reader.read("silver", "order_items")
+        joined = gold.with_item_totals(gold.order_timeline(orders), items)
+        orders_side, _ = plan_of(joined).split("FileScan", 1)
+        shuffles.append(orders_side.count("Exchange"))
+        results.append(joined.collect())
+    assert shuffles == [0, 1]
+    assert_same_rows(*results)
+
+
 def test_a_report_does_not_read_tables_that_it_does_not_use(spark, data_dir, plan_of):
     plan = plan_of(analytics.delivery_performance_by_state(spark, data_dir))
     assert plan.count("FileScan") == 2
