@@ -8,7 +8,7 @@ from cartlake.functions.text import label_of
 from cartlake.functions.values import add_amounts, flag
 from cartlake.operators.dedup import drop_null_keys
 from cartlake.operators.joins import lookup
-from cartlake.operators.shaping import every_day, pick, with_sql
+from cartlake.operators.shaping import every_day, pick
 from cartlake.operators.windows import running_totals
 
 TABLE_NAMES = ("dim_customer", "dim_date", "dim_order_status", "fact_orders")

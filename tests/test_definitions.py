@@ -1,7 +1,9 @@
 """Every query that has a plain-SQL definition returns what that definition gives in DuckDB."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -61,3 +63,8 @@ def test_no_definition_has_gone_missing():
 
 def test_every_query_says_what_it_does():
     assert all(inspect.getdoc(query) for query in QUERIES.values())
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == set(QUERIES)
