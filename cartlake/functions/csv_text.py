@@ -22,6 +22,9 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _OPEN_RECORD = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+# A record whose quotes protect no comma and no quote, as in exports that quote every text.
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_PLAIN_RECORD = rf"\A{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\z"
 
 
 def records(content: ColumnOrName) -> Column:
@@ -51,8 +54,10 @@ def fields(record: ColumnOrName) -> Column:
     """The fields of a record, without their quoting. Spaces are kept."""
     record = column(record)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(
-        F.split(record, ",")
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_PLAIN_RECORD), F.split(F.replace(record, F.lit('"')), ","))
+        .otherwise(F.transform(quoted, _unquoted))
     )
 
 

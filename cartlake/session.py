@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress well, so their bytes understate the work that they are.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # One refresh or micro-batch has more generated classes than the hundred that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_seconds
 from cartlake.operators.shaping import union_all
-from cartlake.session import side_by_side
+from cartlake.session import session_settings, side_by_side
 from cartlake.sources import storage
 from cartlake.sources.inputs import read_table
 from cartlake.sources.schemas import LOAD_TIME
 from cartlake.streaming.job import StreamJob, read_feed
 
+_BYTES_PER_PARTITION = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -43,6 +45,16 @@ def _lay_out(spark: SparkSession, data_dir: str, feeds: Mapping[str, Feed], legs
     side_by_side(spark, write, feeds)
 
 
+def _partitions_for(spark: SparkSession, path: str) -> str:
+    """The session's shuffle partitions, or fewer if the input at ``path`` cannot fill them.
+
+    Adaptive execution never merges the partitions of a stream's state, and each opens a store.
+    """
+    filled = storage.size_in_bytes(spark, path) // _BYTES_PER_PARTITION
+    useful = max(filled, spark.sparkContext.defaultParallelism)
+    return str(min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def replay(job: StreamJob, data_dir: str, feeds: Sequence[Feed], legs: int = 3) -> None:
     """Stream stored tables through ``job`` in order of arrival, in ``legs`` of about equal size.
 
@@ -50,16 +62,16 @@ def replay(job: StreamJob, data_dir: str, feeds: Sequence[Feed], legs: int = 3)
     later ones unread, and restarts from its saved progress. So does a replay that is run again
     after an interruption. Choose enough legs for one to fit into a micro-batch.
     """
-    spark, plan_path = job.spark, f"{job.root}/replay/plan.json"
-    folders = {f"{job.root}/replay/{feed.table}": feed for feed in feeds}
-    plan = storage.read_record(spark, plan_path)
+    spark, root = job.spark, f"{job.root}/replay"
+    folders = {f"{root}/{feed.table}": feed for feed in feeds}
+    plan = storage.read_record(spark, f"{root}/plan.json")
     if plan is None:
         _lay_out(spark, data_dir, folders, legs)
-        plan = {"legs": legs}
-        storage.write_record(spark, plan_path, plan)
+        plan = {"legs": legs, "partitions": _partitions_for(spark, root)}
+        storage.write_record(spark, f"{root}/plan.json", plan)
     for reached in range(plan["legs"]):
-        so_far = "leg={" + ",".join(map(str, range(reached + 1))) + "}"
-        job.catch_up(
-            *[read_feed(spark, f"{path}/{so_far}", feed.schema) for path, feed in folders.items()]
-        )
+        so_far = "/leg={" + ",".join(map(str, range(reached + 1))) + "}"
+        streams = [read_feed(spark, path + so_far, feed.schema) for path, feed in folders.items()]
+        with session_settings(spark, {"spark.sql.shuffle.partitions": plan["partitions"]}):
+            job.catch_up(*streams)
     job.finish()

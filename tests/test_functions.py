@@ -123,6 +123,7 @@ def test_csv_edges(spark):
         "\ufeff\n\na,b\n1": [["a", "b"], ["1"]],
         '\ufeff"a",b\r\n,\r\n': [["a", "b"], ["", ""]],
         'a\n5" nail\n \n': [["a"], ['5" nail'], [" "]],
+        '"a","",b,"c\nd"\n"a,b","c""d"': [["a", "", "b", "c\nd"], ["a,b", 'c"d']],
         "\ufeff": [],
     }
     assert_gives(spark, split_csv(), expected)
