@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of every package's ``queries`` module.
+"""The ready-made queries: every public function of the shop packages' ``queries`` modules.
 
 Each takes a Spark session and a data folder (see ``cartlake.sources.inputs``) and returns a
 DataFrame.
@@ -7,18 +7,30 @@ DataFrame.
 import importlib
 import inspect
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "analytics",
+    "functions",
+    "incremental",
+    "jobs",
+    "models",
+    "operators",
+    "plans",
+    "quality",
+    "sources",
+    "streaming",
+)
+
 
 def all_queries() -> dict[str, Query]:
     """All queries by name, package by package."""
     found = {}
-    for file in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"cartlake.{file.parent.name}.queries")
+    for package in PACKAGES:
+        module = importlib.import_module(f"cartlake.{package}.queries")
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
             if is_own and not name.startswith("_"):
