@@ -5,20 +5,17 @@ one, the more it adds to the score. See Goldstein and Dengel, "Histogram-based O
 Learning is one aggregation, scoring needs no shuffle, and each score can be explained.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import hours_between
 from cartlake.sources.storage import materialize
 
-# Bins are logarithmic and end at this number, so a model has a few hundred values at most.
-_LAST_BIN = 40
+# Bins are logarithmic, so the whole range of a double takes under three thousand of them.
 _BINS_PER_E_FOLD = 2
 
-# For each measure, the score that each of its bins adds, from the lowest bin to the highest.
-AnomalyModel = dict[str, list[float]]
+# For each measure, the number of orders in each bin that has any.
+AnomalyModel = dict[str, dict[float, int]]
 
 
 def _measures() -> dict[str, Column]:
@@ -34,14 +31,9 @@ def _measures() -> dict[str, Column]:
 
 
 def _bins() -> dict[str, Column]:
-    """The bin of each measure, from 0; null where the measure is unknown."""
+    """The bin number of each measure; null where the measure is unknown."""
     bins = {
-        name: F.width_bucket(
-            F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD,
-            F.lit(0.5 - _LAST_BIN),
-            F.lit(_LAST_BIN - 0.5),
-            2 * _LAST_BIN - 1,
-        ).cast("int")
+        name: F.round(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
         for name, value in _measures().items()
     }
     # Which facts are recorded is itself a measure, such as a delivery without a hand-over.
@@ -54,14 +46,18 @@ def _bins() -> dict[str, Column]:
 def fit(orders: DataFrame) -> AnomalyModel:
     """Learn how common each bin of each measure is."""
     bins = _bins()
-    counts = {name: [0] * (2 * _LAST_BIN + 1) for name in bins}
+    counts = {name: {} for name in bins}
     binned = orders.withColumns(bins).unpivot([], list(bins), "measure", "bin").dropna()
     for measure, bin_no, count in binned.groupBy("measure", "bin").count().collect():
         counts[measure][bin_no] = count
-    return {
-        name: [math.log((max(histogram) + 1) / (count + 1)) for count in histogram]
-        for name, histogram in counts.items()
-    }
+    return counts
+
+
+def _rarity(bin_no: Column, histogram: dict[float, int]) -> Column:
+    counts = F.map_from_arrays(F.lit(list(histogram)), F.lit(list(histogram.values())))
+    count = F.try_element_at(counts.cast("map<double, bigint>"), bin_no.cast("double"))
+    rarity = F.log((max(histogram.values(), default=0) + 1) / (F.zeroifnull(count) + 1))
+    return F.when(bin_no.isNotNull(), rarity).otherwise(0.0)
 
 
 def score(orders: DataFrame, model: AnomalyModel) -> DataFrame:
@@ -69,10 +65,7 @@ def score(orders: DataFrame, model: AnomalyModel) -> DataFrame:
 
     The parts are added as squares, so that one extreme measure outweighs several mildly rare ones.
     """
-    parts = {
-        name: F.coalesce(F.get(F.lit(model[name]), bin_no), F.lit(0.0))
-        for name, bin_no in _bins().items()
-    }
+    parts = {name: _rarity(bin_no, model[name]) for name, bin_no in _bins().items()}
     oddest = F.greatest(
         *[F.struct(F.col(name).alias("part"), F.lit(name).alias("measure")) for name in parts]
     )

@@ -3,6 +3,9 @@
 Delivery time is taken to be transit to the customer's state, plus the season's congestion, plus
 the handling time of the order's slowest seller. Those delays are learned as tables, by aggregation,
 so there may be any number of sellers. A small linear model then weighs them.
+
+Misrecorded dates can be off by centuries, and real deliveries can take any time. So nothing is cut
+at a fixed length: fits use medians and Huber's loss, on scales that are learned from the orders.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import hours_between, time_literal
 from cartlake.functions.values import or_zero
 from cartlake.operators.joins import lookup
+from cartlake.operators.quantiles import exact_median
 from cartlake.sources.storage import materialize
 
 FEATURES = (
@@ -25,12 +29,13 @@ FEATURES = (
     "slowest_seller_delay",
     "mean_seller_delay",
     "log_sellers",
-    "promised_days",
+    "promise",
 )
 # A delay is shrunk towards zero as if its group also had this many perfectly average orders.
 _PRIOR_ORDERS = 3
-# Longer spans are misrecorded dates. They count as this long, so that they cannot sway a fit.
-_LONGEST_DAYS = 120
+# The share of all deviations that a learned scale takes for ordinary.
+_ORDINARY_SHARE = 0.9
+_REWEIGHTINGS = 3
 
 
 def purchases(orders: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def purchases(orders: DataFrame) -> DataFrame:
             "purchased_at",
             "customer_state",
             F.month("purchased_at").alias("season"),
-            F.when(promised.between(0, _LONGEST_DAYS), promised).alias("promised_days"),
+            promised.alias("promised_days"),
             "estimated_delivery_at",
             "delivered_at",
             "days_to_delivery",
@@ -63,17 +68,33 @@ def split_at(orders: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return orders.where(settled), orders.where(F.col("purchased_at") >= moment)
 
 
-def _delays(residuals: DataFrame, key: str, name: str, weight: str = "1") -> DataFrame:
-    delay = f"sum({weight} * residual) / (sum({weight} * {weight}) + {_PRIOR_ORDERS})"
-    return materialize(residuals.groupBy(key).agg(F.expr(delay).alias(name)))
+def _centre_and_scale(rows: DataFrame, name: str) -> tuple[float, float]:
+    """The median of a column of days, and how far from it ordinary values lie; a day at least."""
+    centre = float(rows.agg(F.percentile_approx(name, 0.5)).first()[0] or 0)
+    (scale,) = rows.agg(F.percentile_approx(F.abs(F.col(name) - centre), _ORDINARY_SHARE)).first()
+    return centre, max(scale or 0.0, 1.0)
+
+
+def _huber_weight(residual: Column, scale: float) -> Column:
+    return 1 / F.greatest(F.abs(residual) / scale, F.lit(1))
+
+
+def _median_delays(left: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The delay of each value of ``key``, and the orders with what it leaves of their residual."""
+    delay = f"median * group_size / (group_size + {_PRIOR_ORDERS}) AS {name}"
+    delays = materialize(exact_median(left, [key], "residual").selectExpr(key, delay))
+    unexplained = F.col("residual") - or_zero(name)
+    return delays, lookup(left, delays, key).withColumn("residual", unexplained)
 
 
 @dataclass(frozen=True)
 class Delays:
-    """The days that each state, month of the year and seller adds to the mean delivery time."""
+    """The days that each state, month of the year and seller adds to the median delivery time."""
 
-    mean_days: float
-    mean_promise: float
+    median_days: float
+    residual_scale: float
+    median_promise: float
+    promise_scale: float
     states: DataFrame
     seasons: DataFrame
     sellers: DataFrame
@@ -81,24 +102,22 @@ class Delays:
     @classmethod
     def fit(cls, training: DataFrame, sellers: DataFrame) -> "Delays":
         """Learn each table from what the ones before it leave unexplained."""
-        timed = training.where("days_to_delivery >= 0").withColumn(
-            "days", F.least("days_to_delivery", F.lit(_LONGEST_DAYS))
-        )
-        mean_days, mean_promise = timed.selectExpr("avg(days)", "avg(promised_days)").first()
-        left = timed.withColumn("residual", F.col("days") - (mean_days or 0.0))
-        states = _delays(left, "customer_state", "state_delay")
-        left = lookup(left, states, "customer_state").withColumn(
-            "residual", F.col("residual") - or_zero("state_delay")
-        )
-        seasons = _delays(left, "season", "season_delay")
-        left = lookup(left, seasons, "season").selectExpr(
-            "order_id", "residual - season_delay AS residual"
-        )
+        timed = training.where("days_to_delivery >= 0")
+        median_days, _ = _centre_and_scale(timed, "days_to_delivery")
+        left = timed.withColumn("residual", F.col("days_to_delivery") - median_days)
+        states, left = _median_delays(left, "customer_state", "state_delay")
+        seasons, left = _median_delays(left, "season", "season_delay")
+        left = materialize(left.select("order_id", "residual"))
+        _, scale = _centre_and_scale(left, "residual")
         # An order says the more about a seller, the fewer other sellers it has.
         shared = left.join(sellers.groupBy("order_id").count(), "order_id")
-        by_seller = lookup(sellers, shared, "order_id", "inner")
-        seller_delays = _delays(by_seller, "seller_id", "seller_delay", "pow(count, -0.5)")
-        return cls(mean_days or 0.0, mean_promise or 0.0, states, seasons, seller_delays)
+        residual, share = F.col("residual"), F.pow("count", -0.5)
+        weight = share * _huber_weight(residual, scale)
+        delay = F.sum(weight * residual) / (F.sum(weight * share) + _PRIOR_ORDERS)
+        by_seller = lookup(sellers, shared, "order_id", "inner").groupBy("seller_id")
+        seller_delays = materialize(by_seller.agg(delay.alias("seller_delay")))
+        promise = _centre_and_scale(timed, "promised_days")
+        return cls(median_days, scale, *promise, states, seasons, seller_delays)
 
     def features(self, orders: DataFrame, sellers: DataFrame) -> DataFrame:
         """``orders`` with the ``FEATURES``. Whatever is unknown counts as average."""
@@ -113,7 +132,9 @@ class Delays:
         )
         joined = orders.join(per_order, "order_id", "left")
         joined = lookup(lookup(joined, self.states, "customer_state"), self.seasons, "season")
-        return joined.fillna({**dict.fromkeys(FEATURES, 0.0), "promised_days": self.mean_promise})
+        # Nearly linear for ordinary promises, and logarithmic far from them.
+        promise = F.asinh((F.col("promised_days") - self.median_promise) / self.promise_scale)
+        return joined.withColumn("promise", promise).fillna(dict.fromkeys(FEATURES, 0.0))
 
 
 @dataclass(frozen=True)
@@ -124,30 +145,37 @@ class DeliveryModel:
     intercept: float
     weights: tuple[float, ...] = ()
 
+    def weighted_sum(self) -> Column:
+        """The score of a row that has the ``FEATURES``."""
+        terms = [F.col(name) * weight for name, weight in zip(FEATURES, self.weights)]
+        return sum(terms, F.lit(self.intercept))
+
     def score(self, orders: DataFrame, sellers: DataFrame) -> DataFrame:
         """``orders`` with a ``score``: days for ``fit_days``, log odds for ``fit_lateness``."""
-        terms = [F.col(name) * weight for name, weight in zip(FEATURES, self.weights)]
-        described = self.delays.features(orders, sellers)
-        return described.withColumn("score", sum(terms, F.lit(self.intercept)))
+        return self.delays.features(orders, sellers).withColumn("score", self.weighted_sum())
 
 
 def _examples(delays: Delays, training: DataFrame, sellers: DataFrame, label: Column) -> DataFrame:
     stored = materialize(
         delays.features(training, sellers).select(*FEATURES, label.cast("double").alias("label"))
     )
-    return stored.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
+    return stored.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
 def fit_days(training: DataFrame, sellers: DataFrame) -> DeliveryModel:
-    """Fit the days to delivery by least squares, which takes one pass over the examples."""
+    """Fit the days to delivery under Huber's loss, by a few passes of reweighted least squares."""
     training = training.where("days_to_delivery >= 0")
     delays = Delays.fit(training, sellers)
-    days = F.least("days_to_delivery", F.lit(_LONGEST_DAYS))
-    examples = _examples(delays, training, sellers, days)
+    examples = _examples(delays, training, sellers, F.col("days_to_delivery"))
+    model = DeliveryModel(delays, delays.median_days, weights=(1.0, 1.0, 1.0))
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
-        return DeliveryModel(delays, delays.mean_days)
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    return DeliveryModel(delays, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        return model
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    for _ in range(_REWEIGHTINGS):
+        weight = _huber_weight(F.col("label") - model.weighted_sum(), delays.residual_scale)
+        fitted = regression.fit(examples.withColumn("weight", weight))
+        model = DeliveryModel(delays, fitted.intercept, tuple(map(float, fitted.coefficients)))
+    return model
 
 
 def fit_lateness(training: DataFrame, sellers: DataFrame) -> DeliveryModel:

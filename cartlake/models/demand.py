@@ -8,16 +8,18 @@ their own, so only the share is learned per state.
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.dedup import drop_null_keys
 from cartlake.plans.gold import with_holiday_count
 from cartlake.sources.storage import materialize
 
-TREND_DAYS = 26 * 7
-# A slope needs this many days; over fewer, it would mostly be noise.
-_MIN_TREND_DAYS = 8 * 7
+_TREND_HALF_LIFE_DAYS = 8 * 7
+# The slope is halved if the days behind it spread only this far, and fades away for fewer.
+_SLOPE_PRIOR_DAYS = 16
+# A holiday is compared with the ordinary days of its weekday that lie this close.
+_AROUND_HOLIDAY_DAYS = 28
 _SHARE_HALF_LIFE_DAYS = 365
 
 
@@ -57,6 +59,20 @@ def _factor(ratio: Column) -> Column:
     return F.coalesce(ratio, F.lit(1.0))
 
 
+def _trend(days: DataFrame, day_no: Column, day_factor: Column) -> tuple[float, float]:
+    """The level on day 0 and its slope, from all days, with the recent ones weighing most."""
+    weight = F.pow(2.0, day_no / _TREND_HALF_LIFE_DAYS) * day_factor
+    day, adjusted = day_no.cast("double"), F.try_divide("orders", day_factor)
+    means = [
+        F.coalesce(F.try_divide(F.sum(weight * value), F.sum(weight)), F.lit(0.0))
+        for value in (day, adjusted, day * day, day * adjusted)
+    ]
+    mean_day, mean_orders, mean_square, mean_product = days.agg(*means).first()
+    variance = mean_square - mean_day**2
+    slope = (mean_product - mean_day * mean_orders) / (variance + _SLOPE_PRIOR_DAYS**2)
+    return mean_orders - slope * mean_day, slope
+
+
 def daily_orders(orders: DataFrame) -> DataFrame:
     """The ``actual_orders`` of each ``customer_state`` and ``date_id`` that has any."""
     return materialize(
@@ -85,24 +101,16 @@ def fit(counts: DataFrame, holidays: DataFrame, start: date) -> DemandModel:
     weekday_factors = tuple(
         days.agg(*[_factor(F.try_divide(mean, ordinary_mean)) for mean in weekday_means]).first()
     )
-    as_ordinary = F.sum(F.when(is_holiday, _day_factor(weekday_factors, 1.0))) * ordinary_mean
-    on_holidays = F.sum(F.when(is_holiday, orders))
-    (holiday_factor,) = days.agg(_factor(F.try_divide(on_holidays, as_ordinary))).first()
-
     day_no = _day_no(start)
-    adjusted = F.try_divide(orders, _day_factor(weekday_factors, holiday_factor))
-    seen, mean, level, slope = (
-        days.where(day_no >= -TREND_DAYS)
-        .agg(
-            F.count(adjusted),
-            F.avg(adjusted),
-            F.regr_intercept(adjusted, day_no),
-            F.regr_slope(adjusted, day_no),
-        )
+    same_weekdays = Window.partitionBy(F.weekday("date_id")).orderBy(day_no)
+    around = same_weekdays.rangeBetween(-_AROUND_HOLIDAY_DAYS, _AROUND_HOLIDAY_DAYS)
+    (holiday_factor,) = (
+        days.withColumn("usual", ordinary_mean.over(around))
+        .where(is_holiday & F.isnotnull("usual"))
+        .agg(_factor(F.try_divide(F.sum(orders), F.sum("usual"))))
         .first()
     )
-    if seen < _MIN_TREND_DAYS:
-        level, slope = mean or 0.0, 0.0
+    level, slope = _trend(days, day_no, _day_factor(weekday_factors, holiday_factor))
 
     weight = F.sum(F.col("actual_orders") * F.pow(2.0, day_no / _SHARE_HALF_LIFE_DAYS))
     weights = history.groupBy("customer_state").agg(weight.alias("weight"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.analytics.shoppers import RFM_MEASURES, rfm_measures
 from cartlake.models import anomalies, delivery, demand, queries, recommendations, segments
+from cartlake.operators.shaping import with_sql
 from cartlake.plans import gold
 from cartlake.plans.shop import Shop
 from cartlake.sources.storage import materialize
@@ -36,9 +37,24 @@ def test_risk_tells_late_orders_from_punctual_ones(shop):
     assert area_under_curve >= 0.7
 
 
-def test_estimated_days_beat_the_median(shop):
-    scored = delivery.estimate_days(shop.order_details, shop.items, queries.CUTOFF).toPandas()
-    timed = shop.order_details.where("days_to_delivery >= 0")
+# Made-up changes to the shop: a slow carrier, and a few dates that are off by centuries.
+SLOW = {
+    "delivered_at": "delivered_at + INTERVAL 130 DAYS",
+    "estimated_delivery_at": "estimated_delivery_at + INTERVAL 130 DAYS",
+    "days_to_delivery": "days_to_delivery + 130",
+}
+_SOME = "hash(order_id) % 100 = 0 AND year(purchased_at) = 2017"
+MISDATED = {
+    "purchased_at": f"IF({_SOME}, purchased_at - INTERVAL 70000 DAYS, purchased_at)",
+    "days_to_delivery": f"days_to_delivery + IF({_SOME}, 70000, 0)",
+}
+
+
+@pytest.mark.parametrize("changes", [{}, SLOW, MISDATED], ids=["as is", "slow", "misdated"])
+def test_estimated_days_beat_the_median(shop, changes):
+    orders = with_sql(shop.order_details, changes)
+    scored = delivery.estimate_days(orders, shop.items, queries.CUTOFF).toPandas()
+    timed = orders.where("days_to_delivery >= 0")
     training, _ = delivery.split_at(timed, queries.CUTOFF)
     (median,) = training.agg(F.median("days_to_delivery")).first()
     known = scored[scored.days_to_delivery >= 0]
@@ -135,11 +151,14 @@ def test_a_shopper_who_owns_nearly_everything_gets_what_is_left(spark, awkward_d
     assert min(map(len, recommended.values())) < 10
 
 
-def test_the_forecast_beats_repeating_the_last_week_and_ignores_the_future(shop):
+@pytest.mark.parametrize("misdated", [0, 1])
+def test_the_forecast_beats_repeating_the_last_week_and_ignores_the_future(shop, misdated):
     start = date(2018, 10, 1)
-    counts = demand.daily_orders(shop.order_details)
+    bought = shop.order_details.select("customer_state", "purchase_date_id")
+    bought = bought.union(bought.selectExpr("max(customer_state)", "date'1970'").limit(misdated))
+    counts = demand.daily_orders(bought)
     actual = defaultdict(int, {(state, day): orders for state, day, orders in counts.collect()})
-    rows = demand.backtest(shop.order_details, shop.holidays, start).collect()
+    rows = demand.backtest(bought, shop.holidays, start).collect()
     assert len(rows) == 28 * len({state for state, day in actual if day < start})
     error = baseline_error = 0
     for state, day, orders, forecast in rows:
