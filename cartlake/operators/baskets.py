@@ -37,7 +37,7 @@ class Baskets:
                 F.count("*").alias("support"),
                 F.sum(F.col("size") - 1).alias("link_weight"),
                 F.max("size").alias("largest_size"),
-                F.max_by("basket_no", "size").alias("largest_no"),
+                F.max_by("basket_no", F.struct("size", "basket_no")).alias("largest_no"),
             )
             .withColumn("item_no", F.monotonically_increasing_id())
         )
@@ -47,12 +47,12 @@ class Baskets:
             )
         )
 
-    def _meetings(self, min_support: int, wanted: Column) -> DataFrame:
+    @staticmethod
+    def _meetings(members: DataFrame, wanted: Column) -> DataFrame:
         """How often item ``a`` meets item ``b`` outside ``basket_no``, the largest basket of a.
 
         Large baskets are cut into chunks, so that their pairs are formed by many tasks.
         """
-        members = self._members.where(F.col("support") >= min_support)
         chunks = F.ceil(F.col("size") / _CHUNK_SIZE)
         visitors = members.where("basket_no != largest_no").select(
             "basket_no",
@@ -77,7 +77,8 @@ class Baskets:
         """Each pair once, by number and by name, with the rarer item as ``a``."""
         if min_count < 2:
             raise ValueError("min_count must be at least 2")
-        meetings = self._meetings(min_count, F.expr("(support_a, a) < (support_b, b)"))
+        frequent = self._members.where(F.col("support") >= min_count)
+        meetings = self._meetings(frequent, F.expr("(support_a, a) < (support_b, b)"))
         hopeful = meetings.where(F.col("count") >= min_count - 1)
         pairs = (
             lookup(hopeful, self._as_partners(), ["basket_no", "b"])
@@ -129,15 +130,48 @@ class Baskets:
             found.append(counted.where(F.col("basket_count") >= min_count))
             growing = matching(candidates, found[-1], "items")
 
+    def _partners_elsewhere(self, members: DataFrame) -> DataFrame:
+        """Each ``a`` and ``b`` that meet in ``members``, unless b is in a's largest basket."""
+        meetings = self._meetings(members, F.expr("a != b"))
+        return not_matching(meetings, self._as_partners(), ["basket_no", "b"]).select("a", "b")
+
     def neighbor_counts(self) -> DataFrame:
-        """Each ``item`` that shares a basket, with its ``neighbor_count`` of distinct partners."""
-        meetings = self._meetings(1, F.expr("a != b"))
-        elsewhere = not_matching(meetings, self._as_partners(), ["basket_no", "b"])
-        further = elsewhere.groupBy(F.col("a").alias("item_no")).count()
+        """Each ``item`` that shares a basket, with its ``neighbor_count`` of distinct partners.
+
+        Items that lie in the very same large baskets are of one *kind*. They have the same partners
+        there, so one of them stands for all, and items are paired only in small baskets.
+        """
+        is_large = F.col("size") > _CHUNK_SIZE
+        large = self._members.where(is_large)
+        baskets = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket_no")) for half in (0, 1)))
+        signed = large.groupBy("item_no").agg(baskets.alias("baskets"))
+        sizes = signed.groupBy("baskets").agg(
+            F.min("item_no").alias("kind"), F.count("*").alias("n")
+        )
+        kinds = materialize(lookup(signed, sizes, "baskets", "inner").drop("baskets"))
+        leaders = kinds.where("item_no = kind")
+        kind_pairs = materialize(
+            self._partners_elsewhere(matching(large, leaders, "item_no")).toDF("kind_a", "kind_b")
+        )
+        in_large = (
+            lookup(kind_pairs, leaders.selectExpr("kind AS kind_b", "n"), "kind_b")
+            .groupBy(F.col("kind_a").alias("kind"))
+            .agg(F.sum("n").alias("in_large"))
+        )
+        pairs = self._partners_elsewhere(self._members.where(~is_large))
+        for end in "ab":
+            pairs = lookup(pairs, kinds.selectExpr(f"item_no AS {end}", f"kind AS kind_{end}"), end)
+        in_small = (
+            not_matching(pairs, kind_pairs, ["kind_a", "kind_b"])
+            .groupBy(F.col("a").alias("item_no"))
+            .agg(F.count("*").alias("in_small"))
+        )
+        total = "largest_size - 1 + coalesce(in_large, 0) + coalesce(in_small, 0)"
         return (
             self._items.where("link_weight > 0")
-            .join(further, "item_no", "left")
-            .selectExpr("item", "largest_size - 1 + coalesce(count, 0) AS neighbor_count")
+            .join(lookup(kinds, in_large, "kind"), "item_no", "left")
+            .join(in_small, "item_no", "left")
+            .selectExpr("item", f"{total} AS neighbor_count")
         )
 
     def pagerank(self, iterations: int, damping: float) -> DataFrame:

@@ -47,6 +47,21 @@ def test_neighbors(baskets):
     assert_same_rows(baskets.neighbor_counts().collect(), Counter(a for a, _ in LINKS).items())
 
 
+def test_neighbors_where_several_large_baskets_overlap(spark):
+    spans = ((0, 300), (200, 500), (450, 750), (0, 300), (700, 1000))
+    contents = [range(*span) for span in spans] + [(0, 250, 600, 5000), (250, 460), (999, 5000)]
+    rows = [(number, item) for number, basket in enumerate(contents) for item in basket]
+    links = {pair for basket in contents for pair in permutations(basket, 2)}
+    found = Baskets(frame(spark, rows, "basket int, item int"), "basket", "item").neighbor_counts()
+    assert_same_rows(found.collect(), Counter(a for a, _ in links).items())
+
+
+def test_two_baskets_that_share_a_hundred_thousand_items_are_not_paired(spark):
+    rows = spark.range(200_002).selectExpr("id % 2 AS basket", "id DIV 2 + id % 2 AS item")
+    counts = Baskets(rows, "basket", "item").neighbor_counts().groupBy("neighbor_count").count()
+    assert_same_rows(counts.collect(), [(100_000, 2), (100_001, 100_000)])
+
+
 def test_pagerank_equals_a_walk_along_all_links(baskets):
     weights = Counter()
     for (item, _), weight in LINKS.items():
