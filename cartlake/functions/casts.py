@@ -15,14 +15,19 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
 
 @dataclass(frozen=True)
 class Cast:
-    """Reads text as ``sql_type``; if ``shape`` is given, only text that matches it."""
+    """Reads text as ``sql_type``; if ``shape`` is given, only text that matches it.
+
+    With ``by_way_of``, the text must be readable as that stricter type first.
+    """
 
     sql_type: str
     shape: str | None = None
+    by_way_of: str | None = None
 
     def sql(self, name: str) -> str:
         """The SQL for the typed value of column ``name``."""
-        value = f"try_cast({quoted(name)} AS {self.sql_type})"
+        value = f"try_cast({quoted(name)} AS {self.by_way_of})" if self.by_way_of else quoted(name)
+        value = f"try_cast({value} AS {self.sql_type})"
         if self.shape is None:
             return value
         return f"IF({quoted(name)} RLIKE {literal(self.shape)}, {value}, NULL)"
@@ -38,6 +43,7 @@ class Cast:
 
 # Times are zoneless: an offset in the text is ignored, and so is the session's time zone.
 as_time = Cast("timestamp_ntz", _YEAR_MONTH_DAY)
-as_date = Cast("date", _YEAR_MONTH_DAY)
+# Spark's own cast to a date overlooks whatever follows the day.
+as_date = Cast("date", _YEAR_MONTH_DAY, by_way_of="timestamp_ntz")
 as_int = Cast("int")
 as_amount = Cast("double", _DECIMAL_NUMBER)

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one header to all the files that it reads. Landed files each have their
 own, so they are split with these expressions instead. Lines end in LF or CRLF. A double-quoted
-field may hold commas, line breaks and doubled quotes. Backslashes are ordinary characters.
+field may hold commas, line breaks and doubled quotes. Backslashes are ordinary characters, and so
+is a quote that is never closed.
 """
 
 from pyspark.sql import Column
@@ -20,7 +21,8 @@ NULL_MARKERS = (
 # All repetitions are possessive: matching takes linear time and no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\r?\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _OPEN_RECORD = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 # A record whose quotes protect no comma and no quote, as in exports that quote every text.
 _PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
@@ -37,6 +39,11 @@ def first_record(content: ColumnOrName) -> Column:
     return F.regexp_extract(content, _RECORD, 1)
 
 
+def has_lone_quote(line: ColumnOrName) -> Column:
+    """Whether a line has a quote that is not one of a pair. No other line opens or ends a field."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
 def ends_in_quotes(line: ColumnOrName, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     line = column(line)

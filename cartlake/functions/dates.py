@@ -72,3 +72,13 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def epoch_seconds(time: ColumnOrName) -> Column:
     """The exact seconds from the start of 1970 to a zoneless time."""
     return _exact_seconds(time_literal("1970-01-01"), time)
+
+
+def epoch_micros(time: ColumnOrName) -> Column:
+    """The microseconds from the start of 1970 to a zoneless time."""
+    return (epoch_seconds(time) * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return time_literal("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * column(micros)

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from cartlake.functions.values import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _is_one_array(body: ColumnOrName) -> Column:
-    # Inside an outer array, trailing text can no longer be overlooked.
-    wrapped = F.concat(F.lit("["), body, F.lit(",0]"))
-    return F.json_array_length(body).isNotNull() & (F.json_array_length(wrapped) == 2)
+    # Inside an outer array, trailing text can no longer be overlooked. If it closes that array
+    # itself, the elements that are added after it do not count.
+    def length_with(added: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), body, F.lit(f"{added}]")))
+
+    is_array = F.json_array_length(body).isNotNull()
+    return is_array & (length_with(",0") == 2) & (length_with(",0,0") == 3)
 
 
 def _struct_of_text(fields: Sequence[str]) -> str:
@@ -29,13 +34,20 @@ def array_elements(body: ColumnOrName) -> Column:
     return F.when(_is_one_array(body), F.from_json(body, "array<string>", _STRICT))
 
 
-def object_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct with the named fields of a JSON object as text, null where absent."""
-    return F.from_json(text, _struct_of_text(fields), _STRICT)
+def element_fields(body: ColumnOrName, fields: Sequence[str]) -> Column:
+    """For each of the ``array_elements``, its named fields as text; null if it is no object."""
+    # With all strings emptied, one that holds an object's text no longer looks like an object.
+    outlines = F.from_json(F.regexp_replace(body, _STRING, '""'), "array<string>", _STRICT)
+    return F.zip_with(
+        array_elements(body),
+        outlines,
+        lambda text, outline: F.when(
+            outline.startswith("{"), F.from_json(text, _struct_of_text(fields), _STRICT)
+        ),
+    )
 
 
 def array_of_objects(body: ColumnOrName, fields: Sequence[str]) -> Column:
     """The named fields of each element, or null if ``body`` is not a JSON array of objects."""
-    objects = F.from_json(body, f"array<{_struct_of_text(fields)}>", _STRICT)
-    all_read = F.size(F.array_compact(objects)) == F.json_array_length(body)
-    return F.when(_is_one_array(body) & all_read, objects)
+    objects = element_fields(body, fields)
+    return F.when(F.forall(objects, lambda found: found.isNotNull()), objects)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
 from cartlake.functions.dates import hours_between
-from cartlake.functions.json_text import array_elements, object_fields
+from cartlake.functions.json_text import element_fields
 from cartlake.operators.dedup import keep_least
 from cartlake.operators.joins import lookup
 from cartlake.plans.bronze import HOLIDAY_FIELDS
@@ -115,9 +115,9 @@ def redeliveries(files: DataFrame) -> DataFrame:
 
 def payload_shapes(answers: DataFrame) -> DataFrame:
     """Per answer of the holiday service: a verdict, its elements and how many are incomplete."""
-    objects = F.transform("elements", lambda element: object_fields(element, HOLIDAY_FIELDS))
+    elements = F.when(succeeded(), element_fields("body", HOLIDAY_FIELDS))
     incomplete = F.filter(
-        objects, lambda found: F.concat(*[found[field] for field in HOLIDAY_FIELDS]).isNull()
+        "elements", lambda found: F.concat(*[found[field] for field in HOLIDAY_FIELDS]).isNull()
     )
     verdict = (
         F.when(~succeeded(), "http_error")
@@ -125,7 +125,7 @@ def payload_shapes(answers: DataFrame) -> DataFrame:
         .when(F.array_size("elements") == 0, "empty")
         .otherwise("ok")
     )
-    return answers.withColumn("elements", F.when(succeeded(), array_elements("body"))).select(
+    return answers.withColumn("elements", elements).select(
         "request_year",
         verdict.alias("verdict"),
         F.array_size("elements").cast("long").alias("element_count"),

@@ -45,7 +45,8 @@ def rejected(headers: DataFrame) -> DataFrame:
 
 def _positions(columns: Sequence[str]) -> Column:
     """Where each of ``columns`` stands in a header, from 0, or -1. Null for a rejected header."""
-    found = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
+    wanted = F.lit(list(columns)).cast("array<string>")
+    found = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
     return F.when(~csv_text.has_bad_name("names"), found.cast("array<int>")).alias("positions")
 
 
@@ -78,7 +79,7 @@ class CsvFiles:
     """The CSV file at ``path``, or the CSV files in that folder.
 
     A file of up to ``whole_file_bytes`` is parsed by one task. Larger ones are read in blocks by
-    many, even if quoted fields hold line breaks. File names are percent-decoded, which is how a
+    many, with the same result whatever they hold. File names are percent-decoded, which is how a
     landing folder keeps names that a file system would hide or refuse.
     """
 

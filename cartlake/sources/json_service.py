@@ -1,7 +1,9 @@
 """Reading a service that answers one request per year as a table."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, wait
 from http.client import HTTPException
+from threading import Thread
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -31,13 +33,16 @@ def fetch_years(
     staging_path: str | None = None,
     timeout_seconds: float = 30,
     parallel_requests: int = 8,
+    opener: Callable = urlopen,
 ) -> DataFrame:
     """Request ``url_template`` with ``{year}`` filled in, for each year of an inclusive range.
 
     Executors make the requests, to ``http``, ``https`` or ``file`` addresses or to a mirror of the
     service in shared storage. A failed request has a null ``body``, and a null ``http_status`` too
-    if no answer came; other years are unaffected. The answers are staged before they are returned,
-    so reading them never asks the service again.
+    if no whole answer came within ``timeout_seconds``; other years are unaffected. The answers are
+    staged before they are returned, so reading them never asks the service again.
+
+    ``opener`` takes the place of ``urlopen``, for example to add credentials.
     """
     if "{year}" not in url_template:
         raise ValueError("The address template must contain {year}")
@@ -50,17 +55,31 @@ def fetch_years(
         with file_system.open_input_stream(path) as document:
             return document.read().decode(errors="replace")
 
-    def request(year: int) -> tuple[str, int, int | None, str | None]:
-        url = url_template.replace("{year}", str(year))
+    def fetch(url: str, year: int) -> tuple[int | None, str | None]:
         try:
             if is_mirror:
-                return url, year, 200, read_mirror(year)
-            with urlopen(Request(url, headers=_HEADERS), timeout=timeout_seconds) as answer:
-                return url, year, answer.status or 200, answer.read().decode(errors="replace")
+                return 200, read_mirror(year)
+            with opener(Request(url, headers=_HEADERS), timeout=timeout_seconds) as answer:
+                return answer.status or 200, answer.read().decode(errors="replace")
         except HTTPError as error:
-            return url, year, error.code, None
+            return error.code, None
         except (OSError, HTTPException):
-            return url, year, None, None
+            return None, None
+
+    def request(year: int) -> tuple[str, int, int | None, str | None]:
+        url, answer = url_template.replace("{year}", str(year)), Future()
+
+        def settle() -> None:
+            try:
+                answer.set_result(fetch(url, year))
+            except Exception as error:
+                answer.set_exception(error)
+
+        # A socket's timeout restarts with every byte and a mirror has none, so a request runs in
+        # a thread that can be left behind.
+        Thread(target=settle, daemon=True).start()
+        in_time = wait([answer], timeout_seconds).done
+        return url, year, *(answer.result() if in_time else (None, None))
 
     def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

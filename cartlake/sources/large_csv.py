@@ -1,134 +1,135 @@
 """Finding the records of CSV files that are too large for one task.
 
-A task that starts in the middle of a file cannot know whether it stands inside a quoted field. So
-each block is worked out under both assumptions, and a pass over one summary row per block then
-tells which one holds. See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", SIGMOD 2019.
+A task that starts in the middle of a file cannot know whether it stands inside a quoted field. But
+a line, and so a whole block of lines, either keeps that state, flips it, or settles it whatever it
+was. One summary row per block therefore tells how each block starts. See Ge et al., "Speculative
+Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019.
 
-Columns that end in ``_0`` assume a start outside quotes, and those in ``_1`` a start inside.
+``open_0`` is the state after a line or block that starts outside quotes, ``open_1`` inside.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlake.functions.csv_text import ends_in_quotes
+from cartlake.functions.csv_text import ends_in_quotes, has_lone_quote
 from cartlake.operators.joins import broadcast_if_few
+from cartlake.operators.shaping import union_all
 from cartlake.sources.storage import materialize
 
-_STARTS = (0, 1)
 _BLOCK = ["file_name", "block"]
+_FLIPS = "open_0 AND NOT open_1"
+_BEGINS_RECORD = "NOT (starts_open OR is_blank)"
 
 
-def _speculate(lines: DataFrame) -> DataFrame:
-    """Follow the quotes through each block from both starts, in the task that reads the block.
-
-    Gives whether a line ``continues`` a record, whether it leaves a quote ``open``, and how many
-    records have ``begun`` in the block so far.
-    """
-
-    # Nested, so that they travel by value and executors need not have this package installed.
-    def by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        is_cut = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK])
-        cuts = [0, *(pc.indices_nonzero(is_cut).to_numpy() + 1).tolist(), len(batch)]
-        return (batch[first:end] for first, end in pairwise(cuts))
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = {}
-        for piece in (piece for batch in batches for piece in by_block(batch)):
-            steps = list(zip(*[np.asarray(piece[f"step_{start}"]).tolist() for start in _STARTS]))
-            for start in _STARTS:
-                case = (start, *[piece[name][0].as_py() for name in _BLOCK])
-                was_open, begun_before = reached.get(case, (bool(start), 0))
-                walk = accumulate(steps, lambda is_open, step: step[is_open], initial=was_open)
-                states = np.fromiter(walk, bool)
-                begun = begun_before + np.cumsum(~states[:-1] & ~np.asarray(piece["is_blank"]))
-                reached[case] = bool(states[-1]), begun[-1]
-                found = {"continues": states[:-1], "open": states[1:], "begun": begun}
-                for name, values in found.items():
-                    piece = piece.append_column(f"{name}_{start}", pa.array(values))
-            yield piece
-
-    marked = lines.select(
-        "*",
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("line").isin("", "\r").alias("is_blank"),
-        *[ends_in_quotes("line", bool(start)).alias(f"step_{start}") for start in _STARTS],
+def _with_quote_state(steps: DataFrame, so_far: WindowSpec, at_first: Column) -> DataFrame:
+    """Add ``starts_open`` and ``ends_open``: the last settled state, flipped as often as since."""
+    settled = F.last(F.expr("IF(open_0 = open_1, open_0 != flipped, NULL)"), ignorenulls=True)
+    return (
+        steps.withColumn("flipped", F.count_if(F.expr(_FLIPS)).over(so_far) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(settled.over(so_far), at_first) != F.col("flipped"))
+        .withColumn("starts_open", F.coalesce(F.lag("ends_open").over(so_far), at_first))
     )
-    added = [f"continues_{n} boolean, open_{n} boolean, begun_{n} bigint" for n in _STARTS]
-    schema = ", ".join([*map(" ".join, marked.dtypes), *added])
-    return marked.mapInArrow(follow, schema).drop("step_0", "step_1")
-
-
-def _that_holds(name: str) -> Column:
-    return F.expr(f"IF(starts_open, {name}_1, {name}_0)")
 
 
-def _block_starts(speculated: DataFrame) -> DataFrame:
-    """Per block, whether it ``starts_open`` and how many ``records_before`` it have begun.
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Per block, whether it is ``entered_open``, and whether it ``is_plain``: a record per line.
 
-    A block keeps the quote state, flips it, or settles it whatever it was. So the state after a
-    block is that of the last settling block, flipped once for each flipping block since.
+    A quote that is never closed is an ordinary character. So nothing is open after a file's last
+    lone quote, which is on line ``final_quote`` of its block.
     """
-    summaries = speculated.groupBy(*_BLOCK).agg(
-        *[F.max_by(f"open_{start}", "line_no").alias(f"open_{start}") for start in _STARTS],
-        *[F.max(f"begun_{start}").alias(f"begun_{start}") for start in _STARTS],
+    last_settled = "max(IF(open_0 = open_1, struct(line_no, open_0), NULL)) AS settled"
+    flips_since = "size(filter(flips, no -> no > coalesce(settled.line_no, -1))) % 2 = 1"
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.count("*").alias("line_count"),
+            F.expr("bool_or(open_0 OR is_blank) AS is_uneven"),
+            F.expr("max(IF(has_lone_quote, line_no, NULL)) AS last_quote"),
+            F.expr(f"collect_list(IF({_FLIPS}, line_no, NULL)) AS flips"),
+            F.expr(last_settled),
+        )
+        .withColumn("open_0", F.expr(f"coalesce(settled.open_0, false) != ({flips_since})"))
+        .withColumn("open_1", F.expr("IF(settled IS NULL, NOT open_0, open_0)"))
     )
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    flipped = F.count_if(F.expr("open_0 AND NOT open_1")).over(so_far) % 2 == 1
-    settled = F.last(F.expr("IF(open_0 = open_1, open_0 != flipped, NULL)"), ignorenulls=True)
-    never_closed = F.col("ends_open") & F.lead("block").over(so_far).isNull()
-    complaint = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
-    begun = _that_holds("begun")
-    before = F.when(never_closed, complaint).otherwise(F.sum(begun).over(so_far) - begun)
-    return (
-        summaries.withColumn("flipped", flipped)
-        .withColumn("ends_open", F.coalesce(settled.over(so_far), F.lit(False)) != F.col("flipped"))
-        .withColumn("starts_open", F.lag("ends_open", default=False).over(so_far))
-        .select(*_BLOCK, "starts_open", before.alias("records_before"))
+    in_file = Window.partitionBy("file_name")
+    quoting_blocks_left = F.count("last_quote").over(in_file.orderBy(F.desc("block")))
+    entered_open = F.col("starts_open") & (quoting_blocks_left > 0)
+    return _with_quote_state(blocks, in_file.orderBy("block"), F.lit(False)).select(
+        *_BLOCK,
+        "first_line",
+        "line_count",
+        F.when(quoting_blocks_left == 1, F.col("last_quote")).alias("final_quote"),
+        entered_open.alias("entered_open"),
+        (~entered_open & ~F.col("is_uneven")).alias("is_plain"),
     )
 
 
+def _along_block() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("line_no")
+
+
+def _followed(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of the blocks that are not plain, each with its quote state."""
+    may_stay_open = F.expr("NOT line_no <=> final_quote")
+    steps = {name: F.col(name) & may_stay_open for name in ("open_0", "open_1")}
+    uneven = lines.join(blocks.where("NOT is_plain"), _BLOCK).withColumns(steps)
+    return _with_quote_state(uneven, _along_block(), F.col("entered_open"))
+
+
 class LargeFiles:
     """The records of files that are scanned as ``file_name``, ``block`` and ``line``.
 
     ``lines`` must come straight from the scan, split at LF only, and ``block`` must rise along a
-    file. The files are read once, and only records of several lines are ever shuffled. Results have
-    ``file_name``, ``record_no`` and the text of the ``record``.
+    file. The files are read once. A block is shuffled only if it has empty lines or quoted line
+    breaks. Results have ``file_name``, ``record_no`` and the text of the ``record``.
     """
 
     def __init__(self, lines: DataFrame):
-        self._lines = materialize(_speculate(lines))
-        self._starts = broadcast_if_few(_block_starts(self._lines))
-
-    def _records_where(self, wanted: str) -> DataFrame:
-        continues = _that_holds("continues")
-        numbered = (
-            self._lines.join(self._starts, _BLOCK)
-            .where(continues | ~F.col("is_blank"))
-            .withColumn("record_no", F.col("records_before") + _that_holds("begun") - 1)
-            .withColumn("is_part", continues | _that_holds("open"))
-            .where(wanted)
+        self._lines = materialize(
+            lines.select(
+                "*",
+                F.monotonically_increasing_id().alias("line_no"),
+                F.col("line").isin("", "\r").alias("is_blank"),
+                has_lone_quote("line").alias("has_lone_quote"),
+                ends_in_quotes("line", starts_in_quotes=False).alias("open_0"),
+                ends_in_quotes("line", starts_in_quotes=True).alias("open_1"),
+            )
+        )
+        blocks = broadcast_if_few(_summaries(self._lines))
+        begun = _followed(self._lines, blocks).where(_BEGINS_RECORD).groupBy(*_BLOCK).count()
+        records = F.expr("IF(is_plain, line_count, coalesce(count, 0))")
+        before = F.sum(records).over(Window.partitionBy("file_name").orderBy("block")) - records
+        self._blocks = broadcast_if_few(
+            blocks.join(begun, _BLOCK, "left").withColumn("records_before", before)
+        )
+
+    def _records(self, lines: DataFrame, wanted: str) -> DataFrame:
+        plain = lines.join(self._blocks.where("is_plain"), _BLOCK).selectExpr(
+            "file_name", "records_before + line_no - first_line AS record_no", "line"
+        )
+        begun = F.count_if(F.expr(_BEGINS_RECORD)).over(_along_block())
+        uneven = (
+            _followed(lines, self._blocks)
+            .withColumn("record_no", F.col("records_before") + begun - 1)
+            .where("starts_open OR NOT is_blank")
         )
         parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
         joined_lines = (
-            numbered.where("is_part")
+            uneven.where("starts_open OR ends_open")
             .groupBy("file_name", "record_no")
             .agg(F.array_join(parts["line"], "\n").alias("line"))
         )
-        single_lines = numbered.where("NOT is_part").select(*joined_lines.columns)
+        single_lines = uneven.where("NOT (starts_open OR ends_open)").select(*plain.columns)
         record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-        return single_lines.union(joined_lines).selectExpr("file_name", "record_no", record)
+        found = union_all([plain, single_lines, joined_lines]).where(wanted)
+        return found.selectExpr("file_name", "record_no", record)
 
     def headers(self) -> DataFrame:
-        """Each file's first record, which has number 0."""
-        return self._records_where("record_no = 0")
+        """Each file's first record, which has number 0. Later blocks are skipped by the scan."""
+        (last_block,) = self._blocks.where("records_before <= 1").agg(F.max("block")).first()
+        return self._records(self._lines.where(F.col("block") <= last_block), "record_no = 0")
 
     def data_records(self) -> DataFrame:
         """All other records, numbered from 1 in each file."""
-        return self._records_where("record_no > 0")
+        return self._records(self._lines, "record_no > 0")
