@@ -29,9 +29,9 @@ class Audit:
 
 @dataclass(frozen=True)
 class AuditedTable:
-    """A table of ``schema`` whose versions lie under ``root``; one small record names the live one.
+    """A table of ``schema`` with its versions under ``root``; the latest record names the live one.
 
-    Replacing that record is the only step that readers notice. Versions are never changed or
+    Adding such a record is the only step that readers notice. Versions are never changed or
     removed, so a rejected one can be examined and a running reader is never cut off.
     """
 
@@ -48,14 +48,14 @@ class AuditedTable:
         stored = storage.store(candidate, path)
         audit = Audit(path, *stored.selectExpr("count(*)", f"count_if({violated})").first())
         if audit.passed:
-            storage.write_record(self.spark, f"{self.root}/published.json", {"version": version})
+            storage.write_record(self.spark, f"{self.root}/published", {"version": version})
         else:
             log.warning("Not published: %s", audit)
         return audit
 
     def read(self) -> DataFrame:
         """The published version, or no rows if none has passed yet."""
-        record = storage.read_record(self.spark, f"{self.root}/published.json")
+        record = storage.read_record(self.spark, f"{self.root}/published")
         if record is None:
             return storage.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{record['version']}")

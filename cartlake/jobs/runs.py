@@ -1,6 +1,6 @@
 """What each step of a refresh did, kept in the lakehouse so that it outlives the application.
 
-``_runs/<step>.json`` holds a step's latest status, and ``_reports/<step>`` its latest checks.
+``_runs/<step>`` holds each status that a step has had, and ``_reports/<step>`` its latest checks.
 """
 
 import logging
@@ -28,13 +28,13 @@ class Run:
 
 def read_status(lakehouse: Lakehouse, step: str) -> dict | None:
     """The latest ``run_id``, ``attempt`` and ``status`` of a step, if it ever started."""
-    return storage.read_record(lakehouse.spark, lakehouse.path("_runs", f"{step}.json"))
+    return storage.read_record(lakehouse.spark, lakehouse.path("_runs", step))
 
 
 def write_status(lakehouse: Lakehouse, step: str, run: Run, status: str, **details: object) -> None:
-    """Replace the status record of a step."""
+    """Record the latest status of a step."""
     record = {**asdict(run), "status": status, **details}
-    storage.write_record(lakehouse.spark, lakehouse.path("_runs", f"{step}.json"), record)
+    storage.write_record(lakehouse.spark, lakehouse.path("_runs", step), record)
 
 
 def has_passed(lakehouse: Lakehouse, step: str, run: Run) -> bool:

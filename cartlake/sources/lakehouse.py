@@ -1,23 +1,31 @@
 """Published tables: a folder and a catalog namespace for each layer."""
 
-from collections.abc import Mapping
+import json
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartlake.errors import MissingInputError
 from cartlake.functions.values import literal, quoted
 from cartlake.sources import storage
 
+TRIAL_PREFIX = "trial_"
+
 
 class Lakehouse:
     """The tables under ``root``, stored at ``<root>/<layer>/<name>``.
 
-    Each is registered in the session's catalog as ``<prefix><layer>.<name>`` for SQL users. Give
-    lakehouses that share a catalog different prefixes, or a name goes to the latest writer.
+    A table has two slots that take turns, and a record that names the live one. New rows go to the
+    other slot, so a write that fails costs nothing and a running reader outlasts one refresh.
+
+    Each table is registered in the session's catalog as ``<prefix><layer>.<name>`` for SQL users.
+    Give lakehouses that share a catalog different prefixes, or a name goes to the latest writer.
 
     If ``bucketed``, a table that names a key gets one bucket per shuffle partition, and sessions
     with as many partitions join it without a shuffle. Only the catalog knows about buckets, so it
-    has to be a lasting one.
+    has to be a lasting one. With ``monthly_fact``, the order fact has a folder per purchase month.
     """
 
     def __init__(
@@ -27,17 +35,22 @@ class Lakehouse:
         prefix: str = "",
         table_format: str = "parquet",
         bucketed: bool = False,
+        monthly_fact: bool = False,
     ):
         self.spark = spark
         self.root = storage.qualified(spark, root)
         self.prefix = prefix
         self.table_format = table_format
         self.bucketed = bucketed
+        self.monthly_fact = monthly_fact
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty lakehouse under the cluster's shared folder."""
-        return cls(spark, storage.new_folder(spark, "lakehouse"))
+    @staticmethod
+    def fresh(spark: SparkSession) -> "Lakehouse":
+        """An empty lakehouse for a trial, under the cluster's shared folder.
+
+        Where a table outside that folder has a name already, its own is called ``trial_<name>``.
+        """
+        return _TrialLakehouse(spark)
 
     def path(self, *parts: str) -> str:
         """A location under the root."""
@@ -52,24 +65,68 @@ class Lakehouse:
         namespace, location = quoted(self.prefix + layer), literal(self.path(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {location}")
 
-    def replace(self, layer: str, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def _live(self, layer: str, name: str) -> dict | None:
+        return storage.read_record(self.spark, self.path(layer, name, "_published"))
+
+    def _claim(self, layer: str, name: str) -> str | None:
+        """Where the catalog table lies that a new version would replace, if there is one."""
+        table = self.catalog_name(layer, name)
+        if not self.spark.catalog.tableExists(table):
+            return None
+        ((description,),) = self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()
+        return json.loads(description).get("location", "")
+
+    def replace(
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        key: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Replace a table in full, whatever its schema was, and return it as stored.
 
-        ``key`` is a unique column by which the table will be joined.
+        ``key`` is a unique column by which the table will be joined. ``rows`` may read the table.
         """
-        self.create_namespace(layer)
-        writer = rows.write
+        live = self._live(layer, name)
+        slot = "b" if live and live["slot"] == "a" else "a"
+        location = self.path(layer, name, slot)
+        writer, buckets = storage.replacing(rows), None
         if key and self.bucketed:
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
-        writer.saveAsTable(
-            self.catalog_name(layer, name),
-            format=self.table_format,
-            mode="overwrite",
-            path=self.path(layer, name),
-        )
+            buckets = [int(self.spark.conf.get("spark.sql.shuffle.partitions")), key]
+            writer = storage.replacing(rows.repartition(*buckets)).bucketBy(*buckets)
+        elif partition_by:
+            writer = storage.replacing(rows.hint("rebalance", *partition_by))
+        writer = writer.format(self.table_format).partitionBy(list(partition_by))
+
+        self.create_namespace(layer)
+        replaced = self._claim(layer, name)
+        table = self.catalog_name(layer, name)
+        draft = table if replaced is None else self.catalog_name(layer, f"draft_{uuid.uuid4().hex}")
+        writer.saveAsTable(draft, path=location)
+        layout = {
+            "schema": rows.schema.jsonValue(),
+            "format": self.table_format,
+            "buckets": buckets,
+            "partition_by": list(partition_by),
+        }
+        published = {"slot": slot, "layout": layout}
+        storage.write_record(self.spark, self.path(layer, name, "_published"), published)
+        is_same_table = live and replaced == self.path(layer, name, live["slot"])
+        if is_same_table and live["layout"] == layout and not partition_by:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+            self.spark.sql(f"DROP TABLE {draft}")
+        elif draft != table:
+            self.spark.sql(f"DROP TABLE {table}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
         return self.table(layer, name)
 
+    def replace_all_versions(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Replace a published table and its previous version, so that only ``rows`` are on file."""
+        partition_by = self._live(layer, name)["layout"]["partition_by"]
+        self.replace(layer, name, rows, partition_by=partition_by)
+        self.replace(layer, name, self.read(layer, name), partition_by=partition_by)
+
     def create_view(self, layer: str, view: str, table: str, columns: Mapping[str, str]) -> None:
         """Show a published table under another name, with its ``columns`` renamed."""
         renamed = ", ".join(f"{quoted(old)} AS {quoted(new)}" for old, new in columns.items())
@@ -84,9 +141,29 @@ class Lakehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table of this lakehouse. Without buckets, the session's catalog need not know it."""
-        location = self.path(layer, name)
-        if not storage.exists(self.spark, location):
+        live = self._live(layer, name)
+        if live is None:
+            location = self.path(layer, name)
             raise MissingInputError(f"Table {layer}.{name} has not been published at {location}")
         if self.bucketed:
             return self.table(layer, name)
-        return self.spark.read.load(location, format=self.table_format)
+        layout = live["layout"]
+        schema = StructType.fromJson(layout["schema"])
+        return self.spark.read.load(self.path(layer, name, live["slot"]), layout["format"], schema)
+
+
+class _TrialLakehouse(Lakehouse):
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, storage.new_folder(spark, "lakehouse"))
+        self._taken_names = set()
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        is_taken = (layer, name) in self._taken_names
+        return super().catalog_name(layer, TRIAL_PREFIX + name if is_taken else name)
+
+    def _claim(self, layer: str, name: str) -> str | None:
+        location = super()._claim(layer, name)
+        if location is None or location.startswith(self.root.rpartition("/")[0] + "/"):
+            return location
+        self._taken_names.add((layer, name))
+        return super()._claim(layer, name)

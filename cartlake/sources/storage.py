@@ -48,26 +48,41 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def _latest_record_no(spark: SparkSession, path: str) -> int:
+    """The number of the latest record, or 0. Numbers have no gaps, so no listing is needed."""
+    file_system, folder = _locate(spark, path)
+    found, step = 0, 1
+    while step:
+        if file_system.exists(folder.suffix(f"/{found + step}.json")):
+            found, step = found + step, step * 2
+        else:
+            step //= 2
+    return found
+
+
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Store a small JSON record. It is renamed into place, so nobody reads half of one."""
-    file_system, target = _locate(spark, path)
+    """Store a small JSON record as the latest in the folder ``path``, which takes one writer.
+
+    It gets the next number only once it is whole, and no record is ever replaced. So a reader finds
+    either the old or the new one, also on a file system that cannot overwrite atomically.
+    """
+    file_system, target = _locate(spark, f"{path}/{_latest_record_no(spark, path) + 1}.json")
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(record, indent=2).encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, draft, target, options)
+    if not file_system.rename(draft, target):
+        raise OSError(f"Could not store {target}; is another job writing there?")
 
 
 def read_record(spark: SparkSession, path: str) -> dict | None:
-    """The record that ``write_record`` stored at ``path``, if there is one."""
-    file_system, located = _locate(spark, path)
-    if not file_system.exists(located):
+    """The latest record that ``write_record`` stored at ``path``, if there is one."""
+    number = _latest_record_no(spark, path)
+    if not number:
         return None
+    file_system, located = _locate(spark, f"{path}/{number}.json")
     stream = file_system.open(located)
     try:
         return json.loads(stream.readAllBytes())

@@ -2,14 +2,19 @@
 
 import gzip
 import random
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 
 from cartlake.errors import MissingInputError
 from cartlake.functions.csv_text import NULL_MARKERS
 from cartlake.session import session_settings, side_by_side
-from cartlake.sources import storage
+from cartlake.sources import large_csv, storage
 from cartlake.sources.csv_files import CsvFiles
 from cartlake.sources.json_service import fetch_years
 from cartlake.sources.lakehouse import Lakehouse
@@ -62,11 +67,7 @@ def test_a_large_file_is_read_by_many_tasks_although_fields_span_lines(spark, tm
     records = [(str(number), note) for number, note in enumerate(notes)]
     content = csv_text([("id", "note"), *records], "\r\n")
     folder = write_files(tmp_path / "in", {"large.csv": content})
-    small_pieces = {
-        "spark.sql.files.maxPartitionBytes": str(len(content) // 40),
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    with session_settings(spark, small_pieces):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(content) // 40)}):
         found = CsvFiles(spark, folder, whole_file_bytes=100).read(["id", "note"]).collect()
     assert_same_rows(found, [(*record, "large.csv", no) for no, record in enumerate(records, 1)])
 
@@ -78,10 +79,25 @@ def test_a_compressed_file_is_unpacked(spark, tmp_path, whole_file_bytes):
     assert found.collect() == [("1\n2", "a.csv.gz", 1)]
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"cut.csv": 'a,b\n1,"never closed\n2,x\n'})
-    with pytest.raises(Exception, match="never closed in cut.csv"):
-        CsvFiles(spark, folder, whole_file_bytes=0).read(["a"]).collect()
+def test_files_of_any_size_are_read_alike_however_broken_their_quotes(spark, tmp_path, monkeypatch):
+    def jvm_only(rows):
+        assert not re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().toString())
+        return rows
+
+    def scan_in_tiny_blocks(lines):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+            return storage.materialize(jvm_only(lines))
+
+    monkeypatch.setattr(large_csv, "materialize", scan_in_tiny_blocks)
+    dice, parts = random.Random(5), ("x", "yy", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r")
+    contents = {f"{n}.csv": "a,b\n" + "".join(dice.choices(parts, k=n)) for n in range(120)}
+    contents["cut.csv"] = 'a,b\n1,2\n3,"x\n' + "5,6\n" * 30
+    folder = write_files(tmp_path / "in", contents)
+    whole = CsvFiles(spark, folder).read(["a", "b"]).collect()
+    in_blocks = CsvFiles(spark, folder, whole_file_bytes=0).read(["a", "b"])
+    assert_same_rows(jvm_only(in_blocks).collect(), whole)
+    cut = [row[:2] for row in whole if row._file_name == "cut.csv"]
+    assert cut == [("1", "2"), ("3", '"x'), *[("5", "6")] * 30]
 
 
 def test_the_first_records_are_found_behind_any_number_of_files_without_any(spark, tmp_path):
@@ -130,6 +146,24 @@ def test_service_answers_are_kept_exactly_and_fetched_once(spark, tmp_path, sche
     assert_same_rows(answers.drop("url").collect(), expected)
 
 
+def test_error_statuses_and_slow_answers_fail_only_their_own_year(spark):
+    def opener(request, timeout):
+        year = int(request.full_url.rpartition("/")[2])
+        assert request.get_header("Accept") == "application/json"
+        if year in (2, 3):
+            raise HTTPError(request.full_url, {2: 404, 3: 500}[year], "made up", {}, None)
+        if year == 4:
+            raise TimeoutError
+        if year == 5:
+            time.sleep(20 * timeout)
+        return nullcontext(SimpleNamespace(status=200, read=lambda: b"[]"))
+
+    url = "https://holidays.invalid/{year}"
+    answers = fetch_years(spark, url, 1, 5, timeout_seconds=1, opener=opener).drop("url")
+    expected = [(1, 200, "[]"), (2, 404, None), (3, 500, None), (4, None, None), (5, None, None)]
+    assert_same_rows(answers.collect(), expected)
+
+
 def test_an_address_without_a_year_is_refused(spark):
     with pytest.raises(ValueError, match="year"):
         fetch_years(spark, "file:///holidays.json", 2001, 2002)
@@ -146,6 +180,30 @@ def test_a_table_is_replaced_whatever_its_schema_was(spark, lakehouse):
         lakehouse.read("silver", "things")
 
 
+def test_a_failed_write_keeps_the_published_table(spark, lakehouse):
+    lakehouse.replace("gold", "numbers", spark.range(1))
+    lakehouse.replace("gold", "numbers", spark.range(2))
+    running_reader = lakehouse.read("gold", "numbers")
+    doomed = spark.range(9).selectExpr("IF(id = 7, raise_error('lost'), id) AS id")
+    with pytest.raises(Exception, match="lost"):
+        lakehouse.replace("gold", "numbers", doomed)
+    assert [get("gold", "numbers").count() for get in (lakehouse.table, lakehouse.read)] == [2, 2]
+    assert lakehouse.replace("gold", "numbers", spark.range(3)).count() == 3
+    assert running_reader.count() == 2
+    tables = spark.catalog.listTables(lakehouse.prefix + "gold")
+    assert [table.name for table in tables] == ["numbers"]
+
+
+def test_a_trial_leaves_the_names_of_another_lakehouse_alone(spark, tmp_path):
+    Lakehouse(spark, str(tmp_path)).replace("live", "taken", spark.range(7))
+    for rows in (1, 2):
+        trial = Lakehouse.fresh(spark)
+        for name in ("taken", "free"):
+            assert trial.replace("live", name, spark.range(rows)).count() == rows
+    counts = [spark.table(f"live.{name}").count() for name in ("taken", "trial_taken", "free")]
+    assert counts == [7, 2, 2]
+
+
 @pytest.mark.parametrize("name", ["", "..", "../silver"])
 def test_a_table_name_cannot_lead_out_of_its_layer(spark, lakehouse, name):
     with pytest.raises(ValueError, match="plain name"):
@@ -155,7 +213,7 @@ def test_a_table_name_cannot_lead_out_of_its_layer(spark, lakehouse, name):
 def test_tables_can_have_another_format(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path), "orc_", "orc")
     assert lakehouse.replace("gold", "numbers", spark.range(2, numPartitions=1)).count() == 2
-    assert list(tmp_path.glob("gold/numbers/*.orc"))
+    assert list(tmp_path.glob("gold/numbers/*/*.orc"))
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -181,13 +239,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_record_is_replaced_whole(spark, tmp_path):
-    path = f"{tmp_path}/deep/record.json"
+    path = f"{tmp_path}/deep/record"
     assert storage.read_record(spark, path) is None
     for record in ({"text": "é" * 100}, {"n": 2}):
         storage.write_record(spark, path, record)
         assert storage.read_record(spark, path) == record
 
 
+def test_a_concurrent_reader_always_finds_a_whole_and_recent_record(spark, tmp_path):
+    path, seen = str(tmp_path / "record"), []
+    storage.write_record(spark, path, {"n": 0})
+    with ThreadPoolExecutor(1) as writer:
+        writes = [writer.submit(storage.write_record, spark, path, {"n": n}) for n in range(100)]
+        while not writes[-1].done():
+            seen.append(storage.read_record(spark, path)["n"])
+    assert seen == sorted(seen) and storage.read_record(spark, path) == {"n": 99}
+
+
 def test_keyed_table_moves_a_row_and_leaves_other_partitions_alone(spark, tmp_path):
     schema = "id int, part string"
     table = KeyedTable(spark, str(tmp_path / "table"), "id int", "part", ["id"])
