@@ -9,6 +9,14 @@ class BadInputError(ValueError):
     """An input exists but cannot be loaded: it is empty, malformed or lacks columns."""
 
 
+class MissingColumnsError(BadInputError):
+    """Required ``columns`` are absent."""
+
+    def __init__(self, subject: str, columns: list[str]):
+        self.columns = columns
+        super().__init__(f"Columns {', '.join(columns)} are missing from {subject}")
+
+
 class QualityError(ValueError):
     """Checks have failed. ``failures`` maps each failed check, in order, to its row count."""
 

@@ -2,16 +2,16 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.errors import BadInputError
-from cartlake.jobs.ingest import register_staged
+from cartlake.jobs.ingest import Staged, register_staged, stage_rows
 from cartlake.jobs.runs import Run, enforce, recorded
 from cartlake.operators.dedup import keep_least
 from cartlake.plans import bronze
 from cartlake.plans.silver import HOLIDAYS
-from cartlake.quality.rules import check_tables, require_columns
+from cartlake.quality.rules import check_tables, require_columns, require_rows
 from cartlake.sources import storage
 from cartlake.sources.json_service import fetch_years
 from cartlake.sources.lakehouse import Lakehouse
@@ -25,13 +25,12 @@ HolidaySource = str | DataFrame
 
 
 def _answers(
-    source: HolidaySource, lakehouse: Lakehouse, first_year: int, last_year: int
+    spark: SparkSession, source: HolidaySource, staging: str, first_year: int, last_year: int
 ) -> DataFrame:
     """Each year's answer, read from the source once. A year without one has a null status."""
-    spark = lakehouse.spark
     if isinstance(source, str):
-        staging = lakehouse.path("_staging", "holiday_answers")
-        return fetch_years(spark, source, first_year, last_year, staging)
+        path = storage.subfolder(staging, "holiday_answers")
+        return fetch_years(spark, source, first_year, last_year, path)
     years = spark.range(first_year, last_year + 1, numPartitions=1).toDF("request_year")
     wanted = source.where(F.col("request_year").between(first_year, last_year))
     return storage.materialize(years.join(wanted, "request_year", "left"))
@@ -42,6 +41,29 @@ def unusable_answers(answers: DataFrame) -> DataFrame:
     return answers.withColumn("reason", bronze.answer_problem()).where("reason IS NOT NULL")
 
 
+def stage_holidays(
+    spark: SparkSession,
+    source: HolidaySource,
+    staging: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    run_time: str | None = None,
+) -> Staged:
+    """Stage the holidays of an inclusive range as text, with lineage. ``run_time`` defaults to now.
+
+    One unusable year fails the job before older staged rows are touched, since a calendar that
+    lacks a year would silently mark its holidays as ordinary days.
+    """
+    answers = _answers(spark, source, staging, first_year, last_year)
+    problems = unusable_answers(answers).select("request_year", "reason").distinct().collect()
+    if problems:
+        listed = ", ".join(f"{year}: {reason}" for year, reason in sorted(problems))
+        raise BadInputError(f"The holiday service gave no usable answer for {listed}")
+    rows = bronze.holidays(answers, run_time or datetime.now(timezone.utc).isoformat())
+    require_rows(rows, "the answers of the holiday service")
+    return stage_rows(rows, "holidays", staging)
+
+
 def refresh_holidays(
     source: HolidaySource,
     lakehouse: Lakehouse,
@@ -50,22 +72,11 @@ def refresh_holidays(
     run_time: str | None = None,
     run: Run | None = None,
 ) -> DataFrame:
-    """Replace ``bronze.holidays`` with the holidays of an inclusive range. Gives the checks.
-
-    One unusable year fails the job before anything is published, since a calendar that lacks a
-    year would silently mark its holidays as ordinary days. ``run_time`` defaults to now.
-    """
+    """Replace ``bronze.holidays`` with what ``stage_holidays`` stages. Gives the checks."""
+    spark, staging = lakehouse.spark, lakehouse.path("_staging")
     with recorded(lakehouse, "holidays", run):
-        answers = _answers(source, lakehouse, first_year, last_year)
-        problems = unusable_answers(answers).select("request_year", "reason").distinct().collect()
-        if problems:
-            listed = ", ".join(f"{year}: {reason}" for year, reason in sorted(problems))
-            raise BadInputError(f"The holiday service gave no usable answer for {listed}")
-
-        path = lakehouse.path("_staging", "tables", "holidays")
-        rows = bronze.holidays(answers, run_time or datetime.now(timezone.utc).isoformat())
-        storage.write_parquet(rows, path)
-        require_columns(storage.read_parquet(lakehouse.spark, path), REQUIRED_COLUMNS, path)
+        path = stage_holidays(spark, source, staging, first_year, last_year, run_time).path
+        require_columns(storage.read_parquet(spark, path), REQUIRED_COLUMNS, path)
         published = register_staged(lakehouse, path, "holidays")
         return enforce(lakehouse, "holidays", check_tables("bronze", {"holidays": published}))
 
@@ -76,6 +87,6 @@ def backfill_holidays(answers: DataFrame, path: str, quarantine_path: str) -> Da
     A holiday that several years report is credited to the earliest. Returns the stored holidays.
     """
     storage.write_parquet(unusable_answers(answers), quarantine_path)
-    elements = bronze.holiday_elements(answers).drop("url")
+    elements = bronze.holiday_elements(answers).drop("element_no", "url")
     holidays = HOLIDAYS.clean(keep_least(elements, HOLIDAYS.keys, ["request_year"]))
     return storage.store(holidays, path)

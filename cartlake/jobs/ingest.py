@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.jobs.runs import Run, enforce, recorded
 from cartlake.operators.shaping import all_text
 from cartlake.plans.bronze import with_file_lineage, with_related_rows
-from cartlake.quality.rules import check_tables, require_rows
+from cartlake.quality.rules import check_tables, require_columns, require_rows
 from cartlake.session import default_settings, side_by_side
 from cartlake.sources import storage
 from cartlake.sources.csv_files import RECORD_NO, SMALL_FILE_SETTINGS, CsvFiles
@@ -23,6 +23,11 @@ from cartlake.sources.schemas import CSV_DATASETS, SOURCE_COLUMNS
 log = logging.getLogger(__name__)
 
 SAMPLE_ORDERS = 2000
+LINKING_COLUMNS = {
+    "orders": ("order_id", "customer_id"),
+    "customers": ("customer_id",),
+    "order_items": ("order_id",),
+}
 
 
 @dataclass(frozen=True)
@@ -44,26 +49,31 @@ def read_dataset(
 ) -> DataFrame:
     """The records of the CSV files at ``path``: all, or the first ``limit`` in file order.
 
-    They have every column that an accepted file has. The columns expected of a known ``table``
-    come first, and are there even if no file has them.
+    They have just the columns that some accepted file has, so that the loss of one is noticed.
+    Those expected of a known ``table`` come first.
     """
     files = CsvFiles(spark, path)
     report = rejected_path(staging, table)
     found, rejected = files.inspect_headers(report)
     if rejected:
         log.warning("Rejected %d %s files for their header; see %s", rejected, table, report)
-    columns = list(dict.fromkeys([*SOURCE_COLUMNS.get(table, ()), *found]))
+    expected = [name for name in SOURCE_COLUMNS.get(table, ()) if name in found]
+    columns = list(dict.fromkeys([*expected, *found]))
     return files.read(columns) if limit is None else files.read_first(columns, limit)
 
 
-def _stage(records: DataFrame, table: str, staging: str) -> Staged:
-    rows = with_file_lineage(records)
+def stage_rows(rows: DataFrame, table: str, staging: str) -> Staged:
+    """Stage bronze rows as Parquet, in place of the table's older staged data."""
     path = storage.subfolder(staging, "tables", table)
     count = storage.write_parquet(rows, path)
     log.info("Staged %d rows of %s at %s", count, table, path)
     return Staged(path, count, storage.read_back(rows, path))
 
 
+def _stage(records: DataFrame, table: str, staging: str) -> Staged:
+    return stage_rows(with_file_lineage(records), table, staging)
+
+
 def stage_csv(
     spark: SparkSession, path: str, table: str, staging: str, limit: int | None = None
 ) -> Staged:
@@ -82,6 +92,8 @@ def _select_related(
     records = side_by_side(spark, read, CSV_DATASETS)
     if sample_limit is None:
         return records
+    for name, keys in LINKING_COLUMNS.items():
+        require_columns(records[name], keys, f"the {name} files")
     # Finding even one related row may take a whole scan, so the few that there are get stored.
     related = with_related_rows(**records)
     return records | side_by_side(

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from cartlake.errors import MissingColumnsError
 from cartlake.jobs.runs import Run, enforce, recorded
 from cartlake.plans import gold, silver
 from cartlake.quality.rules import GOLD_RULES, SILVER_RULES, Rule, check_tables, gate_report
@@ -29,10 +30,26 @@ def _tables_of(source: Layer, layer: str) -> Mapping[str, DataFrame]:
     return source
 
 
+def _complete_bronze(source: Layer) -> Mapping[str, DataFrame]:
+    """The bronze tables. Fails, naming all of them, if some source columns are absent."""
+    raw = _tables_of(source, "bronze")
+    absent = [
+        f"{name}.{column}"
+        for name, rows in raw.items()
+        for column in set(silver.TABLES[name].source_columns).difference(rows.columns)
+    ]
+    if absent:
+        raise MissingColumnsError("bronze", sorted(absent))
+    return raw
+
+
 def _publish(
     lakehouse: Lakehouse, layer: str, tables: Mapping[str, DataFrame], rules: Sequence[Rule]
 ) -> DataFrame:
     def replace(name: str) -> DataFrame:
+        if name == "fact_orders" and lakehouse.monthly_fact:
+            by_month = gold.with_purchase_month(tables[name])
+            return lakehouse.replace(layer, name, by_month, partition_by=[gold.PURCHASE_MONTH])
         return lakehouse.replace(layer, name, tables[name], _JOIN_KEYS.get(name))
 
     published = side_by_side(lakehouse.spark, replace, tables)
@@ -47,15 +64,18 @@ def gate_bronze(
     Silver drops rows without a key, so only here can a rule about keys find anything.
     """
     with recorded(lakehouse, BRONZE_GATE):
-        raw = _tables_of(bronze, "bronze")
+        raw = _complete_bronze(bronze)
         typed = {name: silver.TABLES[name].clean(rows) for name, rows in raw.items()}
         return enforce(lakehouse, BRONZE_GATE, gate_report(typed, rules), "rule_name", "violations")
 
 
 def refresh_silver(bronze: Layer, lakehouse: Lakehouse, run: Run | None = None) -> DataFrame:
-    """Replace the four silver tables in ``lakehouse`` from ``bronze``. Gives the checks."""
+    """Replace the four silver tables in ``lakehouse`` from ``bronze``. Gives the checks.
+
+    If bronze lacks a source column, no table is touched.
+    """
     with recorded(lakehouse, "silver", run):
-        raw = _tables_of(bronze, "bronze")
+        raw = _complete_bronze(bronze)
         tables = {name: table.build(raw[name]) for name, table in silver.TABLES.items()}
         return _publish(lakehouse, "silver", tables, SILVER_RULES)
 

@@ -44,6 +44,7 @@ COLUMN_NAMES = {
     "is_delivered": "pedido_entregue",
     "is_late": "pedido_atrasado",
     "purchased_on_holiday": "compra_em_feriado",
+    "purchase_month": "mes_compra",
 }
 
 

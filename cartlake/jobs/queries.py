@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.errors import QualityError
-from cartlake.jobs import full_refresh, holidays, ingest, layers, runs
+from cartlake.jobs import full_refresh, holidays, ingest, layers, retention, runs
 from cartlake.jobs.development_sample import write_development_sample
 from cartlake.operators.shaping import union_all
-from cartlake.plans import gold, silver
+from cartlake.plans import bronze, gold, silver
 from cartlake.plans.shop import Shop
+from cartlake.session import side_by_side
 from cartlake.sources.csv_files import RECORD_NO
 from cartlake.sources.inputs import read_bronze_layer, read_table, table_path
 from cartlake.sources.lakehouse import Lakehouse
@@ -38,7 +39,9 @@ def bronze_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = N
     """Stage all customer files as all-text Parquet, with normalized names and lineage."""
     folder = _landing_zone(spark, data_dir, ["customers"])["customers"]
     staged = ingest.stage_csv(spark, folder, "customers", output or new_folder(spark, "staging"))
-    return staged.rows.select(*silver.CUSTOMERS.columns)
+    absent = set(silver.CUSTOMERS.columns).difference(staged.rows.columns)
+    nulls = dict.fromkeys(absent, F.lit(None).cast("string"))
+    return staged.rows.withColumns(nulls).select(*silver.CUSTOMERS.columns)
 
 
 def bronze_related_sample(
@@ -47,11 +50,6 @@ def bronze_related_sample(
     """Stage the first orders with their customers and items, and list the records taken."""
     inputs = _landing_zone(spark, data_dir)
     staged = ingest.stage_related(spark, inputs, output or new_folder(spark, "staging"))
-    ids = {
-        "orders": ["order_id", "customer_id"],
-        "customers": ["customer_id"],
-        "order_items": ["order_id"],
-    }
     return union_all(
         staged[dataset].rows.select(
             F.lit(dataset).alias("dataset"),
@@ -59,7 +57,7 @@ def bronze_related_sample(
             F.col(RECORD_NO).alias("record_no"),
             *columns,
         )
-        for dataset, columns in ids.items()
+        for dataset, columns in ingest.LINKING_COLUMNS.items()
     )
 
 
@@ -88,6 +86,23 @@ def refresh_bronze(
     return checks.selectExpr("check_name AS table_name", "row_count")
 
 
+def json_array_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each usable answer of the holiday service into one all-text row per element."""
+    return bronze.holiday_elements(read_table(spark, data_dir, "holiday_responses")).drop("url")
+
+
+def api_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark each answered holiday with its requested year, source, address, layer and run time."""
+    return bronze.holidays(read_table(spark, data_dir, "holiday_responses"), RECORDED_ANSWERS_TIME)
+
+
+def bronze_holidays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stage the recorded holidays of 2016 to 2018 as all-text Parquet, with lineage."""
+    answers = read_table(spark, data_dir, "holiday_responses")
+    staging = output or new_folder(spark, "staging")
+    return holidays.stage_holidays(spark, answers, staging, run_time=RECORDED_ANSWERS_TIME).rows
+
+
 def refresh_holidays(
     spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None
 ) -> DataFrame:
@@ -150,6 +165,22 @@ def resume_refresh(
     return full_refresh.published_tables(lakehouse)
 
 
+def erase_inactive_shoppers(
+    spark: SparkSession,
+    data_dir: str,
+    lakehouse: Lakehouse | None = None,
+    cutoff: str = "2017-01-01",
+) -> DataFrame:
+    """Build all layers, erase the shoppers who last bought before the cutoff, and list them."""
+    lakehouse = lakehouse or Lakehouse.fresh(spark)
+    raw = read_bronze_layer(spark, data_dir)
+    side_by_side(spark, lambda name: lakehouse.replace("bronze", name, raw[name]), raw)
+    for refresh in (layers.refresh_silver, layers.refresh_gold):
+        with suppress(QualityError):
+            refresh(lakehouse, lakehouse)
+    return retention.erase_inactive_shoppers(lakehouse, cutoff)
+
+
 def stratified_related_sample(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

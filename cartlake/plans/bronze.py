@@ -46,14 +46,14 @@ def answer_problem() -> Column:
 
 
 def holiday_elements(answers: DataFrame) -> DataFrame:
-    """One row per holiday in the usable answers, with its answer's ``request_year`` and ``url``."""
-    elements = F.explode(array_of_objects("body", HOLIDAY_FIELDS)).alias("element")
+    """One row per holiday in the usable answers, numbered from 1 in each, with its ``url``."""
+    elements = F.posexplode(array_of_objects("body", HOLIDAY_FIELDS)).alias("place", "element")
     texts = [
         F.coalesce(f"element.{field}", F.lit(MISSING_FIELD)).alias(f"holiday_{field}")
         for field in HOLIDAY_FIELDS
     ]
     exploded = answers.where(succeeded()).select("request_year", "url", elements)
-    return exploded.select(*texts, "request_year", "url")
+    return exploded.select("request_year", F.expr("place + 1 AS element_no"), *texts, "url")
 
 
 def holidays(answers: DataFrame, run_time: str) -> DataFrame:
@@ -65,4 +65,4 @@ def holidays(answers: DataFrame, run_time: str) -> DataFrame:
         "_ingestion_layer": F.lit("bronze"),
         "_ingestion_timestamp_utc": F.lit(run_time),
     }
-    return holiday_elements(answers).withColumns(lineage).drop("request_year", "url")
+    return holiday_elements(answers).withColumns(lineage).drop("request_year", "element_no", "url")

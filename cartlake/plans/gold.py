@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import calendar_fields, date_of, is_weekend, iso_weekday
+from cartlake.functions.dates import calendar_fields, date_of, is_weekend, iso_weekday, month_label
 from cartlake.functions.text import label_of
 from cartlake.functions.values import add_amounts, flag
 from cartlake.operators.dedup import drop_null_keys
@@ -55,6 +55,7 @@ ORDER_FACT_COLUMNS = {
 }
 ORDER_FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_FACT_COLUMNS.items())
 ORDER_AMOUNTS = ("goods_value", "freight_value", "total_value")
+PURCHASE_MONTH = "purchase_month"
 
 ITEM_FACT_COLUMNS = (
     "order_id",
@@ -153,15 +154,23 @@ def item_totals(items: DataFrame, decimals: int | None = None) -> DataFrame:
     """Per order, its number of items and their goods, freight and total value.
 
     The last bits of a floating-point sum depend on the order of its terms. With ``decimals``,
-    amounts are rounded to that many places and added exactly instead.
+    amounts are rounded to that many places and added exactly, unless they are too large for that.
     """
-    kind = "double" if decimals is None else f"decimal(28,{decimals})"
-    price, freight = (f"coalesce(CAST({name} AS {kind}), 0)" for name in ("price", "freight_value"))
+
+    def total(*names: str) -> str:
+        exact = {name: f"try_cast({name} AS decimal(28,{decimals}))" for name in names}
+        if decimals is None:
+            parts = [names]
+        else:
+            parts = [exact.values(), [f"IF({exact[name]} IS NULL, {name}, 0)" for name in names]]
+        row_sums = (" + ".join(f"coalesce({term}, 0)" for term in terms) for terms in parts)
+        return " + ".join(f"double(sum({row_sum}))" for row_sum in row_sums)
+
     return items.groupBy("order_id").agg(
         F.expr("count(*) AS item_count"),
-        F.expr(f"double(sum({price})) AS goods_value"),
-        F.expr(f"double(sum({freight})) AS freight_value"),
-        F.expr(f"double(sum({price} + {freight})) AS total_value"),
+        F.expr(f"{total('price')} AS goods_value"),
+        F.expr(f"{total('freight_value')} AS freight_value"),
+        F.expr(f"{total('price', 'freight_value')} AS total_value"),
     )
 
 
@@ -230,6 +239,11 @@ def fact_orders(details: DataFrame) -> DataFrame:
     return pick(details.withColumn("_copy", copies), ORDER_FACT_COLUMNS)
 
 
+def with_purchase_month(fact: DataFrame) -> DataFrame:
+    """Add the month, as ``YYYY-MM`` or ``undated``, by which a stored order fact is divided."""
+    return fact.withColumn(PURCHASE_MONTH, month_label("purchase_date_id"))
+
+
 def item_details(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """One row per item of a known order, with the order's timeline and customer.
 

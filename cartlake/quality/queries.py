@@ -120,6 +120,11 @@ def rule_item_amounts_non_negative(spark: SparkSession, data_dir: str) -> DataFr
     return _one_rule(rules.ITEM_AMOUNTS_NON_NEGATIVE, Shop(spark, data_dir).items)
 
 
+def rule_holiday_date_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the silver holidays without a date, which are those whose date cannot be read."""
+    return _one_rule(rules.HOLIDAY_DATE_PRESENT, Shop(spark, data_dir).holidays)
+
+
 def rule_fact_id_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the order fact without an order id."""
     return _one_rule(rules.FACT_ID_PRESENT, gold.fact_orders(Shop(spark, data_dir).order_details))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.errors import BadInputError
+from cartlake.errors import BadInputError, MissingColumnsError
 from cartlake.functions.values import literal
 from cartlake.operators.shaping import summary_lines, union_all
 
@@ -120,4 +120,4 @@ def require_columns(rows: DataFrame, required: Sequence[str], subject: str) -> N
     """Fail, naming all of them, if some ``required`` columns are absent."""
     absent = [name for name in required if name not in rows.columns]
     if absent:
-        raise BadInputError(f"Columns {', '.join(absent)} are missing from {subject}")
+        raise MissingColumnsError(subject, absent)

@@ -38,7 +38,7 @@ def test_times_are_zoneless_and_keep_fractions(spark):
 
 def test_dates(spark):
     expected = {"2018-1-5": date(2018, 1, 5), "2018-01-01 10:00:00": date(2018, 1, 1)}
-    unreadable = ("2018-02-30", "None", "2018", None)
+    unreadable = ("2018-02-30", "None", "2018", "2017-04-28Tjunk", "2017-04-28 sem data", None)
     assert_gives(spark, as_date("x"), expected | dict.fromkeys(unreadable))
 
 
@@ -135,13 +135,13 @@ def test_a_very_long_quoted_field_stays_whole(spark):
 
 
 def test_only_one_whole_json_array_counts(spark):
-    broken = ("", "null", '{"a": 1}', "[1, 2", "[1] x", "[1], [2]", "<html>", None)
+    broken = ("", "null", '{"a": 1}', "[1, 2", "[1] x", "[1], [2]", "[{}],1]", "<html>", None)
     expected = {"[]": 0, ' [1, null, {"a": 1}]\n': 3} | dict.fromkeys(broken)
     assert_gives(spark, F.array_size(json_text.array_elements("x")), expected)
 
 
 def test_json_objects_are_read_as_text(spark):
     expected = {r'[{"a": "\u00e9", "b": 1}, {"A": "x"}, {"a": null}]': ["é", None, None]}
-    mixed = ('[{"a": "x"}, 1]', '[{"a": "x"}, null]', "[{'a': 'x'}]")
+    mixed = ('[{"a": "x"}, 1]', '[{"a": "x"}, null]', "[{'a': 'x'}]", r'["{\"a\": \"x\"}"]')
     texts = json_text.array_of_objects("x", ["a"])["a"]
     assert_gives(spark, texts, expected | dict.fromkeys(mixed))

@@ -3,14 +3,16 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlake import cli
-from cartlake.errors import BadInputError, MissingInputError, QualityError
-from cartlake.jobs import full_refresh, holidays, ingest, layers, runs
+from cartlake.errors import BadInputError, MissingColumnsError, MissingInputError, QualityError
+from cartlake.jobs import full_refresh, holidays, ingest, layers, retention, runs
 from cartlake.jobs.portuguese import create_portuguese_views
 from cartlake.plans.shop import Shop
 from cartlake.quality import rules
+from cartlake.quality.landing import payload_shapes
 from cartlake.sources import storage
 from cartlake.sources.inputs import read_bronze_layer
 from cartlake.sources.lakehouse import Lakehouse
@@ -100,6 +102,22 @@ def test_every_unusable_year_is_named_and_nothing_is_published(spark, lakehouse)
     assert not storage.exists(spark, lakehouse.path("bronze", "holidays"))
 
 
+def test_texts_that_only_look_like_an_array_of_objects(spark):
+    day = json.dumps({"date": "2018-01-01", "name": "New Year", "type": "national"})
+    bodies = [f"[{day}]", f"[{day}, {json.dumps(day)}]", f"[{day}],1]"]
+    shapes = payload_shapes(answers_of(spark, *(answer(*each) for each in enumerate(bodies))))
+    expected = [(0, "ok", 1, 0), (1, "ok", 2, 1), (2, "not_array", None, None)]
+    assert_same_rows(shapes.collect(), expected)
+
+
+def test_no_holidays_at_all_leave_the_staged_ones_as_they_were(spark, tmp_path):
+    staged = holidays.stage_holidays(spark, answers_of(spark), str(tmp_path))
+    before = files_under(staged.path)
+    with pytest.raises(BadInputError, match="no rows"):
+        holidays.stage_holidays(spark, answers_of(spark, answer(1, "[]")), str(tmp_path), 1, 1)
+    assert staged.row_count == 3 and files_under(staged.path) == before
+
+
 def test_a_backfill_sets_unusable_answers_aside(spark, tmp_path):
     answers = answers_of(spark, answer(2001), answer(2002, status=429), answer(2003, "<html>"))
     loaded = holidays.backfill_holidays(answers, f"{tmp_path}/days", f"{tmp_path}/aside")
@@ -173,6 +191,46 @@ def test_a_failed_layer_stops_the_run_and_is_rebuilt_on_resume(spark, lakehouse,
     assert_same_rows(attempts.collect(), [("bronze", 1), ("silver", 2), ("gold", 2)])
 
 
+def test_a_column_that_no_file_has_stops_the_run_before_gold(spark, lakehouse, inputs):
+    full_refresh.refresh_all(inputs, answers_of(spark), lakehouse)
+    before = files_under(lakehouse.path("gold"))
+    for dataset, column in (("order_items", "price"), ("orders", "order_status")):
+        file = Path(inputs[dataset], f"{dataset}.csv")
+        file.write_text(file.read_text().replace(column, "renamed"))
+    with pytest.raises(MissingColumnsError, match="order_items.price, orders.order_status"):
+        full_refresh.refresh_all(inputs, answers_of(spark), lakehouse)
+    assert "price" not in lakehouse.table("bronze", "order_items").columns
+    assert runs.read_status(lakehouse, "silver")["status"] == "failed"
+    assert before and files_under(lakehouse.path("gold")) == before
+
+
+def test_erasure_leaves_no_trace_in_any_version_and_keeps_the_orders(spark, lakehouse, tmp_path):
+    old_orders = [order(c, c, purchased="2016-12-31 23:59:59") for c in ("gone", "lone", "old")]
+    accounts = [("gone", "u1"), ("idle", "u1"), ("lone", None)]
+    stays = [customer("old", "u2"), customer("new", "u2"), customer("never", None)]
+    inputs = write_landing_zone(
+        tmp_path / "landing",
+        orders=[*old_orders, order("new", "new")],
+        customers=[*[customer(*account, city="secret") for account in accounts * 2], *stays],
+        order_items=[item("gone")],
+    )
+    lakehouse = Lakehouse(spark, lakehouse.root, lakehouse.prefix, monthly_fact=True)
+    full_refresh.refresh_all(inputs, answers_of(spark), lakehouse)
+    erased = retention.erase_inactive_shoppers(lakehouse, "2017-01-01").drop("last_purchase_date")
+    assert_same_rows(erased.collect(), [("gone", 2, 1), ("idle", 2, 0), ("lone", 2, 1)])
+    root = tmp_path / "lakehouse"
+    stored = files_under(root)
+    tables = [name for name in stored if not name.startswith("_")]
+    assert not any("secret" in str(pq.read_table(root / name).to_pylist()) for name in tables)
+    fact = lakehouse.table("gold", "fact_orders").where("purchase_month = '2016-12'")
+    expected = [("gone", None, 11.0), ("lone", None, 0.0), ("old", "AA", 0.0)]
+    assert_same_rows(fact.select("order_id", "customer_state", "total_value").collect(), expected)
+    assert any("purchase_month=2016-12" in name for name in tables)
+    target = ["--lakehouse", lakehouse.root, "--prefix", lakehouse.prefix]
+    assert cli.main(["erase", *target, "--inactive-since", "2017-01-01"]) == 0
+    assert files_under(root) == stored
+
+
 def test_a_step_that_was_killed_does_not_pass_for_finished(lakehouse):
     run = runs.Run()
     with pytest.raises(KeyboardInterrupt), runs.recorded(lakehouse, "silver", run):

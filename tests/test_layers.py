@@ -141,5 +141,6 @@ def test_order_fact_repeats_an_order_for_each_holiday_and_the_unique_fact_does_n
 
 def test_decimal_totals_are_exact(spark):
     items = [item("o", str(number), price="0.10", freight="0.20") for number in range(3)]
+    items.append(item("huge", price="1e30"))
     totals = gold.item_totals(silver.ORDER_ITEMS.build(bronze(spark, "order_items", items)), 2)
-    assert totals.collect() == [("o", 3, 0.3, 0.6, 0.9)]
+    assert sorted(totals.collect()) == [("huge", 1, 1e30, 1.0, 1e30), ("o", 3, 0.3, 0.6, 0.9)]
