@@ -8,23 +8,20 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import UNDATED, month_label
 from cartlake.incremental.silver_store import SilverStore
-from cartlake.operators.joins import matching, matching_any
+from cartlake.operators.joins import matching, matching_any, not_matching
+from cartlake.operators.shaping import union_all
 from cartlake.plans import gold, silver
 from cartlake.plans.bronze import with_related_rows
+from cartlake.plans.gold import PURCHASE_MONTH, with_purchase_month
 from cartlake.plans.shop import Shop
 from cartlake.session import side_by_side
-from cartlake.sources.partitioned import KeyedTable, PartitionedTable
+from cartlake.sources.partitioned import BatchLog, KeyedTable, PartitionedTable
 from cartlake.sources.schemas import CSV_DATASETS
-from cartlake.sources.storage import materialize, scratch
+from cartlake.sources.storage import materialize, materialize_counted, scratch
 
-PURCHASE_MONTH = "purchase_month"
 _HALF_A_CENT = 0.005
 
 
-def _by_month(fact: DataFrame) -> DataFrame:
-    return fact.withColumn(PURCHASE_MONTH, month_label("purchase_date_id"))
-
-
 def _differing(fresh: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
     """The ``fresh`` rows that are not ``stored`` as they are, with their change and ``old_month``.
 
@@ -74,7 +71,7 @@ class MonthlyFact:
 
     def write(self, fact: DataFrame) -> None:
         """Store every month that ``fact`` has."""
-        self._stored.replace_partitions(_by_month(fact))
+        self._stored.replace_partitions(with_purchase_month(fact))
 
     def backfill(self, fact: DataFrame, month: str) -> None:
         """Replace one month, ``YYYY-MM`` or ``undated``, with its rows in ``fact``.
@@ -83,7 +80,7 @@ class MonthlyFact:
         """
         if not re.fullmatch(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNDATED}", month):
             raise ValueError(f"Not a purchase month: {month!r}")
-        rows = _by_month(fact).where(F.col(PURCHASE_MONTH) == month)
+        rows = with_purchase_month(fact).where(F.col(PURCHASE_MONTH) == month)
         self._stored.replace_partitions(rows, [month])
 
     def read(self) -> DataFrame:
@@ -94,7 +91,8 @@ class MonthlyFact:
 class IncrementalFact:
     """The one-row-per-order fact and the silver tables behind it, all stored under ``root``.
 
-    Orders, items and customers may arrive in any order. ``holidays`` is the silver table.
+    Orders, items and customers may arrive in any order. ``holidays`` is the silver table. Every
+    batch, applied or retracted, needs an id of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, holidays: DataFrame):
@@ -106,12 +104,15 @@ class IncrementalFact:
         }
         schema = f"{gold.ORDER_FACT_SCHEMA}, _change string, _changed_in bigint"
         self._fact = KeyedTable(spark, f"{root}/fact_orders", schema, PURCHASE_MONTH, ["order_id"])
+        self._deleted = BatchLog(
+            spark, f"{root}/deleted_orders", f"order_id string, {PURCHASE_MONTH} string"
+        )
 
     def _build(self, orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
         return gold.fact_orders_unique(gold.order_details(orders, customers, items, self.holidays))
 
     def _changes(self, batch: Mapping[str, DataFrame], batch_id: int) -> DataFrame:
-        """The fact rows that a batch, already merged, makes new or different.
+        """The fact rows that a batch, already in silver, makes new or different.
 
         The orders that it touches are stored first. Spark then knows how few they are, and picks
         their rows out of the other tables without shuffling those.
@@ -138,22 +139,51 @@ class IncrementalFact:
         if not self._fact.exists():
             fact = self._build(*[self.silver[name].read() for name in CSV_DATASETS])
             marks = {"_change": F.lit("inserted"), "_changed_in": F.lit(batch_id).cast("long")}
-            self._fact.replace_partitions(_by_month(fact.withColumns(marks)))
-            return
+            self._fact.replace_partitions(with_purchase_month(fact.withColumns(marks)))
+        else:
+            self._correct(batch, batch_id)
+
+    def retract(
+        self, withdrawn: Mapping[str, DataFrame], remaining: Mapping[str, DataFrame], batch_id: int
+    ) -> None:
+        """Undo the ``withdrawn`` bronze rows, given all those ``remaining``.
+
+        Orders that have no row left are deleted. If this fails half-way, retract the same again.
+        """
+        side_by_side(
+            self.spark,
+            lambda name: self.silver[name].retract(withdrawn[name], remaining[name]),
+            CSV_DATASETS,
+        )
+        with scratch(self.spark):
+            named = matching(self._fact.read(), withdrawn["orders"], "order_id")
+            gone = not_matching(named, self.silver["orders"].read(), "order_id")
+            gone, count = materialize_counted(gone.select("order_id", PURCHASE_MONTH))
+            if count and not self._deleted.has(batch_id):
+                self._deleted.write(gone, batch_id)
+            self._correct(withdrawn, batch_id, gone)
+
+    def _correct(self, batch: Mapping[str, DataFrame], batch_id: int, *gone: DataFrame) -> None:
         with scratch(self.spark):
             changes = materialize(self._changes(batch, batch_id))
             replaced = changes.where("old_month IS NOT NULL").selectExpr(
                 "order_id", f"old_month AS {PURCHASE_MONTH}"
             )
-            self._fact.change(_by_month(changes.drop("old_month")), replaced)
+            added = with_purchase_month(changes.drop("old_month"))
+            self._fact.change(added, union_all([replaced, *gone]))
 
     def read(self) -> DataFrame:
         """The rows that a full build from all applied batches would give."""
         return self._fact.read().select(*gold.ORDER_FACT_COLUMNS)
 
     def read_with_changes(self, latest_batch_id: int) -> DataFrame:
-        """``read``, with whether the latest batch left each row inserted, updated or unchanged."""
+        """``read``, with whether the latest batch left each row inserted, updated or unchanged.
+
+        The orders that it deleted are listed too, with nothing but their id.
+        """
         change = F.when(F.col("_changed_in") == latest_batch_id, F.col("_change"))
-        return self._fact.read().select(
+        stored = self._fact.read().select(
             *gold.ORDER_FACT_COLUMNS, change.otherwise("unchanged").alias("change")
         )
+        deleted = self._deleted.read_batch(latest_batch_id)
+        return union_all([stored, deleted.selectExpr("order_id", "'deleted' AS change")])

@@ -3,6 +3,7 @@
 Tables are kept at ``output`` if given, else in a new folder under the cluster's shared folder.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.values import or_zero
 from cartlake.incremental import compaction, fact_store
 from cartlake.incremental.publishing import AuditedTable
+from cartlake.incremental.retraction import RetractableLayers
 from cartlake.incremental.silver_store import CurrentOrders, SilverStore
 from cartlake.operators.shaping import union_all
 from cartlake.plans import gold, silver
@@ -70,6 +72,24 @@ def incremental_fact_refresh(
     return fact.read_with_changes(batch_id)
 
 
+def retract_bad_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: str = "2018-06-01",
+    end: str = CUTOFF,
+) -> DataFrame:
+    """Store all layers, withdraw the loads of one period, and mark the orders that changed."""
+    root = output or new_folder(spark, "retractable-layers")
+    shop = Shop(spark, data_dir)
+    layers = RetractableLayers(spark, root, store(shop.holidays, f"{root}/silver/holidays"))
+    # Ids that no earlier run into the same output can have used.
+    load_id = time.time_ns()
+    layers.load_months({name: shop.bronze(name) for name in CSV_DATASETS}, load_id)
+    layers.retract(start, end, load_id + 1)
+    return layers.fact.read_with_changes(load_id + 1)
+
+
 def backfill_fact_month(
     spark: SparkSession,
     data_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_label
 from cartlake.operators.dedup import drop_null_keys, keep_greatest
+from cartlake.operators.joins import matching
 from cartlake.plans.silver import ORDERS, SilverTable
 from cartlake.sources.partitioned import KeyedTable
 from cartlake.sources.schemas import LOAD_TIME, text_schema
@@ -55,10 +56,17 @@ class SilverStore:
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return _stored_form(self.table, self.table.winners(_raw_form(self.table, rows)))
 
+    def _as_stored(self, bronze: DataFrame) -> DataFrame:
+        return _stored_form(self.table, bronze.select(*self.table.columns, LOAD_TIME))
+
     def merge(self, bronze: DataFrame) -> None:
         """Insert the new keys of ``bronze``, and replace the stored rows that its rows beat."""
-        batch = _stored_form(self.table, bronze.select(*self.table.columns, LOAD_TIME))
-        self._stored.merge(batch, self._resolve)
+        self._stored.merge(self._as_stored(bronze), self._resolve)
+
+    def retract(self, withdrawn: DataFrame, remaining: DataFrame) -> None:
+        """Give each key of the ``withdrawn`` bronze rows its best ``remaining`` row, or none."""
+        candidates = self._as_stored(matching(remaining, withdrawn, self.table.keys))
+        self._stored.revise(self._as_stored(withdrawn), lambda _: self._resolve(candidates))
 
     def read(self) -> DataFrame:
         """The rows that a full build from all merged batches would give."""

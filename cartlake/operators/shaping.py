@@ -14,6 +14,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows that only ``new`` has, with ``sign`` 1, and those that only ``old`` has, with -1."""
+    signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*new.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
 def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The named columns in the given order. Unlike in ``select``, a dot is part of a name."""
     return rows.selectExpr(*map(quoted, names))

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import matching, not_matching
+from cartlake.operators.joins import broadcast_if_few, lookup
+from cartlake.operators.shaping import differences
 from cartlake.sources import storage
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -38,10 +39,15 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any other of ``partitions``."""
+        self._write(self._balanced(rows), partitions)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", F.col(self.partition))
+
+    def _write(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         written = Observation()
         (
-            rows.hint("rebalance", F.col(self.partition))
-            .observe(written, F.collect_set(self.partition).alias("partitions"))
+            rows.observe(written, F.collect_set(self.partition).alias("partitions"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
@@ -56,8 +62,9 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """A partitioned table with one row per value of the non-null ``keys``.
 
-    A merge scans the key columns to find the partitions that hold its keys, and rewrites those
-    and the ones that gain rows. Partition by time, so that old partitions come to rest.
+    A change looks its keys up in one scan, decides on those rows alone, and rewrites only the
+    partitions in which a row really differs. Their other rows are copied without a shuffle, unless
+    the keys are too many to broadcast. Partition by time, so that old partitions come to rest.
     """
 
     keys: Sequence[str]
@@ -65,17 +72,23 @@ class KeyedTable(PartitionedTable):
     def _rows_in(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
         return stored.where(F.col(self.partition).isin(list(partitions)))
 
+    def _by_keys(self, stored: DataFrame, named: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_few(named.select(*self.keys).distinct())
+        return lookup(stored, keys, self.keys, how).select(*stored.columns)
+
+    def revise(self, named: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of the ``named`` keys by what ``revised`` makes of them."""
+        with storage.scratch(self.spark):
+            old = storage.materialize(self._by_keys(self.read(), named, "left_semi"))
+            signed = storage.materialize(differences(revised(old), old))
+            self.change(signed.where("sign > 0").drop("sign"), signed.where("sign < 0"))
+
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``batch``, and let ``resolve`` reduce stored and new rows to one per key."""
-        if not self.exists():
+        """Add ``batch``, and let ``resolve`` reduce its rows and their rivals to one per key."""
+        if self.exists():
+            self.revise(batch, lambda rivals: resolve(rivals.unionByName(batch)))
+        else:
             self.replace_partitions(resolve(batch))
-            return
-        stored = self.read()
-        holding = matching(stored, batch, self.keys).select(self.partition)
-        gaining = batch.select(self.partition)
-        touched = [value for (value,) in holding.union(gaining).distinct().collect()]
-        rivals = self._rows_in(stored, touched).unionByName(batch)
-        self.replace_partitions(resolve(rivals), touched)
 
     def change(self, added: DataFrame, removed: DataFrame) -> None:
         """Take out the ``removed`` rows, which need only their keys and partition, and add others.
@@ -86,8 +99,8 @@ class KeyedTable(PartitionedTable):
         named = added.select(self.partition).union(removed.select(self.partition))
         touched = [value for (value,) in named.distinct().collect()]
         if touched:
-            kept = not_matching(self._rows_in(self.read(), touched), removed, self.keys)
-            self.replace_partitions(kept.unionByName(added), touched)
+            kept = self._by_keys(self._rows_in(self.read(), touched), removed, "left_anti")
+            self._write(kept.unionByName(self._balanced(added)), touched)
 
 
 @dataclass(frozen=True)

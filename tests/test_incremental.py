@@ -7,6 +7,7 @@ import pytest
 from cartlake.incremental import compaction
 from cartlake.incremental.fact_store import IncrementalFact, MonthlyFact
 from cartlake.incremental.publishing import AuditedTable
+from cartlake.incremental.retraction import RetractableLayers
 from cartlake.incremental.silver_store import CurrentOrders, SilverStore
 from cartlake.jobs.queries import stratified_related_sample
 from cartlake.plans import gold, silver
@@ -14,6 +15,7 @@ from cartlake.plans.shop import Shop
 from cartlake.quality.quarantine import split_items
 from cartlake.quality.rules import Rule
 from cartlake.sources.inputs import read_bronze, table_path
+from cartlake.sources.partitioned import KeyedTable
 from tests.compare import assert_same_rows
 from tests.rows import at, bronze, customer, files_under, item, order
 from tests.test_layers import write_small_shop
@@ -28,14 +30,68 @@ def test_a_merge_replaces_only_beaten_rows_and_their_months(spark, tmp_path):
     ]
     second = [order(name, "c2", purchased="2018-01-01") for name in ("kept", "beaten", "new")]
     table.merge(bronze(spark, "orders", first))
+    unbeaten = files_under(tmp_path / "orders" / "load_month=2017-01")
     at_rest = files_under(tmp_path / "orders" / "load_month=2017-03")
-    for batch in (second, [], second):
-        table.merge(bronze(spark, "orders", batch))
+    table.merge(bronze(spark, "orders", second))
+    merged = files_under(tmp_path / "orders")
+    for replayed in ([], second, first):
+        table.merge(bronze(spark, "orders", replayed))
+    assert files_under(tmp_path / "orders") == merged
+    assert files_under(tmp_path / "orders" / "load_month=2017-01") == unbeaten
     expected = [("kept", "c1"), ("beaten", "c2"), ("at rest", "c1"), ("new", "c2")]
     assert_same_rows(table.read().select("order_id", "customer_id").collect(), expected)
     assert files_under(tmp_path / "orders" / "load_month=2017-03") == at_rest
 
 
+def test_a_merge_decides_only_on_the_keys_of_its_batch(spark, tmp_path):
+    table, decided = KeyedTable(spark, str(tmp_path / "t"), "id bigint", "part", ["id"]), []
+
+    def resolve(rivals):
+        decided.extend(row.id for row in rivals.collect())
+        return rivals.distinct()
+
+    table.replace_partitions(spark.range(100).selectExpr("id", "'a' AS part"))
+    table.merge(spark.range(99, 101).selectExpr("id", "'a' AS part"), resolve)
+    assert sorted(decided) == [99, 99, 100] and table.read().count() == 101
+
+
+def test_retracted_loads_give_way_to_the_rows_that_they_had_beaten(spark, tmp_path):
+    bad = "2018-06-15"
+    rows = {
+        "orders": [
+            order("gone", loaded=bad),
+            order("amended", loaded="2018-06-01"),
+            order("amended", status="canceled", purchased="2018-06-01", loaded=bad),
+            *[order("resent", loaded=loaded) for loaded in (bad, "2018-06-20")],
+            order("located", "c2"),
+            order("at rest", purchased="2017-01-01"),
+        ],
+        "customers": [customer("c1"), customer("c2", loaded=bad), customer(None, loaded=bad)],
+        "order_items": [item("amended"), item("amended", ship_by="2019", price="9", loaded=bad)],
+    }
+    no_holidays = silver.HOLIDAYS.build(bronze(spark, "holidays", []))
+    layers = RetractableLayers(spark, str(tmp_path), no_holidays)
+    layers.load_months({name: bronze(spark, name, own) for name, own in rows.items()}, 0)
+    at_rest = files_under(tmp_path / "fact_orders" / "purchase_month=2017-01")
+    layers.retract(bad, "2018-06-20", 1)
+    expected = [
+        ("gone", None, None, None, "deleted"),
+        ("amended", "delivered", "AA", 11.0, "updated"),
+        ("resent", "delivered", "AA", 0.0, "unchanged"),
+        ("located", "delivered", None, 0.0, "updated"),
+        ("at rest", "delivered", "AA", 0.0, "unchanged"),
+    ]
+    shown = ("order_id", "status_id", "customer_state", "total_value", "change")
+    assert_same_rows(layers.fact.read_with_changes(1).select(*shown).collect(), expected)
+    for name, own in rows.items():
+        remaining = [row for row in own if row[-1] != at(bad)]
+        assert_same_rows(layers.bronze[name].read().drop("load_month").collect(), remaining)
+    assert files_under(tmp_path / "fact_orders" / "purchase_month=2017-01") == at_rest
+    repaired = files_under(tmp_path)
+    layers.retract(bad, "2018-06-20", 1)
+    assert files_under(tmp_path) == repaired
+
+
 def test_an_older_load_never_overwrites_a_newer_one(spark, tmp_path):
     table = CurrentOrders(spark, str(tmp_path / "orders"))
     table.upsert(bronze(spark, "orders", [order("o", status=None, loaded="2018-05-01")]))
