@@ -10,6 +10,7 @@ from cartlake.operators.dedup import drop_null_keys
 
 # 2 ** 14 registers give a standard error of 0.8% in 16 KB.
 _HLL_BITS = 14
+_MERGING_TASKS = 512
 _CELL = ("purchase_month", "customer_state")
 
 
@@ -56,7 +57,8 @@ def heavy_hitters(
     """The values that fill at least ``share`` of a text column's non-null rows, in one pass.
 
     Counts are off by less than ``error`` times those rows, and no value below ``share - error``
-    is reported. Only sketches are shuffled, however many distinct values there are.
+    is reported. Only sketches are shuffled, however many distinct values there are. They are
+    merged in two levels, so that no task gets one from every input partition.
     """
     cutoff = share - error / 2
     # A frequent-items sketch that tracks n items miscounts by less than 3.5 / n of its input.
@@ -64,11 +66,18 @@ def heavy_hitters(
     sketched = (
         rows.unpivot([], list(columns), "column_name", "value")
         .where("value IS NOT NULL")
-        .groupBy("column_name")
+        .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("column_name", "merger")
         .agg(
-            F.expr(f"approx_top_k(value, {int(2 / cutoff)}, {tracked})").alias("top"),
+            F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"),
             F.count("*").alias("total_rows"),
         )
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("total_rows").alias("total_rows"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {int(2 / cutoff)})"))
     )
     return sketched.selectExpr(
         "column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows"

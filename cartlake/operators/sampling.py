@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import ColumnOrName
-from cartlake.operators.windows import running_totals
+from cartlake.operators.windows import running_totals, running_totals_by_range
 
 _SLICE_BITS = 12
+_MERGEABLE_ROWS = 1_000_000
 
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None) -> DataFrame:
     """The first ``limit`` rows in ``order``, or all rows if ``limit`` is None.
 
-    Every task keeps its own first rows, and one task merges those. Scanning with a few tasks per
-    core keeps that merge proportional to the cluster and not to the input.
+    A few tasks per core each keep their own first rows, and one task merges those. If they could
+    be too many for one task, all rows are numbered in a distributed sort instead.
     """
     if limit is None:
         return rows
     tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(tasks).orderBy(*order).limit(limit)
+    if tasks * limit <= _MERGEABLE_ROWS:
+        return rows.coalesce(tasks).orderBy(*order).limit(limit)
+    numbered = running_totals_by_range(rows, order, {"_place": F.lit(1)})
+    return numbered.where(F.col("_place") <= limit).drop("_place", "_place_in_all")
 
 
 def stratified_sample(

@@ -1,44 +1,55 @@
 """Finding texts that differ by accents or by one typo, without comparing them in pairs."""
 
-import unicodedata
-from collections.abc import Iterator, Sequence
-from hashlib import blake2b
+from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
 from cartlake.sources.storage import materialize
 
+_CHUNK = 1024
 
-def typo_patterns(text: str) -> Column:
-    """Hashes of the text without accents and with a wildcard in place of, or before, each letter.
 
-    Two texts share a pattern exactly if they are at most one insertion, deletion or replacement
-    apart. Running hashes from both ends make the work linear in the length of the text.
-    """
+def without_accents(text: str) -> Column:
+    """The text after canonical decomposition, without its combining marks."""
+
+    # Nested, so that it travels by value and executors need not have this package installed.
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\pM", "")
 
-    # Nested, so that they travel by value and executors need not have this package installed.
-    def running_hashes(letters: Sequence[str]) -> Iterator[bytes]:
-        state = blake2b(digest_size=12)
-        yield state.digest()
-        for letter in letters:
-            state.update(letter.encode())
-            yield state.digest()
+    return fold(text)
 
-    def patterns(value: str) -> list[bytes]:
-        decomposed = unicodedata.normalize("NFD", value)
-        letters = [letter for letter in decomposed if unicodedata.category(letter)[0] != "M"]
-        heads = list(running_hashes(letters))
-        tails = list(running_hashes(letters[::-1]))[::-1]
-        return [head + tail for skip in (0, 1) for head, tail in zip(heads, tails[skip:])]
 
-    @F.pandas_udf("array<binary>")
-    def patterns_of(values: pd.Series) -> pd.Series:
-        return values.map(patterns)
+def _prefix_hashes(text: str) -> str:
+    """The SQL for a hash of each prefix of a text, from the empty one on.
 
-    return patterns_of(text)
+    What comes before a chunk is hashed once for all prefixes that end in it.
+    """
+    chunks = f"""transform(sequence(0, length({text}), {_CHUNK}), start -> named_struct(
+        'before', xxhash64(left({text}, start)), 'own', substr({text}, start + 1, {_CHUNK - 1})))"""
+    return f"""flatten(transform({chunks}, chunk -> transform(
+        sequence(0, length(chunk.own)), size -> xxhash64(chunk.before, left(chunk.own, size)))))"""
+
+
+def with_typo_patterns(rows: DataFrame, text: str) -> DataFrame:
+    """A row per ``pattern``: the text without accents, with a wildcard for or before one letter.
+
+    A pattern is the hashes of what stands on either side of its wildcard. Two texts share one
+    exactly if they are at most one insertion, deletion or replacement apart.
+    """
+    hashed = rows.withColumn("_folded", without_accents(text)).selectExpr(
+        *rows.columns,
+        f"{_prefix_hashes('_folded')} AS _heads",
+        f"reverse({_prefix_hashes('reverse(_folded)')}) AS _tails",
+    )
+    before_a_letter = "zip_with(_heads, _tails, (head, tail) -> array(head, tail))"
+    for_a_letter = "transform(slice(_tails, 2, size(_tails)), (tail, n) -> array(_heads[n], tail))"
+    patterns = f"explode_outer(concat({before_a_letter}, {for_a_letter})) AS pattern"
+    return hashed.selectExpr(*rows.columns, patterns)
 
 
 def best_close_spelling(
@@ -50,9 +61,7 @@ def best_close_spelling(
     other, so the best per pattern is an aggregate, however many they are. Only ranks and hashes
     are shuffled, never the texts, which may be long.
     """
-    patterns = materialize(
-        spellings.select(*keys, rank, F.explode_outer(typo_patterns(text)).alias("pattern"))
-    )
+    patterns = materialize(with_typo_patterns(spellings, text).select(*keys, rank, "pattern"))
     contested = (
         patterns.groupBy(*keys, "pattern")
         .agg(F.min(rank).alias("best_rank"), F.count("*").alias("spellings"))

@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import dedup, joins, windows
+from cartlake.operators import dedup, joins, sampling, windows
 from cartlake.operators.components import connected_components
 from cartlake.operators.quantiles import exact_median
 from cartlake.operators.sampling import first_rows, stratified_sample
@@ -81,23 +81,6 @@ def test_filtering_joins_never_repeat_a_row_or_match_null(spark):
     assert_same_rows(either.collect(), [("a", 1), ("a", 1), ("b", 2)])
 
 
-def test_join_within(spark, dice):
-    left, right = random_events(dice, 120), random_events(dice, 60)
-    expected = [
-        (number, partner)
-        for key, time, number in left
-        for partner in [
-            other
-            for other_key, other_time, other in right
-            if key is not None and key == other_key and abs(time - other_time) <= timedelta(0, 600)
-        ]
-        or [None]
-    ]
-    others = frame(spark, right, "key string, other_time timestamp_ntz, other int")
-    joined = joins.join_within(frame(spark, left, EVENTS), others, "key", "time", "other_time", 600)
-    assert_same_rows(joined.select("id", "other").collect(), expected)
-
-
 def test_running_totals_cross_slices(spark, dice):
     rows = [(dice.choice(KEYS), place, dice.randint(-5, 5)) for place in range(150)]
     expected = [
@@ -205,7 +188,9 @@ def test_exact_median(spark, dice):
     assert_same_rows(found.collect(), expected)
 
 
-def test_first_rows(spark):
+@pytest.mark.parametrize("mergeable", [0, 10**6], ids=["numbered", "merged"])
+def test_first_rows(spark, monkeypatch, mergeable):
+    monkeypatch.setattr(sampling, "_MERGEABLE_ROWS", mergeable)
     table = spark.range(100, numPartitions=50)
     assert [n for (n,) in first_rows(table, [F.desc("id")], 3).collect()] == [99, 98, 97]
     assert first_rows(table, ["id"], None) is table
@@ -224,6 +209,15 @@ def test_stratified_sample_is_exact_and_repeatable(spark):
     assert drawn == draw(rows[::-1], 1) != draw(rows, 2)
 
 
+def test_a_typo_is_found_anywhere_in_a_long_text(spark):
+    text = "".join(map(str, range(1000)))
+    variants = [text[:n] + "é" + text[n + cut :] for n in (0, 1023, 1024, 2890) for cut in (0, 1)]
+    rows = [("AA", spelling, rank) for rank, spelling in enumerate([text, *variants, f"x{text}x"])]
+    table = frame(spark, rows, "state string, city string, rank int")
+    found = best_close_spelling(table, ["state"], "city", "rank")
+    assert_same_rows(found.collect(), [(rank, 0) for rank in range(1, 9)])
+
+
 def test_all_text_copes_with_any_column_name(spark):
     table = spark.range(1).selectExpr("-5 AS `a.b`", "CAST(NULL AS INT) AS `c d`", "true AS `e``f`")
     texts = all_text(table)

@@ -12,6 +12,7 @@ from cartlake.jobs.development_sample import write_development_sample
 from cartlake.jobs.queries import refresh_silver
 from cartlake.models.recommendations import recommend
 from cartlake.operators import dedup, joins, windows
+from cartlake.operators.spelling import with_typo_patterns
 from cartlake.plans import gold
 from cartlake.plans import queries as tables
 from cartlake.plans.shop import Shop
@@ -134,6 +135,17 @@ def test_copies_of_a_key_are_thinned_before_the_shuffle(skewed, plan_of):
         assert thinning in before_shuffle
 
 
+def test_heavy_hitter_sketches_are_merged_in_two_levels(spark, data_dir, plan_of):
+    plan = plan_of(analytics.approx_heavy_hitters(spark, data_dir))
+    last, first = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert "merger" in first and "merger" not in last
+
+
+def test_only_accents_are_handled_outside_the_jvm(skewed, plan_of):
+    plan = plan_of(with_typo_patterns(skewed, "payload"))
+    assert re.findall(r"(\w+Python) \[(\w+)", plan) == [("ArrowEvalPython", "fold")]
+
+
 def test_only_the_calendar_is_broadcast_by_hint(spark, data_dir, large, plan_of):
     plan = plan_of(tables.fact_orders_unique(spark, data_dir))
     assert re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan) == ["purchase_date_id"]
