@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from cartlake.catalog import Query, all_queries
 from cartlake.errors import BadInputError, MissingInputError, QualityError
-from cartlake.jobs import full_refresh, holidays, ingest, layers
+from cartlake.jobs import full_refresh, holidays, ingest, layers, retention
 from cartlake.jobs.portuguese import create_portuguese_views
 from cartlake.session import build_session
 from cartlake.sources.lakehouse import Lakehouse
@@ -26,7 +26,7 @@ def _inputs(args: argparse.Namespace) -> dict[str, str]:
 
 
 def _lakehouse(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.lakehouse, args.prefix, args.format, args.bucketed)
+    return Lakehouse(spark, args.lakehouse, args.prefix, args.format, args.bucketed, args.monthly)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,9 +79,14 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.register_staged(_lakehouse(spark, args), args.path, args.table, args.namespace)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erased = retention.erase_inactive_shoppers(_lakehouse(spark, args), args.inactive_since)
+    print(f"Erased {erased.count()} accounts")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    wiring.follow(args.name, spark, args.data_dir, args.root, **trigger).awaitTermination()
+    batch_bytes = args.batch_mb and args.batch_mb * 1024 * 1024
+    wiring.follow(args.name, spark, args.data_dir, args.root, args.every, args.final, batch_bytes)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--prefix", default="", help="prefix of the catalog namespaces")
     target.add_argument("--format", default="parquet", help="file format of the tables")
     target.add_argument("--bucketed", action="store_true", help="bucket the silver orders by id")
+    target.add_argument("--monthly", action="store_true", help="divide the order fact by month")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", required=True, help="root folder of the CSV files")
@@ -133,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         ("gate", _gate, [target], "apply the silver rules to every bronze row"),
         ("stage", _stage, [target], "stage any CSV files as all-text Parquet"),
         ("register", _register, [target], "publish Parquet data as an all-text table"),
+        ("erase", _erase, [target], "erase the accounts of long-inactive shoppers"),
         ("stream", _stream, [], "run a streaming job on a data folder that receives files"),
         ("query", _query, [], "run a query on a data folder"),
         ("list", None, [], "list the queries"),
@@ -149,10 +156,14 @@ def _parser() -> argparse.ArgumentParser:
         added[name].add_argument("table")
     added["stage"].add_argument("--limit", type=int, help="stage only the first records")
     added["register"].add_argument("--namespace", default="bronze")
+    added["erase"].add_argument("--inactive-since", required=True, metavar="DATE")
     added["stream"].add_argument("name", choices=wiring.JOBS)
     added["stream"].add_argument("data_dir")
     added["stream"].add_argument("root", help="folder of the job's output and progress")
-    added["stream"].add_argument("--every", help="keep running, such as every '1 minute'")
+    added["stream"].add_argument("--batch-mb", type=int, help="most input of one micro-batch")
+    ending = added["stream"].add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, such as every '1 minute'")
+    ending.add_argument("--final", action="store_true", help="the feeds have ended; stop waiting")
     added["query"].add_argument("name", choices=all_queries(), metavar="name")
     added["query"].add_argument("data_dir")
     added["query"].add_argument("--output", help="write the result to this new Parquet folder")

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import epoch_seconds, seconds_between
 from cartlake.functions.values import quoted
 from cartlake.operators.shaping import pick
 from cartlake.sources.storage import materialize_counted
@@ -70,26 +69,3 @@ def matching_any(rows: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
         found = other.selectExpr(quoted(key), f"true AS {marks[key]}").distinct()
         marked = lookup(marked, found, key)
     return pick(marked.where(" OR ".join(marks.values())), rows.columns)
-
-
-def join_within(
-    rows: DataFrame, others: DataFrame, key: str, time: str, other_time: str, seconds: int
-) -> DataFrame:
-    """Left-join ``others`` on ``key`` where the two times are at most ``seconds`` apart.
-
-    Time is cut into slots, and each of ``others`` is copied to the two that it can reach. A key is
-    thus compared only with its neighbours in time, and a hot one is spread over its slots, which
-    adaptive execution cuts further. Apart from ``key``, the two sides share no column name.
-    """
-    if seconds <= 0:
-        raise ValueError("seconds must be positive")
-    first_slot = F.floor((epoch_seconds(other_time) - seconds) / (2 * seconds))
-    copies = others.withColumnRenamed(key, "_other_key").withColumn(
-        "_other_slot", F.explode(F.array(first_slot, first_slot + 1))
-    )
-    is_match = (
-        (F.col(key) == F.col("_other_key"))
-        & (F.floor(epoch_seconds(time) / (2 * seconds)) == F.col("_other_slot"))
-        & (F.abs(seconds_between(time, other_time)) <= seconds)
-    )
-    return rows.join(copies, is_match, "left").drop("_other_key", "_other_slot")

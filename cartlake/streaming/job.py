@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartlake.errors import BadInputError
 from cartlake.session import default_settings
 
 # State that grows with the data belongs on disk, not on the heap. A session's own choice wins.
@@ -15,6 +16,24 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+_POLL_SECONDS = 10
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How much stored input a micro-batch may take: about one split for each core."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a query ends. Rows behind a watermark are lost, so the first of them stops it."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+        if any(step.numRowsDroppedByWatermark for step in steps):
+            query.stop()
+            raise BadInputError("Rows came out of load order and were missed; replay the feed")
 
 
 def read_feed(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
@@ -48,7 +67,7 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever the streams have that is new, then stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        wait_for(self.start(*streams, availableNow=True))
 
-    def finish(self) -> None:
+    def finish(self, *streams: DataFrame, last_load: str) -> None:
         """Declare that the feeds have ended for good. Only a job that waits for rows needs this."""

@@ -6,14 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.incremental.fact_store import IncrementalFact
 from cartlake.incremental.silver_store import SilverStore
-from cartlake.operators.dedup import drop_null_keys, thin_repeats
+from cartlake.operators.dedup import drop_null_keys, keep_least, thin_repeats
+from cartlake.operators.joins import broadcast_if_few, lookup, matching, not_matching
 from cartlake.operators.shaping import union_all
 from cartlake.plans.bronze import with_file_lineage
 from cartlake.plans.silver import SilverTable
 from cartlake.sources import csv_files
 from cartlake.sources.partitioned import BatchLog
 from cartlake.sources.schemas import CSV_DATASETS, FILE_LINEAGE, SOURCE_COLUMNS, text_schema
-from cartlake.sources.storage import read_or_empty
+from cartlake.sources.storage import read_or_empty, scratch
 from cartlake.streaming.job import StreamJob
 
 
@@ -31,19 +32,32 @@ class BronzeIngest(StreamJob):
         self._rejected = BatchLog(
             spark, f"{root}/rejected_files", "file_name string, names array<string>"
         )
+        self._names = BatchLog(spark, f"{root}/file_names", "file_name string, count bigint")
+
+    def _unseen(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """One file per new name. Contents are shuffled only for a name that the batch has twice."""
+        self._names.write(files.groupBy("file_name").count(), batch_id)
+        names = self._names.read_batch(batch_id)
+        earlier = self._names.read().where(F.col("batch") != str(batch_id))
+        new = not_matching(names, matching(earlier, names, "file_name"), "file_name")
+        counted = lookup(files, broadcast_if_few(new), "file_name", "inner")
+        repeated = keep_least(counted.where("count > 1"), ["file_name"], ["content"])
+        return counted.where("count = 1").unionByName(repeated)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         files.persist()
         try:
-            records = csv_files.parse_files(files, SOURCE_COLUMNS[self.dataset])
-            self._rows.write(with_file_lineage(records).select(*self.columns), batch_id)
-            self._rejected.write(csv_files.rejected(csv_files.with_header(files)), batch_id)
+            with scratch(self.spark):
+                unseen = self._unseen(files, batch_id)
+                records = csv_files.parse_files(unseen, SOURCE_COLUMNS[self.dataset])
+                self._rows.write(with_file_lineage(records).select(*self.columns), batch_id)
+                self._rejected.write(csv_files.rejected(csv_files.with_header(unseen)), batch_id)
         finally:
             files.unpersist()
 
     def _writer(self, files: DataFrame) -> DataStreamWriter:
         own = files.where(F.col("dataset") == self.dataset).select("file_name", "content")
-        return own.dropDuplicates(["file_name"]).writeStream.foreachBatch(self._load)
+        return own.writeStream.foreachBatch(self._load)
 
     def read(self) -> DataFrame:
         """The bronze table."""

@@ -1,103 +1,65 @@
 """Matching the stream of items with the stream of orders."""
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import month_label, time_literal
-from cartlake.operators.joins import join_within
-from cartlake.sources.partitioned import BatchLog
+from cartlake.functions.dates import seconds_between
+from cartlake.operators.dedup import thin_repeats
 from cartlake.sources.schemas import LOAD_TIME
-from cartlake.streaming.clock import Clock
-from cartlake.streaming.job import StreamJob
-
-_IDS = "order_id string, order_item_id string"
-_END_OF_TIME = "9999-12-31 23:59:59.999999"
+from cartlake.streaming.waiting import EVENT_TIME, WaitingJob, event_millis
 
+_SCHEMA = (
+    "order_id string, order_item_id string, "
+    "item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz"
+)
 
-def _earlier(time: str, hours: int) -> str:
-    moment = datetime.fromisoformat(time)
-    return str(moment - min(timedelta(hours=hours), moment - datetime.min))
 
-
-class OrderItemMatch(StreamJob):
+class OrderItemMatch(WaitingJob):
     """Pairs each item arrival with the arrivals of its order within ``within_hours``, either way.
 
-    Takes the stream of orders and the stream of items, each in load order. A pair is written by the
-    micro-batch that completes it. The latest order load is the clock: an item without a match is
-    written, with a null ``order_loaded_at``, once the clock has left its window or on ``finish``.
+    Takes the stream of orders and the stream of items. This is Spark's watermarked outer join: a
+    pair is written by the micro-batch that completes it, and an item without a match, with a null
+    ``order_loaded_at``, once both streams have left its window or on ``finish``.
 
-    Spark's own stream-to-stream join would keep all of a hot order in one task. So arrivals are
-    logged by load month instead, and each micro-batch joins the months that it can reach.
+    The items of an order are spread over ``salts`` keys, each with a copy of the order's arrivals,
+    so that a hot order is shared by that many tasks. A job must keep the number it started with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, within_hours: int = 720):
-        super().__init__(spark, root)
-        self.within_hours = within_hours
-        self._clock = Clock(spark, f"{root}/clock.json")
-        self._arrivals = BatchLog(
-            spark, f"{root}/arrivals", f"{_IDS}, loaded_at timestamp_ntz, load_month string"
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        within_hours: int = 720,
+        lateness_seconds: int = 3600,
+        salts: int = 8,
+    ):
+        super().__init__(spark, root, _SCHEMA, lateness_seconds, within_hours * 3600)
+        self.salts = salts
+
+    def _arrivals(self, stream: DataFrame, *ids: str) -> DataFrame:
+        rows = thin_repeats(stream.select(*ids, LOAD_TIME).dropna())
+        timed = rows.withColumn(EVENT_TIME, F.timestamp_millis(event_millis(LOAD_TIME)))
+        # A filter that did not name the event time would drop the closing row before the watermark.
+        is_arrival = F.isnotnull("order_id") | F.isnull(EVENT_TIME)
+        return self._watermarked(timed).where(is_arrival).dropDuplicates()
+
+    def _results(self, orders: DataFrame, items: DataFrame) -> DataFrame:
+        own_salt = F.pmod(F.hash("order_item_id", LOAD_TIME), self.salts)
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+        item = self._arrivals(items, "order_id", "order_item_id").withColumn("salt", own_salt)
+        order = self._arrivals(orders, "order_id").withColumn("salt", every_salt)
+        reach = F.expr(f"INTERVAL {self.wait_seconds} SECONDS")
+        apart = F.abs(seconds_between(item[LOAD_TIME], order[LOAD_TIME]))
+        # Null-safe, or Spark would infer null filters that keep the closing row from the watermark.
+        is_match = (
+            item.order_id.eqNullSafe(order.order_id)
+            & item.salt.eqNullSafe(order.salt)
+            & order[EVENT_TIME].between(item[EVENT_TIME] - reach, item[EVENT_TIME] + reach)
+            & (apart <= self.wait_seconds).eqNullSafe(True)
         )
-        times = "item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz"
-        self._matches = BatchLog(spark, f"{root}/matches", f"{_IDS}, {times}")
-
-    def _pairs_since(self, time: str, batch: str) -> DataFrame:
-        """The items whose window reaches ``time``, their orders, and which of them are new."""
-        logged = self._arrivals.read()
-
-        def arrivals(side: str, is_side: Column, windows_back: int) -> DataFrame:
-            start = time_literal(_earlier(time, windows_back * self.within_hours))
-            return (
-                logged.where(is_side & (F.col("load_month") >= month_label(start)))
-                .where(F.col("loaded_at") >= start)
-                .groupBy("order_id", "order_item_id", F.col("loaded_at").alias(f"{side}_loaded_at"))
-                .agg(F.bool_and(F.col("batch") == batch).alias(f"is_new_{side}"))
-            )
-
-        items = arrivals("item", F.isnotnull("order_item_id"), 1)
-        orders = arrivals("order", F.isnull("order_item_id"), 2).drop("order_item_id")
-        seconds = self.within_hours * 3600
-        return join_within(items, orders, "order_id", "item_loaded_at", "order_loaded_at", seconds)
-
-    def _write_matches(self, batch: str, earliest: str, before: str, after: str) -> None:
-        """Write what is settled by a batch whose first load is ``earliest`` and moves the clock."""
-        closes_at = F.expr(f"item_loaded_at + INTERVAL {self.within_hours} HOURS")
-        was_waiting = F.col("is_new_item") | (closes_at >= time_literal(before))
-        is_given_up = was_waiting & (closes_at < time_literal(after))
-        is_due = F.when(F.isnull("order_loaded_at"), is_given_up).otherwise(
-            F.expr("is_new_item OR is_new_order")
+        return item.join(order, is_match, "left").select(
+            item.order_id,
+            item.order_item_id,
+            item[LOAD_TIME].alias("item_loaded_at"),
+            order[LOAD_TIME].alias("order_loaded_at"),
         )
-        due = self._pairs_since(min(earliest, before), batch).where(is_due)
-        self._matches.write(due.drop("is_new_item", "is_new_order"), batch)
-
-    def _process(self, arrivals: DataFrame, batch_id: int) -> None:
-        batch, span = str(batch_id), Observation()
-        observed = arrivals.observe(
-            span,
-            F.expr("string(min(loaded_at)) AS earliest"),
-            F.expr("string(max(IF(order_item_id IS NULL, loaded_at, NULL))) AS latest_order"),
-        )
-        self._arrivals.write(observed, batch, partition_by=["load_month"])
-        before, after = self._clock.advance(batch_id, span.get["latest_order"])
-        self._write_matches(batch, span.get["earliest"] or before, before, after)
-
-    def _writer(self, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
-        of_orders = orders.select("order_id", LOAD_TIME).dropna()
-        of_items = items.select("order_id", "order_item_id", LOAD_TIME).dropna()
-        arrivals = (
-            of_items.unionByName(of_orders, allowMissingColumns=True)
-            .withColumnRenamed(LOAD_TIME, "loaded_at")
-            .withColumn("load_month", month_label("loaded_at"))
-        )
-        return arrivals.writeStream.foreachBatch(self._process)
-
-    def finish(self) -> None:
-        """Once the feeds have ended, write the items that were still waiting for their order."""
-        _, now = self._clock.read()
-        self._write_matches("final", now, now, _END_OF_TIME)
-
-    def read(self) -> DataFrame:
-        """The matches, and the items that are known to have none."""
-        return self._matches.read().drop("batch")

@@ -1,97 +1,108 @@
 """Alerts for orders of which no news has come by the end of their promised day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cartlake.functions.dates import time_literal
-from cartlake.operators.joins import not_matching
+from cartlake.functions.dates import epoch_micros, from_epoch_micros
 from cartlake.plans.silver import ORDERS
-from cartlake.sources import storage
-from cartlake.sources.partitioned import BatchLog
 from cartlake.sources.schemas import LOAD_TIME
-from cartlake.streaming.clock import Clock
-from cartlake.streaming.job import StreamJob
+from cartlake.streaming.waiting import EVENT_MILLIS, EVENT_TIME, WaitingJob, event_millis
 
 # The statuses after which nobody is waiting for an order any more.
 CLOSING_STATUSES = ("delivered", "canceled", "unavailable")
 
-_ALERT_SCHEMA = "order_id string, deadline timestamp_ntz"
+# State holds times as microseconds since 1970, and this one for what has not happened.
+_NEVER = 2**63 - 1
+_STATE = "promised_at long, deadline long, closed_at long, alerted boolean"
 
 
-def _is_due(clock: str) -> Column:
-    # The latest load may go on in the next micro-batch and bring an earlier estimate, so a promise
-    # from that load is not final until the clock has moved on.
-    return F.greatest("deadline", "promised_at") < time_literal(clock)
+def _news(bronze: DataFrame) -> DataFrame:
+    """Each order's first promise and first closing among neighbouring rows, without a shuffle.
 
+    Rows without an id stay, as an order that never promises, because they too move the clock.
+    """
 
-class OverdueAlerts(StreamJob):
-    """Raises one alert per overdue order, from a stream of bronze orders in load order.
+    # Nested, so that it travels by value and executors need not have this package installed.
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        promise = ("promised_at", "deadline")
+        summary = [(name, "first") for name in promise]
+        summary += [("closed_at", "min"), (EVENT_TIME, "max")]
+        for batch in batches:
+            ordered = pa.table(batch).sort_by([(name, "ascending") for name in promise])
+            orders = ordered.group_by("order_id", use_threads=False).aggregate(summary)
+            yield from orders.rename_columns(batch.schema.names).to_batches()
+
+    loaded_at = epoch_micros(LOAD_TIME)
+    deadline = epoch_micros(F.expr("order_estimated_delivery_date + INTERVAL 24 HOURS"))
+    promises = F.isnotnull("order_id") & deadline.isNotNull()
+    has_arrived = F.isnotnull("order_delivered_customer_date")
+    closes = has_arrived | F.col("order_status").isin(*CLOSING_STATUSES)
+    rows = ORDERS.clean(bronze).select(
+        "order_id",
+        F.when(promises, loaded_at).otherwise(_NEVER).alias("promised_at"),
+        F.when(promises, deadline).otherwise(_NEVER).alias("deadline"),
+        F.when(closes, loaded_at).otherwise(_NEVER).alias("closed_at"),
+        F.timestamp_millis(event_millis(LOAD_TIME)).alias(EVENT_TIME),
+    )
+    return rows.mapInArrow(summarize, rows.schema)
+
+
+def _watcher(last_load: str | None) -> Callable[..., Iterator[pd.DataFrame]]:
+    """The function that takes in an order's news, or its timer, and says if it is overdue now."""
+    ended_at = math.inf
+    if last_load is not None:
+        since_1970 = datetime.fromisoformat(last_load) - datetime(1970, 1, 1)
+        ended_at = since_1970 // timedelta(microseconds=1)
+    earliest, latest = EVENT_MILLIS
+
+    def watch(key: tuple, news: Iterator[pd.DataFrame], state: GroupState):
+        promised_at, deadline, closed_at, alerted = state.getOption or (*[_NEVER] * 3, False)
+        for rows in news:
+            for *promise, closing in zip(rows["promised_at"], rows["deadline"], rows["closed_at"]):
+                promised_at, deadline = min([promised_at, deadline], promise)
+                closed_at = min(closed_at, closing)
+        if not alerted and deadline < min(closed_at, ended_at):
+            # A promise is not final until its load is over, as an earlier estimate may follow.
+            due = min(max(deadline // 1000, promised_at // 1000, earliest), latest)
+            alerted = due < state.getCurrentWatermarkMs()
+            if alerted:
+                yield pd.DataFrame({"order_id": key, "deadline": deadline})
+            else:
+                state.setTimeoutTimestamp(due)
+        state.update((promised_at, deadline, closed_at, alerted))
+
+    return watch
+
+
+class OverdueAlerts(WaitingJob):
+    """Raises one alert per overdue order, from a stream of bronze orders.
 
     Load time is the clock. An order's deadline is 24 hours after the first estimate loaded for it,
     and it is overdue once the clock has passed that without a closing row loaded by then. An alert
     is never withdrawn.
 
-    Spark's state holds two minima per order, which shrink a hot order before it is shuffled. The
-    orders that are still awaited are also kept on a watch list, so a micro-batch looks only at its
-    own orders and at that list, however long the history is.
+    Spark's state holds three times and a flag per order, for good, since a row may be sent again
+    at any age. An event-time timer wakes an order of which nothing more is heard.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._clock = Clock(spark, f"{root}/clock.json")
-        self._alerts = BatchLog(spark, f"{root}/alerts", _ALERT_SCHEMA)
-
-    def _watch_path(self, batch_id: int) -> str:
-        # Two lists take turns, so that a repeated batch still finds the one it started from.
-        return f"{self.root}/watch/{batch_id % 2}"
-
-    def _watched_after(self, batch_id: int) -> DataFrame:
-        schema = f"{_ALERT_SCHEMA}, promised_at timestamp_ntz"
-        return storage.read_or_empty(self.spark, self._watch_path(batch_id), schema)
-
-    def _raise_alerts(self, overdue: DataFrame, batch: str) -> None:
-        raised = self._alerts.read().where(F.col("batch") != batch)
-        self._alerts.write(not_matching(overdue.drop("promised_at"), raised, "order_id"), batch)
-
-    def _process(self, updated_orders: DataFrame, batch_id: int) -> None:
-        with storage.scratch(updated_orders.sparkSession):
-            news = storage.materialize(updated_orders)
-            (latest_load,) = news.selectExpr("string(max(last_loaded_at))").first()
-            before, now = self._clock.advance(batch_id, latest_load)
-            silent = not_matching(self._watched_after(batch_id - 1), news, "order_id")
-            unfulfilled = (
-                news.where("order_id IS NOT NULL AND promise IS NOT NULL")
-                .where("closed_at IS NULL OR closed_at > promise.deadline")
-                .select("order_id", "promise.deadline", "promise.promised_at")
-            )
-            awaited = silent.where(~_is_due(before)).union(unfulfilled)
-            watched = storage.store(awaited.hint("rebalance"), self._watch_path(batch_id))
-        self._raise_alerts(watched.where(_is_due(now)), str(batch_id))
-
-    def _writer(self, bronze: DataFrame) -> DataStreamWriter:
-        deadline = F.expr("order_estimated_delivery_date + INTERVAL 24 HOURS")
-        promise = F.struct(F.col(LOAD_TIME).alias("promised_at"), deadline.alias("deadline"))
-        has_arrived = F.isnotnull("order_delivered_customer_date")
-        closes = has_arrived | F.col("order_status").isin(*CLOSING_STATUSES)
-        # Rows without an id stay, as a group of their own, because they too move the clock.
-        orders = (
-            ORDERS.clean(bronze)
-            .groupBy("order_id")
-            .agg(
-                F.min(F.when(deadline.isNotNull(), promise)).alias("promise"),
-                F.min(F.when(closes, F.col(LOAD_TIME))).alias("closed_at"),
-                F.max(LOAD_TIME).alias("last_loaded_at"),
-            )
+    def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 3600):
+        schema = "order_id string, deadline timestamp_ntz"
+        super().__init__(spark, root, schema, lateness_seconds, wait_seconds=0)
+
+    def _results(self, bronze: DataFrame) -> DataFrame:
+        orders = self._watermarked(_news(bronze)).groupBy("order_id")
+        alerts = orders.applyInPandasWithState(
+            _watcher(self._last_load()),
+            "order_id string, deadline long",
+            _STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
         )
-        return orders.writeStream.outputMode("update").foreachBatch(self._process)
-
-    def finish(self) -> None:
-        """Once the feed has ended, alert the orders that its last load brought already overdue."""
-        last_batch_id, now = self._clock.read()
-        watched = self._watched_after(last_batch_id)
-        self._raise_alerts(watched.where(F.col("deadline") < time_literal(now)), "final")
-
-    def read(self) -> DataFrame:
-        """The ``order_id`` and ``deadline`` of every alert."""
-        return self._alerts.read().drop("batch")
+        return alerts.withColumn("deadline", from_epoch_micros("deadline"))

@@ -1,5 +1,6 @@
 """Running stored history through a streaming job, to backfill or to reprocess it."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,10 +11,11 @@ from cartlake.functions.dates import epoch_seconds
 from cartlake.operators.shaping import union_all
 from cartlake.session import session_settings, side_by_side
 from cartlake.sources import storage
-from cartlake.sources.inputs import read_table
+from cartlake.sources.inputs import read_table, table_path
 from cartlake.sources.schemas import LOAD_TIME
-from cartlake.streaming.job import StreamJob, read_feed
+from cartlake.streaming.job import StreamJob, default_batch_bytes, read_feed
 
+MIN_LEGS = 3
 _BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
@@ -26,6 +28,13 @@ class Feed:
     arrival: str = LOAD_TIME
 
 
+def last_arrival(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> str | None:
+    """The time of the latest arrival in any of the feeds' tables, if they have rows."""
+    times = (read_table(spark, data_dir, feed.table).select(feed.arrival) for feed in feeds)
+    (latest,) = union_all(each.toDF("time") for each in times).agg(F.max("time")).first()
+    return latest and latest.isoformat()
+
+
 def _lay_out(spark: SparkSession, data_dir: str, feeds: Mapping[str, Feed], legs: int) -> None:
     """Copy each feed's table to its folder, divided at the same arrival times into ``legs``."""
     timed = {
@@ -36,10 +45,14 @@ def _lay_out(spark: SparkSession, data_dir: str, feeds: Mapping[str, Feed], legs
     }
     arrivals = union_all(rows.select("_arrival") for rows in timed.values())
     cuts = arrivals.approxQuantile("_arrival", [leg / legs for leg in range(1, legs)], 0.1 / legs)
-    cuts_passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("_arrival"))
+    all_cuts, arrival = F.lit(cuts).cast("array<double>"), F.col("_arrival")
+    passed = F.size(F.filter(all_cuts, lambda cut: cut < arrival))
+    # A load that is larger than a leg holds several cuts, and is dealt over the legs around them.
+    held = F.size(F.filter(all_cuts, lambda cut: cut == arrival))
+    leg = passed + F.pmod(F.hash("*", F.spark_partition_id()), held + 1)
 
     def write(folder: str) -> None:
-        rows = timed[folder].withColumn("leg", F.size(cuts_passed)).drop("_arrival")
+        rows = timed[folder].withColumn("leg", leg).drop("_arrival")
         storage.replacing(rows).partitionBy("leg").parquet(folder)
 
     side_by_side(spark, write, feeds)
@@ -55,23 +68,33 @@ def _partitions_for(spark: SparkSession, path: str) -> str:
     return str(min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def replay(job: StreamJob, data_dir: str, feeds: Sequence[Feed], legs: int = 3) -> None:
-    """Stream stored tables through ``job`` in order of arrival, in ``legs`` of about equal size.
+def replay(
+    job: StreamJob, data_dir: str, feeds: Sequence[Feed], batch_bytes: int | None = None
+) -> None:
+    """Stream stored tables through ``job`` in order of arrival, in legs of at most ``batch_bytes``.
 
-    All input is laid out under the job's root first. The job then stops after each leg, with the
-    later ones unread, and restarts from its saved progress. So does a replay that is run again
-    after an interruption. Choose enough legs for one to fit into a micro-batch.
+    All input is laid out under the job's root first, in legs of about equal size, each of which is
+    one micro-batch. The job stops after each leg, with the later ones unread, and restarts from its
+    saved progress. So does a replay that is run again after an interruption.
     """
     spark, root = job.spark, f"{job.root}/replay"
     folders = {f"{root}/{feed.table}": feed for feed in feeds}
-    plan = storage.read_record(spark, f"{root}/plan.json")
+    plan = storage.read_record(spark, f"{root}/plan")
     if plan is None:
+        size = sum(storage.size_in_bytes(spark, table_path(data_dir, feed.table)) for feed in feeds)
+        legs = max(math.ceil(size / (batch_bytes or default_batch_bytes(spark))), MIN_LEGS)
         _lay_out(spark, data_dir, folders, legs)
-        plan = {"legs": legs, "partitions": _partitions_for(spark, root)}
-        storage.write_record(spark, f"{root}/plan.json", plan)
-    for reached in range(plan["legs"]):
-        so_far = "/leg={" + ",".join(map(str, range(reached + 1))) + "}"
-        streams = [read_feed(spark, path + so_far, feed.schema) for path, feed in folders.items()]
-        with session_settings(spark, {"spark.sql.shuffle.partitions": plan["partitions"]}):
+        plan = {
+            "legs": legs,
+            "partitions": _partitions_for(spark, root),
+            "last_load": last_arrival(spark, data_dir, feeds),
+        }
+        storage.write_record(spark, f"{root}/plan", plan)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": plan["partitions"]}):
+        for leg in range(plan["legs"]):
+            # As a pattern, the folder need not exist: a feed may have no rows in this leg.
+            own = f"/leg={{{leg}}}"
+            streams = [read_feed(spark, path + own, feed.schema) for path, feed in folders.items()]
             job.catch_up(*streams)
-    job.finish()
+        if plan["last_load"]:
+            job.finish(*streams, last_load=plan["last_load"])

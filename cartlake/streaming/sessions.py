@@ -8,6 +8,7 @@ from cartlake.functions.dates import month_label
 from cartlake.operators.dedup import thin_repeats
 from cartlake.operators.joins import matching
 from cartlake.operators.sessions import sessionize
+from cartlake.operators.shaping import differences
 from cartlake.plans.silver import ORDERS
 from cartlake.sources.partitioned import BatchLog, KeyedTable
 from cartlake.sources.storage import materialize, scratch
@@ -45,14 +46,7 @@ class PurchaseSessions(StreamJob):
             "purchase_count", "event_count"
         )
         new = sessionize(purchases, "customer_id", "purchased_at", self.gap_seconds, old)
-        return (
-            new.withColumn("sign", F.lit(1))
-            .union(old.withColumn("sign", F.lit(-1)))
-            .groupBy(*new.columns)
-            .agg(F.sum("sign").alias("sign"))
-            .where("sign != 0")
-            .withColumnRenamed("event_count", "purchase_count")
-        )
+        return differences(new, old).withColumnRenamed("event_count", "purchase_count")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Changes are logged before they are made. A batch that is repeated after a failure makes

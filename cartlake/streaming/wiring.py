@@ -4,19 +4,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.plans import silver
 from cartlake.plans.shop import Shop
 from cartlake.sources.inputs import raw_name, table_path
 from cartlake.sources.schemas import CSV_DATASETS, LANDED_FILES_SCHEMA, loaded_rows_schema
 from cartlake.sources.storage import materialize, new_folder
-from cartlake.streaming.job import StreamJob, read_feed
+from cartlake.streaming.job import StreamJob, default_batch_bytes, read_feed, wait_for
 from cartlake.streaming.layers import BronzeIngest, DistinctRecords, LiveOrderFact, LiveSilver
 from cartlake.streaming.matching import OrderItemMatch
 from cartlake.streaming.monitors import DailyOrders, ItemQualityMonitor
 from cartlake.streaming.overdue import OverdueAlerts
-from cartlake.streaming.replay import Feed, replay
+from cartlake.streaming.replay import Feed, last_arrival, replay
 from cartlake.streaming.sessions import PurchaseSessions
 
 FILES = Feed("landing_files", LANDED_FILES_SCHEMA, "arrived_at")
@@ -56,18 +55,40 @@ JOBS = {
 
 
 def follow(
-    name: str, spark: SparkSession, data_dir: str, root: str, **trigger: object
-) -> StreamingQuery:
-    """Start a job on a data folder whose tables are directories that keep receiving files."""
-    wiring = JOBS[name]
+    name: str,
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    every: str | None = None,
+    final: bool = False,
+    batch_bytes: int | None = None,
+) -> None:
+    """Run a job on a data folder whose tables are directories that keep receiving files.
+
+    It runs until it has caught up, or for good at the interval ``every``. A micro-batch takes at
+    most ``batch_bytes`` of each table, or one file. ``final`` declares that no more will come.
+    """
+    feeds, job = JOBS[name].feeds, JOBS[name].build(Shop(spark, data_dir), root)
+    limit = {"maxBytesPerTrigger": batch_bytes or default_batch_bytes(spark)}
     streams = [
-        read_feed(spark, table_path(data_dir, feed.table), feed.schema) for feed in wiring.feeds
+        read_feed(spark, table_path(data_dir, feed.table), feed.schema, **limit) for feed in feeds
     ]
-    return wiring.build(Shop(spark, data_dir), root).start(*streams, **trigger)
+    if every:
+        wait_for(job.start(*streams, processingTime=every))
+        return
+    job.catch_up(*streams)
+    if final and (last_load := last_arrival(spark, data_dir, feeds)):
+        job.finish(*streams, last_load=last_load)
 
 
-def replayed(name: str, spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def replayed(
+    name: str,
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Replay the finished tables of a data folder through a job, and return what it stored."""
     job = JOBS[name].build(Shop(spark, data_dir), root or new_folder(spark, name))
-    replay(job, data_dir, JOBS[name].feeds)
+    replay(job, data_dir, JOBS[name].feeds, batch_bytes)
     return job.read()

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from cartlake import cli
+from cartlake import cli, definitions
+from cartlake.errors import BadInputError
 from cartlake.plans import silver
 from cartlake.sources.partitioned import KeyedTable
 from cartlake.sources.schemas import LANDED_FILES_SCHEMA, loaded_rows_schema
+from cartlake.streaming import wiring
 from cartlake.streaming.job import read_feed
 from cartlake.streaming.layers import BronzeIngest, DistinctRecords, LiveSilver
 from cartlake.streaming.matching import OrderItemMatch
@@ -15,7 +17,7 @@ from cartlake.streaming.monitors import DailyOrders, ItemQualityMonitor
 from cartlake.streaming.overdue import OverdueAlerts
 from cartlake.streaming.queries import stream_quality_monitor
 from cartlake.streaming.sessions import PurchaseSessions
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import at, bronze, customer, holiday, item, order, write_data_folder, write_rows
 
 ORDERS, CUSTOMERS, ITEMS = map(loaded_rows_schema, ("orders", "customers", "order_items"))
@@ -30,10 +32,17 @@ class Feeder:
         self.folders = {self.root / f"feed{n}": schema for n, schema in enumerate(schemas)}
         self.deliveries = 0
 
-    def _run(self):
+    def _streams(self):
         spark = self.job.spark
-        streams = [read_feed(spark, str(path), schema) for path, schema in self.folders.items()]
-        self.job.catch_up(*streams)
+        return [read_feed(spark, str(path), schema) for path, schema in self.folders.items()]
+
+    def _run(self):
+        self.job.catch_up(*self._streams())
+        return self.job.read().collect()
+
+    def finish(self, last_load):
+        """End the feeds, and return the job's whole output."""
+        self.job.finish(*self._streams(), last_load=last_load)
         return self.job.read().collect()
 
     def deliver(self, *batches):
@@ -62,7 +71,7 @@ def test_no_file_name_is_loaded_twice(spark, root):
 
     feeder = Feeder(BronzeIngest(spark, root, "order_items"), LANDED_FILES_SCHEMA)
     feeder.deliver([file("a.csv"), file("bad.csv", "x,X\n1,2"), file("o.csv", dataset="orders")])
-    feeder.deliver([file("a.csv"), file("copy.csv")])
+    feeder.deliver([file("a.csv"), file("copy.csv"), file("copy.csv")])
     loaded = [row._ingestion_source_file for row in feeder.repeat_last_batch()]
     assert sorted(loaded) == ["a.csv", "a.csv", "copy.csv", "copy.csv"]
     assert feeder.job.rejected_files().collect() == [("bad.csv", ["x", "x"])]
@@ -104,7 +113,8 @@ def test_pairs_come_at_once_and_unmatched_items_when_their_window_has_closed(spa
     def pairs(rows):
         return sorted((row.order_id, row.order_loaded_at is not None) for row in rows)
 
-    feeder = Feeder(OrderItemMatch(spark, root, within_hours=24), ORDERS, ITEMS)
+    job = OrderItemMatch(spark, root, within_hours=24, lateness_seconds=60)
+    feeder = Feeder(job, ORDERS, ITEMS)
     start, edge, after = "2018-01-31 12:00", "2018-02-01 12:00", "2018-02-01 13:00"
     waiting = [item(name, loaded=start) for name in ("now", "now", "edge", "too late")]
     assert pairs(feeder.deliver([order("now", loaded=start)], waiting)) == [("now", True)]
@@ -113,8 +123,7 @@ def test_pairs_come_at_once_and_unmatched_items_when_their_window_has_closed(spa
     feeder.deliver(orders, [item("last", loaded=after), item("now", loaded=start)])
     settled = [("edge", True), ("now", True), ("too late", False)]
     assert pairs(feeder.repeat_last_batch()) == settled
-    feeder.job.finish()
-    assert pairs(feeder.job.read().collect()) == sorted([*settled, ("last", False)])
+    assert pairs(feeder.finish(after)) == sorted([*settled, ("last", False)])
 
 
 def test_an_alert_needs_no_further_row_of_its_order_and_is_never_withdrawn(spark, root):
@@ -130,8 +139,38 @@ def test_an_alert_needs_no_further_row_of_its_order_and_is_never_withdrawn(spark
     assert feeder.repeat_last_batch() == [("silent", at(deadline))]
     last_load = "2018-04-01"
     feeder.deliver([promised("silent", "delivered", last_load), promised("z", loaded=last_load)])
-    feeder.job.finish()
-    assert_same_rows(feeder.job.read().collect(), [("silent", at(deadline)), ("z", at(deadline))])
+    feeder.deliver([promised("due right now", loaded=last_load, estimated="2018-03-31")])
+    assert_same_rows(feeder.finish(last_load), [("silent", at(deadline)), ("z", at(deadline))])
+
+
+def test_rows_behind_the_watermark_are_never_lost_in_silence(spark, root):
+    feeder = Feeder(OverdueAlerts(spark, root), ORDERS)
+    feeder.deliver([order("a", loaded="2018-03-02")])
+    with pytest.raises(BadInputError, match="load order"):
+        feeder.deliver([order("b", loaded="2018-03-01")])
+
+
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [("item_matches", "stream_order_item_match"), ("overdue_orders", "stream_overdue_orders")],
+)
+def test_ten_small_batches_give_the_same_as_three(spark, awkward_dir, tmp_path, job, query):
+    tables = [Path(awkward_dir, f"{feed.table}.parquet") for feed in wiring.JOBS[job].feeds]
+    tenth = sum(table.stat().st_size for table in tables) // 10 + 1
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    found = wiring.replayed(job, session, awkward_dir, str(tmp_path), batch_bytes=tenth)
+    assert len({leg.name for leg in tmp_path.glob("replay/*/leg=*")}) == 10
+    assert_matches_sql(found, definitions.standalone_sql(query), awkward_dir)
+
+
+def test_the_command_line_ends_a_feed(spark, tmp_path):
+    late = order("late", status="shipped", estimated="2018-02-01")
+    write_rows(tmp_path / "raw_orders.parquet/1.parquet", [late], ORDERS)
+    root = str(tmp_path / "job")
+    for ending, alerts in (([], 0), (["--final", "--batch-mb", "1"], 1)):
+        assert cli.main(["stream", "overdue_orders", str(tmp_path), root, *ending]) == 0
+        assert OverdueAlerts(spark, root).read().count() == alerts
 
 
 def test_a_late_purchase_joins_two_sessions(spark, root):
