@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import list_values
@@ -27,6 +27,8 @@ from cartlake.sources.storage import materialize_counted
 SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 8192
 
+_CELL = ("dimensions", "block", "shard")
+_PARTITIONS_PER_CELL, _MOST_PARTITIONS = 4, 100_000
 # Windows take in whole pages of a sorted array.
 _PAGES = 128
 # Half a window's width per unit of radius; it best separates vectors just in from those just out.
@@ -147,15 +149,18 @@ def _search_in_blocks(
         raise ValueError("k must be positive")
     (queries, query_count), (vectors, vector_count) = _usable(queries), _usable(vectors)
     parts = {"block": query_count // QUERY_BLOCK_ROWS + 1, "shard": vector_count // SHARD_ROWS + 1}
+    # A cell is much work in few bytes, so its partitions must not be merged by their size.
+    tasks = min(_PARTITIONS_PER_CELL * math.prod(parts.values()), _MOST_PARTITIONS)
 
-    def dealt(rows: DataFrame, one: str, every: str):
-        return rows.select(
+    def dealt(rows: DataFrame, one: str, every: str) -> GroupedData:
+        copies = rows.select(
             "id",
             "vector",
             F.size("vector").alias("dimensions"),
             F.pmod(F.hash("id"), parts[one]).alias(one),
             F.explode(F.sequence(F.lit(0), F.lit(parts[every] - 1))).alias(every),
-        ).groupBy("dimensions", "block", "shard")
+        )
+        return copies.repartition(tasks, *_CELL).groupBy(*_CELL)
 
     def unpacked(table: pa.Table) -> _Rows:
         values = list_values(table["vector"])[0].astype(np.float64)
