@@ -1,12 +1,13 @@
 """Bounded, repeatable training samples."""
 
+import math
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.sources.storage import materialize_counted
+from cartlake.sources.storage import materialize, materialize_counted
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -26,19 +27,24 @@ def sample_by_label(
     texts = documents.where(F.octet_length("text") <= max_bytes).select(
         "doc_id", "text", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes")
     )
-    by_draw = Window.partitionBy("label").orderBy("draw", "bytes")
-    chosen, label_count = materialize_counted(
+    distinct = materialize(
         lookup(texts.drop("text"), labels.select("doc_id", "label").dropna(), "doc_id", "inner")
         .groupBy("label", "draw", "bytes")
         .agg(F.min("doc_id").alias("doc_id"))
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= max_texts)
-        .withColumn("bytes_so_far", F.sum("bytes").over(by_draw))
-        .where(F.col("bytes_so_far") <= max_bytes),
-        "place = 1",
     )
+    sizes, label_count = materialize_counted(distinct.groupBy("label").count())
     if label_count > max_labels:
         raise ValueError(f"Found {label_count} labels, but at most {max_labels} are allowed")
+    # Draws are uniform, so a bound that lets so many through all but surely keeps the least ones.
+    enough = max_texts + 6 * math.sqrt(max_texts) + 20
+    by_draw = Window.partitionBy("label").orderBy("draw", "bytes")
+    chosen = (
+        distinct.join(F.broadcast(sizes), "label")
+        .where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= enough)
+        .withColumn("place", F.row_number().over(by_draw))
+        .withColumn("bytes_so_far", F.sum("bytes").over(by_draw))
+        .where((F.col("place") <= max_texts) & (F.col("bytes_so_far") <= max_bytes))
+    )
     fetched = texts.join(F.broadcast(chosen), ["doc_id", "draw", "bytes"])
     rows = fetched.select("label", "place", F.col("text").cast("binary")).distinct().collect()
     sample = defaultdict(list)
