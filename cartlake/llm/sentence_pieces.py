@@ -4,11 +4,12 @@ See Kudo, "Subword Regularization", ACL 2018. Forward filtering sums the weight
 reach each position of the piece lattice; backward sampling then draws pieces from the end, which
 yields each segmentation with its exact probability.
 
-A text falls apart into independent *segments* wherever no piece holds two neighbouring bytes. A
-batch builds one lattice over its distinct segments and draws anew for every occurrence.
+A text falls apart into independent *segments* wherever no piece holds two neighbouring bytes. Many
+segments share a lattice, which holds each distinct one once; every occurrence is drawn anew.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,8 @@ from cartlake.llm.arrays import (
 
 _SPACE_MARK = "▁"
 _NONE = -1
+# A lattice takes about a hundred times the memory of its text, so this much text shares one.
+_LATTICE_BYTES = 512 * 1024
 
 
 class _Lattice(NamedTuple):
@@ -141,24 +144,15 @@ class PieceModel:
         chance[groups[1:] - 1] = np.inf
         return _Lattice(first_edge, piece, chance)
 
-    def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
-        """One segmentation of each text. A draw depends only on its seed and its position."""
-        data, bounds = text_bytes(texts)
-        is_filled = np.diff(bounds) > 0
-        data = np.insert(data, bounds[:-1][is_filled], ord(" "))
-        bounds = bounds + bounds_of(is_filled)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._may_join[data[:-1], data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+    def _sample_backward(
+        self, data: np.ndarray, cuts: np.ndarray, stream: np.ndarray, alpha: float
+    ) -> np.ndarray:
+        """The piece that starts at each byte, if any. Each segment draws from its ``stream``."""
         segments = binary_array(data, cuts).dictionary_encode()
         distinct, distinct_bounds = text_bytes(segments.dictionary)
         lattice = self._filter_forward(distinct, distinct_bounds, alpha)
-
         start, left = cuts[:-1], np.diff(cuts)
         in_lattice = distinct_bounds[segments.indices.to_numpy()]
-        text = owners(np.searchsorted(start, bounds))
-        stream = seeds[text] + (start - bounds[text]).astype(np.uint64) * GOLDEN
         piece_from = np.full(len(data), _NONE, np.int32)
         while len(start):
             draw = mix(stream + left.astype(np.uint64) * GOLDEN) / 2.0**64
@@ -167,6 +161,25 @@ class PieceModel:
             piece_from[start + left] = piece
             going = np.flatnonzero(left)
             start, left, in_lattice, stream = (a[going] for a in (start, left, in_lattice, stream))
+        return piece_from
+
+    def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
+        """One segmentation of each text. A draw depends only on its seed and its position."""
+        data, bounds = text_bytes(texts)
+        is_filled = np.diff(bounds) > 0
+        data = np.insert(data, bounds[:-1][is_filled], ord(" "))
+        bounds = bounds + bounds_of(is_filled)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._may_join[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        text = owners(np.searchsorted(cuts[:-1], bounds))
+        streams = seeds[text] + (cuts[:-1] - bounds[text]).astype(np.uint64) * GOLDEN
+        piece_from = np.empty(len(data), np.int32)
+        for low, high in pairwise(run_bounds(cuts[:-1] // _LATTICE_BYTES)):
+            own = slice(cuts[low], cuts[high])
+            own_cuts = cuts[low : high + 1] - cuts[low]
+            piece_from[own] = self._sample_backward(data[own], own_cuts, streams[low:high], alpha)
         piece_starts = np.flatnonzero(piece_from != _NONE)
         return list_array(piece_from[piece_starts], np.searchsorted(piece_starts, bounds))
 

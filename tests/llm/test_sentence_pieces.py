@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlake.llm import recipe
+from cartlake.llm import recipe, sentence_pieces
 from cartlake.llm.sentence_pieces import PieceModel, decode, encode
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose
 
@@ -73,6 +73,13 @@ def test_a_sample_depends_on_key_and_seed_but_not_on_its_batch(spark, model):
     assert first[0] != first[5] and first[0] != sampled(corpus, seed=1)[0]
 
 
+def test_a_text_is_sampled_alike_however_many_lattices_it_spans(model, monkeypatch):
+    texts, seeds = pa.array([prose(1, 300), "", prose(2, 50)]), np.arange(3, dtype=np.uint64)
+    in_one = model.sample(texts, seeds, 0.5)
+    monkeypatch.setattr(sentence_pieces, "_LATTICE_BYTES", 100)
+    assert model.sample(texts, seeds, 0.5) == in_one
+
+
 def test_ids_that_spell_nothing_or_half_a_character(spark, model):
     letter_a, lead_byte = 3 + ord("a"), 3 + 0xE2
     rows = [([1, None, -5, 10**6, letter_a, 2],), ([lead_byte],), ([],), (None,)]
