@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from cartlake.sources.storage import materialize
@@ -82,6 +83,21 @@ def test_later_stages_take_odd_rows_too(spark, name):
     assert kept <= set(docs.collect()) and (name == "source_mix" or len(kept) == len(set(ODD_ROWS)))
 
 
+@pytest.mark.parametrize("name", ["source_mix", "sentence_pieces"])
+def test_random_stages_come_out_the_same_when_tasks_are_lost(spark, name):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    stage = dict(corpus_pipeline.STAGES)[name]
+    rows = [(n, text_of(n), "aa", f"s{n % 3}", 1) for n in range(40)]
+    steady = spark.createDataFrame(rows, SCHEMA)
+    flaky = steady.repartition(2).mapInArrow(lose_first_attempt, SCHEMA)
+    first, second = (sorted(stage(spark, docs, "unused").collect()) for docs in (steady, flaky))
+    assert first and first == second
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
