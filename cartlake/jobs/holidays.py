@@ -87,6 +87,8 @@ def backfill_holidays(answers: DataFrame, path: str, quarantine_path: str) -> Da
     A holiday that several years report is credited to the earliest. Returns the stored holidays.
     """
     storage.write_parquet(unusable_answers(answers), quarantine_path)
-    elements = bronze.holiday_elements(answers).drop("element_no", "url")
+    elements = bronze.holiday_elements(answers).select(
+        "holiday_date", "holiday_name", "holiday_type", "request_year"
+    )
     holidays = HOLIDAYS.clean(keep_least(elements, HOLIDAYS.keys, ["request_year"]))
     return storage.store(holidays, path)
