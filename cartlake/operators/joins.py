@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cartlake.functions.values import quoted
 from cartlake.operators.shaping import pick
-from cartlake.sources.storage import materialize_counted
+from cartlake.sources.storage import materialize
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -35,13 +37,28 @@ def lookup(
     )
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialize a table of short rows, and mark it for broadcast if it has at most ``max_rows``.
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes: eight bytes a field, plus the text of those that are not numbers."""
+    lengths = [
+        f"zeroifnull(octet_length(CAST({quoted(field.name)} AS STRING)))"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return F.expr(" + ".join([f"{8 * len(table.columns)}L", *lengths]))
+
+
+def broadcast_if_few(
+    table: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Materialize a table, and mark it for broadcast if it measures within both limits.
 
     For a side that may outgrow Spark's own threshold while the other is far too large to shuffle.
     """
-    stored, count = materialize_counted(table)
-    return F.broadcast(stored) if count <= max_rows else stored
+    size = Observation()
+    measures = F.count("*").alias("rows"), F.zeroifnull(F.sum(_row_bytes(table))).alias("bytes")
+    stored = materialize(table.observe(size, *measures))
+    is_small = size.get["rows"] <= max_rows and size.get["bytes"] <= max_bytes
+    return F.broadcast(stored) if is_small else stored
 
 
 def _filter_by(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
