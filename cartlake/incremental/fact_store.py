@@ -117,17 +117,16 @@ class IncrementalFact:
         The orders that it touches are stored first. Spark then knows how few they are, and picks
         their rows out of the other tables without shuffling those.
         """
-        orders, customers, items = (self.silver[name].read() for name in CSV_DATASETS)
+        orders, customers, items = (self.silver[name] for name in CSV_DATASETS)
         named = batch["orders"].select("order_id").union(batch["order_items"].select("order_id"))
-        touched = materialize(
-            matching_any(orders, {"order_id": named, "customer_id": batch["customers"]})
-        )
-        fresh = self._build(
-            touched,
-            matching(customers, touched, "customer_id"),
-            matching(items, touched, "order_id"),
-        )
-        return _differing(fresh, matching(self._fact.read(), touched, "order_id"), batch_id)
+        keys = {"order_id": named, "customer_id": batch["customers"]}
+        touched = materialize(orders.find(lambda stored: matching_any(stored, keys)))
+
+        def related(table: SilverStore | KeyedTable, key: str) -> DataFrame:
+            return table.find(lambda stored: matching(stored, touched, key))
+
+        fresh = self._build(touched, related(customers, "customer_id"), related(items, "order_id"))
+        return _differing(fresh, related(self._fact, "order_id"), batch_id)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
         """Merge bronze ``orders``, ``customers`` and ``order_items``, and correct the fact.

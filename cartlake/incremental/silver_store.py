@@ -5,7 +5,7 @@ Winners are chosen on raw text, so each stored row keeps the original of every c
 how rows are batched, on the order of the batches, or on how often one is repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +72,10 @@ class SilverStore:
         """The rows that a full build from all merged batches would give."""
         return self._stored.read().select(*self.table.columns)
 
+    def find(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``pick`` lets through; months that hold none are not read whole."""
+        return self._stored.find(pick).select(*self.table.columns)
+
 
 class CurrentOrders:
     """Each order's most recently loaded state, with the times of its first and last load.

@@ -15,6 +15,8 @@ from cartlake.operators.joins import broadcast_if_few, lookup
 from cartlake.operators.shaping import differences
 from cartlake.sources import storage
 
+# In a table up to this size, a pass over the keys alone would cost more than it saves.
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -37,6 +39,23 @@ class PartitionedTable:
             self.spark, self.path, f"{self.schema}, {self.partition} string"
         )
 
+    def find(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored rows that ``pick``, a filter or a semi join, lets through.
+
+        In a large table, only the columns that ``pick`` looks at are scanned throughout. Whole rows
+        are then read from just the partitions that hold a match.
+        """
+        stored = self.read()
+        if self.exists() and storage.size_in_bytes(self.spark, self.path) > SMALL_TABLE_BYTES:
+            stored = self._rows_in(stored, self._partitions_of(pick(stored)))
+        return pick(stored)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [value for (value,) in rows.select(self.partition).distinct().collect()]
+
+    def _rows_in(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        return stored.where(F.col(self.partition).isin(list(partitions)))
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty any other of ``partitions``."""
         self._write(self._balanced(rows), partitions)
@@ -62,24 +81,21 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """A partitioned table with one row per value of the non-null ``keys``.
 
-    A change looks its keys up in one scan, decides on those rows alone, and rewrites only the
+    A change looks its keys up with ``find``, decides on those rows alone, and rewrites only the
     partitions in which a row really differs. Their other rows are copied without a shuffle, unless
     the keys are too many to broadcast. Partition by time, so that old partitions come to rest.
     """
 
     keys: Sequence[str]
 
-    def _rows_in(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        return stored.where(F.col(self.partition).isin(list(partitions)))
-
-    def _by_keys(self, stored: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    def _by_keys(self, named: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
         keys = broadcast_if_few(named.select(*self.keys).distinct())
-        return lookup(stored, keys, self.keys, how).select(*stored.columns)
+        return lambda stored: lookup(stored, keys, self.keys, how).select(*stored.columns)
 
     def revise(self, named: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of the ``named`` keys by what ``revised`` makes of them."""
         with storage.scratch(self.spark):
-            old = storage.materialize(self._by_keys(self.read(), named, "left_semi"))
+            old = storage.materialize(self.find(self._by_keys(named, "left_semi")))
             signed = storage.materialize(differences(revised(old), old))
             self.change(signed.where("sign > 0").drop("sign"), signed.where("sign < 0"))
 
@@ -97,9 +113,9 @@ class KeyedTable(PartitionedTable):
         read twice and must not depend on the table: materialize them.
         """
         named = added.select(self.partition).union(removed.select(self.partition))
-        touched = [value for (value,) in named.distinct().collect()]
-        if touched:
-            kept = self._by_keys(self._rows_in(self.read(), touched), removed, "left_anti")
+        if touched := self._partitions_of(named):
+            without_removed = self._by_keys(removed, "left_anti")
+            kept = without_removed(self._rows_in(self.read(), touched))
             self._write(kept.unionByName(self._balanced(added)), touched)
 
 

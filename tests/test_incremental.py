@@ -14,6 +14,7 @@ from cartlake.plans import gold, silver
 from cartlake.plans.shop import Shop
 from cartlake.quality.quarantine import split_items
 from cartlake.quality.rules import Rule
+from cartlake.sources import partitioned
 from cartlake.sources.inputs import read_bronze, table_path
 from cartlake.sources.partitioned import KeyedTable
 from tests.compare import assert_same_rows
@@ -21,7 +22,12 @@ from tests.rows import at, bronze, customer, files_under, item, order
 from tests.test_layers import write_small_shop
 
 
-def test_a_merge_replaces_only_beaten_rows_and_their_months(spark, tmp_path):
+@pytest.fixture(params=[partitioned.SMALL_TABLE_BYTES, 0], ids=["small", "large"])
+def any_table_size(request, monkeypatch):
+    monkeypatch.setattr(partitioned, "SMALL_TABLE_BYTES", request.param)
+
+
+def test_a_merge_replaces_only_beaten_rows_and_their_months(spark, tmp_path, any_table_size):
     table = SilverStore(spark, str(tmp_path / "orders"), silver.ORDERS)
     first = [
         order("kept", purchased="sem data", loaded="2017-01-01"),
@@ -100,7 +106,7 @@ def test_an_older_load_never_overwrites_a_newer_one(spark, tmp_path):
     assert found == [(None, at("2018-01-01"), at("2018-05-01"))]
 
 
-def test_late_items_and_customers_correct_the_fact(spark, tmp_path):
+def test_late_items_and_customers_correct_the_fact(spark, tmp_path, any_table_size):
     no_holidays = silver.HOLIDAYS.build(bronze(spark, "holidays", []))
     fact = IncrementalFact(spark, str(tmp_path), no_holidays)
     first = {

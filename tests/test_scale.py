@@ -18,6 +18,7 @@ from cartlake.plans import queries as tables
 from cartlake.plans.shop import Shop
 from cartlake.quality import queries as quality
 from cartlake.session import session_settings
+from cartlake.sources import partitioned
 from cartlake.sources.lakehouse import Lakehouse
 from tests.compare import assert_same_rows
 
@@ -123,6 +124,31 @@ def test_shoppers_who_own_a_large_catalog_are_served_without_pairing_it(spark):
     assert_same_rows(found.collect(), lacking)
 
 
+def test_a_few_long_rows_are_not_broadcast(spark, large, skewed, plan_of):
+    notes = spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS `a.b`", "string(NULL)")
+    for limit, is_broadcast in ((11_000, True), (10_000, False)):
+        joined = skewed.join(joins.broadcast_if_few(notes, max_bytes=limit), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_a_large_table_is_read_whole_only_where_it_holds_the_keys(
+    spark, tmp_path, monkeypatch, plan_of
+):
+    monkeypatch.setattr(partitioned, "SMALL_TABLE_BYTES", 0)
+    table = partitioned.PartitionedTable(spark, str(tmp_path / "t"), "id long, note long", "part")
+
+    def pick(stored):
+        return joins.matching(stored, spark.range(11, 13), "id")
+
+    assert table.find(pick).collect() == []
+    rows = spark.range(30).selectExpr("id", "-id AS note", "'p' || (id DIV 10) AS part")
+    table.replace_partitions(rows)
+    found = table.find(pick)
+    assert_same_rows(found.collect(), [(11, -11, "p1"), (12, -12, "p1")])
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = p1", plan_of(found))
+    assert table.find(lambda stored: stored.where("id < 0")).collect() == []
+
+
 def test_a_table_is_broadcast_only_up_to_its_limit(spark, large, skewed, plan_of):
     for limit, is_broadcast in ((10, True), (9, False)):
         joined = skewed.join(joins.broadcast_if_few(spark.range(10), limit), "id")
