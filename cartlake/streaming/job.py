@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartlake.errors import BadInputError
 from cartlake.session import default_settings
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State that grows with the data belongs on disk, not on the heap. A session's own choice wins.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: _ROCKS_DB,
+    # A join then keeps one store per partition instead of four, which only RocksDB can do.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -62,7 +64,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start, or go on from saved progress. Takes the options of Spark's ``trigger``."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.root}/_progress")
-        with default_settings(self.spark, STATE_SETTINGS):
+        on_disk = self.spark.conf.get(_STATE_PROVIDER, _ROCKS_DB) == _ROCKS_DB
+        with default_settings(self.spark, STATE_SETTINGS if on_disk else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -70,4 +73,5 @@ class StreamJob(ABC):
         wait_for(self.start(*streams, availableNow=True))
 
     def finish(self, *streams: DataFrame, last_load: str) -> None:
-        """Declare that the feeds have ended for good. Only a job that waits for rows needs this."""
+        """Process what is left, which must fit one micro-batch, and end the feeds for good."""
+        self.catch_up(*streams)

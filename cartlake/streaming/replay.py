@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_seconds
@@ -17,6 +17,8 @@ from cartlake.streaming.job import StreamJob, default_batch_bytes, read_feed
 
 MIN_LEGS = 3
 _BYTES_PER_PARTITION = 16 * 1024 * 1024
+# Spark would follow each leg with an empty batch that scans all state, as the next leg does anyway.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -90,11 +92,18 @@ def replay(
             "last_load": last_arrival(spark, data_dir, feeds),
         }
         storage.write_record(spark, f"{root}/plan", plan)
+
+    def streams(leg: int) -> list[DataFrame]:
+        # As a pattern, the folder need not exist: a feed may have no rows in this leg.
+        own = f"/leg={{{leg}}}"
+        return [read_feed(spark, path + own, feed.schema) for path, feed in folders.items()]
+
+    *earlier, last = range(plan["legs"])
     with session_settings(spark, {"spark.sql.shuffle.partitions": plan["partitions"]}):
-        for leg in range(plan["legs"]):
-            # As a pattern, the folder need not exist: a feed may have no rows in this leg.
-            own = f"/leg={{{leg}}}"
-            streams = [read_feed(spark, path + own, feed.schema) for path, feed in folders.items()]
-            job.catch_up(*streams)
+        with session_settings(spark, _NO_EMPTY_BATCHES):
+            for leg in earlier:
+                job.catch_up(*streams(leg))
         if plan["last_load"]:
-            job.finish(*streams, last_load=plan["last_load"])
+            job.finish(*streams(last), last_load=plan["last_load"])
+        else:
+            job.catch_up(*streams(last))

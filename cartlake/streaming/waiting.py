@@ -64,7 +64,7 @@ class WaitingJob(StreamJob):
         return writer.format("parquet").option("path", f"{self.root}/results")
 
     def finish(self, *streams: DataFrame, last_load: str) -> None:
-        """Write what was still waiting. The streams must have been caught up with."""
+        """Process what is left, which must fit one micro-batch, and write all that still waits."""
         storage.write_record(self.spark, f"{self.root}/ended", {"last_load": last_load})
         ahead = 1000 * (self.wait_seconds + self.lateness_seconds + 1)
         time = F.timestamp_millis(event_millis(time_literal(last_load)) + ahead)

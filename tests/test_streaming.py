@@ -126,6 +126,17 @@ def test_pairs_come_at_once_and_unmatched_items_when_their_window_has_closed(spa
     assert pairs(feeder.finish(after)) == sorted([*settled, ("last", False)])
 
 
+def test_a_session_may_keep_the_state_of_a_join_on_the_heap(spark, root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    )
+    feeder = Feeder(OrderItemMatch(session, root), ORDERS, ITEMS)
+    assert [row.order_id for row in feeder.deliver([order("o")], [item("o")])] == ["o"]
+
+
 def test_an_alert_needs_no_further_row_of_its_order_and_is_never_withdrawn(spark, root):
     def promised(order_id, status="shipped", loaded="2018-03-02", estimated="2018-03-10"):
         return order(order_id, status=status, estimated=estimated, loaded=loaded)
@@ -161,6 +172,7 @@ def test_ten_small_batches_give_the_same_as_three(spark, awkward_dir, tmp_path,
     session.conf.set("spark.sql.shuffle.partitions", "2")
     found = wiring.replayed(job, session, awkward_dir, str(tmp_path), batch_bytes=tenth)
     assert len({leg.name for leg in tmp_path.glob("replay/*/leg=*")}) == 10
+    assert len(list(tmp_path.glob("_progress/commits/[0-9]*"))) == 11
     assert_matches_sql(found, definitions.standalone_sql(query), awkward_dir)
 
 
