@@ -1,6 +1,7 @@
 """Reading and writing files, services and tables. All file contents are made up."""
 
 import gzip
+import os
 import random
 import re
 import time
@@ -164,6 +165,15 @@ def test_error_statuses_and_slow_answers_fail_only_their_own_year(spark):
     assert_same_rows(answers.collect(), expected)
 
 
+def test_a_mirror_that_hangs_fails_only_its_own_year(spark, tmp_path):
+    folder = write_files(tmp_path / "service", {"1.json": "[]"})
+    # Opening a named pipe blocks until its other end is opened too.
+    os.mkfifo(f"{folder}/2.json")
+    answers = fetch_years(spark, f"{folder}/{{year}}.json", 1, 2, timeout_seconds=1).drop("url")
+    os.close(os.open(f"{folder}/2.json", os.O_RDWR))
+    assert_same_rows(answers.collect(), [(1, 200, "[]"), (2, None, None)])
+
+
 def test_an_address_without_a_year_is_refused(spark):
     with pytest.raises(ValueError, match="year"):
         fetch_years(spark, "file:///holidays.json", 2001, 2002)
