@@ -8,6 +8,7 @@ suffix filter and is then verified, once.
 A text is lower-cased from A to Z. Its set holds its distinct runs of ``words`` words, or the whole
 sequence if it has fewer. A null or blank text has the empty set and links with nothing, and so
 does a row with a null id. Rows that share an id are one document, linked through any of its texts.
+A repeated row is compared once, and returned as often as it was given.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import list_values, owners, run_bounds
-from cartlake.llm.shingles import rare_first_sets
+from cartlake.llm.shingles import rare_first_sets, versioned_texts
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import broadcast_if_few, lookup
 from cartlake.session import session_settings
@@ -49,11 +50,25 @@ def _is_enough(overlap, both_sizes, threshold: Fraction):
     return overlap * (top + bottom) >= both_sizes * top
 
 
-def _ordered_sets(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(
+    documents: DataFrame, words: int, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The set of each distinct row, and the ``doc_id``, ``size`` and ``digest`` of every row.
+
+    The repeats of a row would all meet in one task, so they are thinned first. That shuffles the
+    texts once more, and is skipped if no id occurs twice.
+    """
     if words < 1:
         raise ValueError("words must be positive")
+    texts = versioned_texts(documents)
+    ids_repeat = not texts.groupBy("doc_id").count().where("count > 1").isEmpty()
+    distinct = texts.distinct() if ids_repeat else texts
     with session_settings(documents.sparkSession, _DROP_FINISHED_SHUFFLES):
-        return materialize(rare_first_sets(documents, words, threshold))
+        rows = sets = materialize(rare_first_sets(distinct, words, threshold))
+    if ids_repeat:
+        document = F.struct("doc_id", "version").alias("document")
+        rows = lookup(texts.select(document), sets.select(document, "*"), "document")
+    return sets.drop("version"), rows.select("doc_id", "size", "digest")
 
 
 def _classes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -268,8 +283,8 @@ def near_duplicate_groups(
     id that links lead to, the document's own included; it is null for a null id.
     """
     ratio = _ratio(threshold)
-    sets = _ordered_sets(documents, words, ratio)
-    groups = sets.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
+    sets, rows = _ordered_sets(documents, words, ratio)
+    groups = rows.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
     for merges in _search(sets, _classes(sets, ratio), ratio, merging=True)[1]:
         groups = _merged(groups, merges)
     return groups.select("doc_id", "n_shingles", "component_id")
@@ -285,14 +300,14 @@ def similar_pairs(
     ``near_duplicate_groups`` finds those in far less time.
     """
     ratio = _ratio(threshold)
-    sets = _ordered_sets(documents, words, ratio)
+    sets, rows = _ordered_sets(documents, words, ratio)
     classes = _classes(sets, ratio)
     links = _search(sets, classes, ratio, merging=False)[0]
     return (
         links.groupBy(F.col("a").alias("class_a"), F.col("b").alias("class_b")).agg(
             F.max("similarity").alias("similarity")
         ),
-        _with_class(sets, classes, "left").selectExpr(
+        _with_class(rows, classes, "left").selectExpr(
             "doc_id", "coalesce(class_id, doc_id) AS class_id"
         ),
     )

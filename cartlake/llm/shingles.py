@@ -29,6 +29,8 @@ from cartlake.llm.arrays import (
 )
 
 BLOCK_BYTES = 4 << 20
+# What a row adds to a block besides its text, so that empty texts cannot fill one without end.
+_ROW_BYTES = 32
 _HASH_BITS = 56
 _KEY_BITS = 32
 _LEVELS_PER_DOUBLING = 3
@@ -101,6 +103,7 @@ def _order_block(block: pa.Table, answers: pa.Table, words: int, threshold: Frac
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "version": block["version"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "shared": pa.array(shared, pa.list_(pa.int64())),
@@ -108,18 +111,23 @@ def _order_block(block: pa.Table, answers: pa.Table, words: int, threshold: Frac
     )
 
 
-def rare_first_sets(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Each row's ``doc_id``, the ``size`` and ``digest`` of its set, and its ``shared`` tokens.
+def versioned_texts(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``text``, and a ``version`` that tells the texts of an id apart."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.withColumn("version", F.xxhash64("doc_id", "text"))
+
+
+def rare_first_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """The ``versioned_texts``, each with its set's ``size``, ``digest`` and ``shared`` tokens.
 
     A token is a shingle's 56-bit hash under its frequency, so ascending tokens are rare-first.
     Shingles that occur once would come first and can match nothing, so ``shared`` omits them. If
     they alone keep a document under ``threshold``, its ``digest`` and ``shared`` are null.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(total_bytes // BLOCK_BYTES, partitions)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)).groupBy("block")
+    total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max((total_bytes or 0) // BLOCK_BYTES, partitions)
+    blocks = texts.withColumn("block", F.pmod("version", count)).groupBy("block")
     answers = (
         blocks.applyInArrow(
             lambda block: _count_block(block, words, count),
@@ -130,5 +138,5 @@ def rare_first_sets(documents: DataFrame, words: int, threshold: Fraction) -> Da
     )
     return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
         lambda block, answered: _order_block(block, answered, words, threshold),
-        "doc_id long, size long, digest binary, shared array<long>",
+        "doc_id long, version long, size long, digest binary, shared array<long>",
     )

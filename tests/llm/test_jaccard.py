@@ -86,6 +86,23 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
     assert len(asked) == len(set(asked)) < 20 * len(rows)
 
 
+def test_rows_that_flood_the_corpus_are_compared_once_and_all_returned(spark, monkeypatch):
+    held, verified = [], jaccard._verified
+
+    def recording(pairs, sets, threshold):
+        held.append(sets.count())
+        return verified(pairs, sets, threshold)
+
+    monkeypatch.setattr(jaccard, "_verified", recording)
+    text = prose(0, 100)
+    rows = [(1, text), (2, f"{text} more"), (2, None), (None, text), (None, "")]
+    corpus = documents(spark, rows).selectExpr("*", "explode(sequence(1, 20000))")
+    found = jaccard.near_duplicate_groups(corpus)
+    expected = [(1, 96, 1), (2, 97, 1), (2, 0, 1), (None, 96, None), (None, 0, None)]
+    assert set(found.groupBy(found.columns).count().collect()) == {(*e, 20_000) for e in expected}
+    assert held == [len(rows)]
+
+
 def test_the_suffix_filter_never_underestimates_and_does_prune():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40))) for _ in range(40)]
