@@ -27,8 +27,9 @@ def sample_by_label(
     texts = documents.where(F.octet_length("text") <= max_bytes).select(
         "doc_id", "text", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes")
     )
+    known = labels.select("doc_id", "label").dropna().distinct()
     distinct = materialize(
-        lookup(texts.drop("text"), labels.select("doc_id", "label").dropna(), "doc_id", "inner")
+        lookup(texts.drop("text"), known, "doc_id", "inner")
         .groupBy("label", "draw", "bytes")
         .agg(F.min("doc_id").alias("doc_id"))
     )
