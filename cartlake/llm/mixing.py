@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.expressions import boxed, let, unboxed
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import broadcast_if_few, lookup
 from cartlake.sources.storage import materialize, materialize_counted
 
 # Shares by category, or the power to which each category's own share is raised.
 Target = Mapping[str, float] | float
 
-# Up to this many cells are fitted without a shuffle, and broadcast. The result is the same.
+# Up to this many cells are fitted without a shuffle. The result is the same.
 FEW_CELLS = 100_000
 _SWEEPS_PER_JOB = 5
 _HEAVIEST = 1e12
@@ -116,7 +116,7 @@ def mix_to_targets(
     Null is a category like any other, and a null or negative token count is 0. A category that is
     too small for its target is kept whole. If targets contradict each other, the last one wins.
     The draw depends on ``seed`` and ``doc_id`` alone, so retries agree, and so do rows that share
-    an id, null included. Documents are shuffled only if there are more than ``FEW_CELLS`` cells.
+    an id, null included. Documents are shuffled only if the cells are too large to broadcast.
     """
     if not targets or not 0 < fraction <= 1 or max_sweeps < 1:
         raise ValueError("Give a target, a fraction above 0 and up to 1, and at least one sweep")
@@ -134,9 +134,9 @@ def mix_to_targets(
         cells = _with_goal(cells, margin, target, fraction, few)
     cells = cells.withColumn("weight", F.lit(float(fraction)))
     raked = _rake(cells, len(targets), few, tolerance, max_sweeps)
-    rates = raked.select(*categories, "probability")
+    rates = broadcast_if_few(raked.select(*categories, "probability"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id"), 2**53) / 2**53
     return unboxed(
-        lookup(rows, F.broadcast(rates) if few else rates, list(categories)),
+        lookup(rows, rates, list(categories)),
         {"probability": F.col("probability"), "kept": draw < F.col("probability")},
     )
