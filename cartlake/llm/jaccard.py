@@ -17,6 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ def _ordered_sets(
     """The set of each distinct row, and the ``doc_id``, ``size`` and ``digest`` of every row.
 
     The repeats of a row would all meet in one task, so they are thinned first. That shuffles the
-    texts once more, and is skipped if no id occurs twice.
+    texts once more, and is skipped if no id occurs twice. The search knows a set by its own
+    ``set_id``, so the many texts of one id are spread over tasks like any others.
     """
     if words < 1:
         raise ValueError("words must be positive")
@@ -64,7 +66,8 @@ def _ordered_sets(
     ids_repeat = not texts.groupBy("doc_id").count().where("count > 1").isEmpty()
     distinct = texts.distinct() if ids_repeat else texts
     with session_settings(documents.sparkSession, _DROP_FINISHED_SHUFFLES):
-        rows = sets = materialize(rare_first_sets(distinct, words, threshold))
+        ordered = rare_first_sets(distinct, words, threshold)
+        rows = sets = materialize(ordered.withColumn("set_id", F.monotonically_increasing_id()))
     if ids_repeat:
         document = F.struct("doc_id", "version").alias("document")
         rows = lookup(texts.select(document), sets.select(document, "*"), "document")
@@ -80,7 +83,11 @@ def _classes(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("shared_size", F.size("shared").cast("long"))
         .withColumn("prefix", F.expr(f"slice(shared, 1, shared_size - {least_overlap} + 1)"))
         .groupBy("digest", "size", "shared_size")
-        .agg(F.min("doc_id").alias("class_id"), F.first("prefix").alias("prefix"))
+        .agg(
+            F.min("doc_id").alias("class_id"),
+            F.min("set_id").alias("set_id"),
+            F.first("prefix").alias("prefix"),
+        )
     )
 
 
@@ -91,7 +98,7 @@ def _with_class(sets: DataFrame, classes: DataFrame, how: str) -> DataFrame:
 def _postings(classes: DataFrame) -> DataFrame:
     """A row per prefix token. ``rest`` counts the set's tokens from that one on."""
     return classes.select("*", F.posexplode("prefix").alias("place", "token")).selectExpr(
-        "token", "class_id AS id", "class_id AS component_id", "size", "shared_size - place AS rest"
+        "token", "set_id AS id", "class_id AS component_id", "size", "shared_size - place AS rest"
     )
 
 
@@ -196,17 +203,15 @@ def _overlaps(ranks: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarra
 def _verify_cell(pairs: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
     tokens, bounds = list_values(sets["shared"])
     ranks = np.unique(tokens, return_inverse=True)[1]
-    for end in "ab":
-        rows = pa.table({end: sets["doc_id"], f"{end}_row": np.arange(len(sets))})
-        pairs = pairs.join(rows, end, use_threads=False)
-    pairs = pairs.sort_by("a_row")
-    a, b, sizes = pairs["a_row"].to_numpy(), pairs["b_row"].to_numpy(), sets["size"].to_numpy()
+    pairs = pairs.sort_by("a")
+    a, b = (pc.index_in(pairs[end], sets["set_id"]).to_numpy().astype(np.int64) for end in "ab")
+    sizes = sets["size"].to_numpy()
     both_sizes = sizes[a] + sizes[b]
     possible = _is_enough(_suffix_bounds(ranks, bounds, a, b), both_sizes, threshold)
     overlaps = np.zeros(len(pairs), np.int64)
     overlaps[possible] = _overlaps(ranks, bounds, a[possible], b[possible])
     return (
-        pairs.select(["a", "b", "low_component", "high_component"])
+        pairs.select(["low_component", "high_component"])
         .append_column("similarity", pa.array(overlaps / (both_sizes - overlaps)))
         .filter(_is_enough(overlaps, both_sizes, threshold))
     )
@@ -217,20 +222,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     cells = (pairs.agg(F.sum("both_sizes")).first()[0] or 0) // CELL_TOKENS + 1
     cells = max(cells, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cell = F.pmod("meeting", cells)
-    wanted = pairs.select(cell.alias("wanted_in"), F.explode(F.array("a", "b")).alias("doc_id"))
-    sent = lookup(
-        broadcast_if_few(wanted.distinct()),
-        sets.where("digest IS NOT NULL").drop("digest"),
-        "doc_id",
-        "inner",
-    )
+    wanted = pairs.select(cell.alias("wanted_in"), F.explode(F.array("a", "b")).alias("set_id"))
+    linkable = sets.where("digest IS NOT NULL").select("set_id", "size", "shared")
+    sent = lookup(broadcast_if_few(wanted.distinct()), linkable, "set_id", "inner")
     return (
         pairs.withColumn("cell", cell)
         .groupBy("cell")
         .cogroup(sent.groupBy("wanted_in"))
         .applyInArrow(
             lambda asked, held: _verify_cell(asked, held, threshold),
-            "a long, b long, low_component long, high_component long, similarity double",
+            "low_component long, high_component long, similarity double",
         )
     )
 
@@ -304,9 +305,9 @@ def similar_pairs(
     classes = _classes(sets, ratio)
     links = _search(sets, classes, ratio, merging=False)[0]
     return (
-        links.groupBy(F.col("a").alias("class_a"), F.col("b").alias("class_b")).agg(
-            F.max("similarity").alias("similarity")
-        ),
+        links.toDF("class_a", "class_b", "similarity")
+        .groupBy("class_a", "class_b")
+        .agg(F.max("similarity").alias("similarity")),
         _with_class(rows, classes, "left").selectExpr(
             "doc_id", "coalesce(class_id, doc_id) AS class_id"
         ),

@@ -103,6 +103,20 @@ def test_rows_that_flood_the_corpus_are_compared_once_and_all_returned(spark, mo
     assert held == [len(rows)]
 
 
+def test_the_many_texts_of_two_ids_are_not_compared_in_all_pairs(spark, monkeypatch):
+    def within_bounds(pairs, sets, threshold, verify=jaccard._verify_cell):
+        assert len(sets) <= min(2 * len(pairs), 1000)
+        return verify(pairs, sets, threshold)
+
+    monkeypatch.setattr(jaccard, "_verify_cell", within_bounds)
+    texts = [prose(n, 30) for n in range(2000)]
+    rows = [(1, text) for text in texts] + [(2, f"{text} more") for text in texts]
+    rows += [(3, f"just {texts[7]}"), (4, prose("alone", 30))]
+    found = jaccard.near_duplicate_groups(documents(spark, rows))
+    expected = {(1, 26, 1): 2000, (2, 27, 1): 2000, (3, 27, 1): 1, (4, 26, 4): 1}
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_the_suffix_filter_never_underestimates_and_does_prune():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40))) for _ in range(40)]
