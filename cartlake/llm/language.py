@@ -40,15 +40,16 @@ def learn_dictionaries(
     """A dictionary for each ``lang``, from the middles of at most ``excerpts`` of its documents.
 
     Many short excerpts show more of a language than a few whole texts. Rows without an id, a
-    language or any text are left out, and copies count once.
+    language or any text are left out, and copies count once. Rows that share an id each keep their
+    own language.
     """
     text = F.make_valid_utf8(F.col("text").cast("string"))
     middle = F.greatest(((F.length(text) - _EXCERPT_CHARS) / 2).cast("int"), F.lit(1))
     sample = sample_by_label(
         documents.where("text != ''").select(
-            "doc_id", F.substring(text, middle, _EXCERPT_CHARS).alias("text")
+            "doc_id", "lang", F.substring(text, middle, _EXCERPT_CHARS).alias("text")
         ),
-        documents.select("doc_id", F.col("lang").cast("string").alias("label")),
+        F.col("lang").cast("string"),
         max_texts=excerpts,
         max_bytes=excerpts * _EXCERPT_CHARS * 4,
         max_labels=max_languages,

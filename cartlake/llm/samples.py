@@ -16,22 +16,28 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def sample_by_label(
-    documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int, max_labels: int
+    documents: DataFrame,
+    labels: Column | DataFrame,
+    max_texts: int,
+    max_bytes: int,
+    max_labels: int,
 ) -> dict[object, list[bytes]]:
     """Up to ``max_texts`` distinct texts, of ``max_bytes`` in all, for each label.
 
-    ``labels`` has ``doc_id`` and ``label``; null labels and null texts are left out. Texts are
-    drawn by their own hash, so the sample depends neither on ids nor on partitions, and copies
-    count once. Only hashes are shuffled. More than ``max_labels`` labels are an error.
+    ``labels`` is a column that labels each row, or a table of ``doc_id`` and ``label`` that labels
+    every text of an id. Null ids, labels and texts are left out. Texts are drawn by their own hash,
+    so the sample depends neither on ids nor on partitions, and copies count once. Only hashes are
+    shuffled. More than ``max_labels`` labels are an error.
     """
-    texts = documents.where(F.octet_length("text") <= max_bytes).select(
-        "doc_id", "text", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes")
-    )
-    known = labels.select("doc_id", "label").dropna().distinct()
+    texts = documents.where(F.octet_length("text") <= max_bytes)
+    keys = "doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes")
+    if isinstance(labels, Column):
+        labelled = texts.select(*keys, labels.alias("label")).dropna(subset=["doc_id", "label"])
+    else:
+        known = labels.select("doc_id", "label").dropna().distinct()
+        labelled = lookup(texts.select(*keys), known, "doc_id", "inner")
     distinct = materialize(
-        lookup(texts.drop("text"), known, "doc_id", "inner")
-        .groupBy("label", "draw", "bytes")
-        .agg(F.min("doc_id").alias("doc_id"))
+        labelled.groupBy("label", "draw", "bytes").agg(F.min("doc_id").alias("doc_id"))
     )
     sizes, label_count = materialize_counted(distinct.groupBy("label").count())
     if label_count > max_labels:
@@ -46,7 +52,7 @@ def sample_by_label(
         .withColumn("bytes_so_far", F.sum("bytes").over(by_draw))
         .where((F.col("place") <= max_texts) & (F.col("bytes_so_far") <= max_bytes))
     )
-    fetched = texts.join(F.broadcast(chosen), ["doc_id", "draw", "bytes"])
+    fetched = texts.select(*keys, "text").join(F.broadcast(chosen), ["doc_id", "draw", "bytes"])
     rows = fetched.select("label", "place", F.col("text").cast("binary")).distinct().collect()
     sample = defaultdict(list)
     for label, _, text in sorted(rows):

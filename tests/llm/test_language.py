@@ -36,6 +36,11 @@ def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, diction
     assert first == ("bb", False) and second[0] in SYLLABLES and second[1]
 
 
+def test_texts_that_share_an_id_are_learned_as_their_own_language(spark, dictionaries):
+    rows = [(7, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 30)]
+    assert learn_dictionaries(documents(spark, rows, SCHEMA)) == dictionaries
+
+
 def test_a_tie_a_single_language_and_none(spark, dictionaries):
     text, own = [prose(1, 50, SYLLABLES["aa"])], dictionaries["aa"]
     assert verdicts(spark, text, {"zz": own, "yy": own}) == [("yy", True)]
