@@ -105,6 +105,7 @@ def mix_to_targets(
     seed: int = 0,
     tolerance: float = 1e-4,
     max_sweeps: int = 50,
+    key: Column | str = "doc_id",
 ) -> DataFrame:
     """The documents with their calibrated ``probability`` and whether they are ``kept``.
 
@@ -115,8 +116,8 @@ def mix_to_targets(
 
     Null is a category like any other, and a null or negative token count is 0. A category that is
     too small for its target is kept whole. If targets contradict each other, the last one wins.
-    The draw depends on ``seed`` and ``doc_id`` alone, so retries agree, and so do rows that share
-    an id, null included. Documents are shuffled only if the cells are too large to broadcast.
+    The draw depends on ``seed`` and ``key`` alone, so retries agree, and so do rows that share a
+    key, null included. Documents are shuffled only if the cells are too large to broadcast.
     """
     if not targets or not 0 < fraction <= 1 or max_sweeps < 1:
         raise ValueError("Give a target, a fraction above 0 and up to 1, and at least one sweep")
@@ -125,7 +126,12 @@ def mix_to_targets(
         f"category_{margin}": F.array(column.cast("string"))
         for margin, (column, _) in enumerate(targets)
     }
-    rows = boxed(documents, tokens=F.greatest(tokens.cast("long"), F.lit(0)), **categories)
+    rows = boxed(
+        documents,
+        tokens=F.greatest(tokens.cast("long"), F.lit(0)),
+        draw=F.pmod(F.xxhash64(F.lit(seed), key), 2**53) / 2**53,
+        **categories,
+    )
     cells, cell_count = materialize_counted(
         rows.groupBy(*categories).agg(F.sum("tokens").alias("tokens"))
     )
@@ -135,8 +141,7 @@ def mix_to_targets(
     cells = cells.withColumn("weight", F.lit(float(fraction)))
     raked = _rake(cells, len(targets), few, tolerance, max_sweeps)
     rates = broadcast_if_few(raked.select(*categories, "probability"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id"), 2**53) / 2**53
     return unboxed(
         lookup(rows, rates, list(categories)),
-        {"probability": F.col("probability"), "kept": draw < F.col("probability")},
+        {"probability": F.col("probability"), "kept": F.expr("draw < probability")},
     )

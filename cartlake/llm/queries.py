@@ -17,8 +17,6 @@ from cartlake.llm import (
     recipe,
     token_counts,
 )
-from cartlake.llm.expressions import word_count
-from cartlake.llm.mixing import keyword_topic
 from cartlake.llm.samples import in_fold
 from cartlake.sources.inputs import read_table
 from cartlake.sources.storage import materialize
@@ -112,12 +110,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw documents to a flatter mix of sources, languages and topics, marking those kept."""
-    text = F.col("text")
-    profiles = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        "source",
-        "lang",
-        keyword_topic(text).alias("topic"),
-        word_count(text).alias("n_tokens"),
-    )
-    return recipe.with_draw(materialize(profiles), F.col("topic"), F.col("n_tokens"))
+    documents, profile = read_table(spark, data_dir, "documents"), recipe.mix_profile()
+    measures = (column.alias(name) for name, column in profile.items())
+    profiles = materialize(documents.select("doc_id", "source", "lang", *measures))
+    return recipe.with_draw(profiles, **{name: F.col(name) for name in profile}).drop("key")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import MissingInputError
 from cartlake.llm import language, mixing, sentence_pieces
+from cartlake.llm.expressions import word_count
 from cartlake.llm.samples import in_fold
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -35,11 +36,24 @@ def with_language(documents: DataFrame) -> DataFrame:
     return language.identify_language(documents, dictionaries)
 
 
-def with_draw(documents: DataFrame, topic: Column, tokens: Column) -> DataFrame:
+def mix_profile() -> dict[str, Column]:
+    """What ``with_draw`` needs to know of a document's text.
+
+    The key covers the text, or all the rows of a frequent or null id would stay or go as one.
+    """
+    text = F.col("text")
+    return {
+        "topic": mixing.keyword_topic(text),
+        "n_tokens": word_count(text),
+        "key": F.xxhash64("doc_id", text),
+    }
+
+
+def with_draw(documents: DataFrame, topic: Column, n_tokens: Column, key: Column) -> DataFrame:
     """Draw documents to the production mix of sources, languages and topics."""
     lang, source = F.col("lang"), F.col("source")
     targets = [(topic, TOPIC_POWER), (lang, LANGUAGE_POWER), (source, SOURCE_POWER)]
-    return mixing.mix_to_targets(documents, targets, tokens, KEPT_FRACTION)
+    return mixing.mix_to_targets(documents, targets, n_tokens, KEPT_FRACTION, key=key)
 
 
 def tokenize(documents: DataFrame, model_path: str | None = None) -> DataFrame:
