@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import jaccard, line_dedup, recipe
-from cartlake.llm.expressions import WORD, boxed, unboxed, word_count
-from cartlake.llm.mixing import keyword_topic
+from cartlake.llm.expressions import WORD, boxed, unboxed
+from cartlake.llm.stage_store import StageStore
 from cartlake.operators.joins import broadcast_if_few, lookup
 from cartlake.sources.inputs import read_table
 from cartlake.sources.storage import materialize
@@ -60,10 +60,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample whose words meet the target mix. A null source or language is a category."""
-    text = F.col("row.text")
-    rows = _beside_row(docs, "doc_id", "source", "lang")
-    return unboxed(recipe.with_draw(rows, keyword_topic(text), word_count(text)).where("kept"), {})
+    """Keep a sample whose words meet the target mix. A null source or language is a category.
+
+    Rows stay or go together only if they repeat both id and text.
+    """
+    rows = _beside_row(docs, "doc_id", "text", "source", "lang")
+    return unboxed(recipe.with_draw(rows, **recipe.mix_profile()).where("kept"), {})
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,3 +91,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run``, with every stage kept under ``output``. A second call skips the finished stages."""
+    store = StageStore(spark, output, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not store.has(name):
+            store.write(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
+    return docs
