@@ -4,8 +4,11 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
+from cartlake.errors import BadInputError
+from cartlake.llm import recipe
 from cartlake.sources.storage import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.rows import files_under
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "sch ung ei ü ber keit"}
@@ -98,6 +101,35 @@ def test_random_stages_come_out_the_same_when_tasks_are_lost(spark, name):
     assert first and first == second
 
 
+def test_the_rows_of_a_frequent_or_null_id_are_drawn_one_by_one(spark):
+    rows = [([None, 7, n][n % 3], f"text {n}", "aa", f"s{n % 3}", 1) for n in range(6000)]
+    kept = corpus_pipeline.mix_sources(spark, documents(spark, rows, SCHEMA), "unused")
+    expected = dict.fromkeys(["s0", "s1", "s2"], 2000 * recipe.KEPT_FRACTION)
+    assert dict(kept.groupBy("source").count().collect()) == pytest.approx(expected, rel=0.06)
+
+
+def test_an_interrupted_run_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def crash(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('made-up crash'))")
+
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "run")
+    rows = [(n, text_of(n % 16), "bb" if n % 2 else "aa", "s", 1) for n in range(20)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
+    broken = [*corpus_pipeline.STAGES[:2], ("near_duplicates", crash)]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(corpus_pipeline, "STAGES", broken)
+        corpus_pipeline.run_resumable(spark, data_dir, output)
+    finished = files_under(output)
+    resumed = sorted(corpus_pipeline.run_resumable(spark, data_dir, output).collect())
+    assert resumed and resumed == sorted(corpus_pipeline.run(spark, data_dir).collect())
+    added = {file.split("/")[0] for file, _ in files_under(output).items() - finished.items()}
+    assert added == {"near_duplicates", "source_mix", "sentence_pieces"}
+
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(BadInputError, match="holds a run over"):
+        corpus_pipeline.run_resumable(spark, str(tmp_path), output)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
