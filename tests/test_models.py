@@ -1,6 +1,7 @@
 """Models beat a baseline on held-out orders, never see the future, and cope with odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.analytics.shoppers import RFM_MEASURES, rfm_measures
 from cartlake.models import anomalies, delivery, demand, queries, recommendations, segments
 from cartlake.operators.shaping import with_sql
+from cartlake.operators import windows
 from cartlake.plans import gold
 from cartlake.plans.shop import Shop
 from cartlake.sources.storage import materialize
@@ -208,3 +210,35 @@ def test_forecasts_and_anomaly_scores_of_the_awkward_shop_are_finite(spark, awkw
 )
 def test_a_shop_without_orders_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_data_folder(tmp_path)).collect() == []
+
+
+def test_few_offers_are_ranked_and_they_give_the_best_of_all_products(spark, monkeypatch):
+    dice = random.Random(3)
+    sizes = [380, *[40] * 150, *[1, 2, 3] * 15]
+    baskets = {f"u{n}": dice.sample(range(100, 500), size) for n, size in enumerate(sizes)}
+    rows = [(u, str(p), n) for u, basket in baskets.items() for n, p in enumerate(basket)]
+    buyers = Counter(product for basket in baskets.values() for product in basket)
+    scores = {product: {} for product in buyers}
+    steps = Counter(step for basket in baskets.values() for step in zip(basket, basket[1:]))
+    for (product, offer), n in (steps + Counter({s[::-1]: n for s, n in steps.items()})).items():
+        scores[offer][product] = (n - 0.9) / (buyers[product] + 20)
+
+    def cost(offer, owned):
+        chance = max((c for product, c in scores[offer].items() if product in owned), default=0)
+        return -(buyers[offer] / len(rows) + chance), -buyers[offer], offer
+
+    expected = []
+    for shopper, owned in zip(baskets, map(set, baskets.values())):
+        best = sorted(cost(offer, owned) for offer in buyers.keys() - owned)[:10]
+        expected += [(shopper, number, str(offer)) for number, (*_, offer) in enumerate(best, 1)]
+    ranked, top_per_group = [], windows.top_per_group
+
+    def counting(offers, *others):
+        ranked.append(offers.count())
+        return top_per_group(offers, *others)
+
+    monkeypatch.setattr(windows, "top_per_group", counting)
+    bought = frame(spark, rows, "customer_unique_id string, product_id string, order_item_id int")
+    bought = bought.selectExpr("*", "date'2018-01-01' AS purchase_date_id", "'o' AS order_id")
+    assert_same_rows(recommendations.recommend(bought).collect(), expected)
+    assert sum(ranked) < 3 * len(rows)
