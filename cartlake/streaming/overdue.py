@@ -1,9 +1,9 @@
 """Alerts for orders of which no news has come by the end of their promised day."""
 
-import math
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartlake.functions.dates import epoch_micros, from_epoch_micros
 from cartlake.plans.silver import ORDERS
+from cartlake.sources import storage
 from cartlake.sources.schemas import LOAD_TIME
 from cartlake.streaming.waiting import EVENT_MILLIS, EVENT_TIME, WaitingJob, event_millis
 
@@ -20,7 +21,22 @@ CLOSING_STATUSES = ("delivered", "canceled", "unavailable")
 
 # State holds times as microseconds since 1970, and this one for what has not happened.
 _NEVER = 2**63 - 1
-_STATE = "promised_at long, deadline long, closed_at long, alerted boolean"
+_TIMES = ("promised_at", "deadline", "closed_at")
+_SHARDS_PER_PARTITION = 128
+
+
+def _merger(greatest: str) -> Callable[[pa.Table], pa.Table]:
+    """The function that gives each order's first promise, first closing and ``greatest`` value."""
+
+    # Nested, so that it travels by value and executors need not have this package installed.
+    def merge(rows: pa.Table) -> pa.Table:
+        promise = ("promised_at", "deadline")
+        summary = [(name, "first") for name in promise] + [("closed_at", "min"), (greatest, "max")]
+        ordered = rows.sort_by([(name, "ascending") for name in promise])
+        orders = ordered.group_by("order_id", use_threads=False).aggregate(summary)
+        return orders.rename_columns(rows.schema.names)
+
+    return merge
 
 
 def _news(bronze: DataFrame) -> DataFrame:
@@ -28,16 +44,11 @@ def _news(bronze: DataFrame) -> DataFrame:
 
     Rows without an id stay, as an order that never promises, because they too move the clock.
     """
+    merge = _merger(EVENT_TIME)
 
-    # Nested, so that it travels by value and executors need not have this package installed.
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        promise = ("promised_at", "deadline")
-        summary = [(name, "first") for name in promise]
-        summary += [("closed_at", "min"), (EVENT_TIME, "max")]
         for batch in batches:
-            ordered = pa.table(batch).sort_by([(name, "ascending") for name in promise])
-            orders = ordered.group_by("order_id", use_threads=False).aggregate(summary)
-            yield from orders.rename_columns(batch.schema.names).to_batches()
+            yield from merge(pa.table(batch)).to_batches()
 
     loaded_at = epoch_micros(LOAD_TIME)
     deadline = epoch_micros(F.expr("order_estimated_delivery_date + INTERVAL 24 HOURS"))
@@ -55,28 +66,38 @@ def _news(bronze: DataFrame) -> DataFrame:
 
 
 def _watcher(last_load: str | None) -> Callable[..., Iterator[pd.DataFrame]]:
-    """The function that takes in an order's news, or its timer, and says if it is overdue now."""
-    ended_at = math.inf
+    """The function that takes in a shard's news, or its timer, and says which orders are due."""
+    ended_at = _NEVER
     if last_load is not None:
         since_1970 = datetime.fromisoformat(last_load) - datetime(1970, 1, 1)
         ended_at = since_1970 // timedelta(microseconds=1)
     earliest, latest = EVENT_MILLIS
-
-    def watch(key: tuple, news: Iterator[pd.DataFrame], state: GroupState):
-        promised_at, deadline, closed_at, alerted = state.getOption or (*[_NEVER] * 3, False)
-        for rows in news:
-            for *promise, closing in zip(rows["promised_at"], rows["deadline"], rows["closed_at"]):
-                promised_at, deadline = min([promised_at, deadline], promise)
-                closed_at = min(closed_at, closing)
-        if not alerted and deadline < min(closed_at, ended_at):
-            # A promise is not final until its load is over, as an earlier estimate may follow.
-            due = min(max(deadline // 1000, promised_at // 1000, earliest), latest)
-            alerted = due < state.getCurrentWatermarkMs()
-            if alerted:
-                yield pd.DataFrame({"order_id": key, "deadline": deadline})
-            else:
-                state.setTimeoutTimestamp(due)
-        state.update((promised_at, deadline, closed_at, alerted))
+    merge = _merger("alerted")
+
+    def as_table(rows: pd.DataFrame) -> pa.Table:
+        ids = pa.array(rows["order_id"], pa.string())
+        times = {name: rows[name].to_numpy("int64") for name in _TIMES}
+        return pa.table({"order_id": ids, **times, "alerted": np.zeros(len(rows), bool)})
+
+    def watch(_: tuple, news: Iterator[pd.DataFrame], state: GroupState):
+        known = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        orders = merge(pa.concat_tables([*known, *map(as_table, news)]))
+        promised_at, deadline, closed_at = (orders[name].to_numpy() for name in _TIMES)
+        alerted = orders["alerted"].to_numpy()
+        is_open = ~alerted & (deadline < np.minimum(closed_at, ended_at))
+        # A promise is not final until its load is over, as an earlier estimate may follow.
+        due = np.clip(np.maximum(deadline, promised_at) // 1000, earliest, latest)
+        is_due = is_open & (due < state.getCurrentWatermarkMs())
+        orders = orders.drop_columns("alerted").append_column("alerted", pa.array(alerted | is_due))
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, orders.schema) as writer:
+            writer.write_table(orders)
+        state.update((packed.getvalue().to_pybytes(),))
+        if (is_waiting := is_open & ~is_due).any():
+            state.setTimeoutTimestamp(int(due[is_waiting].min()))
+        if is_due.any():
+            overdue = orders["order_id"].filter(is_due).to_pylist()
+            yield pd.DataFrame({"order_id": overdue, "deadline": deadline[is_due]})
 
     return watch
 
@@ -89,19 +110,31 @@ class OverdueAlerts(WaitingJob):
     is never withdrawn.
 
     Spark's state holds three times and a flag per order, for good, since a row may be sent again
-    at any age. An event-time timer wakes an order of which nothing more is heard.
+    at any age. Each call into Python has a price, so orders are hashed into shards that share one
+    entry and one event-time timer, which wakes the shard when its next order is due.
     """
 
     def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = 3600):
         schema = "order_id string, deadline timestamp_ntz"
         super().__init__(spark, root, schema, lateness_seconds, wait_seconds=0)
 
+    def _shards(self) -> int:
+        """The number of shards, which follows the shuffle partitions at the job's first start."""
+        path = f"{self.root}/sharding"
+        if storage.read_record(self.spark, path) is None:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            storage.write_record(self.spark, path, {"shards": partitions * _SHARDS_PER_PARTITION})
+        return storage.read_record(self.spark, path)["shards"]
+
     def _results(self, bronze: DataFrame) -> DataFrame:
-        orders = self._watermarked(_news(bronze)).groupBy("order_id")
-        alerts = orders.applyInPandasWithState(
+        shard = F.pmod(F.xxhash64("order_id"), self._shards())
+        # The closing row has no times, and one null would make pandas round a shard's to floats.
+        times = {name: F.coalesce(name, F.lit(_NEVER)) for name in _TIMES}
+        orders = self._watermarked(_news(bronze)).withColumns({**times, "shard": shard})
+        alerts = orders.groupBy("shard").applyInPandasWithState(
             _watcher(self._last_load()),
             "order_id string, deadline long",
-            _STATE,
+            "orders binary",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

@@ -1,5 +1,6 @@
 """Streaming jobs, fed one delivery at a time and restarted before each."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -219,3 +220,31 @@ def test_the_command_line_catches_up_with_a_growing_table(spark, tmp_path):
         write_rows(tmp_path / f"raw_order_items.parquet/{delivered}.parquet", [item("o")], ITEMS)
         assert cli.main(["stream", "item_quality", str(tmp_path), root]) == 0
         assert ItemQualityMonitor(spark, root).read().first().row_count == delivered
+
+
+def state_rows_written(job, *streams):
+    """Catch up, and count the rows written to the state by each kind of operator."""
+    query = job.start(*streams, availableNow=True)
+    query.awaitTermination()
+    written = Counter()
+    for batch in query.recentProgress:
+        for step in batch.stateOperators:
+            written[step.operatorName] += step.numRowsUpdated
+    return written
+
+
+def test_orders_share_their_state_but_each_is_alerted_in_its_own_time(spark, root):
+    def promised(n, loaded):
+        return order(f"o{n}", status="shipped", estimated=f"2018-03-{10 + n % 20}", loaded=loaded)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    feeder = Feeder(OverdueAlerts(session, root), ORDERS)
+    first = [*[promised(n, "2018-03-02") for n in range(2000)], order(None, loaded="2018-03-15")]
+    write_rows(f"{root}/feed0/0.parquet", first, ORDERS)
+    assert state_rows_written(feeder.job, *feeder._streams()).total() < 500
+    assert feeder.job.read().count() == 400
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    write_rows(f"{root}/feed0/1.parquet", [promised(n, "2018-03-25") for n in range(3000)], ORDERS)
+    expected = [(f"o{n}", at(f"2018-03-{11 + n % 20}")) for n in range(3000) if n % 20 < 14]
+    assert_same_rows(feeder.finish("2018-03-25"), expected)
