@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartlake.errors import BadInputError
 from cartlake.session import default_settings
 
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State that grows with the data belongs on disk, not on the heap. A session's own choice wins.
@@ -15,7 +16,7 @@ STATE_SETTINGS = {
     _STATE_PROVIDER: _ROCKS_DB,
     # A join then keeps one store per partition instead of four, which only RocksDB can do.
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    CHANGELOG: "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -61,6 +62,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The output stored so far."""
 
+    def leg_bytes(self) -> int:
+        """How much stored history a replay gives the job at once."""
+        return default_batch_bytes(self.spark)
+
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start, or go on from saved progress. Takes the options of Spark's ``trigger``."""
         writer = self._writer(*streams).option("checkpointLocation", f"{self.root}/_progress")

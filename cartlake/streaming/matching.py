@@ -1,5 +1,9 @@
 """Matching the stream of items with the stream of orders."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,34 @@ _SCHEMA = (
     "order_id string, order_item_id string, "
     "item_loaded_at timestamp_ntz, order_loaded_at timestamp_ntz"
 )
+_BUNDLE_ITEMS = 1000
+_BATCHES_AT_ONCE = 50
+_LEG_BYTES_PER_CORE = 8 * 1024 * 1024
+
+
+def _bundles(items: DataFrame) -> DataFrame:
+    """Item arrivals with one row, and a bounded list of ``item_ids``, per order and load.
+
+    Rows are gathered within a bounded stretch of a partition, so a load may give several bundles.
+    """
+    keys = ["order_id", LOAD_TIME, EVENT_TIME]
+
+    # Nested, so that it travels by value and executors need not have this package installed.
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while stretch := list(islice(batches, _BATCHES_AT_ONCE)):
+            loads = pa.Table.from_batches(stretch).group_by(keys, use_threads=False)
+            gathered = loads.aggregate([("order_item_id", "list")])
+            yield from gathered.rename_columns([*keys, "item_ids"]).to_batches()
+
+    # Taken from the stream, so that the event time keeps its watermark.
+    schema = items.select(*keys, F.array("order_item_id").alias("item_ids")).schema
+    starts = f"explode(sequence(1, size(item_ids), {_BUNDLE_ITEMS})) AS start"
+    return (
+        items.repartition("order_id", LOAD_TIME)
+        .mapInArrow(gather, schema)
+        .selectExpr("*", starts)
+        .selectExpr(*keys, f"slice(item_ids, start, {_BUNDLE_ITEMS}) AS item_ids")
+    )
 
 
 class OrderItemMatch(WaitingJob):
@@ -21,20 +53,19 @@ class OrderItemMatch(WaitingJob):
     pair is written by the micro-batch that completes it, and an item without a match, with a null
     ``order_loaded_at``, once both streams have left its window or on ``finish``.
 
-    The items of an order are spread over ``salts`` keys, each with a copy of the order's arrivals,
-    so that a hot order is shared by that many tasks. A job must keep the number it started with.
+    The join's cost is in the rows that its state holds. So it takes each order arrival once, and
+    the items of one order and load as a bundle. Joined bundles are dealt out again before they are
+    unpacked, so that the pairs of a hot order are formed by many tasks.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        within_hours: int = 720,
-        lateness_seconds: int = 3600,
-        salts: int = 8,
+        self, spark: SparkSession, root: str, within_hours: int = 720, lateness_seconds: int = 3600
     ):
         super().__init__(spark, root, _SCHEMA, lateness_seconds, within_hours * 3600)
-        self.salts = salts
+
+    def leg_bytes(self) -> int:
+        """Little, as a leg stays in the state until the next has ended, and large state is slow."""
+        return _LEG_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def _arrivals(self, stream: DataFrame, *ids: str) -> DataFrame:
         rows = thin_repeats(stream.select(*ids, LOAD_TIME).dropna())
@@ -44,22 +75,21 @@ class OrderItemMatch(WaitingJob):
         return self._watermarked(timed).where(is_arrival).dropDuplicates()
 
     def _results(self, orders: DataFrame, items: DataFrame) -> DataFrame:
-        own_salt = F.pmod(F.hash("order_item_id", LOAD_TIME), self.salts)
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        item = self._arrivals(items, "order_id", "order_item_id").withColumn("salt", own_salt)
-        order = self._arrivals(orders, "order_id").withColumn("salt", every_salt)
+        item = _bundles(self._arrivals(items, "order_id", "order_item_id"))
+        order = self._arrivals(orders, "order_id")
         reach = F.expr(f"INTERVAL {self.wait_seconds} SECONDS")
         apart = F.abs(seconds_between(item[LOAD_TIME], order[LOAD_TIME]))
         # Null-safe, or Spark would infer null filters that keep the closing row from the watermark.
         is_match = (
             item.order_id.eqNullSafe(order.order_id)
-            & item.salt.eqNullSafe(order.salt)
             & order[EVENT_TIME].between(item[EVENT_TIME] - reach, item[EVENT_TIME] + reach)
             & (apart <= self.wait_seconds).eqNullSafe(True)
         )
-        return item.join(order, is_match, "left").select(
+        joined = item.join(order, is_match, "left").select(
             item.order_id,
-            item.order_item_id,
+            item.item_ids.alias("order_item_id"),
             item[LOAD_TIME].alias("item_loaded_at"),
             order[LOAD_TIME].alias("order_loaded_at"),
         )
+        dealt = joined.repartition(*joined.columns)
+        return dealt.withColumn("order_item_id", F.explode_outer("order_item_id"))

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import epoch_seconds
 from cartlake.operators.shaping import union_all
-from cartlake.session import session_settings, side_by_side
+from cartlake.session import default_settings, session_settings, side_by_side
 from cartlake.sources import storage
 from cartlake.sources.inputs import read_table, table_path
 from cartlake.sources.schemas import LOAD_TIME
-from cartlake.streaming.job import StreamJob, default_batch_bytes, read_feed
+from cartlake.streaming.job import CHANGELOG, StreamJob, read_feed
 
 MIN_LEGS = 3
 _BYTES_PER_PARTITION = 16 * 1024 * 1024
 # Spark would follow each leg with an empty batch that scans all state, as the next leg does anyway.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# With a changelog, every restart would apply the state changes of all earlier legs over again.
+_SNAPSHOTS = {CHANGELOG: "false"}
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def replay(
     plan = storage.read_record(spark, f"{root}/plan")
     if plan is None:
         size = sum(storage.size_in_bytes(spark, table_path(data_dir, feed.table)) for feed in feeds)
-        legs = max(math.ceil(size / (batch_bytes or default_batch_bytes(spark))), MIN_LEGS)
+        legs = max(math.ceil(size / (batch_bytes or job.leg_bytes())), MIN_LEGS)
         _lay_out(spark, data_dir, folders, legs)
         plan = {
             "legs": legs,
@@ -99,7 +101,8 @@ def replay(
         return [read_feed(spark, path + own, feed.schema) for path, feed in folders.items()]
 
     *earlier, last = range(plan["legs"])
-    with session_settings(spark, {"spark.sql.shuffle.partitions": plan["partitions"]}):
+    partitions = {"spark.sql.shuffle.partitions": plan["partitions"]}
+    with session_settings(spark, partitions), default_settings(spark, _SNAPSHOTS):
         with session_settings(spark, _NO_EMPTY_BATCHES):
             for leg in earlier:
                 job.catch_up(*streams(leg))

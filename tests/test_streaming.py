@@ -248,3 +248,15 @@ def test_orders_share_their_state_but_each_is_alerted_in_its_own_time(spark, roo
     write_rows(f"{root}/feed0/1.parquet", [promised(n, "2018-03-25") for n in range(3000)], ORDERS)
     expected = [(f"o{n}", at(f"2018-03-{11 + n % 20}")) for n in range(3000) if n % 20 < 14]
     assert_same_rows(feeder.finish("2018-03-25"), expected)
+
+
+def test_the_join_holds_an_order_once_and_its_items_in_bundles(spark, root):
+    sizes = {"hot": 2500, "unknown": 5, **{f"o{n}": 5 for n in range(20)}}
+    items = [(name, str(n)) for name, size in sizes.items() for n in range(size)]
+    feeder = Feeder(OrderItemMatch(spark, root), ORDERS, ITEMS)
+    write_rows(f"{root}/feed0/0.parquet", map(order, sizes.keys() - {"unknown"}), ORDERS)
+    write_rows(f"{root}/feed1/0.parquet", [item(*ids) for ids in items * 2], ITEMS)
+    assert 0 < state_rows_written(feeder.job, *feeder._streams())["symmetricHashJoin"] < 50
+    loaded = at("2018-03-02")
+    expected = [(name, n, loaded, None if name == "unknown" else loaded) for name, n in items]
+    assert_same_rows(feeder.finish("2018-03-02"), expected)
