@@ -61,7 +61,8 @@ class SilverStore:
 
     def merge(self, bronze: DataFrame) -> None:
         """Insert the new keys of ``bronze``, and replace the stored rows that its rows beat."""
-        self._stored.merge(self._as_stored(bronze), self._resolve)
+        keyed = drop_null_keys(bronze, self.table.required_keys)
+        self._stored.merge_rivals(self._as_stored(keyed), self._resolve)
 
     def retract(self, withdrawn: DataFrame, remaining: DataFrame) -> None:
         """Give each key of the ``withdrawn`` bronze rows its best ``remaining`` row, or none."""

@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import broadcast_if_few, lookup
-from cartlake.operators.shaping import differences
+from cartlake.operators.joins import matching, not_matching
+from cartlake.operators.shaping import differences, union_all
+from cartlake.operators.sieve import Sieve
 from cartlake.sources import storage
 
 # In a table up to this size, a pass over the keys alone would cost more than it saves.
 SMALL_TABLE_BYTES = 256 * 1024 * 1024
+# A batch below this share of a table's rows is worth a sieve for the stored keys.
+_SMALL_BATCH_SHARE = 0.25
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -46,19 +49,27 @@ class PartitionedTable:
         are then read from just the partitions that hold a match.
         """
         stored = self.read()
-        if self.exists() and storage.size_in_bytes(self.spark, self.path) > SMALL_TABLE_BYTES:
+        if self._is_large():
             stored = self._rows_in(stored, self._partitions_of(pick(stored)))
         return pick(stored)
 
+    def _is_large(self) -> bool:
+        return self.exists() and storage.size_in_bytes(self.spark, self.path) > SMALL_TABLE_BYTES
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
     def _rows_in(self, stored: DataFrame, partitions: Sequence[str]) -> DataFrame:
         return stored.where(F.col(self.partition).isin(list(partitions)))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty any other of ``partitions``."""
-        self._write(self._balanced(rows), partitions)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str] = (), gather: bool = True
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty any other of ``partitions``.
+
+        Without ``gather`` nothing is shuffled, and each task writes a file per partition it meets.
+        """
+        self._write(self._balanced(rows) if gather else rows, partitions)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", F.col(self.partition))
@@ -82,22 +93,24 @@ class KeyedTable(PartitionedTable):
     """A partitioned table with one row per value of the non-null ``keys``.
 
     A change looks its keys up with ``find``, decides on those rows alone, and rewrites only the
-    partitions in which a row really differs. Their other rows are copied without a shuffle, unless
-    the keys are too many to broadcast. Partition by time, so that old partitions come to rest.
+    partitions in which a row really differs. Their other rows pass a ``Sieve`` and are copied
+    without a shuffle. Partition by time, so that old partitions come to rest.
     """
 
     keys: Sequence[str]
 
-    def _by_keys(self, named: DataFrame, how: str) -> Callable[[DataFrame], DataFrame]:
-        keys = broadcast_if_few(named.select(*self.keys).distinct())
-        return lambda stored: lookup(stored, keys, self.keys, how).select(*stored.columns)
+    def _swap(
+        self, found: DataFrame, revised: Callable[[DataFrame], DataFrame], *in_place: DataFrame
+    ) -> None:
+        old = storage.materialize(found)
+        signed = storage.materialize(differences(revised(old), old))
+        self.change(signed.where("sign > 0").drop("sign"), signed.where("sign < 0"), *in_place)
 
     def revise(self, named: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of the ``named`` keys by what ``revised`` makes of them."""
         with storage.scratch(self.spark):
-            old = storage.materialize(self.find(self._by_keys(named, "left_semi")))
-            signed = storage.materialize(differences(revised(old), old))
-            self.change(signed.where("sign > 0").drop("sign"), signed.where("sign < 0"))
+            candidates = self.find(Sieve.of(named, self.keys).caught)
+            self._swap(matching(candidates, named, self.keys), revised)
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``batch``, and let ``resolve`` reduce its rows and their rivals to one per key."""
@@ -106,17 +119,37 @@ class KeyedTable(PartitionedTable):
         else:
             self.replace_partitions(resolve(batch))
 
-    def change(self, added: DataFrame, removed: DataFrame) -> None:
+    def merge_rivals(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """``merge``, for a ``resolve`` that leaves the only row of a key as it is.
+
+        Rivals are found by the hashes of their keys, and only they are shuffled and resolved. The
+        rest of ``batch``, which is read several times, is written by the tasks that read it.
+        """
+        with storage.scratch(self.spark):
+            stored = self.read()
+            if self._is_large() and batch.count() < _SMALL_BATCH_SHARE * stored.count():
+                stored = Sieve.of(batch, self.keys).caught(stored)
+            repeats = Sieve.of_repeats(batch, self.keys, stored)
+            rivals, alone = repeats.caught(batch), repeats.passed(batch)
+            if self.exists():
+                found = self.find(repeats.caught)
+                self._swap(found, lambda old: resolve(old.unionByName(rivals)), alone)
+            else:
+                self._write(self._balanced(resolve(rivals)).unionByName(alone), ())
+
+    def change(self, added: DataFrame, removed: DataFrame, *in_place: DataFrame) -> None:
         """Take out the ``removed`` rows, which need only their keys and partition, and add others.
 
-        The caller knows where the rows lie, so no other partition is even scanned. Both inputs are
-        read twice and must not depend on the table: materialize them.
+        The caller knows where the rows lie, so no other partition is even scanned. Rows given as
+        ``in_place`` are added without a shuffle. All inputs are read several times and must not
+        depend on the table: materialize them.
         """
-        named = added.select(self.partition).union(removed.select(self.partition))
+        named = union_all(rows.select(self.partition) for rows in (added, removed, *in_place))
         if touched := self._partitions_of(named):
-            without_removed = self._by_keys(removed, "left_anti")
-            kept = without_removed(self._rows_in(self.read(), touched))
-            self._write(kept.unionByName(self._balanced(added)), touched)
+            with storage.scratch(self.spark):
+                stored, sieve = self._rows_in(self.read(), touched), Sieve.of(removed, self.keys)
+                kept = sieve.passed(stored), not_matching(sieve.caught(stored), removed, self.keys)
+                self._write(union_all([*kept, self._balanced(added), *in_place]), touched)
 
 
 @dataclass(frozen=True)
