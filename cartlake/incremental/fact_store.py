@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import UNDATED, month_label
 from cartlake.incremental.silver_store import SilverStore
-from cartlake.operators.joins import matching, matching_any, not_matching
+from cartlake.operators.joins import matching, not_matching
 from cartlake.operators.shaping import union_all
+from cartlake.operators.sieve import Sieve
 from cartlake.plans import gold, silver
 from cartlake.plans.bronze import with_related_rows
 from cartlake.plans.gold import PURCHASE_MONTH, with_purchase_month
@@ -109,24 +110,33 @@ class IncrementalFact:
         )
 
     def _build(self, orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-        return gold.fact_orders_unique(gold.order_details(orders, customers, items, self.holidays))
+        """The fact rows of ``orders``. Items come last, so further joins by order are free."""
+        located = gold.with_customer(gold.order_timeline(orders), customers)
+        summed = gold.with_item_totals(located, items)
+        return gold.fact_orders_unique(gold.with_purchase_holidays(summed, self.holidays))
+
+    def _touched(self, batch: Mapping[str, DataFrame]) -> DataFrame:
+        """Each ``order_id`` that a batch names, or whose account it names."""
+        nearby = Sieve.of(batch["customers"], ["customer_id"]).caught(self.silver["orders"].read())
+        by_account = matching(nearby, batch["customers"], "customer_id")
+        named = (batch["orders"], batch["order_items"], by_account)
+        return materialize(union_all(rows.select("order_id") for rows in named).distinct())
 
     def _changes(self, batch: Mapping[str, DataFrame], batch_id: int) -> DataFrame:
         """The fact rows that a batch, already in silver, makes new or different.
 
-        The orders that it touches are stored first. Spark then knows how few they are, and picks
-        their rows out of the other tables without shuffling those.
+        Every stored table is sieved for the orders that the batch touches, so what is shuffled
+        follows the size of the batch and not that of the tables.
         """
         orders, customers, items = (self.silver[name] for name in CSV_DATASETS)
-        named = batch["orders"].select("order_id").union(batch["order_items"].select("order_id"))
-        keys = {"order_id": named, "customer_id": batch["customers"]}
-        touched = materialize(orders.find(lambda stored: matching_any(stored, keys)))
-
-        def related(table: SilverStore | KeyedTable, key: str) -> DataFrame:
-            return table.find(lambda stored: matching(stored, touched, key))
-
-        fresh = self._build(touched, related(customers, "customer_id"), related(items, "order_id"))
-        return _differing(fresh, related(self._fact, "order_id"), batch_id)
+        touched = self._touched(batch)
+        of_orders = Sieve.of(touched, ["order_id"]).caught
+        candidates = orders.find(of_orders)
+        of_accounts = Sieve.of(candidates, ["customer_id"]).caught
+        built = self._build(candidates, customers.find(of_accounts), items.find(of_orders))
+        # Spark would move a semi join before the join by account, at the price of another shuffle.
+        fresh = built.join(touched, "order_id")
+        return _differing(fresh, self._fact.find(of_orders), batch_id)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
         """Merge bronze ``orders``, ``customers`` and ``order_items``, and correct the fact.

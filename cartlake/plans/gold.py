@@ -220,7 +220,12 @@ def order_details(
 ) -> DataFrame:
     """One row per order: the fact's columns, ``customer_unique_id`` and ``holiday_count``."""
     located = with_customer(with_item_totals(order_timeline(orders), items, decimals), customers)
-    dated = with_holiday_count(located, "purchase_date_id", holidays)
+    return with_purchase_holidays(located, holidays)
+
+
+def with_purchase_holidays(orders: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the ``holiday_count`` of each order's purchase date, and ``purchased_on_holiday``."""
+    dated = with_holiday_count(orders, "purchase_date_id", holidays)
     return dated.withColumn("purchased_on_holiday", F.expr("holiday_count > 0"))
 
 

@@ -2,12 +2,13 @@
 
 import pytest
 
+from cartlake.incremental.fact_store import IncrementalFact
 from cartlake.incremental.silver_store import SilverStore
 from cartlake.operators import joins, sieve
 from cartlake.operators.sieve import Sieve
 from cartlake.plans import silver
 from tests.compare import assert_same_rows
-from tests.rows import bronze, order
+from tests.rows import bronze, customer, item, order
 
 IDS = [f"k{n}" for n in range(2000)]
 FEW = len(IDS) / 10
@@ -46,3 +47,28 @@ def test_a_merge_shuffles_only_rivals(spark, tmp_path, shuffled):
     assert max(shuffled) < FEW
     rebuilt = silver.ORDERS.build(bronze(spark, "orders", first + second))
     assert_same_rows(table.read().collect(), rebuilt.collect())
+
+
+def shop_of(spark, ids, price="10", **options):
+    """For each id an order, its account and its item. A dearer item beats a cheaper one."""
+    rows = {
+        "orders": [order(key, key, **options) for key in ids],
+        "customers": [customer(key, key, **options) for key in ids],
+        "order_items": [item(key, ship_by=f"20{price}", price=price, **options) for key in ids],
+    }
+    return {name: bronze(spark, name, own) for name, own in rows.items()}
+
+
+def changed_in(fact, batch_id):
+    changed = fact.read_with_changes(batch_id).where("change != 'unchanged'")
+    return changed.select("order_id", "goods_value", "change").collect()
+
+
+def test_a_small_batch_shuffles_no_stored_table(spark, tmp_path, shuffled):
+    no_holidays = silver.HOLIDAYS.build(bronze(spark, "holidays", []))
+    fact = IncrementalFact(spark, str(tmp_path), no_holidays)
+    fact.apply(shop_of(spark, IDS), 0)
+    shuffled.clear()
+    fact.apply(shop_of(spark, ["k1", "new"], price="20"), 1)
+    assert max(shuffled) < FEW
+    assert_same_rows(changed_in(fact, 1), [("k1", 20.0, "updated"), ("new", 20.0, "inserted")])
