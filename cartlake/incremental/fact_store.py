@@ -165,8 +165,9 @@ class IncrementalFact:
             CSV_DATASETS,
         )
         with scratch(self.spark):
-            named = matching(self._fact.read(), withdrawn["orders"], "order_id")
-            gone = not_matching(named, self.silver["orders"].read(), "order_id")
+            nearby = Sieve.of(withdrawn["orders"], ["order_id"]).caught
+            named = matching(nearby(self._fact.read()), withdrawn["orders"], "order_id")
+            gone = not_matching(named, nearby(self.silver["orders"].read()), "order_id")
             gone, count = materialize_counted(gone.select("order_id", PURCHASE_MONTH))
             if count and not self._deleted.has(batch_id):
                 self._deleted.write(gone, batch_id)

@@ -34,7 +34,7 @@ class RetractableLayers:
 
         def store(name: str) -> None:
             by_month = batch[name].withColumn(LOAD_MONTH, month_label(LOAD_TIME))
-            self.bronze[name].replace_partitions(by_month)
+            self.bronze[name].replace_partitions(by_month, gather=False)
 
         side_by_side(self.spark, store, CSV_DATASETS)
         self.fact.apply(batch, batch_id)
@@ -55,6 +55,6 @@ class RetractableLayers:
             months = [month for (month,) in withdrawn[name].select(LOAD_MONTH).distinct().collect()]
             if months:
                 kept = remaining[name].where(F.col(LOAD_MONTH).isin(months))
-                self.bronze[name].replace_partitions(kept, months)
+                self.bronze[name].replace_partitions(kept, months, gather=False)
 
         side_by_side(self.spark, remove, CSV_DATASETS)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import month_label
 from cartlake.operators.dedup import drop_null_keys, keep_greatest
 from cartlake.operators.joins import matching
+from cartlake.operators.sieve import Sieve
 from cartlake.plans.silver import ORDERS, SilverTable
 from cartlake.sources.partitioned import KeyedTable
 from cartlake.sources.schemas import LOAD_TIME, text_schema
+from cartlake.sources.storage import scratch
 
 LOAD_MONTH = "load_month"
 
@@ -66,8 +68,10 @@ class SilverStore:
 
     def retract(self, withdrawn: DataFrame, remaining: DataFrame) -> None:
         """Give each key of the ``withdrawn`` bronze rows its best ``remaining`` row, or none."""
-        candidates = self._as_stored(matching(remaining, withdrawn, self.table.keys))
-        self._stored.revise(self._as_stored(withdrawn), lambda _: self._resolve(candidates))
+        with scratch(self._stored.spark):
+            nearby = Sieve.of(withdrawn, self.table.keys).caught(remaining)
+            candidates = self._as_stored(matching(nearby, withdrawn, self.table.keys))
+            self._stored.revise(self._as_stored(withdrawn), lambda _: self._resolve(candidates))
 
     def read(self) -> DataFrame:
         """The rows that a full build from all merged batches would give."""

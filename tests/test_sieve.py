@@ -3,6 +3,7 @@
 import pytest
 
 from cartlake.incremental.fact_store import IncrementalFact
+from cartlake.incremental.retraction import RetractableLayers
 from cartlake.incremental.silver_store import SilverStore
 from cartlake.operators import joins, sieve
 from cartlake.operators.sieve import Sieve
@@ -72,3 +73,15 @@ def test_a_small_batch_shuffles_no_stored_table(spark, tmp_path, shuffled):
     fact.apply(shop_of(spark, ["k1", "new"], price="20"), 1)
     assert max(shuffled) < FEW
     assert_same_rows(changed_in(fact, 1), [("k1", 20.0, "updated"), ("new", 20.0, "inserted")])
+
+
+def test_a_small_retraction_shuffles_no_stored_table(spark, tmp_path, shuffled):
+    no_holidays = silver.HOLIDAYS.build(bronze(spark, "holidays", []))
+    layers = RetractableLayers(spark, str(tmp_path), no_holidays)
+    good, bad = shop_of(spark, IDS), shop_of(spark, ["k1", "new"], price="20", loaded="2018-06-15")
+    layers.load_months({name: good[name].union(bad[name]) for name in good}, 0)
+    shuffled.clear()
+    layers.retract("2018-06-01", "2018-07-01", 1)
+    assert max(shuffled) < FEW
+    expected = [("k1", 10.0, "updated"), ("new", None, "deleted")]
+    assert_same_rows(changed_in(layers.fact, 1), expected)
