@@ -91,13 +91,14 @@ class Lakehouse:
         live = self._live(layer, name)
         slot = "b" if live and live["slot"] == "a" else "a"
         location = self.path(layer, name, slot)
-        writer, buckets = storage.replacing(rows), None
+        writer, buckets = storage.replacing(rows, self.table_format), None
         if key and self.bucketed:
             buckets = [int(self.spark.conf.get("spark.sql.shuffle.partitions")), key]
-            writer = storage.replacing(rows.repartition(*buckets)).bucketBy(*buckets)
+            writer = storage.replacing(rows.repartition(*buckets), self.table_format)
+            writer = writer.bucketBy(*buckets)
         elif partition_by:
-            writer = storage.replacing(rows.hint("rebalance", *partition_by))
-        writer = writer.format(self.table_format).partitionBy(list(partition_by))
+            writer = storage.replacing(rows.hint("rebalance", *partition_by), self.table_format)
+        writer = writer.partitionBy(list(partition_by))
 
         self.create_namespace(layer)
         replaced = self._claim(layer, name)

@@ -76,9 +76,9 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         written = Observation()
+        observed = rows.observe(written, F.collect_set(self.partition).alias("partitions"))
         (
-            rows.observe(written, F.collect_set(self.partition).alias("partitions"))
-            .write.mode("overwrite")
+            storage.overwriting(observed)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)
             .parquet(self.path)

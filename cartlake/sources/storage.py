@@ -137,9 +137,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return no_rows(spark, schema)
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
+def overwriting(rows: DataFrame, table_format: str = "parquet") -> DataFrameWriter:
+    """A writer of lasting tables. Parquet gets Zstandard, unless the session names a codec.
+
+    Snappy, Spark's default, cannot shorten hexadecimal ids, which are most of these tables.
+    """
+    writer = rows.write.mode("overwrite").format(table_format)
+    if table_format != "parquet":
+        return writer
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return writer.option("compression", codec)
+
+
+def replacing(rows: DataFrame, table_format: str = "parquet") -> DataFrameWriter:
     """A writer that replaces a whole table, even in a session set to replace partitions only."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return overwriting(rows, table_format).option("partitionOverwriteMode", "static")
 
 
 def write_parquet(rows: DataFrame, path: str, counting: str = "true") -> int:

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlake import cli, definitions
@@ -260,3 +261,13 @@ def test_the_join_holds_an_order_once_and_its_items_in_bundles(spark, root):
     loaded = at("2018-03-02")
     expected = [(name, n, loaded, None if name == "unknown" else loaded) for name, n in items]
     assert_same_rows(feeder.finish("2018-03-02"), expected)
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_stored_items_are_compressed_tightly_or_as_the_session_says(spark, root, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    Feeder(LiveSilver(session, root, silver.ORDER_ITEMS), ITEMS).deliver([item("o")])
+    (file,) = Path(root).glob("order_items/*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == used
