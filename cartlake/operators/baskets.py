@@ -5,14 +5,16 @@ never forms pairs at all, and the other operators never expand an item's largest
 basket adds to a count is looked up afterwards. All results are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup, matching, not_matching
+from cartlake.operators.joins import BROADCAST_BYTES, lookup, matching, not_matching
 from cartlake.operators.shaping import union_all
 from cartlake.sources.storage import materialize, materialize_counted
 
 _CHUNK_SIZE = 256
+# An item's number and its share of a score.
+_SHARE_BYTES = 16
 
 
 class Baskets:
@@ -48,10 +50,11 @@ class Baskets:
         )
 
     @staticmethod
-    def _meetings(members: DataFrame, wanted: Column) -> DataFrame:
+    def _meetings(members: DataFrame, wanted: Column, *carried: str) -> DataFrame:
         """How often item ``a`` meets item ``b`` outside ``basket_no``, the largest basket of a.
 
-        Large baskets are cut into chunks, so that their pairs are formed by many tasks.
+        Large baskets are cut into chunks, so that their pairs are formed by many tasks. Each of
+        the ``carried`` properties of an item comes along as ``<name>_a`` and ``<name>_b``.
         """
         chunks = F.ceil(F.col("size") / _CHUNK_SIZE)
         visitors = members.where("basket_no != largest_no").select(
@@ -60,15 +63,18 @@ class Baskets:
             F.col("item_no").alias("a"),
             F.col("support").alias("support_a"),
             "largest_no",
+            *[F.col(name).alias(f"{name}_a") for name in carried],
         )
         hosts = members.select(
             "basket_no",
             F.pmod(F.xxhash64("item_no"), chunks).alias("chunk"),
             F.col("item_no").alias("b"),
             F.col("support").alias("support_b"),
+            *[F.col(name).alias(f"{name}_b") for name in carried],
         )
         met = visitors.join(hosts, ["basket_no", "chunk"]).where(wanted)
-        return met.groupBy("a", "b", F.col("largest_no").alias("basket_no")).count()
+        ends = [f"{name}_{end}" for name in carried for end in "ab"]
+        return met.groupBy("a", "b", *ends, F.col("largest_no").alias("basket_no")).count()
 
     def _as_partners(self) -> DataFrame:
         return self._members.selectExpr("basket_no", "item_no AS b", "1 AS in_basket")
@@ -130,10 +136,10 @@ class Baskets:
             found.append(counted.where(F.col("basket_count") >= min_count))
             growing = matching(candidates, found[-1], "items")
 
-    def _partners_elsewhere(self, members: DataFrame) -> DataFrame:
+    def _partners_elsewhere(self, members: DataFrame, *carried: str) -> DataFrame:
         """Each ``a`` and ``b`` that meet in ``members``, unless b is in a's largest basket."""
-        meetings = self._meetings(members, F.expr("a != b"))
-        return not_matching(meetings, self._as_partners(), ["basket_no", "b"]).select("a", "b")
+        meetings = self._meetings(members, F.expr("a != b"), *carried).drop("count")
+        return not_matching(meetings, self._as_partners(), ["basket_no", "b"]).drop("basket_no")
 
     def neighbor_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with its ``neighbor_count`` of distinct partners.
@@ -158,11 +164,12 @@ class Baskets:
             .groupBy(F.col("kind_a").alias("kind"))
             .agg(F.sum("n").alias("in_large"))
         )
-        pairs = self._partners_elsewhere(self._members.where(~is_large))
-        for end in "ab":
-            pairs = lookup(pairs, kinds.selectExpr(f"item_no AS {end}", f"kind AS kind_{end}"), end)
+        small = lookup(self._members.where(~is_large), kinds.select("item_no", "kind"), "item_no")
+        pairs = self._partners_elsewhere(materialize(small), "kind")
+        may_meet_in_large = F.expr("kind_a IS NOT NULL AND kind_b IS NOT NULL")
         in_small = (
-            not_matching(pairs, kind_pairs, ["kind_a", "kind_b"])
+            not_matching(pairs.where(may_meet_in_large), kind_pairs, ["kind_a", "kind_b"])
+            .unionByName(pairs.where(~may_meet_in_large))
             .groupBy(F.col("a").alias("item_no"))
             .agg(F.count("*").alias("in_small"))
         )
@@ -179,26 +186,43 @@ class Baskets:
 
         Each item pays a share of its score into each of its baskets, and takes back what the
         others paid. That equals a step along all links, at a cost linear in the baskets' contents.
+
+        Small baskets are dealt to tasks once and cached there. While the shares are few enough to
+        broadcast, a step then shuffles only what each task has summed per item.
         """
         linked = self._items.where("link_weight > 0").select("item_no", "link_weight")
-        uniform = 1 / max(linked.count(), 1)
+        count = linked.count()
+        uniform = 1 / max(count, 1)
         scores = linked.withColumn("score", F.lit(uniform))
-        members = self._members.select("basket_no", "item_no")
-        for _ in range(iterations):
-            payers = scores.withColumn("share", F.expr("score / link_weight"))
-            paid = lookup(members, payers.select("item_no", "share"), "item_no", "inner")
-            pools = paid.groupBy("basket_no").agg(F.sum("share").alias("pool"))
-            takings = (
-                lookup(members, pools, "basket_no", "inner")
-                .groupBy("item_no")
-                .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
-            )
-            score = (1 - damping) * uniform + damping * F.expr("pools - baskets * share")
-            updated = payers.join(takings, "item_no").withColumn("score", score)
-            scores = materialize(updated.select(*scores.columns))
+        is_large, members = F.col("size") > _CHUNK_SIZE, ("basket_no", "item_no")
+        large = materialize(self._members.where(is_large).select(*members))
+        small = self._members.where(~is_large).select(*members).repartition("basket_no")
+        small = small.sortWithinPartitions("basket_no").persist()
+        try:
+            for _ in range(iterations):
+                shares = scores.selectExpr("item_no", "score / link_weight AS share")
+                if count * _SHARE_BYTES <= BROADCAST_BYTES:
+                    shares = F.broadcast(shares)
+                score = (1 - damping) * uniform + damping * F.col("taken")
+                updated = linked.join(_takings(small, large, shares), "item_no")
+                scores = materialize(updated.select(*linked.columns, score.alias("score")))
+        finally:
+            small.unpersist()
         return scores.join(self._items, "item_no").select("item", "score")
 
 
+def _takings(small: DataFrame, large: DataFrame, shares: DataFrame) -> DataFrame:
+    """What each item has ``taken`` of the ``shares`` of the other members of its baskets."""
+    pool = F.sum("share")
+    in_small = small.join(shares, "item_no").withColumn(
+        "pool", pool.over(Window.partitionBy("basket_no"))
+    )
+    paid = large.join(shares, "item_no")
+    in_large = lookup(paid, paid.groupBy("basket_no").agg(pool.alias("pool")), "basket_no", "inner")
+    taken = F.expr("sum(pool - share) AS taken")
+    return in_small.unionByName(in_large).groupBy("item_no").agg(taken)
+
+
 def _extended(sets: DataFrame) -> DataFrame:
     """Each set with each of its joinable items added; only later ones then remain joinable."""
     return sets.select("*", F.posexplode("joinable")).selectExpr(

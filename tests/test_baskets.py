@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from cartlake.operators.baskets import Baskets
+from cartlake.operators.joins import lookup
 from tests.compare import assert_same_rows
 from tests.rows import frame
 
@@ -73,3 +74,22 @@ def test_pagerank_equals_a_walk_along_all_links(baskets):
             following[target] += 0.85 * scores[source] * weight / weights[source]
         scores = following
     assert_same_rows(baskets.pagerank(3, 0.85).collect(), scores.items())
+
+
+def test_pagerank_does_not_shuffle_small_baskets_in_every_step(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id DIV 3 AS basket", "id % 50 AS item")
+    ring, shuffled = Baskets(rows, "basket", "item"), []
+
+    def counting(rows, *others):
+        shuffled.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr("cartlake.operators.baskets.lookup", counting)
+    assert_same_rows(ring.pagerank(3, 0.85).collect(), [(item, 1 / 50) for item in range(50)])
+    assert sum(shuffled) < 3000
+
+
+def test_pagerank_is_the_same_when_shares_are_too_many_to_broadcast(baskets, monkeypatch):
+    expected = baskets.pagerank(2, 0.85).collect()
+    monkeypatch.setattr("cartlake.operators.baskets.BROADCAST_BYTES", 0)
+    assert_same_rows(baskets.pagerank(2, 0.85).collect(), expected)
