@@ -14,6 +14,7 @@ from cartlake.plans import gold, silver
 from cartlake.quality.rules import GOLD_RULES, SILVER_RULES, Rule, check_tables, gate_report
 from cartlake.session import side_by_side
 from cartlake.sources.lakehouse import Lakehouse
+from cartlake.sources.storage import scratch
 
 BRONZE_GATE = "bronze_gate"
 # The tables to bucket. Items and customers are not, because their joins can have hot keys, and a
@@ -74,9 +75,13 @@ def refresh_silver(bronze: Layer, lakehouse: Lakehouse, run: Run | None = None)
 
     If bronze lacks a source column, no table is touched.
     """
-    with recorded(lakehouse, "silver", run):
+    with recorded(lakehouse, "silver", run), scratch(lakehouse.spark):
         raw = _complete_bronze(bronze)
-        tables = {name: table.build(raw[name]) for name, table in silver.TABLES.items()}
+
+        def build(name: str) -> DataFrame:
+            return silver.TABLES[name].build_from_stored(raw[name])
+
+        tables = side_by_side(lakehouse.spark, build, silver.TABLES)
         return _publish(lakehouse, "silver", tables, SILVER_RULES)
 
 

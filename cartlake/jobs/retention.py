@@ -1,5 +1,7 @@
 """Erasing the accounts of shoppers who have not bought anything for too long."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from cartlake.functions.dates import date_of, time_literal
 from cartlake.jobs.runs import read_status, recorded
 from cartlake.operators.joins import lookup, not_matching
 from cartlake.operators.shaping import pick
+from cartlake.operators.sieve import Sieve
 from cartlake.session import side_by_side
 from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.storage import materialize_counted
+from cartlake.sources.storage import materialize, materialize_counted
 
 STEP = "erasure"
 _LOCATION = ("customer_state", "customer_city")
@@ -39,6 +42,10 @@ def _with_row_count(accounts: DataFrame, rows: DataFrame, name: str) -> DataFram
     return accounts.join(counts, "customer_id", "left").fillna({name: 0})
 
 
+def _without_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return not_matching(rows, accounts, "customer_id")
+
+
 def _without_location(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     marked = lookup(fact, accounts.selectExpr("customer_id", "true AS _erased"), "customer_id")
     cleared = {name: F.when(F.isnull("_erased"), F.col(name)) for name in _LOCATION}
@@ -60,16 +67,21 @@ def erase_inactive_shoppers(lakehouse: Lakehouse, cutoff: str) -> DataFrame:
     with recorded(lakehouse, STEP):
         raw, customers = (lakehouse.read(layer, "customers") for layer in ("bronze", "silver"))
         dimension, fact = (lakehouse.read("gold", name) for name in ("dim_customer", "fact_orders"))
-        expired = expired_accounts(lakehouse.read("silver", "orders"), customers, cutoff)
-        erased, count = materialize_counted(
-            _with_row_count(_with_row_count(expired, raw, "bronze_rows"), fact, "fact_rows")
-        )
+        orders = lakehouse.read("silver", "orders")
+        expired, count = materialize_counted(expired_accounts(orders, customers, cutoff))
+        sieve = Sieve.of(expired, ["customer_id"])
+        counted = _with_row_count(expired, sieve.caught(raw), "bronze_rows")
+        erased = materialize(_with_row_count(counted, sieve.caught(fact), "fact_rows"))
+
+        def cleared(rows: DataFrame, clear: Callable[..., DataFrame]) -> DataFrame:
+            return sieve.passed(rows).unionByName(clear(sieve.caught(rows), erased))
+
         if count or was_cut_short:
             remaining = {
-                "bronze.customers": not_matching(raw, erased, "customer_id"),
-                "gold.dim_customer": not_matching(dimension, erased, "customer_id"),
-                "gold.fact_orders": _without_location(fact, erased),
-                "silver.customers": not_matching(customers, erased, "customer_id"),
+                "bronze.customers": cleared(raw, _without_accounts),
+                "gold.dim_customer": cleared(dimension, _without_accounts),
+                "gold.fact_orders": cleared(fact, _without_location),
+                "silver.customers": cleared(customers, _without_accounts),
             }
 
             def rewrite(table: str) -> None:

@@ -15,6 +15,7 @@ from cartlake.functions.casts import Cast, as_amount, as_date, as_int, as_time
 from cartlake.functions.text import Trim, lower_trimmed, trimmed, upper_trimmed
 from cartlake.operators.dedup import drop_null_keys, keep_greatest, keep_least
 from cartlake.operators.shaping import pick, with_sql
+from cartlake.operators.sieve import Sieve
 from cartlake.sources.schemas import FILE_LINEAGE, SERVICE_LINEAGE, SOURCE_COLUMNS
 
 
@@ -79,6 +80,12 @@ class SilverTable:
         wanted = self.columns if lineage else self.source_columns
         return self.clean(self.winners(pick(bronze, wanted)))
 
+    def build_from_stored(self, bronze: DataFrame) -> DataFrame:
+        """``build`` for rows that are cheap to read again: only repeated keys are shuffled."""
+        keyed = drop_null_keys(pick(bronze, self.columns), self.required_keys)
+        repeats = Sieve.of_repeats(keyed, self.keys)
+        return self.clean(self.winners(repeats.caught(keyed)).unionByName(repeats.passed(keyed)))
+
 
 ORDERS = SilverTable(
     name="orders",

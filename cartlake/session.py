@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,8 +59,12 @@ def side_by_side(
 ) -> dict[str, Result]:
     """Call ``work(name)`` for all names at once, so that independent jobs share the cluster.
 
-    Waits for every call to end, then raises the first failure in the order of ``names``.
+    Waits for every call to end, then raises the first failure in the order of ``names``. The calls
+    see the caller's context variables, and so belong to its ``scratch`` block.
     """
     with ThreadPoolExecutor() as pool:
-        calls = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        calls = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name)
+            for name in names
+        }
     return {name: call.result() for name, call in calls.items()}

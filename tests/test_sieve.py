@@ -5,11 +5,13 @@ import pytest
 from cartlake.incremental.fact_store import IncrementalFact
 from cartlake.incremental.retraction import RetractableLayers
 from cartlake.incremental.silver_store import SilverStore
+from cartlake.jobs.layers import refresh_gold, refresh_silver
+from cartlake.jobs.retention import erase_inactive_shoppers
 from cartlake.operators import joins, sieve
 from cartlake.operators.sieve import Sieve
 from cartlake.plans import silver
 from tests.compare import assert_same_rows
-from tests.rows import bronze, customer, item, order
+from tests.rows import bronze, customer, holiday, item, order
 
 IDS = [f"k{n}" for n in range(2000)]
 FEW = len(IDS) / 10
@@ -85,3 +87,16 @@ def test_a_small_retraction_shuffles_no_stored_table(spark, tmp_path, shuffled):
     assert max(shuffled) < FEW
     expected = [("k1", 10.0, "updated"), ("new", None, "deleted")]
     assert_same_rows(changed_in(layers.fact, 1), expected)
+
+
+def test_silver_and_erasure_shuffle_only_repeated_and_erased_keys(spark, lakehouse, shuffled):
+    raw = {**shop_of(spark, IDS), "holidays": bronze(spark, "holidays", [holiday("2018-01-01")])}
+    old = {"orders": [order("old", "old", purchased="2016-01-01")], "customers": [customer("old")]}
+    for name, rows in raw.items():
+        lakehouse.replace("bronze", name, rows.union(bronze(spark, name, old.get(name, []) * 2)))
+    refresh_silver(lakehouse, lakehouse)
+    refresh_gold(lakehouse, lakehouse)
+    erased = erase_inactive_shoppers(lakehouse, "2017-01-01")
+    assert erased.drop("last_purchase_date").collect() == [("old", 2, 1)]
+    assert lakehouse.read("bronze", "customers").count() == len(IDS)
+    assert max(shuffled) < FEW
