@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
-from cartlake.sources.storage import materialize
-
 _CHUNK = 1024
+PATTERNS_PER_TASK = 250_000
 
 
 def without_accents(text: str) -> Column:
@@ -58,17 +56,19 @@ def best_close_spelling(
     """For each spelling that has a better close one in its group, its ``rank`` and ``best_rank``.
 
     ``rank`` numbers all spellings, best first. Those that share a pattern are all close to each
-    other, so the best per pattern is an aggregate, however many they are. Only ranks and hashes
-    are shuffled, never the texts, which may be long.
+    other, so each needs only the best of its pattern, and no pairs are formed.
+
+    Texts take little room beside their patterns, so Spark would leave them all to one task. The
+    number of tasks follows the number of patterns instead. ``spellings`` is read twice.
     """
-    patterns = materialize(with_typo_patterns(spellings, text).select(*keys, rank, "pattern"))
-    contested = (
-        patterns.groupBy(*keys, "pattern")
-        .agg(F.min(rank).alias("best_rank"), F.count("*").alias("spellings"))
-        .where("spellings > 1")
-    )
+    (expected,) = spellings.agg(F.sum(2 * F.length(text).cast("long") + 1)).first()
+    tasks = (expected or 0) // PATTERNS_PER_TASK + 1
     return (
-        lookup(patterns, contested, [*keys, "pattern"], "inner")
+        with_typo_patterns(spellings.repartition(tasks, rank), text)
+        .select(*keys, rank, "pattern")
+        .dropna(subset=[*keys, "pattern"])
+        .repartition(tasks, *keys, "pattern")
+        .withColumn("best_rank", F.min(rank).over(Window.partitionBy(*keys, "pattern")))
         .where(F.col("best_rank") < F.col(rank))
         .groupBy(rank)
         .agg(F.min("best_rank").alias("best_rank"))

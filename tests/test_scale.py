@@ -11,7 +11,7 @@ from cartlake.analytics import queries as analytics
 from cartlake.jobs.development_sample import write_development_sample
 from cartlake.jobs.queries import refresh_silver
 from cartlake.models.recommendations import recommend
-from cartlake.operators import dedup, joins, windows
+from cartlake.operators import dedup, joins, spelling, windows
 from cartlake.operators.spelling import with_typo_patterns
 from cartlake.plans import gold
 from cartlake.plans import queries as tables
@@ -234,3 +234,20 @@ def test_a_random_sample_comes_out_the_same_when_tasks_are_lost(spark, awkward_d
     expected = write_development_sample(*steady, f"{tmp_path}/steady")
     for name, rows in write_development_sample(*flaky, f"{tmp_path}/flaky").items():
         assert_same_rows(rows.collect(), expected[name].collect())
+
+
+def test_the_patterns_of_one_small_file_are_spread_over_tasks(spark, monkeypatch):
+    largest = []
+
+    def measured(*arguments):
+        largest.append(largest_task(with_typo_patterns(*arguments).select("pattern")))
+        return with_typo_patterns(*arguments)
+
+    monkeypatch.setattr(spelling, "PATTERNS_PER_TASK", 10_000, raising=False)
+    monkeypatch.setattr(spelling, "with_typo_patterns", measured)
+    cities = spark.range(1000, numPartitions=1).selectExpr(
+        "'AA' AS state", "sha2(string(id DIV 2), 256) || (id % 2) AS city", "id AS rank"
+    )
+    found = spelling.best_close_spelling(cities, ["state"], "city", "rank")
+    assert_same_rows(found.collect(), [(rank + 1, rank) for rank in range(0, 1000, 2)])
+    assert max(largest) < 20_000
